@@ -7,8 +7,34 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from shopsignals.streaming.archive import LineArchive
+from shopsignals.streaming.browsing import LongestBrowsing
+from shopsignals.streaming.consumers import MessageConsumer, RecentProducts
+from shopsignals.streaming.first_seen import CleanedLog, NewCartPairs
+from shopsignals.streaming.interest import InterestTable
+from shopsignals.streaming.journeys import ViewSessions, ViewToCart
+from shopsignals.streaming.popularity import ProductWindows, TypeDemand
+from shopsignals.streaming.recommender import OnlineRecommender, ProductPairs
+
 JOB_PACKAGES = ("shopsignals.plans", "shopsignals.streaming")
 
+# Each table that can be kept live, with the streams that its job reads.
+LIVE_TABLES = {
+    "archive": (LineArchive, ["lines"]),
+    "cleaned-log": (CleanedLog, ["lines"]),
+    "longest-browsing": (LongestBrowsing, ["search"]),
+    "new-cart-pairs": (NewCartPairs, ["cart"]),
+    "product-windows": (ProductWindows, ["detail"]),
+    "type-demand": (TypeDemand, ["detail"]),
+    "view-sessions": (ViewSessions, ["detail"]),
+    "view-to-cart": (ViewToCart, ["detail", "cart"]),
+    "interest": (InterestTable, ["detail", "cart"]),
+    "messages": (MessageConsumer, ["messages"]),
+    "recent-products": (RecentProducts, ["messages"]),
+    "product-pairs": (ProductPairs, ["messages"]),
+    "recommendations": (OnlineRecommender, ["messages"]),
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``JOB_PACKAGES`` whose arguments start with ``spark, data_dir``."""

@@ -39,9 +39,19 @@ def name_pieces(pieces: Column, names: Sequence[str]) -> dict[str, Column]:
     return {name: F.get(pieces, index) for index, name in enumerate(names)}
 
 
+def split_at(text: Column, separator: str) -> Column:
+    """Split at every ``separator``, from the left.
+
+    Spark compiles a pattern for each row unless it is a single character, so the separator is
+    first replaced by a line end, which a line hardly ever holds.
+    """
+    quick = F.split(F.replace(text, F.lit(separator), F.lit("\n")), "\n")
+    return F.when(text.contains("\n"), F.split(text, separator)).otherwise(quick)
+
+
 def split_parts(field: Column) -> Column:
     """Split a request or a response into its parts, dropping every backtick."""
-    return F.split(F.replace(field, F.lit("`")), PART_SEPARATOR)
+    return split_at(F.replace(field, F.lit("`")), PART_SEPARATOR)
 
 
 def payload_text(response_data: Column | str) -> Column:

@@ -5,52 +5,73 @@ A click proves both; an impression without one makes each less likely, by as muc
 fails to explain it.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.workspace import materialize
 
-_KINDS = ("position", "product")
 _START = 0.5
 
 
 def fit_position_bias(clicks: DataFrame, iterations: int = 10) -> DataFrame:
     """``(kind, subject, impressions, estimate)`` for each list position and each product.
 
-    Impressions are first reduced to counts per position and product, and only those are iterated.
+    Impressions are first reduced to one row per product with its counts per position. There are
+    no more positions than the longest result list has entries, so their chances travel with the
+    plan, a product is updated within its own row, and an iteration shuffles next to nothing.
     """
-    cells = materialize(
-        clicks.groupBy(
-            F.col("list_position").cast("string").alias("position"),
-            F.col("product_id").alias("product"),
-        ).agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks"))
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    products = (
+        clicks.groupBy("product_id", "list_position")
+        .agg(F.count("*").alias("shown"), F.count_if("clicked").alias("clicks"))
+        .groupBy("product_id")
+        .agg(
+            F.collect_list(F.struct("list_position", "shown", "clicks")).alias("cells"),
+            F.sum("shown").alias("impressions"),
+            F.lit(_START).alias("estimate"),
+        )
+    )
+    positions = None
+    for _ in range(iterations):
+        positions, products = _reestimate(positions, materialize(products))
+    return _labelled(positions, "position", "list_position").union(
+        _labelled(products, "product", "product_id")
     )
-    estimates = _reestimate(cells.withColumns({f"{kind}_chance": F.lit(_START) for kind in _KINDS}))
-    for _ in range(iterations - 1):
-        estimates = _reestimate(_with_chances(cells, materialize(estimates)))
-    return estimates
-
 
-def _with_chances(cells: DataFrame, estimates: DataFrame) -> DataFrame:
-    for kind in _KINDS:
-        chances = estimates.where(F.col("kind") == kind).select("subject", "estimate")
-        cells = cells.join(chances.toDF(kind, f"{kind}_chance"), kind)
-    return cells
 
+def _reestimate(positions: DataFrame | None, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    chances = dict(positions.select("list_position", "estimate").collect()) if positions else {}
+    in_order = [chances.get(position) for position in range(max(chances, default=0) + 1)]
+    looked_at = F.from_json(F.lit(json.dumps(in_order)), "array<double>")
+    attracts = F.col("estimate")
 
-def _reestimate(cells: DataFrame) -> DataFrame:
-    def expected(kind: str, other_kind: str) -> Column:
-        own, other = F.col(f"{kind}_chance"), F.col(f"{other_kind}_chance")
-        despite_no_click = F.zeroifnull(F.try_divide(own * (1 - other), 1 - own * other))
-        times = F.col("clicks") + (F.col("impressions") - F.col("clicks")) * despite_no_click
-        return F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("subject"), times.alias("times"))
+    def seen(cell: Column) -> Column:
+        return F.coalesce(F.get(looked_at, cell["list_position"]), F.lit(_START))
 
-    both = F.array(expected(*_KINDS), expected(*reversed(_KINDS)))
+    cell = F.col("cell")
+    by_position = products.withColumn("cell", F.explode("cells")).groupBy("cell.list_position")
+    times_seen = F.sum(_expected(cell, seen(cell), attracts))
+    times_attractive = F.aggregate(
+        "cells", F.lit(0.0), lambda total, each: total + _expected(each, attracts, seen(each))
+    )
     return (
-        cells.select("impressions", F.inline(both))
-        .groupBy("kind", "subject")
-        .agg(
-            F.sum("impressions").alias("impressions"),
-            (F.sum("times") / F.sum("impressions")).alias("estimate"),
-        )
+        by_position.agg(
+            F.sum("cell.shown").alias("impressions"),
+            (times_seen / F.sum("cell.shown")).alias("estimate"),
+        ),
+        products.withColumn("estimate", times_attractive / F.col("impressions")),
     )
+
+
+def _expected(cell: Column, own: Column, other: Column) -> Column:
+    """In how many of a cell's impressions the event with the chance ``own`` happened."""
+    despite_no_click = F.coalesce(F.try_divide(own * (1 - other), 1 - own * other), F.lit(0.0))
+    return cell["clicks"] + (cell["shown"] - cell["clicks"]) * despite_no_click
+
+
+def _labelled(estimates: DataFrame, kind: str, subject: str) -> DataFrame:
+    labels = F.lit(kind).alias("kind"), F.col(subject).cast("string").alias("subject")
+    return estimates.select(*labels, "impressions", "estimate")

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.workspace import materialize
+from shopsignals.workspace import materialize, side_by_side
 
 
 @dataclass(frozen=True)
@@ -27,13 +27,13 @@ class Segments:
         """
         point = array_to_vector(F.array(*map(F.log1p, counts))).alias("features")
         points = materialize(users.groupBy(*counts).count().select(point, "count"))
-        if points.isEmpty():
-            return cls(counts, [[0.0] * len(counts)])
-        runs = [
-            KMeans(k=k, seed=seed, maxIter=100, weightCol="count").fit(points) for seed in range(tries)
-        ]
-        tightest = min(runs, key=lambda model: model.summary.trainingCost)
-        return cls(counts, sorted((centre.tolist() for centre in tightest.clusterCenters()), key=sum))
+        centres = [row.features.toArray() for row in points.take(k + 1)]
+        if len(centres) > k:
+            runs = [KMeans(k=k, seed=seed, maxIter=100, weightCol="count") for seed in range(tries)]
+            fitted = side_by_side(users.sparkSession, lambda run: run.fit(points), runs)
+            centres = min(fitted, key=lambda model: model.summary.trainingCost).clusterCenters()
+        by_activity = sorted((centre.tolist() for centre in centres), key=sum)
+        return cls(counts, by_activity or [[0.0] * len(counts)])
 
     def nearest(self) -> Column:
         """A user's segment, numbered from 0 for the least active."""

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.operators.joins import lookup
-from shopsignals.operators.ranking import keep_best_weighted
+from shopsignals.operators.ranking import keep_best_weighted, top_with_ties
 from shopsignals.operators.sequences import with_previous, with_previous_line
+from shopsignals.workspace import materialize
 
 TOP_SEARCHES = 2
 # All that has to be kept of a search in order to rank and publish it.
@@ -62,14 +63,17 @@ def longest_browsing(
     else:
         is_older = F.col("access_time") < F.col("latest_time")
         seconds = seconds.join(resume_from, "user_id", "left").where(~is_older.eqNullSafe(True))
-    # A batch has few seconds, but a whole history may have years of them.
+    # A batch has few enough seconds to bring a user's together. A history may have years of them.
     is_history = not scope and resume_from is None
     slicings = [[F.floor(F.col("access_time") / _HOUR_SECONDS)]] if is_history else []
     before = {"before_time": F.col("access_time")}
     gaps = _gaps_of_seconds(with_previous(seconds, user, ["access_time"], before, slicings), user)
     if drop_first:
         gaps = gaps.where(F.col("browsing_time").isNotNull())
-    winners = keep_best_weighted(gaps, user, "browsing_time", "_searches", k)
+    if is_history:
+        winners = top_with_ties(materialize(gaps), user, "browsing_time", k, "_searches")
+    else:
+        winners = keep_best_weighted(gaps, user, "browsing_time", k, "_searches")
     return (
         lookup(searches.where("_competes"), winners, [*user, "access_time"])
         .where((position == F.col("_opener")) == F.col("_opens"))

@@ -4,9 +4,10 @@ Every step is a join and an aggregate with partial results, so no hub's neighbou
 gathered in a list. Lineage is cut with checkpoints in the shared folder.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.operators.cooccurrence import both_ways
@@ -14,53 +15,61 @@ from shopsignals.operators.joins import lookup, union_all, with_share
 from shopsignals.workspace import materialize
 
 EDGE = ("source", "target")
+# Steps between checkpoints share one shuffle of the edges, but a long plan is slow to optimise.
+_STEPS_PER_CHECKPOINT = 5
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(node, score)`` from edges with a ``weight``. Scores start equal and always add up to 1.
 
-    Whatever is not passed along an edge, by damping or from a node without outgoing edges, is
-    shared evenly by all nodes. ``edges`` is read several times.
+    A dead end shares its score evenly among all nodes. So that no step has to stop for a global
+    sum, a null node stands for the dead ends together: it is sent a copy of all that they
+    receive, and it links to every node. ``edges`` is read several times.
     """
-    loops = _nodes(edges).select(*(F.col("node").alias(end) for end in EDGE))
-    shares = with_share(edges, ["source"], "weight").drop("weight")
-    links = materialize(union_all([shares, loops.withColumn("share", F.lit(0.0))]))
-    received = links.where(F.col("share") == 0).select("source", F.lit(0.0).alias("received"))
-    nodes = max(received.count(), 1)
-    score = F.col("received") + 1 / nodes
-    for _ in range(iterations):
-        passed = Observation()
-        received = materialize(
-            links.join(received, "source")
-            .groupBy(F.col("target").alias("source"))
-            .agg((F.sum(score * F.col("share")) * damping).alias("received"))
-            .observe(passed, F.sum("received").alias("total"))
-        )
-        score = F.col("received") + (1 - (passed.get.get("total") or 0.0)) / nodes
-    return received.select(F.col("source").alias("node"), score.alias("score"))
-
-
-def propagate_labels(edges: DataFrame, iterations: int = 10, checkpoint_every: int = 5) -> DataFrame:
+    nodes = materialize(_nodes(edges)).toDF("target")
+    to_everyone = nodes.withColumn("share", F.lit(1 / max(nodes.count(), 1)))
+    links = union_all([with_share(edges, ["source"], "weight").drop("weight"), to_everyone])
+    has_way_out = edges.select(F.col("source").alias("target")).distinct()
+    to_dead_ends = lookup(links, has_way_out, ["target"], "left_anti")
+    copies = to_dead_ends.groupBy("source").agg(F.sum("share").alias("share"))
+    links = materialize(union_all([links, copies]))
+
+    is_even = F.col("source").isNull()
+    passed = F.col("share") * (F.col("score") * damping + is_even.cast("int") * (1 - damping))
+
+    def step(scores: DataFrame) -> DataFrame:
+        received = lookup(links, scores, ["source"]).groupBy("target").agg(F.sum(passed))
+        return received.toDF(*scores.columns)
+
+    equal = links.where(is_even).select("target", "share").toDF("source", "score")
+    return _iterate(step, equal, iterations).where(~is_even).toDF("node", "score")
+
+
+def propagate_labels(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """``(node, label)`` after synchronous voting over undirected edges, each given once.
 
     A node starts with itself as label. Neighbours vote for their label with the edge's
     ``weight`` and the node for its own with 1; the least label wins a tie.
     """
-    nodes = _nodes(edges)
-    loops = nodes.select(*(F.col("node").alias(end) for end in EDGE), F.lit(1).alias("weight"))
-    links = materialize(union_all([both_ways(edges, *EDGE, pair=EDGE), loops]))
-    labels = nodes.select(F.col("node").alias("source"), F.col("node").alias("label"))
-    for done in range(1, iterations + 1):
-        labels = (
-            lookup(links, labels, ["source"])
-            .groupBy("target", "label")
-            .agg(F.sum("weight").alias("votes"))
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
-        )
-        if done % checkpoint_every == 0 or done == iterations:
-            labels = materialize(labels)
-    return labels.withColumnRenamed("source", "node")
+    loops = _nodes(edges).select("node", "node").toDF(*EDGE)
+    own_votes = loops.withColumn("weight", F.lit(1))
+    links = materialize(union_all([both_ways(edges, *EDGE, pair=EDGE), own_votes]))
+    winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
+
+    def step(labels: DataFrame) -> DataFrame:
+        votes = lookup(links, labels, ["source"]).groupBy("target", "label")
+        tallies = votes.agg(F.sum("weight").alias("votes"))
+        return tallies.groupBy("target").agg(winner).toDF(*labels.columns)
+
+    return _iterate(step, loops.toDF("source", "label"), iterations).toDF("node", "label")
+
+
+def _iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % _STEPS_PER_CHECKPOINT == 0 or done == times:
+            state = materialize(state)
+    return state
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:

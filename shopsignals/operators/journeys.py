@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignals.functions.times import MINUTE_MS, VISIT_GAP_MS, elapsed_ms, time_slot
+from shopsignals.functions.times import VISIT_GAP_MS, elapsed_ms, time_slot
 from shopsignals.operators.activity import PAIR
+from shopsignals.operators.joins import lookup, union_all
 from shopsignals.operators.sequences import with_follow_up, with_previous_line
-
-_FUNNEL_SLOT_MS = 10 * MINUTE_MS
+from shopsignals.workspace import materialize
 
 
 def visit_slot(timestamp: Column | str = "access_ts") -> Column:
@@ -47,30 +47,14 @@ def with_clicks(timed_impressions: DataFrame, timed_views: DataFrame) -> DataFra
     return with_follow_up(timed_impressions, timed_views, PAIR, "clicked")
 
 
-def funnel_depth(events: DataFrame, keys: Sequence[str], stages: Sequence[str]) -> DataFrame:
-    """Per key, ``depth``: how many of ``stages`` its ``action`` values passed in order of time.
+def funnel(stages: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row for each ``stage``, from 0, that a key reaches; each frame has one stage's events.
 
-    Each ten-minute slot is reduced to a small table that maps the depth on entering it to the
-    depth on leaving it. Slots are independent, and only their tables are chained per key.
+    A stage is reached by its earliest event at or after the time when the one before was reached.
     """
-    clock = F.unix_millis("access_ts")
-    slots = events.groupBy(*keys, time_slot("access_ts", _FUNNEL_SLOT_MS).alias("slot")).agg(
-        *(F.collect_set(F.when(F.col("action") == stage, clock)).alias(stage) for stage in stages)
-    )
-    leaving = [_stages_passed(stages[depth:]) + depth for depth in range(len(stages))]
-    table = F.struct("slot", F.array(*leaving, F.lit(len(stages))).alias("leaving"))
-    in_order = F.sort_array(F.collect_list("table"))
-    depth = F.aggregate(in_order, F.lit(0), lambda entering, slot: slot["leaving"][entering])
-    return slots.select(*keys, table.alias("table")).groupBy(*keys).agg(depth.alias("depth"))
-
-
-def _stages_passed(stages: Sequence[str]) -> Column:
-    """How many of the columns of times can be passed in turn, each at its earliest chance."""
-
-    def advance(reached: Column, times: Column) -> Column:
-        last = F.try_element_at(reached, F.lit(-1))
-        return F.array_append(reached, F.array_min(F.filter(times, lambda time: time >= last)))
-
-    later = F.array(*stages[1:]).cast("array<array<bigint>>")
-    reached = F.aggregate(later, F.array(F.array_min(stages[0])), advance)
-    return F.size(F.array_compact(reached))
+    reached: list[DataFrame] = []
+    for events in stages:
+        if reached:
+            events = lookup(events, reached[-1], keys).where(F.col("access_ts") >= F.col("since"))
+        reached.append(materialize(events.groupBy(*keys).agg(F.min("access_ts").alias("since"))))
+    return union_all([rows.withColumn("stage", F.lit(stage)) for stage, rows in enumerate(reached)])

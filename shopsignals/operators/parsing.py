@@ -41,7 +41,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     fields |= line_format.name_pieces(request, line_format.REQUEST_FIELDS)
     fields |= line_format.name_pieces(response, line_format.RESPONSE_FIELDS)
     fields |= {"access_ts": access_ts, "access_time": F.unix_seconds(access_ts)}
-    pieces = F.split("value", line_format.FIELD_SEPARATOR)
+    pieces = line_format.split_at(F.col("value"), line_format.FIELD_SEPARATOR)
     return project_fields(with_computed_once(lines, "_pieces", pieces), fields, "_pieces")
 
 

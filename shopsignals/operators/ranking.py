@@ -30,7 +30,7 @@ def weighted_rank(keys: Sequence[str], score: str, weight: str) -> Column:
 
 
 def keep_best_weighted(
-    rows: DataFrame, keys: Sequence[str], score: str, weight: str, k: int
+    rows: DataFrame, keys: Sequence[str], score: str, k: int, weight: str
 ) -> DataFrame:
     """Keep the rows whose ``weighted_rank`` is at most ``k``. Weights must be positive.
 
@@ -51,9 +51,14 @@ def with_rank(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> Da
     return lookup(rows, ranks.drop("_rows"), [*keys, score])
 
 
-def top_with_ties(rows: DataFrame, keys: Sequence[str], score: str, k: int) -> DataFrame:
-    """Keep the rows that fewer than ``k`` of their group outscore. ``rows`` is read twice."""
-    best = keep_best_weighted(_histogram(rows, keys, score), keys, score, "_rows", k)
+def top_with_ties(
+    rows: DataFrame, keys: Sequence[str], score: str, k: int, weight: str | None = None
+) -> DataFrame:
+    """Keep the rows that fewer than ``k`` of their group outscore, however many of them tie.
+
+    A row counts ``weight`` times, if that names a column. ``rows`` is read twice.
+    """
+    best = keep_best_weighted(_histogram(rows, keys, score, weight), keys, score, k, "_rows")
     return lookup(rows, best, [*keys, score], "left_semi")
 
 
@@ -77,5 +82,7 @@ def with_overall_place(rows: DataFrame, order: Sequence[Column | str], name: str
     return number_in_stored_order(ordered, [], "_range", name)
 
 
-def _histogram(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
-    return rows.groupBy(*keys, score).agg(F.count("*").alias("_rows"))
+def _histogram(
+    rows: DataFrame, keys: Sequence[str], score: str, weight: str | None = None
+) -> DataFrame:
+    return rows.groupBy(*keys, score).agg(F.sum(weight or F.lit(1)).alias("_rows"))

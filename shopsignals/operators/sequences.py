@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from shopsignals.functions.times import MINUTE_MS, VISIT_GAP_MS, time_slot
 from shopsignals.operators.joins import lookup, union_all
 
+# Copies of one instant are sliced into runs of 2**16 line ids, and a history into ten minutes.
 _LINE_BLOCK_BITS = 16
+_SLICE_MS = 10 * MINUTE_MS
 
 
 def with_previous(
@@ -52,9 +54,9 @@ def with_previous_line(
 ) -> DataFrame:
     """``with_previous`` in log order: by ``access_ts``, ``line_id`` and then ``within_line``."""
     copies = [F.col("access_ts"), F.shiftright("line_id", _LINE_BLOCK_BITS)]
-    minute = [time_slot("access_ts", MINUTE_MS)]
+    period = [time_slot("access_ts", _SLICE_MS)]
     order = ["access_ts", "line_id", *within_line]
-    return with_previous(lines, keys, order, values, [copies, minute])
+    return with_previous(lines, keys, order, values, [copies, period])
 
 
 def match_nearest(

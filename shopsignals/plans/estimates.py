@@ -96,6 +96,8 @@ def approx_frequent_tokens(
             F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Without a key, an empty task would send an empty sketch, which Spark cannot serialise.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total").alias("total"),

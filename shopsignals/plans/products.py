@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopsignals.functions.lines import has_user, is_timed
+from shopsignals.functions.lines import is_timed
 from shopsignals.functions.times import utc_day
 from shopsignals.operators.activity import (
     ACTION_COLUMNS,
@@ -12,18 +12,10 @@ from shopsignals.operators.activity import (
     impressions,
     type_tokens,
 )
-from shopsignals.operators.journeys import funnel_depth
+from shopsignals.operators.journeys import funnel
 from shopsignals.operators.ranking import top_places
 from shopsignals.sources.shop import Shop
 
-# The funnel's stages in order, each with the column that counts the users who reach it.
-_FUNNEL = {
-    "impression": "shown_users",
-    "view": "viewed_users",
-    "add": "added_users",
-    "check": "checked_users",
-}
-
 
 def merge_type_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split both hand-kept type lists at their commas and merge them without duplicates."""
@@ -92,14 +84,16 @@ def trending_products(spark: SparkSession, data_dir: str, *, k: int = 20) -> Dat
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, how many users went in order from seeing it to viewing, adding and checking."""
-    contacts = _timed_contacts(Shop(spark, data_dir)).where(has_user())
-    depth = F.col("depth")
-    return (
-        funnel_depth(contacts, PAIR, list(_FUNNEL))
-        .where(depth > 0)
-        .groupBy("product_id")
-        .agg(*(F.count_if(depth > stage).alias(name) for stage, name in enumerate(_FUNNEL.values())))
-    )
+    shop = Shop(spark, data_dir)
+    carted = shop.cart_actions()
+    stages = {
+        "shown_users": impressions(shop.timed_searches("items")),
+        "viewed_users": shop.views(),
+        "added_users": carted.where(F.col("action") == "add"),
+        "checked_users": carted.where(F.col("action") == "check"),
+    }
+    users = [F.count_if(F.col("stage") == stage).alias(name) for stage, name in enumerate(stages)]
+    return funnel(list(stages.values()), PAIR).groupBy("product_id").agg(*users)
 
 
 def _timed_contacts(shop: Shop) -> DataFrame:

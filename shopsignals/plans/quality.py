@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shopsignals.functions.lines import has_user, is_late, line_defect, payload_text
 from shopsignals.functions.payloads import FEEDS, payload_schema
-from shopsignals.operators.joins import union_all
 from shopsignals.operators.messages import MESSAGE_ID
 from shopsignals.operators.parsing import decode_json, json_key_types, parse_lines, split_lines
 from shopsignals.sources.shop import Shop

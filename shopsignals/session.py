@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops and micro-batches run the same generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression doubles the time to plan a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

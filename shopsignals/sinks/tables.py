@@ -10,13 +10,32 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.operators.joins import lookup
-from shopsignals.workspace import Files, new_folder
+from shopsignals.workspace import Files, new_folder, side_by_side
 
 _MARKER = "_SUCCESS"
+_BOOKKEEPING = ("deleted boolean", "batch bigint", "attempt string")
+
+# Reduces the rows of several batches, given the key columns, to the rows that stand for them all.
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def combine_by(aggregate: Callable[[str], Column]) -> Combine:
+    """One row per key, with an aggregate such as ``sum`` or ``max`` of every other column."""
+
+    def combine(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        values = [aggregate(name).alias(name) for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*values)
+
+    return combine
+
+
+def combine_as_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For a table that only remembers which keys have occurred."""
+    return rows.dropDuplicates(list(keys))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -41,10 +60,17 @@ def finished_folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
 
-def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
-    """The rows in ``folders``. With none, Spark knows the result is empty and plans for that."""
-    rows = spark.read.schema(schema).parquet(*folders)
-    return rows if folders else rows.limit(0)
+def read_folders(
+    spark: SparkSession, schema: str, folders: Sequence[str], root: str | None = None
+) -> DataFrame:
+    """The rows in ``folders``, with the ``name=value`` parts of their paths below ``root``.
+
+    Without any folder, Spark is told that the result is empty so that it can drop joins with it.
+    """
+    reader = spark.read.schema(schema)
+    if not folders:
+        return reader.parquet().limit(0)
+    return (reader.option("basePath", root) if root else reader).parquet(*folders)
 
 
 @dataclass(frozen=True)
@@ -73,10 +99,10 @@ class BatchLog:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, to which a batch writes only the rows that it changes.
+    """A table to which a batch writes only the keys that it changes.
 
-    The latest version of a key wins, and one marked ``deleted`` removes it. If ``summed`` names
-    the value columns, a batch's rows are increments to them instead.
+    A key's latest row wins, and one marked ``deleted`` removes it. With ``combine``, a batch's rows
+    are instead a contribution, such as an increment, so it need not read the table to write.
 
     Batches are grouped in generations. Each begins with a snapshot of the table, so a read opens
     a bounded number of folders. Older generations are not read again and may be expired.
@@ -86,17 +112,16 @@ class KeyedTable:
     path: str
     schema: str
     keys: Sequence[str]
-    summed: Sequence[str] = ()
-    generation_batches: int = 50
+    combine: Combine | None = None
+    generation_batches: int = 30
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply a batch that has at most one row per key. Applying it again changes nothing."""
+        """Apply a batch whose own rows are already combined. Applying it again changes nothing."""
         generation = batch_id // self.generation_batches
         log, snapshot_id = self._log(generation), self._snapshot_id(generation)
         if generation and not log.folders(snapshot_id):
-            snapshot = self.read(before=batch_id).sortWithinPartitions(*self.keys)
-            log.append(self._stamped(snapshot, snapshot_id), snapshot_id)
-        log.append(self._stamped(changes, batch_id), batch_id)
+            log.append(self.read(before=batch_id).sortWithinPartitions(*self.keys), snapshot_id)
+        log.append(changes, batch_id)
 
     def read(
         self,
@@ -107,48 +132,42 @@ class KeyedTable:
 
         ``narrow`` picks rows by their keys, ahead of the work of merging their versions.
         """
-        folders = self._folders(before)
-        stored = read_folders(self.spark, self._stored_schema, folders)
-        columns, versions = stored.columns[:-2], narrow(stored)
-        if len(folders) > 1 and self.summed:
-            totals = [F.sum(name).alias(name) for name in self.summed]
-            return versions.groupBy(*self.keys).agg(*totals).select(*columns)
+        log, folders = self._visible(before)
+        stored = read_folders(self.spark, log.schema, folders, log.path)
+        columns, rows = stored.columns[: -len(_BOOKKEEPING)], narrow(stored)
+        if len(folders) > 1 and self.combine:
+            return self.combine(rows.select(*columns), self.keys).select(*columns)
         if len(folders) > 1:
             values = F.struct("deleted", *(name for name in columns if name not in self.keys))
-            latest = versions.groupBy(*self.keys).agg(F.max_by(values, "version").alias("row"))
-            versions = latest.select(*self.keys, "row.*")
-        return versions.where(~F.col("deleted")).select(*columns)
+            latest = rows.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("row"))
+            rows = latest.select(*self.keys, "row.*")
+        return rows.where("deleted IS NOT TRUE").select(*columns)
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match a row of ``wanted``, whose columns are some of the keys."""
         keys = wanted.distinct()
         return self.read(before, lambda versions: lookup(versions, keys, keys.columns, "left_semi"))
 
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, deleted boolean, version bigint"
-
-    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        deleted = F.col("deleted").eqNullSafe(True) if "deleted" in rows.columns else F.lit(False)
-        return rows.withColumns({"deleted": deleted, "version": F.lit(batch_id).cast("long")})
-
     def _log(self, generation: int) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/generation={generation}", self._stored_schema)
+        schema = ", ".join([self.schema, *_BOOKKEEPING])
+        return BatchLog(self.spark, f"{self.path}/generation={generation}", schema)
 
     def _snapshot_id(self, generation: int) -> int:
         return generation * self.generation_batches - 1
 
-    def _folders(self, before: int | None) -> list[str]:
+    def _visible(self, before: int | None) -> tuple[BatchLog, list[str]]:
+        """The newest generation that has its snapshot, and its folders ``before`` a batch."""
         if before is None:
             started = Files(self.spark, self.path).glob(f"{self.path}/generation=*")
             newest = max((int(folder.rpartition("=")[2]) for folder in started), default=0)
         else:
             newest = before // self.generation_batches
         for generation in range(newest, -1, -1):
-            folders = self._log(generation).folders()
+            log = self._log(generation)
+            folders = log.folders()
             if self._snapshot_id(generation) in folders:
                 break
-        return [folder for batch, folder in folders.items() if before is None or batch < before]
+        return log, [path for batch, path in folders.items() if before is None or batch < before]
 
 
 @dataclass(frozen=True)
@@ -167,8 +186,11 @@ class FileLoads:
     ) -> None:
         """Store ``tables``, whose rows come from the ``file_name`` values in ``files``."""
         load = f"load={self.next_load():010d}-{uuid.uuid4().hex}"
-        for name, rows in tables.items():
-            write_table(rows, f"{self.path}/{name}/{load}", partition_by)
+
+        def write(name: str) -> None:
+            write_table(tables[name], f"{self.path}/{name}/{load}", partition_by)
+
+        side_by_side(self.spark, write, tables)
         write_table(files.select("file_name").distinct(), f"{self.path}/files/{load}")
 
     def next_load(self) -> int:
@@ -177,11 +199,9 @@ class FileLoads:
 
     def files(self) -> DataFrame:
         """Each loaded ``file_name`` with its latest ``load``."""
-        finished = self._finished()
-        reader = self.spark.read.schema("file_name string, load string")
-        if finished:
-            reader = reader.option("basePath", f"{self.path}/files")
-        return reader.parquet(*finished).groupBy("file_name").agg(F.max("load").alias("load"))
+        schema = "file_name string, load string"
+        listed = read_folders(self.spark, schema, self._finished(), f"{self.path}/files")
+        return listed.groupBy("file_name").agg(F.max("load").alias("load"))
 
     def read(self, name: str, schema: str) -> DataFrame:
         stored = self.spark.read.schema(f"{schema}, load string").parquet(f"{self.path}/{name}")

@@ -11,8 +11,10 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
     Files are told apart by their name alone. A large one is still read by many tasks.
     """
+    # Spark reports the name as part of a URI, in which a plus sign is not a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(path).select(
-        "_metadata.file_name", F.col("_metadata.file_block_start").alias("block"), "value"
+        name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), "value"
     )
     numbered = number_in_stored_order(lines, ["file_name"], "block", "line_no")
     return numbered.select("file_name", "line_no", "value")

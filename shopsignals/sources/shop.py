@@ -24,7 +24,6 @@ TABLE_SCHEMAS = {
     "type_lists_extra": "type_id bigint, value string",
 }
 
-_ROW_GROUP_BYTES = 128 << 20
 _WORTH_A_TASK_BYTES = 256 << 10
 _STREAM_BYTES_PER_CORE = 512 << 20
 
@@ -115,14 +114,16 @@ class Shop:
         return logs.agg(F.max(value)).first()[0]
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal a table out over the cores if its scan would leave most of them idle.
+        """Deal a table out over the cores if it is one file whose scan would leave most idle.
 
         Parsing is most of the work in nearly every job, and Spark cannot split a Parquet row
-        group. A table with enough of them is left as it lies.
+        group. A table of many files or row groups is left as it lies.
         """
-        files, cores = Files(self.spark, self.data_dir), self.spark.sparkContext.defaultParallelism
-        count, size = files.count_and_size(self.path(name))
-        tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-        if tasks <= max(count, size // _ROW_GROUP_BYTES):
+        files, path = Files(self.spark, self.data_dir), self.path(name)
+        if not files.is_file(path):
             return rows
-        return rows.repartition(tasks, *rows.columns)
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, files.size(path) // _WORTH_A_TASK_BYTES)
+        if tasks <= 2 * files.row_groups(path):
+            return rows
+        return rows.repartition(tasks, "line_id" if "line_id" in rows.columns else "msg_offset")

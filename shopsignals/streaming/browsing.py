@@ -1,14 +1,15 @@
 """Longest browsing times that, unlike the search job's, span micro-batches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.functions.lines import has_user, is_timed
 from shopsignals.operators.browsing import SEARCH_COLUMNS, TOP_SEARCHES, longest_browsing
-from shopsignals.operators.joins import union_all
 from shopsignals.operators.parsing import parse_lines
-from shopsignals.operators.ranking import with_rank
-from shopsignals.sinks.tables import KeyedTable
+from shopsignals.operators.ranking import top_with_ties
+from shopsignals.sinks.tables import KeyedTable, combine_by
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
 from shopsignals.streaming.runner import TableJob
@@ -24,14 +25,17 @@ class LongestBrowsing(TableJob):
 
     @property
     def clocks(self) -> KeyedTable:
-        return self.keyed_table("clocks", "user_id string, latest_time bigint", ["user_id"])
+        schema = "user_id string, latest_time bigint"
+        return self.keyed_table("clocks", schema, ["user_id"], combine_by(F.max))
 
     @property
     def longest(self) -> KeyedTable:
         schema = (
-            "line_id bigint, user_id string, batch_no int, items array<string>, browsing_time bigint"
+            "line_id bigint, user_id string, batch_no int, items array<string>, "
+            "browsing_time bigint"
         )
-        return self.keyed_table("longest", schema, ["user_id", "line_id"])
+        keep_longest = partial(top_with_ties, score="browsing_time", k=TOP_SEARCHES)
+        return self.keyed_table("longest", schema, ["user_id"], keep_longest)
 
     def prepare(self, search_lines: DataFrame) -> DataFrame:
         searches = parse_lines(search_lines, "search", ["user_id", "items"])
@@ -39,24 +43,10 @@ class LongestBrowsing(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            users = batch.select("user_id")
-            clocks = self.clocks.rows_for(users, before=batch_id)
-            holders = self.longest.rows_for(users, before=batch_id)
-            challengers = longest_browsing(batch, resume_from=clocks, drop_first=True)
-            contest = union_all(
-                [
-                    holders.withColumn("held", F.lit(True)),
-                    challengers.select(*holders.columns, F.lit(False).alias("held")),
-                ]
-            )
-            with cached(contest):
-                ranked = with_rank(contest, ["user_id"], "browsing_time", "rank")
-                judged = ranked.withColumn("deleted", F.col("rank") > TOP_SEARCHES)
-                changes = judged.where(F.col("held") == F.col("deleted")).drop("held", "rank")
-                self.longest.merge(changes, batch_id)
-
-            times = clocks.union(batch.select("user_id", "access_time"))
-            latest = times.groupBy("user_id").agg(F.max("latest_time").alias("latest_time"))
+            clocks = self.clocks.rows_for(batch.select("user_id"), before=batch_id)
+            longest = longest_browsing(batch, resume_from=clocks, drop_first=True)
+            self.longest.merge(longest.drop("access_time", "access_ts"), batch_id)
+            latest = batch.groupBy("user_id").agg(F.max("access_time").alias("latest_time"))
             self.clocks.merge(latest, batch_id)
 
     def result(self) -> DataFrame:

@@ -14,7 +14,7 @@ from shopsignals.operators.joins import union_all
 from shopsignals.operators.journeys import number_sessions, visit_slot
 from shopsignals.operators.parsing import parse_lines
 from shopsignals.operators.sequences import match_nearest
-from shopsignals.sinks.tables import KeyedTable
+from shopsignals.sinks.tables import KeyedTable, combine_as_set
 from shopsignals.sources.shop import Shop
 from shopsignals.streaming.runner import TableJob
 from shopsignals.workspace import cached
@@ -32,7 +32,7 @@ class ViewSessions(TableJob):
     def slot_products(self) -> KeyedTable:
         """What each user viewed in each ``visit_slot``; these rows stay put when sessions merge."""
         schema = "user_id string, slot bigint, product_id string"
-        return self.keyed_table("slot_products", schema, ["user_id", "slot", "product_id"])
+        return self.keyed_table("slot_products", schema, ["slot", *PAIR], combine_as_set)
 
     def prepare(self, detail_lines: DataFrame) -> DataFrame:
         views = product_views(parse_lines(detail_lines, "detail")).where(is_timed())
@@ -88,7 +88,7 @@ class ViewToCart(TableJob):
 
     @property
     def views(self) -> KeyedTable:
-        return self.keyed_table("views", self._LINE, self._KEYS)
+        return self.keyed_table("views", self._LINE, self._KEYS, combine_as_set)
 
     @property
     def matches(self) -> KeyedTable:

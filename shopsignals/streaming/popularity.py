@@ -7,7 +7,7 @@ from shopsignals.functions.lines import is_late
 from shopsignals.operators.activity import PAIR, product_views
 from shopsignals.operators.joins import enrich_stream, union_all
 from shopsignals.operators.parsing import parse_lines
-from shopsignals.sinks.tables import BatchLog, KeyedTable
+from shopsignals.sinks.tables import BatchLog, KeyedTable, combine_as_set, combine_by
 from shopsignals.sources.feeds import LOG_SCHEMA
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
@@ -28,12 +28,12 @@ class ProductWindows(TableJob):
     @property
     def counts(self) -> KeyedTable:
         schema = "window_start timestamp, product_id string, views bigint, viewers bigint"
-        return self.keyed_table("counts", schema, _WINDOW, summed=["views", "viewers"])
+        return self.keyed_table("counts", schema, _WINDOW, combine_by(F.sum))
 
     @property
     def viewers(self) -> KeyedTable:
         schema = "window_start timestamp, product_id string, user_id string"
-        return self.keyed_table("viewers", schema, [*_WINDOW, "user_id"])
+        return self.keyed_table("viewers", schema, [*_WINDOW, "user_id"], combine_as_set)
 
     @property
     def set_aside(self) -> BatchLog:

@@ -18,7 +18,7 @@ from shopsignals.operators.joins import lookup, union_all
 from shopsignals.operators.messages import decode_messages, keyed_product_messages
 from shopsignals.operators.ranking import top_places
 from shopsignals.operators.recommending import NEIGHBOURS, best_per_user, unowned_totals
-from shopsignals.sinks.tables import KeyedTable
+from shopsignals.sinks.tables import KeyedTable, combine_as_set, combine_by
 from shopsignals.sinks.topics import Destination, TopicFolder
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
@@ -48,39 +48,39 @@ class ProductPairs(TableJob):
 
     @property
     def baskets(self) -> KeyedTable:
-        return self.keyed_table("baskets", _MEMBER_SCHEMA, _MEMBER)
+        return self.keyed_table("baskets", _MEMBER_SCHEMA, _MEMBER, combine_as_set)
 
     @property
     def large_baskets(self) -> KeyedTable:
-        return self.keyed_table("large_baskets", _MEMBER_SCHEMA, _MEMBER)
+        return self.keyed_table("large_baskets", _MEMBER_SCHEMA, _MEMBER, combine_as_set)
 
     @property
     def counts(self) -> KeyedTable:
         schema = "item_a string, item_b string, small bigint, large bigint"
-        return self.keyed_table("counts", schema, ITEM_PAIR, summed=["small", "large"])
+        return self.keyed_table("counts", schema, ITEM_PAIR, combine_by(F.sum))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return memberships(keyed_product_messages(messages), *PAIR)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_new, was_small = F.col("is_new"), F.col("size_before") <= self.small_basket
-        is_small = F.col("size") <= self.small_basket
         with cached(batch):
-            grown = self._grown_baskets(batch, batch_id)
-        increments = _increments(_pairs_gained(grown.where(is_small)), small=1)
-
-        newly_large = grown.where(~is_small & (is_new | was_small)).select(*_MEMBER)
-        large = self.large_baskets.read(before=batch_id).unionByName(newly_large)
-        if not large.isEmpty():
-            taken_back = small_basket_pairs(grown.where(~is_small & was_small & ~is_new))
-            touched = grown.where(is_new).select("item").union(newly_large.select("item"))
-            recount = self._recount_large(large, increments, touched, batch_id)
-            increments = union_all([increments, _increments(taken_back, small=-1), recount])
-            self.large_baskets.merge(newly_large, batch_id)
-
-        totals = [F.sum(name).alias(name) for name in self.counts.summed]
-        self.baskets.merge(grown.where(is_new).select(*_MEMBER), batch_id)
-        self.counts.merge(increments.groupBy(*ITEM_PAIR).agg(*totals), batch_id)
+            self.learn(batch, batch_id)
+
+    def learn(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Count a batch of memberships, and return all members of the baskets that it names.
+
+        A row with a null item names a basket without adding to it.
+        """
+        held = self.baskets.rows_for(arrived.select("basket"), before=batch_id)
+        members = materialize(
+            union_all([arrived.dropna(), held.withColumn("held", F.lit(True))])
+            .groupBy(*_MEMBER)
+            .agg(F.max("held").isNull().alias("is_new"))
+        )
+        self.baskets.merge(members.where("is_new").select(*_MEMBER), batch_id)
+        increments = self._count_changes(members, batch_id)
+        self.counts.merge(self.counts.combine(increments, ITEM_PAIR), batch_id)
+        return members.select(*_MEMBER)
 
     def shared(self, products: DataFrame | None = None) -> DataFrame:
         """The pairs with at least two ``users``; only those of ``products``, if given."""
@@ -93,18 +93,24 @@ class ProductPairs(TableJob):
     def result(self) -> DataFrame:
         return self.shared().toDF("product_a", "product_b", "users")
 
-    def _grown_baskets(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """All members of the baskets that gain one, with ``is_new``, ``size`` and ``size_before``."""
-        held = self.baskets.rows_for(batch.select("basket"), before=batch_id)
-        members = materialize(
-            union_all([batch, held.withColumn("held", F.lit(True))])
-            .groupBy(*_MEMBER)
-            .agg(F.max("held").isNull().alias("is_new"))
-        )
+    def _count_changes(self, members: DataFrame, batch_id: int) -> DataFrame:
+        is_new, was_small = F.col("is_new"), F.col("size_before") <= self.small_basket
+        is_small = F.col("size") <= self.small_basket
         sizes = members.groupBy("basket").agg(
-            F.count("*").alias("size"), F.count_if(~F.col("is_new")).alias("size_before")
+            F.count("*").alias("size"), F.count_if(~is_new).alias("size_before")
         )
-        return lookup(members, sizes.where(F.col("size") > F.col("size_before")), ["basket"])
+        large_before = self.large_baskets.read(before=batch_id)
+        if large_before.isEmpty() and sizes.where(~is_small).isEmpty():
+            return _increments(_pairs_gained(members), small=1)
+
+        sized = materialize(lookup(members, sizes, ["basket"]))
+        newly_large = sized.where(~is_small & (is_new | was_small)).select(*_MEMBER)
+        self.large_baskets.merge(newly_large, batch_id)
+        gained = _increments(_pairs_gained(sized.where(is_small)), small=1)
+        taken_back = small_basket_pairs(sized.where(~is_small & was_small & ~is_new))
+        touched = sized.where(is_new).select("item").union(newly_large.select("item"))
+        recount = self._recount_large(large_before.union(newly_large), gained, touched, batch_id)
+        return union_all([gained, _increments(taken_back, small=-1), recount])
 
     def _recount_large(
         self, large: DataFrame, gained: DataFrame, touched: DataFrame, batch_id: int
@@ -138,17 +144,19 @@ def _increments(pairs: DataFrame, small: int = 0, large: int = 0) -> DataFrame:
 
 def _involving(pairs: DataFrame, products: DataFrame) -> DataFrame:
     """The pairs with either item in the single column of ``products``."""
-    as_a, as_b = (products.toDF(side) for side in ITEM_PAIR)
-    by_b_only = pairs.join(as_a, "item_a", "left_anti").join(as_b, "item_b", "left_semi")
-    return pairs.join(as_a, "item_a", "left_semi").unionByName(by_b_only)
+    wanted = products.distinct().withColumn("wanted", F.lit(True))
+    marked = pairs
+    for side in ITEM_PAIR:
+        marked = lookup(marked, wanted.toDF(side, f"{side}_wanted"), [side], "left")
+    return marked.where(F.col("item_a_wanted") | F.col("item_b_wanted")).select(*pairs.columns)
 
 
 class OnlineRecommender(TableJob):
     """Learns from each micro-batch, then publishes ten products for every user active in it.
 
     Products score by the users that they share with the user's own. The batch's most signalled
-    products fill up short lists with a score of 0. Lists go to ``destination`` as JSON messages
-    keyed by user, and each user's latest list is kept in a serving table.
+    products fill up short lists with a score of 0. Each user's latest list is kept in a serving
+    table, and every list also goes to ``destination`` as a JSON message keyed by user.
     """
 
     def __init__(
@@ -173,10 +181,10 @@ class OnlineRecommender(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as signals:
-            self.model.apply(memberships(signals.dropna(), *PAIR), batch_id)
+            owned = self.model.learn(memberships(signals, *PAIR), batch_id).toDF(*PAIR)
             entry = F.struct("place", F.struct("product_id", "score").alias("entry"))
             lists = (
-                self._recommend(signals)
+                self._recommend(signals, owned)
                 .groupBy("user_id", F.lit(batch_id).alias("batch_no"))
                 .agg(F.sort_array(F.collect_list(entry))["entry"].alias("products"))
             )
@@ -188,9 +196,8 @@ class OnlineRecommender(TableJob):
         entries = self.serving.read().select("user_id", "batch_no", F.posexplode("products"))
         return entries.select("user_id", (F.col("pos") + 1).alias("place"), "col.*", "batch_no")
 
-    def _recommend(self, signals: DataFrame) -> DataFrame:
+    def _recommend(self, signals: DataFrame, owned: DataFrame) -> DataFrame:
         users = signals.select("user_id").distinct()
-        owned = materialize(self.model.baskets.rows_for(users.toDF("basket")).toDF(*PAIR))
         pairs = both_ways(self.model.shared(owned.select("product_id")), "own", "product_id")
         neighbours = top_places(pairs, ["own"], [F.desc("users"), "product_id"], NEIGHBOURS)
         listed = owned.toDF("user_id", "own").join(neighbours, "own")

@@ -2,15 +2,16 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignals.sinks.tables import BatchLog, KeyedTable
+from shopsignals.sinks.tables import BatchLog, Combine, KeyedTable
 from shopsignals.sources.replay import Replay
-from shopsignals.workspace import new_folder
+from shopsignals.workspace import is_single_machine, new_folder
 
 DEFAULT_TRIGGER = "5 seconds"
 # Start a batch as soon as there is input.
@@ -18,6 +19,10 @@ AT_ONCE = "0 seconds"
 # Work through the input that is there, then stop.
 UNTIL_CAUGHT_UP = "available-now"
 
+_PLAIN_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 def start_stream(
     rows: DataFrame,
@@ -32,7 +37,29 @@ def start_stream(
     """
     timing = {"availableNow": True} if trigger == UNTIL_CAUGHT_UP else {"processingTime": trigger}
     writer = rows.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(**timing)
-    return writer.option("checkpointLocation", checkpoint).start()
+    with _single_machine_defaults(rows.sparkSession):
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
+@contextmanager
+def _single_machine_defaults(spark: SparkSession) -> Iterator[None]:
+    """Spare a stream that starts in this block two defaults that only suit a cluster.
+
+    On a local disk Spark's checkpoint writer starts several processes for every rename, and 200
+    state partitions are mostly overhead. Settings that the session makes itself are kept.
+    """
+    defaults = {
+        "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_FILE_MANAGER,
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+    }
+    unset = [name for name in defaults if is_single_machine(spark) and not spark.conf.get(name, None)]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class RunningJobs:
@@ -150,6 +177,6 @@ class TableJob(ABC):
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 
     def keyed_table(
-        self, name: str, schema: str, keys: Sequence[str], summed: Sequence[str] = ()
+        self, name: str, schema: str, keys: Sequence[str], combine: Combine | None = None
     ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, summed)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, combine)

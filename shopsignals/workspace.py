@@ -6,20 +6,26 @@ any executor.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the shared folder. Only a single-machine session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shopsignals-")
     if not context.getCheckpointDir():
@@ -47,20 +53,37 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
+    """Run independent Spark actions at once, so that none leaves the cluster waiting."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), each) for each in arguments]
+    return [run.result() for run in runs]
+
+
 class Files:
     """File names and sizes on whichever Hadoop file system holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def glob(self, pattern: str) -> list[str]:
         found = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
-    def count_and_size(self, path: str) -> tuple[int, int]:
-        summary = self._system.getContentSummary(self._path(path))
-        return summary.getFileCount(), summary.getLength()
+    def is_file(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isFile()
+
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
+    def row_groups(self, path: str) -> int:
+        """How many row groups a Parquet file has; no more tasks than that can share its scan."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath(self._path(path), self._system.getConf())
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            return reader.getRowGroups().size()
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

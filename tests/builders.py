@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shopsignals.functions.lines import (
     ADD_PATH,
@@ -18,7 +20,6 @@ from shopsignals.functions.lines import (
 )
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
-START_SECOND = int(START.timestamp())
 
 _TIME = pa.timestamp("us", tz="UTC")
 _LOG = {"line_id": pa.int64(), "batch_no": pa.int32(), "received_at": _TIME, "value": pa.string()}
@@ -41,6 +42,13 @@ _SCHEMAS = {
 }
 
 
+def frame(spark, schema: str, rows):
+    """A DataFrame of ``rows``, handed over through Arrow so that no Python worker is needed."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(table)
+
+
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
