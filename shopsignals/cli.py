@@ -48,16 +48,20 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _signals(spark: SparkSession, arguments: argparse.Namespace) -> None:
     chosen = {job: getattr(arguments, job) for job in FEEDS if getattr(arguments, job)}
     addresses = chosen or DEFAULT_FEEDS
-    opened = {address: open_feed(spark, address, arguments.broker) for address in addresses.values()}
-    destination = TopicFolder(spark, arguments.folder) if arguments.folder else arguments.broker
+    broker = arguments.broker
+    opened = {address: open_feed(spark, address, broker) for address in addresses.values()}
+    feeds = {job: opened[address] for job, address in addresses.items()}
+    destination = TopicFolder(spark, arguments.folder) if arguments.folder else broker
     settings = SignalSettings(destination, arguments.checkpoint, arguments.topic, arguments.trigger)
-    _serve(start_signal_jobs({job: opened[address] for job, address in addresses.items()}, settings))
+    _serve(start_signal_jobs(feeds, settings))
 
 
 def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job_class, inputs = LIVE_TABLES[arguments.table]
     if len(arguments.sources) != len(inputs):
         raise SystemExit(f"{arguments.table} needs these sources, in order: {', '.join(inputs)}")
+    if any(address.startswith("socket:") for address in arguments.sources):
+        raise SystemExit("a table needs a source that can send a batch again; a socket cannot")
     streams = [
         open_messages(spark, address, arguments.broker)
         if kind == "messages"

@@ -28,8 +28,8 @@ class Logistic:
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> "Logistic":
         """Fit the boolean ``label``. Without both outcomes, only the intercept can be learned."""
-        vector = array_to_vector(F.array(*features).cast("array<double>"))
-        rows = materialize(examples.select(vector, F.col(label).cast("int")).toDF("features", "label"))
+        vector = array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+        rows = materialize(examples.select(vector, F.col(label).cast("int").alias("label")))
         hits, trials = rows.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
         if hits in (0, trials):
             return cls(log_odds(hits, trials), dict.fromkeys(features, 0.0))

@@ -19,7 +19,7 @@ from shopsignals.operators.cooccurrence import (
     memberships,
     pair_occurrences,
 )
-from shopsignals.operators.joins import lookup, union_all, with_group_size
+from shopsignals.operators.joins import keep_matching, lookup, union_all, with_group_size
 from shopsignals.operators.ranking import top_places
 from shopsignals.operators.recommending import (
     NEIGHBOURS,
@@ -58,7 +58,7 @@ class Recommender:
         latest = histories.agg(F.max("first_batch")).first()[0] or 0
         is_latest = F.col("first_batch") == latest
         earlier, taken_up = histories.where(~is_latest), histories.where(is_latest)
-        returned = earlier.join(taken_up, "user_id", "left_semi")
+        returned = keep_matching(earlier, taken_up.select("user_id"))
         offered = _candidates(returned, _learn_walks(earlier), _user_counts(earlier), latest)
         outcomes = taken_up.select(*PAIR, F.lit(True).alias("taken"))
         examples = offered.join(outcomes, list(PAIR), "left").fillna(False, "taken")
@@ -87,7 +87,7 @@ def _user_counts(histories: DataFrame) -> DataFrame:
 
 
 def _learn_walks(histories: DataFrame) -> DataFrame:
-    """``(product_id, neighbour_id, chance)``. A user with many products adds little to each pair."""
+    """``(product_id, neighbour_id, chance)``. A user with many products adds little to any."""
     sized = with_group_size(histories.select(*PAIR), ["user_id"], "products")
     members = memberships(
         lookup(sized, _user_counts(histories), ["product_id"]),

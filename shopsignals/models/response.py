@@ -40,7 +40,7 @@ class ResponseModel:
         groupings: Sequence[Sequence[str]],
         features: Sequence[str] = (),
     ) -> "ResponseModel":
-        """Learn the boolean ``label`` from rows with a ``batch_no``; they are read several times."""
+        """Learn the boolean ``label`` from rows with a ``batch_no``, read several times."""
         hit, batch_no = F.col(label), F.col("batch_no")
         hits, trials, first, last = examples.agg(
             F.count_if(hit), F.count("*"), F.min(batch_no), F.max(batch_no)
@@ -81,7 +81,8 @@ def _feature_name(columns: Sequence[str]) -> str:
 
 
 def _group(columns: Sequence[str]) -> Column:
-    return F.struct(F.lit(_feature_name(columns)).alias("feature"), F.xxhash64(*columns).alias("group"))
+    feature = F.lit(_feature_name(columns))
+    return F.struct(feature.alias("feature"), F.xxhash64(*columns).alias("group"))
 
 
 def _lift(hit: Column, counts: Column, overall: float) -> Column:

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.workspace import materialize, side_by_side
+from shopsignals.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -19,19 +19,14 @@ class Segments:
     centres: Sequence[Sequence[float]]
 
     @classmethod
-    def train(cls, users: DataFrame, counts: Sequence[str], k: int = 5, tries: int = 3) -> "Segments":
-        """Keep the tightest of several seeded runs, since k-means can settle in a poor optimum.
-
-        Most users share their counts with many others, so it clusters the distinct points, each
-        weighted by its users.
-        """
+    def train(cls, users: DataFrame, counts: Sequence[str], k: int = 5) -> "Segments":
+        """Cluster the distinct points, each weighted by the many users that tend to share it."""
         point = array_to_vector(F.array(*map(F.log1p, counts))).alias("features")
         points = materialize(users.groupBy(*counts).count().select(point, "count"))
         centres = [row.features.toArray() for row in points.take(k + 1)]
         if len(centres) > k:
-            runs = [KMeans(k=k, seed=seed, maxIter=100, weightCol="count") for seed in range(tries)]
-            fitted = side_by_side(users.sparkSession, lambda run: run.fit(points), runs)
-            centres = min(fitted, key=lambda model: model.summary.trainingCost).clusterCenters()
+            kmeans = KMeans(k=k, seed=0, maxIter=100, weightCol="count")
+            centres = kmeans.fit(points).clusterCenters()
         by_activity = sorted((centre.tolist() for centre in centres), key=sum)
         return cls(counts, by_activity or [[0.0] * len(counts)])
 
@@ -41,7 +36,8 @@ class Segments:
         for centre in self.centres:
             gaps = [F.log1p(name) - middle for name, middle in zip(self.counts, centre)]
             distances.append(sum(gap * gap for gap in gaps))
-        return (F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1).cast("int")
+        to_each = F.array(*distances)
+        return (F.array_position(to_each, F.array_min(to_each)) - 1).cast("int")
 
     def describe(self, segmented: DataFrame) -> DataFrame:
         """Each ``segment`` with its number of ``users`` and its ``centre``."""

@@ -29,12 +29,14 @@ def shared_pairs(members: DataFrame, small: int = SMALL_BASKET) -> DataFrame:
 
 
 def count_shared(occurrences: DataFrame, *extra: Column) -> DataFrame:
-    """Reduce ``pair_occurrences`` to the pairs in two or more baskets, with ``extra`` aggregates."""
+    """Reduce occurrences to the pairs in two or more baskets, with any ``extra`` aggregates."""
     counts = occurrences.groupBy(*ITEM_PAIR).agg(F.count("*").alias("baskets"), *extra)
     return counts.where(F.col("baskets") >= 2)
 
 
-def both_ways(pairs: DataFrame, first: str, second: str, pair: Sequence[str] = ITEM_PAIR) -> DataFrame:
+def both_ways(
+    pairs: DataFrame, first: str, second: str, pair: Sequence[str] = ITEM_PAIR
+) -> DataFrame:
     """Each unordered pair as two rows, with its items in the columns ``first`` and ``second``."""
     ways = [F.struct(F.col(a).alias(first), F.col(b).alias(second)) for a, b in (pair, pair[::-1])]
     others = [name for name in pairs.columns if name not in pair]
@@ -149,7 +151,9 @@ def _tiled_pairs(
     )
 
 
-def shared_triples(occurrences: DataFrame, pairs: DataFrame, small: int = SMALL_BASKET) -> DataFrame:
+def shared_triples(
+    occurrences: DataFrame, pairs: DataFrame, small: int = SMALL_BASKET
+) -> DataFrame:
     """``(item_a, item_b, item_c, baskets)`` for each sorted triple in two or more baskets.
 
     Such a triple is two shared ``pairs`` with the same first item. So the pairs become the items

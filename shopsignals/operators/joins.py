@@ -26,6 +26,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``wanted`` in all of its columns."""
+    return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add to each row the sum of ``value`` over its group. ``rows`` is read twice.
 
@@ -57,8 +62,8 @@ def enrich_stream(
     The table is measured and broadcast if it fits. Otherwise it is copied ``salts`` times, and
     ``row_id`` spreads the rows of a hot key over the copies.
     """
-    text_bytes = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in table.columns]
-    size = table.agg(F.sum(sum(text_bytes, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
     if size <= broadcast_bytes:
         return stream.join(F.broadcast(table), key, "left")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

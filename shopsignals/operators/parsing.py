@@ -97,7 +97,8 @@ def json_key_types(rows: DataFrame, text: Column) -> DataFrame:
     return (
         objects.select("*", F.posexplode("_object").alias("_index", "_key", "_text"))
         .where(is_last)
-        .select(*rows.columns, F.substr("_key", F.lit(2)).alias("field"), json_type.alias("json_type"))
+        .withColumns({"field": F.substr("_key", F.lit(2)), "json_type": json_type})
+        .select(*rows.columns, "field", "json_type")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.operators.activity import PAIR
 from shopsignals.operators.cooccurrence import both_ways, memberships, shared_pairs
-from shopsignals.operators.joins import union_all, with_group_size
+from shopsignals.operators.joins import lookup, union_all, with_group_size
 from shopsignals.operators.ranking import top_places, with_overall_place
 from shopsignals.workspace import materialize
 
@@ -37,7 +37,7 @@ def nearest_products(owned: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
 
 def neighbour_offers(owned: DataFrame, neighbours: DataFrame, **values: Column) -> DataFrame:
     """One row for each neighbour of each user's products, with a column for each keyword."""
-    return owned.join(neighbours, "product_id").select(
+    return lookup(owned, neighbours, ["product_id"]).select(
         "user_id",
         F.col("neighbour_id").alias("product_id"),
         *(value.alias(name) for name, value in values.items()),
@@ -86,7 +86,7 @@ def popular_unseen(owned: DataFrame, chart: DataFrame, k: int = RECOMMENDATIONS)
     For a user with n products these lie within the first n + k places, and at most ``k`` after
     the top or after a product of their own. Only those places are tried.
     """
-    placed = with_group_size(owned, ["user_id"], "_owned").join(chart, "product_id", "left")
+    placed = lookup(with_group_size(owned, ["user_id"], "_owned"), chart, ["product_id"], "left")
     near_top = F.when(F.col("chart_place") <= F.col("_owned") + k, F.col("chart_place"))
     starts = F.array_compact(F.array(F.lit(0), near_top))
     free = (
@@ -97,4 +97,5 @@ def popular_unseen(owned: DataFrame, chart: DataFrame, k: int = RECOMMENDATIONS)
         .agg(F.min("_step").alias("_step"))
         .where(F.col("_step") > 0)
     )
-    return top_places(free, ["user_id"], ["chart_place"], k).join(chart, "chart_place").select(*PAIR)
+    highest = top_places(free, ["user_id"], ["chart_place"], k)
+    return lookup(highest, chart, ["chart_place"]).select(*PAIR)

@@ -20,8 +20,6 @@ from shopsignals.sinks.tables import save_result
 from shopsignals.sources.shop import Shop
 from shopsignals.workspace import materialize, new_folder
 
-_BY_USER_AND_PRODUCT = (["user_id"], ["product_id"], PAIR)
-
 
 def learned_recommendations(
     spark: SparkSession, data_dir: str, *, output: str | None = None, model_path: str | None = None
@@ -48,7 +46,9 @@ def viewed_pairs(actions: DataFrame) -> DataFrame:
     )
 
 
-def cart_propensity(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+def cart_propensity(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+) -> DataFrame:
     """The chance that a user adds a product they viewed in the latest delivery to their cart."""
     shop = Shop(spark, data_dir)
     latest = shop.last_batch("detail")
@@ -56,14 +56,25 @@ def cart_propensity(spark: SparkSession, data_dir: str, *, model_path: str | Non
     model = ResponseModel.train(
         pairs.where(F.col("batch_no") < latest),
         "added",
-        _BY_USER_AND_PRODUCT,
-        ["log_views", "viewed_again", "log_breadth"],
+        groupings=[["user_id"], ["product_id"], PAIR],
+        features=["log_views", "viewed_again", "log_breadth"],
     )
     model.save(model_path or new_folder(spark, "cart-propensity"))
     scored = model.score(pairs.where(F.col("batch_no") == latest))
     return scored.select(*PAIR, "added", "probability")
 
 
+def listed_results(timed_searches: DataFrame) -> DataFrame:
+    """One row per impression with its features.
+
+    The position enters as a number, which also holds for lists longer than any seen before.
+    """
+    log_position = F.log("list_position").alias("log_position")
+    return impressions(timed_searches).select(
+        "line_id", "batch_no", "access_ts", *PAIR, "list_position", log_position
+    )
+
+
 def search_click_ranker(
     spark: SparkSession, data_dir: str, *, model_path: str | None = None
 ) -> DataFrame:
@@ -71,13 +82,13 @@ def search_click_ranker(
     shop = Shop(spark, data_dir)
     latest = shop.last_batch("search")
     is_past = F.col("batch_no") < latest
-    shown = impressions(shop.timed_searches("client_args", "items")).select(
-        "line_id", "batch_no", "access_ts", *PAIR, "list_position", "page"
-    )
+    shown = listed_results(shop.timed_searches("items"))
     views = materialize(shop.timed_views().select("batch_no", "access_ts", *PAIR))
     # A past search may be followed by a view in the latest delivery, which training must not see.
     past = materialize(with_clicks(shown.where(is_past), views.where(is_past)))
-    model = ResponseModel.train(past, "clicked", [*_BY_USER_AND_PRODUCT, ["page", "list_position"]])
+    model = ResponseModel.train(
+        past, "clicked", groupings=[["user_id"], ["product_id"]], features=["log_position"]
+    )
     model.save(model_path or new_folder(spark, "click-ranker"))
     scored = model.score(with_clicks(shown.where(F.col("batch_no") == latest), views))
     return scored.select("line_id", "list_position", "product_id", "clicked", "probability")
@@ -97,10 +108,13 @@ def product_vectors(spark: SparkSession, data_dir: str, *, output: str | None =
     vectors = learn_product_vectors(materialize(shop.user_products()))
     listed = type_tokens(shop.table("type_lists_main")).groupBy(F.col("token").alias("product_id"))
     typed = vectors.join(listed.agg(F.min("type_id").alias("type_id")), "product_id", "left")
-    return save_result(typed.select("product_id", "users", "type_id", "embedding"), output, "vectors")
+    columns = ["product_id", "users", "type_id", "embedding"]
+    return save_result(typed.select(*columns), output, "vectors")
 
 
-def user_segments(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+def user_segments(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+) -> DataFrame:
     """Cluster users into five segments by how much they search, view, add and check.
 
     Each segment's centre and size are written to ``model_path``.
@@ -123,7 +137,8 @@ def product_view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     latest = shop.last_batch("detail")
     is_past = F.col("batch_no") < latest
-    counts = materialize(shop.views().groupBy("product_id", "batch_no").agg(F.count("*").alias("views")))
+    per_delivery = shop.views().groupBy("product_id", "batch_no")
+    counts = materialize(per_delivery.agg(F.count("*").alias("views")))
     return (
         counts.groupBy("product_id")
         .agg(

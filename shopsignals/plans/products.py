@@ -62,13 +62,15 @@ def top_products_per_type(spark: SparkSession, data_dir: str, *, k: int = 10) ->
         .agg(F.count("*").alias("users"), F.count_if("carted").alias("cart_users"))
         .join(shop.product_types(), "product_id", "left")
     )
-    best = top_places(products, ["type_id"], [F.desc("users"), F.desc("cart_users"), "product_id"], k)
+    order = [F.desc("users"), F.desc("cart_users"), "product_id"]
+    best = top_places(products, ["type_id"], order, k)
     return best.select("type_id", "place", "product_id", "users", "cart_users")
 
 
 def trending_products(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
     """Per day, the twenty products that gained the most viewers since the day before."""
-    day_before = Window.partitionBy("product_id").orderBy(F.unix_date("event_day")).rangeBetween(-1, -1)
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("event_day"))
+    day_before = by_day.rangeBetween(-1, -1)
     rising = (
         Shop(spark, data_dir)
         .timed_views()

@@ -29,15 +29,15 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop, delivery = Shop(spark, data_dir), ["feed", "batch_no"]
     verdict = F.coalesce(line_defect(), F.when(has_user(), "good").otherwise("anonymous"))
+    by_verdict = [
+        F.count_if(F.col("verdict") == value).alias(column)
+        for value, column in _VERDICT_COLUMNS.items()
+    ]
     counts = (
         shop.requests()
         .withColumn("verdict", verdict)
         .groupBy(*delivery)
-        .agg(
-            F.count("*").alias("lines"),
-            *(F.count_if(F.col("verdict") == v).alias(name) for v, name in _VERDICT_COLUMNS.items()),
-            F.count_if(is_late()).alias("late"),
-        )
+        .agg(F.count("*").alias("lines"), *by_verdict, F.count_if(is_late()).alias("late"))
     )
     # Shuffling digests instead of whole lines moves a fraction of the bytes.
     originals = (
@@ -67,8 +67,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     declared = _declared_json_type()
-    status = F.when(declared.isNull(), "unknown").when(F.col("json_type").isin("null", declared), "ok")
-    return seen.withColumn("status", status.otherwise("other_type"))
+    is_expected = F.col("json_type").isin("null", declared)
+    status = F.when(declared.isNull(), "unknown").when(is_expected, "ok").otherwise("other_type")
+    return seen.withColumn("status", status)
 
 
 def _declared_json_type() -> Column:
@@ -133,6 +134,7 @@ def topic_offset_audit(
     in_block = greatest_before(messages, [*partition, "block"], "msg_offset", "local")
     offset = F.col("msg_offset")
     hole = F.coalesce(offset - F.greatest("local_offset", "carried_offset") - 1, F.lit(0))
+    is_backwards = F.col("msg_ts") < F.greatest("local_ts", "carried_ts")
     return (
         in_block.join(carried, [*partition, "block"])
         .groupBy(*partition)
@@ -144,6 +146,6 @@ def topic_offset_audit(
             F.count_if(hole > 0).alias("holes"),
             F.sum(hole).alias("missing"),
             F.max(hole).alias("longest_hole"),
-            F.count_if(F.col("msg_ts") < F.greatest("local_ts", "carried_ts")).alias("out_of_order"),
+            F.count_if(is_backwards).alias("out_of_order"),
         )
     )

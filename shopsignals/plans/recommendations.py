@@ -12,7 +12,7 @@ from shopsignals.operators.cooccurrence import (
     shared_triples,
     similar_baskets,
 )
-from shopsignals.operators.joins import lookup, union_all
+from shopsignals.operators.joins import keep_matching, lookup, union_all
 from shopsignals.operators.recommending import (
     nearest_products,
     popular_unseen,
@@ -45,12 +45,12 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     is_new = F.min("batch_no") == shop.last_batch("detail", "cart")
     pairs = materialize(shop.actions().groupBy(*PAIR).agg(is_new.alias("is_new")))
     history, new = (pairs.where(F.col("is_new") == flag).select(*PAIR) for flag in (False, True))
-    tested = materialize(history.join(new.select("user_id").distinct(), "user_id", "left_semi"))
+    tested = materialize(keep_matching(history, new.select("user_id")))
     methods = {
         "neighbours": recommend_neighbours(tested, nearest_products(history)),
         "popular": popular_unseen(tested, popularity_chart(history)),
     }
-    targets = new.join(tested.select("user_id").distinct(), "user_id", "left_semi")
+    targets = keep_matching(new, tested.select("user_id"))
     return hit_rates(methods, targets)
 
 

@@ -1,5 +1,6 @@
 WITH hours AS (
-    SELECT date_trunc('hour', access_ts) AS hour_start, split_part(request_path, '?', 1) AS endpoint,
+    SELECT date_trunc('hour', access_ts) AS hour_start,
+        split_part(request_path, '?', 1) AS endpoint,
         count(*) AS requests, count(*) FILTER (NOT successful) AS failures,
         count(*) FILTER (regexp_full_match(response_info_status, '5\d\d')) AS server_errors,
         list_sort(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.functions import lines as line_format
-from shopsignals.functions.payloads import FEED_FIELDS, FEEDS
+from shopsignals.functions.payloads import FEED_FIELDS
 from shopsignals.functions.text import plain_count
 from shopsignals.operators import activity
 from shopsignals.operators.activity import PAIR
@@ -58,8 +58,8 @@ def log_parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload of every live line under its own feed's schema, and whether it is readable."""
     shop = Shop(spark, data_dir)
     payloads = [
-        shop.events(feed).select(F.lit(feed).alias("feed"), "line_id", "readable", *FEED_FIELDS[feed])
-        for feed in FEEDS
+        shop.events(feed).select(F.lit(feed).alias("feed"), "line_id", "readable", *fields)
+        for feed, fields in FEED_FIELDS.items()
     ]
     return union_all(payloads).select("*", "client_args.*").drop("client_args")
 

@@ -113,7 +113,9 @@ def backfill_stored_signals(
     return backfill_signals(lines, output or new_folder(spark, "backfill"))
 
 
-def load_event_tables(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def load_event_tables(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Load the stored log files into event tables and report where each line went."""
     lines = Shop(spark, data_dir).stored_lines()
     return load_report(load_events(lines, output or new_folder(spark, "events")))

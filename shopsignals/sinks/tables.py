@@ -13,11 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignals.operators.joins import lookup
+from shopsignals.operators.joins import keep_matching, lookup
 from shopsignals.workspace import Files, new_folder, side_by_side
 
 _MARKER = "_SUCCESS"
 _BOOKKEEPING = ("deleted boolean", "batch bigint", "attempt string")
+# A lookup over more slots than this reads the whole table instead of filtering its scan.
+_MOST_LISTED_SLOTS = 2000
 
 # Reduces the rows of several batches, given the key columns, to the rows that stand for them all.
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -106,6 +108,9 @@ class KeyedTable:
 
     Batches are grouped in generations. Each begins with a snapshot of the table, so a read opens
     a bounded number of folders. Older generations are not read again and may be expired.
+
+    ``time_key`` names a key that numbers slots of time. Snapshots are then sorted by it, and a
+    lookup skips the stored history outside the slots that it asks for.
     """
 
     spark: SparkSession
@@ -113,6 +118,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     combine: Combine | None = None
+    time_key: str | None = None
     generation_batches: int = 30
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
@@ -120,7 +126,10 @@ class KeyedTable:
         generation = batch_id // self.generation_batches
         log, snapshot_id = self._log(generation), self._snapshot_id(generation)
         if generation and not log.folders(snapshot_id):
-            log.append(self.read(before=batch_id).sortWithinPartitions(*self.keys), snapshot_id)
+            snapshot = self.read(before=batch_id)
+            if self.time_key:
+                snapshot = snapshot.orderBy(self.time_key, *self.keys)
+            log.append(snapshot, snapshot_id)
         log.append(changes, batch_id)
 
     def read(
@@ -134,7 +143,8 @@ class KeyedTable:
         """
         log, folders = self._visible(before)
         stored = read_folders(self.spark, log.schema, folders, log.path)
-        columns, rows = stored.columns[: -len(_BOOKKEEPING)], narrow(stored)
+        columns = stored.columns[: -len(_BOOKKEEPING)]
+        rows = narrow(stored) if folders else stored
         if len(folders) > 1 and self.combine:
             return self.combine(rows.select(*columns), self.keys).select(*columns)
         if len(folders) > 1:
@@ -145,8 +155,16 @@ class KeyedTable:
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match a row of ``wanted``, whose columns are some of the keys."""
-        keys = wanted.distinct()
-        return self.read(before, lambda versions: lookup(versions, keys, keys.columns, "left_semi"))
+
+        def narrow(versions: DataFrame) -> DataFrame:
+            if self.time_key:
+                slots = wanted.select(self.time_key).distinct().take(_MOST_LISTED_SLOTS + 1)
+                if 0 < len(slots) <= _MOST_LISTED_SLOTS:
+                    listed = ", ".join(str(slot) for (slot,) in slots)
+                    versions = versions.where(f"{self.time_key} IN ({listed})")
+            return keep_matching(versions, wanted)
+
+        return self.read(before, narrow)
 
     def _log(self, generation: int) -> BatchLog:
         schema = ", ".join([self.schema, *_BOOKKEEPING])

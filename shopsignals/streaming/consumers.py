@@ -78,9 +78,9 @@ class RecentProducts(TableJob):
             self.serving.merge(kept.groupBy("user_id").agg(recent.alias("recent")), batch_id)
 
     def result(self) -> DataFrame:
-        recent = F.col("recent")
-        products, last_ts = recent["product_id"], recent[0]["sent"]["msg_ts"]
-        return self.serving.read().select("user_id", products.alias("products"), last_ts.alias("last_ts"))
+        products = F.col("recent.product_id").alias("products")
+        last_ts = F.col("recent")[0]["sent"]["msg_ts"].alias("last_ts")
+        return self.serving.read().select("user_id", products, last_ts)
 
 
 def consume_signal_messages(

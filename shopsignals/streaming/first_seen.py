@@ -23,7 +23,8 @@ def aggregate_marking_new(stream: DataFrame, keys: Sequence[str], *values: Colum
     all its rows bear one batch's start time, which Spark also restores for a redone batch.
     """
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
-    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(*values, is_new)
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(*values, is_new)
 
 
 class NewCartPairs(TableJob):
@@ -67,7 +68,7 @@ class CleanedLog(TableJob):
 
 
 def stream_new_cart_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the cart log and publish each user's product only in the delivery that first has it."""
+    """Stream the cart log and publish each user's product once, in its first delivery."""
     return NewCartPairs(spark).run_replay(Replay(Shop(spark, data_dir).table("cart_log")))
 
 

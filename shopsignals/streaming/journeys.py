@@ -25,14 +25,17 @@ class ViewSessions(TableJob):
 
     @property
     def sessions(self) -> KeyedTable:
-        schema = "user_id string, start_ts timestamp, end_ts timestamp, views bigint, products bigint"
+        schema = (
+            "user_id string, start_ts timestamp, end_ts timestamp, views bigint, products bigint"
+        )
         return self.keyed_table("sessions", schema, ["user_id", "start_ts"])
 
     @property
     def slot_products(self) -> KeyedTable:
         """What each user viewed in each ``visit_slot``; these rows stay put when sessions merge."""
         schema = "user_id string, slot bigint, product_id string"
-        return self.keyed_table("slot_products", schema, ["slot", *PAIR], combine_as_set)
+        keys = ["slot", *PAIR]
+        return self.keyed_table("slot_products", schema, keys, combine_as_set, time_key="slot")
 
     def prepare(self, detail_lines: DataFrame) -> DataFrame:
         views = product_views(parse_lines(detail_lines, "detail")).where(is_timed())
@@ -54,7 +57,7 @@ class ViewSessions(TableJob):
             self.sessions.merge(union_all([current, replaced]), batch_id)
 
     def _changed_sessions(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The sessions that hold a new view, each with the starts of the old ones it ``absorbed``."""
+        """The sessions that hold a new view, with the starts of the old ones each ``absorbed``."""
         new = batch.groupBy("user_id", "slot").agg(
             F.min("access_ts").alias("start_ts"),
             F.max("access_ts").alias("end_ts"),
@@ -88,12 +91,12 @@ class ViewToCart(TableJob):
 
     @property
     def views(self) -> KeyedTable:
-        return self.keyed_table("views", self._LINE, self._KEYS, combine_as_set)
+        return self.keyed_table("views", self._LINE, self._KEYS, combine_as_set, time_key="slot")
 
     @property
     def matches(self) -> KeyedTable:
         schema = f"{self._LINE}, view_line_id bigint, delay_ms bigint"
-        return self.keyed_table("matches", schema, self._KEYS)
+        return self.keyed_table("matches", schema, self._KEYS, time_key="slot")
 
     def prepare(self, detail_lines: DataFrame, cart_lines: DataFrame) -> DataFrame:
         line = [visit_slot().alias("slot"), *PAIR, "line_id", "access_ts"]

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsignals.functions.lines import is_late
-from shopsignals.operators.activity import PAIR, product_views
+from shopsignals.functions.times import MINUTE_MS, time_slot
+from shopsignals.operators.activity import product_views
 from shopsignals.operators.joins import enrich_stream, union_all
 from shopsignals.operators.parsing import parse_lines
 from shopsignals.sinks.tables import BatchLog, KeyedTable, combine_as_set, combine_by
@@ -15,7 +16,9 @@ from shopsignals.streaming.first_seen import aggregate_marking_new
 from shopsignals.streaming.runner import TableJob
 from shopsignals.workspace import cached, materialize
 
-_WINDOW = ("window_start", "product_id")
+# A window is known by the slot in which it starts, and lasts for two slots.
+_SLOT_MS = 30 * MINUTE_MS
+_WINDOW = ("slot", "product_id")
 
 
 class ProductWindows(TableJob):
@@ -27,13 +30,13 @@ class ProductWindows(TableJob):
 
     @property
     def counts(self) -> KeyedTable:
-        schema = "window_start timestamp, product_id string, views bigint, viewers bigint"
+        schema = "slot bigint, product_id string, views bigint, viewers bigint"
         return self.keyed_table("counts", schema, _WINDOW, combine_by(F.sum))
 
     @property
     def viewers(self) -> KeyedTable:
-        schema = "window_start timestamp, product_id string, user_id string"
-        return self.keyed_table("viewers", schema, [*_WINDOW, "user_id"], combine_as_set)
+        schema = "slot bigint, product_id string, user_id string"
+        return self.keyed_table("viewers", schema, [*_WINDOW, "user_id"], combine_as_set, "slot")
 
     @property
     def set_aside(self) -> BatchLog:
@@ -50,12 +53,11 @@ class ProductWindows(TableJob):
         is_aside, viewer = F.col("aside").isNotNull(), list(self.viewers.keys)
         with cached(batch):
             self.set_aside.append(batch.where(is_aside).select("aside.*"), batch_id)
-            per_viewer = (
-                product_views(batch.where(~is_aside))
-                .groupBy(F.window("access_ts", "1 hour", "30 minutes").start.alias("window_start"), *PAIR)
-                .agg(F.count("*").alias("views"))
-            )
-            counted = self.viewers.rows_for(per_viewer.select("window_start"), before=batch_id)
+            slot = time_slot("access_ts", _SLOT_MS)
+            views = product_views(batch.where(~is_aside))
+            in_windows = views.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+            per_viewer = in_windows.groupBy(*viewer).agg(F.count("*").alias("views"))
+            counted = self.viewers.rows_for(in_windows.select("slot"), before=batch_id)
             marked = per_viewer.join(counted.withColumn("counted", F.lit(True)), viewer, "left")
             is_new = F.col("counted").isNull()
             with cached(marked):
@@ -66,14 +68,15 @@ class ProductWindows(TableJob):
                 self.counts.merge(increments, batch_id)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        window_start = F.timestamp_millis(F.col("slot") * _SLOT_MS).alias("window_start")
+        return self.counts.read().select(window_start, "product_id", "views", "viewers")
 
 
 class TypeDemand(TableJob):
     """Appends each delivery's views, running total and first-time viewers per type of goods.
 
     A view counts under each type of its product, or under a null type. Deliveries must arrive in
-    order and whole.
+    order; if the rest of one comes in the next micro-batch, its figures are corrected.
     """
 
     output_mode = "update"
@@ -96,7 +99,7 @@ class TypeDemand(TableJob):
         def state_key(user_id: Column, delivery: Column) -> Column:
             return F.struct(user_id.alias("viewer"), delivery.alias("delivery"))
 
-        # A stream may have one aggregate, so it holds both the viewers and the deliveries of a type.
+        # Update mode allows one aggregate, so it holds both a type's viewers and its deliveries.
         keys = [state_key(F.col("user_id"), F.lit(None)), state_key(F.lit(None), F.col("batch_no"))]
         return aggregate_marking_new(
             typed.select("type_id", "batch_no", F.inline(F.array(*keys))),
@@ -106,17 +109,26 @@ class TypeDemand(TableJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("is_new").select("batch_no", "type_id", "views", "viewer")
-        earlier = self.demand.read(before=batch_id).select("type_id", "views")
-        so_far = Window.partitionBy("type_id").orderBy(F.asc_nulls_first("batch_no"))
+        is_delivery = F.col("delivery").isNotNull()
+        arrived = batch.where(is_delivery | F.col("is_new")).select(
+            "batch_no",
+            "type_id",
+            "views",
+            (~is_delivery).cast("long").alias("new_viewers"),
+            F.lit(True).alias("is_changed"),
+        )
+        so_far = Window.partitionBy("type_id").orderBy("batch_no")
         figures = (
-            union_all([new, earlier])
+            union_all([arrived, self.demand.read(before=batch_id)])
             .groupBy("batch_no", "type_id")
-            .agg(F.sum("views").alias("views"), F.count("viewer").alias("new_viewers"))
-            .withColumn("total_views", F.sum("views").over(so_far))
-            .where(F.col("batch_no").isNotNull())
+            .agg(
+                F.max("views").alias("views"),
+                F.sum(F.max("views")).over(so_far).alias("total_views"),
+                F.sum("new_viewers").alias("new_viewers"),
+                F.max(F.max("is_changed")).over(so_far).alias("is_changed"),
+            )
         )
-        self.demand.merge(figures, batch_id)
+        self.demand.merge(figures.where("is_changed").drop("is_changed"), batch_id)
 
     def result(self) -> DataFrame:
         return self.demand.read()

@@ -17,7 +17,12 @@ from shopsignals.operators.cooccurrence import (
 from shopsignals.operators.joins import lookup, union_all
 from shopsignals.operators.messages import decode_messages, keyed_product_messages
 from shopsignals.operators.ranking import top_places
-from shopsignals.operators.recommending import NEIGHBOURS, best_per_user, unowned_totals
+from shopsignals.operators.recommending import (
+    NEIGHBOURS,
+    best_per_user,
+    neighbour_offers,
+    unowned_totals,
+)
 from shopsignals.sinks.tables import KeyedTable, combine_as_set, combine_by
 from shopsignals.sinks.topics import Destination, TopicFolder
 from shopsignals.sources.replay import Replay
@@ -173,7 +178,8 @@ class OnlineRecommender(TableJob):
 
     @property
     def serving(self) -> KeyedTable:
-        schema = "user_id string, batch_no int, products array<struct<product_id:string,score:long>>"
+        entry = "struct<product_id:string,score:bigint>"
+        schema = f"user_id string, batch_no int, products array<{entry}>"
         return self.keyed_table("serving", schema, ["user_id"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -198,17 +204,16 @@ class OnlineRecommender(TableJob):
 
     def _recommend(self, signals: DataFrame, owned: DataFrame) -> DataFrame:
         users = signals.select("user_id").distinct()
-        pairs = both_ways(self.model.shared(owned.select("product_id")), "own", "product_id")
-        neighbours = top_places(pairs, ["own"], [F.desc("users"), "product_id"], NEIGHBOURS)
-        listed = owned.toDF("user_id", "own").join(neighbours, "own")
-
-        popular = signals.dropna().groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-        trending = F.lit([row.product_id for row in popular.take(_TRENDING)]).cast("array<string>")
-        offers = [
-            listed.select(*PAIR, F.col("users").alias("score")),
-            users.select("user_id", F.explode(trending).alias("product_id"), F.lit(0).alias("score")),
-        ]
-        return best_per_user(unowned_totals(union_all(offers), owned))
+        shared = self.model.shared(owned.select("product_id"))
+        pairs = both_ways(shared, "product_id", "neighbour_id")
+        nearest = top_places(pairs, ["product_id"], [F.desc("users"), "neighbour_id"], NEIGHBOURS)
+        offers = neighbour_offers(owned, nearest, score=F.col("users"))
+
+        popularity = signals.dropna().groupBy("product_id").count()
+        trending = popularity.orderBy(F.desc("count"), "product_id").take(_TRENDING)
+        products = F.lit([row.product_id for row in trending]).cast("array<string>")
+        fillers = users.select("user_id", F.explode(products), F.lit(0))
+        return best_per_user(unowned_totals(offers.union(fillers), owned))
 
     def _messages(self, lists: DataFrame) -> DataFrame:
         return lists.select(

@@ -19,9 +19,8 @@ AT_ONCE = "0 seconds"
 # Work through the input that is there, then stop.
 UNTIL_CAUGHT_UP = "available-now"
 
-_PLAIN_FILE_MANAGER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STARTING = threading.Lock()
 
 
 def start_stream(
@@ -37,29 +36,41 @@ def start_stream(
     """
     timing = {"availableNow": True} if trigger == UNTIL_CAUGHT_UP else {"processingTime": trigger}
     writer = rows.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(**timing)
-    with _single_machine_defaults(rows.sparkSession):
+    with _starting_with(rows.sparkSession, stream_defaults(rows.sparkSession)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-@contextmanager
-def _single_machine_defaults(spark: SparkSession) -> Iterator[None]:
-    """Spare a stream that starts in this block two defaults that only suit a cluster.
-
-    On a local disk Spark's checkpoint writer starts several processes for every rename, and 200
-    state partitions are mostly overhead. Settings that the session makes itself are kept.
-    """
-    defaults = {
-        "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_FILE_MANAGER,
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stream starts with unless the session makes them itself."""
+    if is_single_machine(spark):
+        return {
+            # On a local disk, the default writer starts several processes for every rename.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        }
+    # Several jobs never forget a key, so their state must not have to fit in memory.
+    return {
+        "spark.sql.streaming.stateStore.providerClass": (
+            f"{_STREAMING}.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    unset = [name for name in defaults if is_single_machine(spark) and not spark.conf.get(name, None)]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are only lent to it."""
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 class RunningJobs:
@@ -106,7 +117,7 @@ class RunningJobs:
 
 
 def _drain(query: StreamingQuery) -> None:
-    """Wait until the stream is idle or, under steady input, has finished a batch begun after now."""
+    """Wait until the stream is idle or has finished a batch that began after this call."""
     if not query.isActive:
         return
     failures = []
@@ -140,6 +151,8 @@ class TableJob(ABC):
     """
 
     output_mode = "append"
+    # How many batches pass between two snapshots of a keyed table. Fixed for a folder's life.
+    generation_batches = KeyedTable.generation_batches
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -177,6 +190,12 @@ class TableJob(ABC):
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 
     def keyed_table(
-        self, name: str, schema: str, keys: Sequence[str], combine: Combine | None = None
+        self,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: Combine | None = None,
+        time_key: str | None = None,
     ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, combine)
+        path, batches = f"{self.folder}/{name}", self.generation_batches
+        return KeyedTable(self.spark, path, schema, keys, combine, time_key, batches)

@@ -84,7 +84,8 @@ def _start(jobs: Sequence[str], feed: Feed, settings: SignalSettings) -> Streami
         schema |= payload_schema(job, SIGNAL_FIELDS.get(job, ()))
     numbering = [name for name in ("line_id", "batch_no") if name in feed.lines.columns]
     line_fields = [name for job in jobs for name in _LINE_FIELDS[job]]
-    events = decode_payload(split_lines(feed.lines), schema).select(*numbering, *line_fields, *schema)
+    parsed = decode_payload(split_lines(feed.lines), schema)
+    events = parsed.select(*numbering, *line_fields, *schema)
     is_read_twice = len(jobs) > 1 or "search" in jobs
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -98,11 +99,9 @@ def _start(jobs: Sequence[str], feed: Feed, settings: SignalSettings) -> Streami
     return start_stream(events, publish, f"{settings.checkpoint}/{publisher}", settings.trigger)
 
 
-def stream_search_signals(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
-) -> DataFrame:
+def stream_search_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the search log: per delivery, each user's result lists with the two longest gaps."""
-    return _replay(["search"], Shop(spark, data_dir).table("search_log"), output).drop("job")
+    return _replay(["search"], Shop(spark, data_dir).table("search_log")).drop("job")
 
 
 def stream_detail_signals(
@@ -116,27 +115,23 @@ def stream_detail_signals(
     return settings.destination.read().drop("job")
 
 
-def stream_cart_signals(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
-) -> DataFrame:
+def stream_cart_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the cart log: per delivery, the distinct products each user added or checked."""
-    return _replay(["cart"], Shop(spark, data_dir).table("cart_log"), output).drop("job")
+    return _replay(["cart"], Shop(spark, data_dir).table("cart_log")).drop("job")
 
 
-def stream_shared_feed_signals(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
-) -> DataFrame:
+def stream_shared_feed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the detail and cart logs as one unrouted feed, both jobs seeing every line.
 
     The detail job does not look at the path, so it also publishes the items of cart requests.
     """
     shop = Shop(spark, data_dir)
     lines = shop.table("detail_log").unionByName(shop.table("cart_log"))
-    return _replay(["detail", "cart"], lines, output)
+    return _replay(["detail", "cart"], lines)
 
 
-def _replay(jobs: Sequence[str], lines: DataFrame, output: str | None) -> DataFrame:
-    settings = SignalSettings.in_folder(lines.sparkSession, output, AT_ONCE)
+def _replay(jobs: Sequence[str], lines: DataFrame) -> DataFrame:
+    settings = SignalSettings.in_folder(lines.sparkSession, None, AT_ONCE)
     replay = Replay(lines)
     with start_signal_jobs(dict.fromkeys(jobs, Feed(replay.stream)), settings) as running:
         running.play({replay: replay.waiting})

@@ -20,6 +20,7 @@ from shopsignals.functions.lines import (
 )
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
+DAY = 86400
 
 _TIME = pa.timestamp("us", tz="UTC")
 _LOG = {"line_id": pa.int64(), "batch_no": pa.int32(), "received_at": _TIME, "value": pa.string()}
@@ -125,9 +126,9 @@ class AwkwardShop:
     ADDRESSES = ["10.0.0.1"] * 3 + ["10.0.0.2", "::1", ""]
     REFERRERS = ["-", "", "None", "HTTP://Shop.example:80/a", "https://b.example?q", "http://"]
     # On and beside the limits of a second, a minute, a visit and a day.
-    ANCHORS = [0, 60, 1800, 3600, 7200, 84600, 86400, 88200, 2 * 86400, 9 * 86400, -20 * 365 * 86400]
+    ANCHORS = [0, 60, 1800, 3600, 7200, DAY - 1800, DAY, DAY + 1800, 2 * DAY, 9 * DAY, -7300 * DAY]
     NUDGES = [0, 0, 0, 0.001, -0.001, 0.9, 1, 5, 10]
-    DELAYS = [0, 1, 1, 1, -30, 600, 600.000001, 86400]
+    DELAYS = [0, 1, 1, 1, -30, 600, 600.000001, DAY]
     JUNK = ["", "junk", "a - b - c", "[2024-01-01 00:00:00,000] - INFO - 10.0.0.2"]
     BROKEN_PAYLOADS = ["", "null", '{"user_id":"7","items":["1"', "[1]"]
     UNUSUAL_PAYLOADS = [
@@ -150,7 +151,7 @@ class AwkwardShop:
         ]
         tables["stored_log"] = stored + stored[:20]
         tables["signal_messages"] = self._messages(lines)
-        tables["type_lists_main"] = [(1, "1,2,k1"), (1, "1,2,k1"), (2, "2, 3,"), (None, "4"), (3, None)]
+        tables["type_lists_main"] = [(1, "1,2,k1")] * 2 + [(2, "2, 3,"), (None, "4"), (3, None)]
         tables["type_lists_extra"] = [(2, "K1,10,10"), (3, ""), (None, None), (1, "2")]
         return tables
 
@@ -198,8 +199,10 @@ class AwkwardShop:
         pick = self.random.choice
         path = pick([ADD_PATH] * 3 + [CHECK_PATH] * 3 + [UPDATE_PATH, REMOVE_PATH])
         if path == CHECK_PATH:
-            return check(seconds, user, self._items(), pick(["true", "true", "false", None]), **fields)
-        return cart(seconds, user, pick(self.PRODUCTS), path, pick(["1", "0", "two", None]), **fields)
+            checked = pick(["true", "true", "false", None])
+            return check(seconds, user, self._items(), checked, **fields)
+        quantity = pick(["1", "0", "two", None])
+        return cart(seconds, user, pick(self.PRODUCTS), path, quantity, **fields)
 
     def _messages(self, count):
         pick, rows = self.random.choice, []

@@ -25,7 +25,7 @@ def sql_rows(data_dir: str, query: str) -> list[tuple]:
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table as tuples, with times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*([_in_utc(value) for value in column.to_pylist()] for column in table.columns)))
+    return list(zip(*(map(_in_utc, column.to_pylist()) for column in table.columns)))
 
 
 def assert_rows(actual, expected) -> None:

@@ -12,10 +12,13 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        # Hundreds of tiny queries end before the optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
         # Far from UTC and not a whole number of hours, to expose any reliance on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("shopsignals-tests", "local[4]", settings)
+    session = build_session("shopsignals-tests", "local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

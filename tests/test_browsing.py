@@ -17,7 +17,7 @@ CASES = {
     "same second": ([0.9, 0.1], [(0, 0), (1, None)]),
     "copies tie at zero": ([0, 7, 7, 7], [(1, 7), (2, 0), (3, 0)]),
     "two zeros outrank the first": ([3, 3, 3], [(1, 0), (2, 0)]),
-    "untimed searches tie with the first": ([None, 0, 9, None], [(2, 9), (0, None), (1, None), (3, None)]),
+    "untimed tie with the first": ([None, 0, 9, None], [(2, 9), (0, None), (1, None), (3, None)]),
     "across hours and days": ([3599, 3600, 90000, 90002], [(2, 86400), (3, 2)]),
     None: ([0, 4], [(1, 4), (0, None)]),
 }

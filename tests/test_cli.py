@@ -23,7 +23,8 @@ def logs(tmp_path):
 
 def test_list_describes_every_job(capsys):
     main(["list"])
-    assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == sorted(jobs())
+    listed = [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == sorted(jobs())
 
 
 def test_run_passes_options_and_saves(spark, awkward_shop, tmp_path):

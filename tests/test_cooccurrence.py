@@ -37,7 +37,9 @@ def members(spark, baskets):
 
 
 def shared_sets(baskets, size):
-    counts = Counter(found for items in baskets.values() for found in combinations(sorted(items), size))
+    counts = Counter()
+    for items in baskets.values():
+        counts.update(combinations(sorted(items), size))
     return [(*found, count) for found, count in counts.items() if count >= 2]
 
 
@@ -58,11 +60,11 @@ def test_triples_are_exact_with_large_baskets(spark):
 def test_no_similar_baskets_are_missed(spark, small, threshold):
     baskets = mixed_baskets(seed=3)
     compared = sorted(name for name, items in baskets.items() if len(items) >= 5)
-    overlaps = [
-        (a, b, len(baskets[a] & baskets[b]), len(baskets[a] & baskets[b]) / len(baskets[a] | baskets[b]))
-        for a, b in combinations(compared, 2)
-    ]
-    expected = [row for row in overlaps if row[3] >= threshold]
+    expected = []
+    for a, b in combinations(compared, 2):
+        shared, either = len(baskets[a] & baskets[b]), len(baskets[a] | baskets[b])
+        if shared / either >= threshold:
+            expected.append((a, b, shared, shared / either))
     assert expected
     assert_rows(similar_baskets(members(spark, baskets), 5, threshold, small), expected)
 
@@ -71,4 +73,5 @@ def test_a_basket_of_the_whole_catalogue_is_not_expanded(spark):
     """Listing the crawler's pairs would take twenty billion rows."""
     crawler = spark.range(200_000).select(F.lit("crawler"), F.col("id").cast("string"))
     shoppers = members(spark, {"a": {"1", "2", "3"}, "b": {"2", "3"}, "c": {"7", "new"}})
-    assert_rows(shared_pairs(shoppers.union(crawler)), [("1", "2", 2), ("1", "3", 2), ("2", "3", 3)])
+    expected = [("1", "2", 2), ("1", "3", 2), ("2", "3", 3)]
+    assert_rows(shared_pairs(shoppers.union(crawler)), expected)

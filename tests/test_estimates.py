@@ -15,10 +15,11 @@ from tests.checking import rows_of, sql_rows
 def crowded_shop(tmp_path_factory):
     draw = random.Random(0)
 
-    def keyword(number):
-        return " ".join([f"Top{int(draw.paretovariate(0.5))}", *(f"{number}x{n}" for n in range(5))])
+    def one_common_token_and_five_unique(number):
+        tokens = [f"Top{int(draw.paretovariate(0.5))}", *(f"{number}x{n}" for n in range(5))]
+        return search(draw.uniform(0, 1e6), str(number % 50), keyword=" ".join(tokens))
 
-    searches = [search(draw.uniform(0, 1e6), str(n % 50), keyword=keyword(n)) for n in range(12_000)]
+    searches = [one_common_token_and_five_unique(number) for number in range(12_000)]
     views = [detail(86400 * (n % 10), str(n % 14_001), ["hit"]) for n in range(20_000)]
     signals = [(str(n), json.dumps({"items": ["hit", str(n % 7)]})) for n in range(20_000)]
     return write_shop(

@@ -21,7 +21,8 @@ def browsed_shop(tmp_path_factory):
 
 
 def test_pagerank(spark, browsed_shop):
-    links = sql_rows(browsed_shop, "SELECT from_product, to_product, share FROM product_transitions")
+    query = "SELECT from_product, to_product, share FROM product_transitions"
+    links = sql_rows(browsed_shop, query)
     nodes = {node for link in links for node in link[:2]}
     dead_ends = nodes - {source for source, _, _ in links}
     scores = dict.fromkeys(nodes, 1 / len(nodes))

@@ -2,12 +2,13 @@
 
 import json
 from collections import Counter, defaultdict
-from dataclasses import replace
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shopsignals.functions.payloads import FEEDS
 from shopsignals.sources.feeds import open_feed
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
@@ -19,21 +20,14 @@ from shopsignals.streaming.interest import InterestTable
 from shopsignals.streaming.journeys import ViewSessions, ViewToCart
 from shopsignals.streaming.popularity import ProductWindows, TypeDemand
 from shopsignals.streaming.recommender import OnlineRecommender, ProductPairs
-from shopsignals.streaming.runner import AT_ONCE, TableJob
+from shopsignals.streaming.runner import AT_ONCE
 from tests.builders import at, cart, deliveries, detail, messages, write_shop
 from tests.checking import assert_as_defined, assert_rows, rows_of, sql_rows
 
 
-@pytest.fixture(autouse=True)
-def snapshot_every_other_batch(monkeypatch):
-    keyed_table = TableJob.keyed_table
-    monkeypatch.setattr(
-        TableJob, "keyed_table", lambda *given: replace(keyed_table(*given), generation_batches=2)
-    )
-
-
 def run_with_outage(job, *replays):
     """Stop after one batch, fail after the writes of the second, then restart and finish."""
+    job.generation_batches = 2
     streams = [replay.stream for replay in replays]
     apply = job.apply
 
@@ -50,77 +44,101 @@ def run_with_outage(job, *replays):
     job.apply = apply
     with job.start(*streams, trigger=AT_ONCE) as running:
         running.play({replay: replay.waiting for replay in replays})
-    return job.result()
-
-
-@pytest.fixture
-def replay(spark, awkward_shop):
-    """Replays a table of the awkward shop in three parts that ignore the order of time."""
-
-    def of(name):
-        cut = F.col("msg_offset") % 3 if name == "signal_messages" else None
-        return Replay(Shop(spark, awkward_shop).table(name), cut)
-
-    return of
+    return job
+
+
+@pytest.fixture(scope="module")
+def after_outage(spark, awkward_shop):
+    """Gives each job after an outage, on input cut into parts that ignore the order of time."""
+    shop = Shop(spark, awkward_shop)
+    searches, details, carts = ((f"{feed}_log", "batch_no") for feed in FEEDS)
+    signals = ("signal_messages", "msg_offset % 3")
+    # The repeated fetches lie at the end, so they come in a later batch than their originals.
+    refetched = ("signal_messages", "monotonically_increasing_id() div 120")
+    # Each micro-batch has the second half of one delivery and the first half of the next.
+    split_details = ("detail_log", "batch_no div 3 + line_id % 2")
+    plans = {
+        "stream_top_browsing_carried": (LongestBrowsing(spark), searches),
+        "stream_new_cart_pairs": (NewCartPairs(spark), carts),
+        "stream_view_sessions": (ViewSessions(spark), details),
+        "stream_view_to_cart": (ViewToCart(spark), details, carts),
+        "stream_interest_upsert": (InterestTable(spark), details, carts),
+        "stream_recent_products": (RecentProducts(spark), signals),
+        "stream_product_pairs": (ProductPairs(spark, small_basket=9), signals),
+        "stream_product_windows": (ProductWindows(spark), details),
+        "stream_type_demand": (TypeDemand(spark, shop.product_types()), split_details),
+        "consume_signal_messages": (MessageConsumer(spark), refetched),
+        "cleaned_log": (CleanedLog(spark), details),
+        "recommender": (OnlineRecommender(spark), signals),
+    }
+
+    def run(job, *inputs):
+        replays = [Replay(shop.table(name), F.expr(cut)) for name, cut in inputs]
+        return run_with_outage(job, *replays)
+
+    with ThreadPoolExecutor(4) as pool:
+        runs = {name: pool.submit(run, *plan) for name, plan in plans.items()}
+    return lambda name: runs[name].result()
 
 
 @pytest.mark.parametrize(
-    "job_class, tables, definition",
+    "name",
     [
-        (LongestBrowsing, ["search_log"], "stream_top_browsing_carried"),
-        (NewCartPairs, ["cart_log"], "stream_new_cart_pairs"),
-        (ViewSessions, ["detail_log"], "stream_view_sessions"),
-        (ViewToCart, ["detail_log", "cart_log"], "stream_view_to_cart"),
-        (InterestTable, ["detail_log", "cart_log"], "stream_interest_upsert"),
-        (RecentProducts, ["signal_messages"], "stream_recent_products"),
-        (ProductPairs, ["signal_messages"], "stream_product_pairs"),
+        "stream_top_browsing_carried",
+        "stream_new_cart_pairs",
+        "stream_view_sessions",
+        "stream_view_to_cart",
+        "stream_interest_upsert",
+        "stream_recent_products",
+        "stream_product_pairs",
+        "stream_product_windows",
+        "stream_type_demand",
+        "consume_signal_messages",
     ],
 )
-def test_table_survives_an_outage(spark, awkward_shop, replay, job_class, tables, definition):
-    result = run_with_outage(job_class(spark), *map(replay, tables))
-    assert_as_defined(result, awkward_shop, definition)
+def test_table_survives_an_outage(after_outage, awkward_shop, name):
+    assert_as_defined(after_outage(name).result(), awkward_shop, name)
 
 
-def test_pairs_stay_exact_while_baskets_grow_large(spark, awkward_shop, replay):
-    job = ProductPairs(spark, small_basket=9)
-    result = run_with_outage(job, replay("signal_messages"))
-    assert_as_defined(result, awkward_shop, "stream_product_pairs")
-    assert 1 < job.large_baskets.read().select("basket").distinct().count() < 10
+def test_pair_counts_are_the_same_with_and_without_large_baskets(after_outage):
+    with_large, without = after_outage("stream_product_pairs"), after_outage("recommender").model
+    assert 1 < with_large.large_baskets.read().select("basket").distinct().count() < 10
+    assert without.large_baskets.read().isEmpty()
+    assert_rows(without.result(), rows_of(with_large.result()))
 
 
-def test_type_demand_survives_an_outage(spark, awkward_shop, replay):
-    job = TypeDemand(spark, Shop(spark, awkward_shop).product_types())
-    assert_as_defined(run_with_outage(job, replay("detail_log")), awkward_shop, "stream_type_demand")
+def test_state_is_kept_in_rocksdb_on_a_cluster(spark, awkward_shop, monkeypatch, tmp_path):
+    monkeypatch.setattr("shopsignals.streaming.runner.is_single_machine", lambda spark: False)
+    replay = Replay(Shop(spark, awkward_shop).table("cart_log"))
+    job = run_with_outage(NewCartPairs(spark, str(tmp_path)), replay)
+    assert_as_defined(job.result(), awkward_shop, "stream_new_cart_pairs")
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_cleaned_log_keeps_the_text(spark, awkward_shop, replay):
+def test_cleaned_log_keeps_the_text(after_outage, awkward_shop):
     kept = """
         SELECT kept.*, value FROM stream_drop_resent_lines AS kept JOIN detail_log USING (line_id)
     """
-    assert_rows(run_with_outage(CleanedLog(spark), replay("detail_log")), sql_rows(awkward_shop, kept))
+    assert_rows(after_outage("cleaned_log").result(), sql_rows(awkward_shop, kept))
 
 
-def test_windows_set_late_and_untimed_lines_aside(spark, awkward_shop, replay):
-    job = ProductWindows(spark)
-    result = run_with_outage(job, replay("detail_log"))
-    assert_as_defined(result, awkward_shop, "stream_product_windows")
+def test_windows_set_late_and_untimed_lines_aside(after_outage, awkward_shop):
     aside = """
         SELECT line_id, batch_no, received_at, value, if(access_ts IS NULL, 'untimed', 'late')
         FROM live_lines
         WHERE feed = 'detail' AND (received_at <= access_ts + INTERVAL 10 MINUTE) IS NOT TRUE
     """
+    job = after_outage("stream_product_windows")
     assert_rows(job.set_aside.read(), sql_rows(awkward_shop, aside))
 
 
-def test_consumer_quarantines_bad_messages_byte_for_byte(spark, awkward_shop):
-    fetched = Shop(spark, awkward_shop).table("signal_messages")
-    # Cut by position, the repeated fetches at the end arrive in a later batch than their originals.
-    job, replay = MessageConsumer(spark), Replay(fetched, F.expr("monotonically_increasing_id() div 120"))
-    assert_as_defined(run_with_outage(job, replay), awkward_shop, "consume_signal_messages")
+def test_consumer_quarantines_bad_messages_byte_for_byte(after_outage, awkward_shop):
     bad = """
         SELECT DISTINCT signal_messages.* FROM signal_messages
         JOIN decoded_messages USING (topic, msg_partition, msg_offset) WHERE kind = 'bad'
     """
+    job = after_outage("consume_signal_messages")
     assert_rows(job.quarantine.read(), sql_rows(awkward_shop, bad))
 
 
@@ -137,7 +155,8 @@ def test_a_late_view_joins_two_sessions(spark, tmp_path):
 
 def test_a_late_view_corrects_a_match_only_if_it_is_nearer(spark, tmp_path):
     views = deliveries(*([detail(seconds, "7", ["1"])] for seconds in (2001, 200, 1990, 1000)))
-    shop = Shop(spark, write_shop(tmp_path, detail_log=views, cart_log=deliveries([cart(2000, "7", "1")])))
+    adds = deliveries([cart(2000, "7", "1")])
+    shop = Shop(spark, write_shop(tmp_path, detail_log=views, cart_log=adds))
     job, details = ViewToCart(spark), Replay(shop.table("detail_log"))
     with job.start(details.stream, shop.stream("cart_log"), trigger=AT_ONCE) as running:
         for match in [(None, None), (1, 1_800_000), (2, 10_000), (2, 10_000)]:
@@ -145,7 +164,7 @@ def test_a_late_view_corrects_a_match_only_if_it_is_nearer(spark, tmp_path):
             assert_rows(job.result(), [(0, "7", "1", *match)])
 
 
-def test_online_recommender_agrees_with_recounting_from_scratch(spark, awkward_shop, replay):
+def test_online_recommender_agrees_with_recounting_from_scratch(after_outage, awkward_shop):
     def best(scores, count):
         return sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:count]
 
@@ -162,11 +181,11 @@ def test_online_recommender_agrees_with_recounting_from_scratch(spark, awkward_s
             for own in owned[user]:
                 shared = Counter(p for held in owned.values() if own in held for p in held - {own})
                 scores.update({product: users for product, users in best(shared, 20) if users > 1})
-            published[batch_no, user] = best({p: scores[p] for p in scores.keys() - owned[user]}, 10)
+            unseen = {product: scores[product] for product in scores.keys() - owned[user]}
+            published[batch_no, user] = best(unseen, 10)
     published = {key: entries for key, entries in published.items() if entries}
 
-    job = OnlineRecommender(spark)
-    serving = run_with_outage(job, replay("signal_messages"))
+    job = after_outage("recommender")
     sent = [
         ((batch_no, user), [tuple(entry.values()) for entry in json.loads(value)["products"]])
         for _, batch_no, _, user, value in rows_of(job.destination.read())
@@ -178,7 +197,7 @@ def test_online_recommender_agrees_with_recounting_from_scratch(spark, awkward_s
         for user, batch_no in latest.items()
         for place, entry in enumerate(published[batch_no, user], start=1)
     ]
-    assert_rows(serving, expected)
+    assert_rows(job.result(), expected)
 
 
 def test_recent_products_keep_only_the_newest_twenty(spark, tmp_path):

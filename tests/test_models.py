@@ -9,7 +9,6 @@ import pytest
 
 from shopsignals.models.recommender import Recommender, user_histories
 from shopsignals.models.response import ResponseModel
-from shopsignals.operators.activity import impressions
 from shopsignals.plans import predictions
 from shopsignals.plans.recommendations import recommendation_backtest
 from shopsignals.sources.shop import Shop
@@ -22,6 +21,10 @@ def area_under_roc(outcomes, scores):
     return (ranks[outcomes].mean() - (hits + 1) / 2) / (len(outcomes) - hits)
 
 
+def leading(table, columns):
+    return [row[:columns] for row in table.itertuples(index=False)]
+
+
 def history_and_targets(shop):
     latest = sql_rows(shop, "SELECT max(batch_no) FROM raw_lines WHERE feed <> 'search'")[0][0]
     firsts = "SELECT user_id, product_id, min(batch_no) FROM all_actions GROUP BY ALL"
@@ -46,10 +49,10 @@ def neighbour_lists(history):
     for products in history.values():
         for product in products:
             shared[product].update(products)
-    neighbours = {
-        own: best({p: Fraction(n * n, shared[p][p]) for p, n in row.items() if p != own and n > 1}, 20)
-        for own, row in shared.items()
-    }
+    neighbours = {}
+    for own, users in shared.items():
+        others = [product for product in users if product != own and users[product] > 1]
+        neighbours[own] = best({p: Fraction(users[p] ** 2, shared[p][p]) for p in others}, 20)
     lists = {}
     for user, products in history.items():
         scores = Counter()
@@ -68,7 +71,8 @@ def test_backtest(spark, request, shop):
     shop = request.getfixturevalue(shop)
     history, targets = history_and_targets(shop)
     expected = []
-    for method, lists in [("neighbours", neighbour_lists(history)), ("popular", popular_lists(history))]:
+    for method, recommend in [("neighbours", neighbour_lists), ("popular", popular_lists)]:
+        lists = recommend(history)
         recommended = sum(len(lists[user]) for user in targets)
         hits = sum(len(products & set(lists[user])) for user, products in targets.items())
         users = hit_users(lists, targets)
@@ -92,7 +96,7 @@ def checked_lists(recommended, history):
     return {user: [product for product, _ in entries] for user, entries in lists.items()}
 
 
-def test_recommender_beats_the_popular_list_and_scores_from_its_saved_form(spark, sample_shop, tmp_path):
+def test_recommender_beats_the_popular_list_also_once_saved(spark, sample_shop, tmp_path):
     path = str(tmp_path / "model")
     history, targets = history_and_targets(sample_shop)
     recommended = rows_of(predictions.learned_recommendations(spark, sample_shop, model_path=path))
@@ -101,7 +105,8 @@ def test_recommender_beats_the_popular_list_and_scores_from_its_saved_form(spark
 
     histories = user_histories(Shop(spark, sample_shop).actions().where("batch_no < 9"))
     again = rows_of(Recommender.load(spark, path).recommend(histories.checkpoint(), batch_no=9))
-    assert_rows([(u, place, s) for u, place, _, s in again], [(u, n, s) for u, n, _, s in recommended])
+    # Products whose scores differ only by the order of a sum may change places.
+    assert_rows(*([(*row[:2], row[3]) for row in rows] for rows in (again, recommended)))
 
 
 def test_recommender_serves_users_who_have_nearly_everything(spark, tmp_path):
@@ -119,7 +124,7 @@ def test_cart_propensity_is_informative_and_calibrated(spark, sample_shop):
         SELECT user_id, product_id, bool_or(action = 'add') FROM all_actions
         WHERE batch_no = 9 GROUP BY ALL HAVING bool_or(action = 'view')
     """
-    assert_rows([row[:3] for row in scored.itertuples(index=False)], sql_rows(sample_shop, outcomes))
+    assert_rows(leading(scored, 3), sql_rows(sample_shop, outcomes))
     assert area_under_roc(scored.added, scored.probability) >= 0.58
     assert abs(scored.probability.mean() - scored.added.mean()) <= 0.1
 
@@ -127,14 +132,16 @@ def test_cart_propensity_is_informative_and_calibrated(spark, sample_shop):
 def test_click_ranker_is_informative_and_scores_from_its_saved_form(spark, sample_shop, tmp_path):
     path = str(tmp_path / "model")
     scored = predictions.search_click_ranker(spark, sample_shop, model_path=path).toPandas()
-    outcomes = "SELECT line_id, position, product_id, clicked FROM clicked_impressions WHERE batch_no = 9"
-    assert_rows([row[:4] for row in scored.itertuples(index=False)], sql_rows(sample_shop, outcomes))
+    outcomes = """
+        SELECT line_id, position, product_id, clicked FROM clicked_impressions WHERE batch_no = 9
+    """
+    assert_rows(leading(scored, 4), sql_rows(sample_shop, outcomes))
     assert area_under_roc(scored.clicked, scored.probability) >= 0.62
 
-    searches = Shop(spark, sample_shop).timed_searches("client_args", "items").where("batch_no = 9")
+    searches = Shop(spark, sample_shop).timed_searches("items").where("batch_no = 9")
     columns = ["line_id", "list_position", "probability"]
-    again = ResponseModel.load(spark, path).score(impressions(searches)).select(*columns)
-    assert_rows(again, list(scored[columns].itertuples(index=False)))
+    again = ResponseModel.load(spark, path).score(predictions.listed_results(searches))
+    assert_rows(again.select(*columns), leading(scored[columns], 3))
 
 
 @pytest.mark.parametrize(
@@ -150,7 +157,8 @@ def test_predictions_do_not_depend_on_the_held_out_outcomes(spark, tmp_path, job
     latest = max(row[1] for row in tables[outcome_table])
     blanked = [(*row[:3], "") if row[1] == latest else row for row in tables[outcome_table]]
     seeing = rows_of(job(spark, write_shop(tmp_path / "seeing", **tables)))
-    blind = rows_of(job(spark, write_shop(tmp_path / "blind", **{**tables, outcome_table: blanked})))
+    tables[outcome_table] = blanked
+    blind = rows_of(job(spark, write_shop(tmp_path / "blind", **tables)))
     assert any(row[-2] for row in seeing)
     assert_rows([(*row[:-2], row[-1]) for row in blind], [(*row[:-2], row[-1]) for row in seeing])
 
@@ -161,8 +169,9 @@ def test_forecast_beats_repeating_the_last_delivery(spark, sample_shop):
         SELECT product_id, count(*) FILTER (batch_no = 8), count(*) FILTER (batch_no = 9)
         FROM product_views GROUP BY ALL HAVING min(batch_no) < 9
     """
-    assert_rows([row[:3] for row in result.itertuples(index=False)], sql_rows(sample_shop, counts))
-    error, naive = (np.linalg.norm(result[c] - result.actual_views) for c in ("forecast", "previous_views"))
+    assert_rows(leading(result, 3), sql_rows(sample_shop, counts))
+    error = np.linalg.norm(result.forecast - result.actual_views)
+    naive = np.linalg.norm(result.previous_views - result.actual_views)
     assert (result.forecast >= 0).all() and error <= 0.95 * naive
 
 
@@ -197,6 +206,6 @@ def test_segments_are_tight_and_described(spark, sample_shop, tmp_path):
 
 
 def test_segments_of_fewer_points_than_segments(spark, tmp_path):
-    lines = [detail(0, "a", ["1"]), detail(None, "", ["2"]), detail(0, "c", ["1", "1", None]), "junk"]
+    lines = [detail(0, "a", ["1"]), detail(None, "", ["2"]), detail(0, "c", ["1", "1", None]), ""]
     segmented = predictions.user_segments(spark, write_shop(tmp_path, detail_log=deliveries(lines)))
     assert_rows(segmented, [("a", 0, 1, 0, 0, 0), ("", 0, 1, 0, 0, 0), ("c", 0, 2, 0, 0, 1)])

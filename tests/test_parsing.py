@@ -65,14 +65,11 @@ def test_payload_rules(spark):
     assert rows_of(parsed) == list(cases.values())
 
 
+line_fragments = st.sampled_from([" - ", " - ", " ~ ", "`", " ", "- ", "~", "a", "\n", "é"])
+
+
 @few_examples
-@given(
-    st.lists(
-        st.lists(st.sampled_from([" - ", " - ", " ~ ", "`", " ", "- ", "~", "a", "\n", "é"]), max_size=40),
-        min_size=20,
-        max_size=40,
-    )
-)
+@given(st.lists(st.lists(line_fragments, max_size=40), min_size=20, max_size=40))
 def test_splitting_agrees_with_python(spark, fragments):
     def leading(text, separator, count):
         return ((text.split(separator) if text is not None else []) + [None] * count)[:count]
@@ -138,7 +135,7 @@ def test_message_kinds(spark):
 
 def test_json_types_are_those_written(spark):
     payloads = [
-        r"""{"a":"7","b":7e400,"c":"[","d":{"x":1,"x":2},"e":"it's \"","f":1,"f":[],"":null} tail""",
+        r"""{"a":"7","b":7e400,"c":"[","d":{"x":1,"x":2},"e":"it's \"","f":1,"f":[],"":null} x""",
         """{'g':false,'h':'say "null"'}""",
         '{"cut":',
     ]

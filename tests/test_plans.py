@@ -82,7 +82,7 @@ OPERATORS = {
     "top gaps": longest_browsing,
     "as-of": lambda rows: match_nearest(rows, rows, ["user_id"], F.col("line_id")),
     "follow-up": lambda rows: with_follow_up(rows, rows, ["user_id"], "followed"),
-    "rank": lambda rows: with_rank(rows.withColumn("gap", F.second("access_ts")), ["user_id"], "gap", "r"),
+    "rank": lambda rows: with_rank(rows, ["user_id"], "gap", "rank"),
     "group size": lambda rows: with_group_size(rows, ["user_id"], "size"),
 }
 
@@ -96,6 +96,7 @@ def test_no_task_gets_the_hot_third(spark, small_partitions, operator, hot):
         f"if(id % 3 = 0, {user}, string(id % 5000)) AS user_id",
         f"timestamp_millis(if(id % 3 = 0, {millis}, id * 7000)) AS access_ts",
         "unix_seconds(access_ts) AS access_time",
+        "second(access_ts) AS gap",
     )
     assert largest_task(spark, lambda: OPERATORS[operator](rows)) < ROWS / 5
 

@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsignals.sinks.topics import PUBLISHED_SCHEMA, Broker, kafka_records
-from shopsignals.sources.feeds import DEFAULT_FEEDS, MESSAGE_SCHEMA, Feed, from_kafka_records, open_feed
+from shopsignals.sources.feeds import (
+    DEFAULT_FEEDS,
+    MESSAGE_SCHEMA,
+    Feed,
+    from_kafka_records,
+    open_feed,
+)
 from shopsignals.streaming.runner import AT_ONCE
 from shopsignals.streaming.signals import SignalSettings, start_signal_jobs
 from tests.builders import START, cart, detail, frame, search
@@ -101,7 +107,8 @@ def test_messages_survive_the_kafka_record_form(spark):
     stamps = {"partition": F.lit(1), "offset": F.lit(5).cast("long"), "timestamp": F.lit(START)}
     fetched = from_kafka_records(records.withColumns(stamps))
     assert fetched.dtypes == frame(spark, MESSAGE_SCHEMA, []).dtypes
-    assert rows_of(fetched) == [("t", 1, 5, START, "é".encode(), b"1"), ("t", 1, 5, START, None, b"{}")]
+    place = ("t", 1, 5, START)
+    assert rows_of(fetched) == [(*place, "é".encode(), b"1"), (*place, None, b"{}")]
 
 
 def test_broker_settings_become_kafka_options():

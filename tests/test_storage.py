@@ -52,12 +52,22 @@ def test_keyed_table_upserts_and_deletes_across_snapshots_and_gaps(spark, tmp_pa
 
 
 def test_an_increment_applied_twice_counts_once(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], combine_by(F.sum), generation_batches=2)
+    summed = combine_by(F.sum)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], summed, generation_batches=2)
     for batch_id in (0, 1, 2, 2, 3):
         table.merge(frame(spark, SCHEMA, [("a", 1)]), batch_id)
     assert_rows(table.read(), [("a", 4)])
 
 
+def test_a_lookup_by_time_filters_the_scan(spark, tmp_path):
+    schema = "slot bigint, key string"
+    table = KeyedTable(spark, str(tmp_path), schema, ["slot", "key"], time_key="slot")
+    table.merge(frame(spark, schema, [(-1, "a"), (2, "a"), (2, "b"), (9, "a")]), 0)
+    found = table.rows_for(frame(spark, schema, [(-1, "a"), (2, "a")]))
+    assert "PushedFilters: [In(slot" in found._jdf.queryExecution().executedPlan().toString()
+    assert_rows(found, [(-1, "a"), (2, "a")])
+
+
 def test_a_failed_load_replaces_nothing(spark, tmp_path):
     store, lines = FileLoads(spark, str(tmp_path)), frame(spark, LINES, [("a", 1, "old")])
     store.load(lines, {"first": lines, "second": lines})
@@ -75,7 +85,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     (tmp_path / "old.log.gz").write_bytes(gzip.compress(b"a\nb\n"))
     files["old.log.gz"] = ["a", "b"]
     configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
-    expected = [(name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1)]
+    expected = [(name, *numbered) for name in files for numbered in enumerate(files[name], 1)]
     assert_rows(read_log_files(spark, str(tmp_path)), expected)
 
 
@@ -90,7 +100,8 @@ def test_reloading_a_file_replaces_its_rows_in_every_table(spark, tmp_path):
     second = [("a", 1, cart(0, "7", "2")), ("a", 2, cart(None, "7", "2"))]
     tables = load_events(frame(spark, LINES, second), str(tmp_path))
 
-    for feed, expected in {"search": [], "detail": [("b", 1, "8")], "cart": [("a", 1, "7")]}.items():
+    remaining = {"search": [], "detail": [("b", 1, "8")], "cart": [("a", 1, "7")]}
+    for feed, expected in remaining.items():
         assert tables[feed].columns == ["file_name", "line_no", *EVENT_COLUMNS[feed], "event_day"]
         assert_rows(tables[feed].select("file_name", "line_no", "user_id"), expected)
     assert_rows(tables["quarantine"], [("a", 2, "bad_time", second[1][2], None)])
