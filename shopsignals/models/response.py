@@ -15,6 +15,7 @@ from shopsignals.workspace import materialize
 _PRIOR_TRIALS = 10
 # The share of the deliveries whose rates are used to predict the rest while weights are fitted.
 _EARLY_SHARE = 0.7
+_LIFTS_SCHEMA = "feature string, group bigint, lift double"
 _LIFT = "lift_of_"
 _AND = "_and_"
 
@@ -73,7 +74,8 @@ class ResponseModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ResponseModel":
-        return cls(spark.read.parquet(f"{path}/lifts"), Logistic.load(spark, f"{path}/regression"))
+        lifts = spark.read.schema(_LIFTS_SCHEMA).parquet(f"{path}/lifts")
+        return cls(lifts, Logistic.load(spark, f"{path}/regression"))
 
 
 def _feature_name(columns: Sequence[str]) -> str:

@@ -1,7 +1,8 @@
 """Jobs that train a model, save it and apply it.
 
 Those that predict hold out the latest delivery: they learn from the earlier ones only and return
-the outcome beside the prediction, so that each run can be judged.
+the outcome beside the prediction, so that each run can be judged. A model is saved to
+``model_path``, by default a new shared folder, and ``train=False`` uses the one already there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,21 @@ from shopsignals.workspace import materialize, new_folder
 
 
 def learned_recommendations(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    model_path: str | None = None,
+    train: bool = True,
 ) -> DataFrame:
     """Learn what users take up next, and write ten unseen products for everyone with a history."""
     shop = Shop(spark, data_dir)
     latest = shop.last_batch("detail", "cart")
     histories = materialize(user_histories(shop.actions().where(F.col("batch_no") < latest)))
-    model = Recommender.train(histories)
-    model.save(model_path or new_folder(spark, "recommender"))
+    model_path = model_path or new_folder(spark, "recommender")
+    if train:
+        Recommender.train(histories).save(model_path)
+    model = Recommender.load(spark, model_path)
     return save_result(model.recommend(histories, latest), output, "recommendations")
 
 
@@ -47,20 +55,21 @@ def viewed_pairs(actions: DataFrame) -> DataFrame:
 
 
 def cart_propensity(
-    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None, train: bool = True
 ) -> DataFrame:
     """The chance that a user adds a product they viewed in the latest delivery to their cart."""
     shop = Shop(spark, data_dir)
     latest = shop.last_batch("detail")
     pairs = viewed_pairs(shop.actions().where(F.col("action") != "check"))
-    model = ResponseModel.train(
-        pairs.where(F.col("batch_no") < latest),
-        "added",
-        groupings=[["user_id"], ["product_id"], PAIR],
-        features=["log_views", "viewed_again", "log_breadth"],
-    )
-    model.save(model_path or new_folder(spark, "cart-propensity"))
-    scored = model.score(pairs.where(F.col("batch_no") == latest))
+    model_path = model_path or new_folder(spark, "cart-propensity")
+    if train:
+        ResponseModel.train(
+            pairs.where(F.col("batch_no") < latest),
+            "added",
+            groupings=[["user_id"], ["product_id"], PAIR],
+            features=["log_views", "viewed_again", "log_breadth"],
+        ).save(model_path)
+    scored = ResponseModel.load(spark, model_path).score(pairs.where(F.col("batch_no") == latest))
     return scored.select(*PAIR, "added", "probability")
 
 
@@ -76,7 +85,7 @@ def listed_results(timed_searches: DataFrame) -> DataFrame:
 
 
 def search_click_ranker(
-    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None, train: bool = True
 ) -> DataFrame:
     """The chance that each search result of the latest delivery is opened, to reorder lists."""
     shop = Shop(spark, data_dir)
@@ -84,13 +93,17 @@ def search_click_ranker(
     is_past = F.col("batch_no") < latest
     shown = listed_results(shop.timed_searches("items"))
     views = materialize(shop.timed_views().select("batch_no", "access_ts", *PAIR))
-    # A past search may be followed by a view in the latest delivery, which training must not see.
-    past = materialize(with_clicks(shown.where(is_past), views.where(is_past)))
-    model = ResponseModel.train(
-        past, "clicked", groupings=[["user_id"], ["product_id"]], features=["log_position"]
-    )
-    model.save(model_path or new_folder(spark, "click-ranker"))
-    scored = model.score(with_clicks(shown.where(F.col("batch_no") == latest), views))
+    model_path = model_path or new_folder(spark, "click-ranker")
+    if train:
+        # A view in the latest delivery may follow a past search, but training must not see it.
+        ResponseModel.train(
+            materialize(with_clicks(shown.where(is_past), views.where(is_past))),
+            "clicked",
+            groupings=[["user_id"], ["product_id"]],
+            features=["log_position"],
+        ).save(model_path)
+    held_out = with_clicks(shown.where(F.col("batch_no") == latest), views)
+    scored = ResponseModel.load(spark, model_path).score(held_out)
     return scored.select("line_id", "list_position", "product_id", "clicked", "probability")
 
 

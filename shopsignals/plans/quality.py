@@ -109,7 +109,7 @@ def recover_search_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_audit(
-    spark: SparkSession, data_dir: str, *, block_offsets: int = 1 << 20
+    spark: SparkSession, data_dir: str, *, block_offsets: int = 1 << 16
 ) -> DataFrame:
     """Per topic partition: offsets that are missing, fetched twice or stamped out of order.
 

@@ -7,6 +7,7 @@ from shopsignals.functions.lines import has_user, is_timed
 from shopsignals.functions.text import normalize_keyword, search_tokens
 from shopsignals.functions.times import VISIT_GAP_MS, elapsed_ms
 from shopsignals.operators.activity import PAIR, impressions, keep_successful, listed_once
+from shopsignals.operators.joins import keep_matching
 from shopsignals.operators.journeys import with_clicks
 from shopsignals.operators.parsing import with_computed_once
 from shopsignals.operators.ranking import top_places
@@ -54,7 +55,9 @@ def view_search_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     view = ["line_id", "item_position", *PAIR]
     views = materialize(shop.timed_views().select(*view, "access_ts"))
-    listed = impressions(shop.timed_searches("client_args", "items"))
+    shown = impressions(shop.timed_searches("client_args", "items"))
+    # Most results are never opened, and need not be put in order of time.
+    listed = keep_matching(shown, views.select(*PAIR))
     # The greatest of these is the last line of its millisecond, at the product's first position.
     search = F.struct("line_id", (-F.col("list_position")).alias("negated_position"), "keyword")
     return match_nearest(views, listed, PAIR, search).select(

@@ -27,7 +27,7 @@ from shopsignals.sinks.tables import KeyedTable, combine_as_set, combine_by
 from shopsignals.sinks.topics import Destination, TopicFolder
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
-from shopsignals.streaming.runner import TableJob
+from shopsignals.streaming.runner import TableJob, stream_id
 from shopsignals.workspace import cached, materialize
 
 RECOMMENDATION_TOPIC = "recommendations"
@@ -196,7 +196,8 @@ class OnlineRecommender(TableJob):
             )
             with cached(lists):
                 self.serving.merge(lists, batch_id)
-                self.destination.publish(self._messages(lists), "recommender", batch_id)
+                publisher = f"recommender-{stream_id(batch)}"
+                self.destination.publish(self._messages(lists), publisher, batch_id)
 
     def result(self) -> DataFrame:
         entries = self.serving.read().select("user_id", "batch_no", F.posexplode("products"))

@@ -1,5 +1,6 @@
 """A rehearsal of an outage, to show that the signal jobs neither lose nor repeat a message."""
 
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
@@ -44,11 +45,10 @@ def signal_jobs_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with start_signal_jobs(feeds, settings) as running:
         running.play({replay: replay.waiting // 2 for replay in replays.values()})
-    with start_signal_jobs(feeds, failing) as running:
-        for replay in replays.values():
-            if replay.waiting:
-                replay.release()
-        _await_rehearsed_failures(running)
+    for replay in replays.values():
+        if replay.waiting:
+            replay.release()
+    _await_rehearsed_failures(start_signal_jobs(feeds, failing))
     with start_signal_jobs(feeds, settings) as running:
         running.play({replay: replay.waiting for replay in replays.values()})
     with start_signal_jobs(feeds, settings) as running:
@@ -75,10 +75,12 @@ def count_messages(published: DataFrame) -> DataFrame:
 
 
 def _await_rehearsed_failures(running: RunningJobs) -> None:
-    for query in running.queries:
-        try:
-            query.processAllAvailable()
-        except StreamingQueryException as failure:
-            if RehearsedFailure.__name__ not in str(failure):
-                raise
-            query.stop()
+    try:
+        for query in running.queries:
+            with suppress(StreamingQueryException):
+                query.processAllAvailable()
+            failure = query.exception()
+            if failure and RehearsedFailure.__name__ not in str(failure):
+                raise failure
+    finally:
+        running.stop(drain=False)

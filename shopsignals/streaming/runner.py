@@ -3,7 +3,7 @@
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,14 @@ def start_stream(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def stream_id(batch: DataFrame) -> str:
+    """The id of the stream that is processing ``batch``; it lasts as long as the checkpoint.
+
+    A new checkpoint counts its batches from 0 again, so a batch id means nothing without this.
+    """
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def stream_defaults(spark: SparkSession) -> dict[str, str]:
     """The settings that a stream starts with unless the session makes them itself."""
     if is_single_machine(spark):
@@ -100,14 +108,21 @@ class RunningJobs:
                 return
 
     def stop(self, drain: bool = True) -> None:
-        """Stop the streams, by default after they have delivered what had arrived by now."""
+        """Stop the streams, by default after they have delivered what had arrived by now.
+
+        If a stream could not deliver, its failure is raised once the others are done.
+        """
+        failure = None
         try:
             if drain:
                 for query in self.queries:
                     _drain(query)
+                    failure = failure or query.exception()
         finally:
             for query in self.queries:
                 query.stop()
+        if failure:
+            raise failure
 
     def __enter__(self) -> "RunningJobs":
         return self
@@ -118,15 +133,10 @@ class RunningJobs:
 
 def _drain(query: StreamingQuery) -> None:
     """Wait until the stream is idle or has finished a batch that began after this call."""
-    if not query.isActive:
-        return
-    failures = []
 
     def until_idle() -> None:
-        try:
+        with suppress(StreamingQueryException):
             query.processAllAvailable()
-        except StreamingQueryException as failure:
-            failures.append(failure)
 
     waiter = threading.Thread(target=until_idle, daemon=True)
     waiter.start()
@@ -135,8 +145,6 @@ def _drain(query: StreamingQuery) -> None:
     while waiter.is_alive() and len(reported) < 3:
         waiter.join(0.2)
         reported.add(_last_batch(query))
-    if failures:
-        raise failures[0]
 
 
 def _last_batch(query: StreamingQuery) -> int | None:

@@ -28,6 +28,7 @@ from shopsignals.streaming.runner import (
     UNTIL_CAUGHT_UP,
     RunningJobs,
     start_stream,
+    stream_id,
 )
 from shopsignals.workspace import cached, new_folder
 
@@ -75,28 +76,34 @@ def start_signal_jobs(feeds: Mapping[str, Feed], settings: SignalSettings) -> Ru
 
 
 def _start(jobs: Sequence[str], feed: Feed, settings: SignalSettings) -> StreamingQuery:
-    publisher = "-".join(jobs)
+    name = "-".join(jobs)
+    checkpoint = f"{settings.checkpoint}/{name}"
     if not feed.replayable:
         # A socket cannot go back to a checkpointed offset, so each start is a stream of its own.
-        publisher += f"-{uuid.uuid4().hex}"
+        checkpoint += f"-{uuid.uuid4().hex}"
     schema = {}
     for job in jobs:
         schema |= payload_schema(job, SIGNAL_FIELDS.get(job, ()))
-    numbering = [name for name in ("line_id", "batch_no") if name in feed.lines.columns]
-    line_fields = [name for job in jobs for name in _LINE_FIELDS[job]]
+    numbering = [column for column in ("line_id", "batch_no") if column in feed.lines.columns]
+    line_fields = [field for job in jobs for field in _LINE_FIELDS[job]]
     parsed = decode_payload(split_lines(feed.lines), schema)
-    events = parsed.select(*numbering, *line_fields, *schema)
     is_read_twice = len(jobs) > 1 or "search" in jobs
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Bare text is numbered in the order of its arrival.
-        own = {"line_id": F.monotonically_increasing_id(), "batch_no": F.lit(batch_id)}
-        batch = batch.withColumns({name: own[name] for name in own if name not in numbering})
+        batch = _numbered(batch, batch_id)
         with cached(batch) if is_read_twice else nullcontext():
             messages = [SIGNALS[job](batch, ["batch_no"], settings.topic) for job in jobs]
+            publisher = f"{name}-{stream_id(batch)}"
             settings.destination.publish(union_all(messages), publisher, batch_id)
 
-    return start_stream(events, publish, f"{settings.checkpoint}/{publisher}", settings.trigger)
+    events = parsed.select(*numbering, *line_fields, *schema)
+    return start_stream(events, publish, checkpoint, settings.trigger)
+
+
+def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Give bare lines ids in the order of arrival, and the micro-batch as their delivery."""
+    own = {"line_id": F.monotonically_increasing_id(), "batch_no": F.lit(batch_id)}
+    return batch.withColumns({name: own[name] for name in own if name not in batch.columns})
 
 
 def stream_search_signals(spark: SparkSession, data_dir: str) -> DataFrame:

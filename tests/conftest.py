@@ -5,6 +5,15 @@ import pytest
 from shopsignals.session import build_session
 from tests.builders import AwkwardShop, write_shop
 
+# Hundreds of tiny queries end before the optimising compiler could pay for itself.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,8 +21,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        # Hundreds of tiny queries end before the optimising compiler could pay for itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.driver.memory": "3g",
         # Far from UTC and not a whole number of hours, to expose any reliance on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

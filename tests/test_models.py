@@ -7,11 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shopsignals.models.recommender import Recommender, user_histories
-from shopsignals.models.response import ResponseModel
+from shopsignals.catalog import jobs
 from shopsignals.plans import predictions
 from shopsignals.plans.recommendations import recommendation_backtest
-from shopsignals.sources.shop import Shop
 from tests.builders import AwkwardShop, deliveries, detail, write_shop
 from tests.checking import assert_rows, rows_of, sql_rows
 
@@ -103,10 +101,9 @@ def test_recommender_beats_the_popular_list_also_once_saved(spark, sample_shop,
     lists = checked_lists(recommended, history)
     assert hit_users(lists, targets) >= 1.2 * hit_users(popular_lists(history), targets)
 
-    histories = user_histories(Shop(spark, sample_shop).actions().where("batch_no < 9"))
-    again = rows_of(Recommender.load(spark, path).recommend(histories.checkpoint(), batch_no=9))
+    again = predictions.learned_recommendations(spark, sample_shop, model_path=path, train=False)
     # Products whose scores differ only by the order of a sum may change places.
-    assert_rows(*([(*row[:2], row[3]) for row in rows] for rows in (again, recommended)))
+    assert_rows(*([(*row[:2], row[3]) for row in rows] for rows in (rows_of(again), recommended)))
 
 
 def test_recommender_serves_users_who_have_nearly_everything(spark, tmp_path):
@@ -138,10 +135,8 @@ def test_click_ranker_is_informative_and_scores_from_its_saved_form(spark, sampl
     assert_rows(leading(scored, 4), sql_rows(sample_shop, outcomes))
     assert area_under_roc(scored.clicked, scored.probability) >= 0.62
 
-    searches = Shop(spark, sample_shop).timed_searches("items").where("batch_no = 9")
-    columns = ["line_id", "list_position", "probability"]
-    again = ResponseModel.load(spark, path).score(predictions.listed_results(searches))
-    assert_rows(again.select(*columns), leading(scored[columns], 3))
+    again = predictions.search_click_ranker(spark, sample_shop, model_path=path, train=False)
+    assert_rows(again, leading(scored, 5))
 
 
 @pytest.mark.parametrize(
@@ -205,6 +200,26 @@ def test_segments_are_tight_and_described(spark, sample_shop, tmp_path):
     assert np.allclose(np.stack(described.centre), means, atol=0.01)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "learned_recommendations",
+        "cart_propensity",
+        "search_click_ranker",
+        "position_bias_model",
+        "product_vectors",
+        "user_segments",
+        "product_view_forecast",
+        "product_pagerank",
+        "product_communities",
+        "visitor_components",
+        "stream_online_recommender",
+    ],
+)
+def test_nothing_is_learned_from_an_empty_shop(spark, empty_shop, name):
+    assert jobs()[name](spark, empty_shop).isEmpty()
+
+
 def test_segments_of_fewer_points_than_segments(spark, tmp_path):
     lines = [detail(0, "a", ["1"]), detail(None, "", ["2"]), detail(0, "c", ["1", "1", None]), ""]
     segmented = predictions.user_segments(spark, write_shop(tmp_path, detail_log=deliveries(lines)))

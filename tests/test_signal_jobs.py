@@ -1,6 +1,9 @@
 """Operating the signal jobs: feeds, stopping, resuming and broker settings."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shopsignals.sinks.topics import PUBLISHED_SCHEMA, Broker, kafka_records
@@ -86,6 +89,29 @@ def test_a_feed_that_cannot_replay_starts_afresh_without_hiding_new_batches(spar
     assert_rows(published(settings), [(0, "7", "1"), (0, "7", "2")])
 
 
+def test_a_new_checkpoint_is_not_mistaken_for_a_redone_batch(spark, inbox, tmp_path):
+    address, deliver = inbox
+    deliver(detail(0, "7", ["1"]))
+    settings = SignalSettings.in_folder(spark, None, AT_ONCE)
+    for checkpoint in ("first", "second"):
+        renewed = replace(settings, checkpoint=str(tmp_path / checkpoint))
+        start_signal_jobs({"detail": open_feed(spark, address)}, renewed).stop()
+    assert_rows(published(settings), [(0, "7", "1")] * 2)
+
+
+def test_stopping_reports_messages_that_could_not_be_delivered(spark, inbox, tmp_path):
+    address, deliver = inbox
+    deliver(detail(0, "7", ["1"]))
+
+    class Unreachable:
+        def publish(self, messages, publisher, batch_id):
+            raise ConnectionError("no broker")
+
+    settings = SignalSettings(Unreachable(), str(tmp_path / "checkpoint"), trigger=AT_ONCE)
+    with pytest.raises(StreamingQueryException, match="no broker"):
+        start_signal_jobs({"detail": open_feed(spark, address)}, settings).stop()
+
+
 def test_a_failed_start_leaves_no_stream_running(spark, inbox):
     feeds = {job: open_feed(spark, inbox[0]) for job in ("cart", "orders")}
     with pytest.raises(ValueError, match="unknown feed"):
