@@ -43,7 +43,9 @@ def fit_position_bias(clicks: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def _reestimate(positions: DataFrame | None, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    chances = dict(positions.select("list_position", "estimate").collect()) if positions else {}
+    """The next estimates of positions and products; before the first there are no positions."""
+    known = [] if positions is None else positions.collect()
+    chances = {row.list_position: row.estimate for row in known}
     in_order = [chances.get(position) for position in range(max(chances, default=0) + 1)]
     looked_at = F.from_json(F.lit(json.dumps(in_order)), "array<double>")
     attracts = F.col("estimate")

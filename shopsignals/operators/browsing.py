@@ -53,44 +53,41 @@ def longest_browsing(
     seconds are joined back. Lines themselves are never gathered by user.
     """
     user = [*scope, "user_id"]
-    position = F.struct("access_ts", *tiebreak, "_competes")
+    position = f"struct(access_ts, {', '.join(tiebreak)}, _competes)"
     searches = searches.withColumn("_competes", F.lit(True) if competes is None else competes)
     seconds = searches.groupBy(*user, "access_time").agg(
-        F.min(position).alias("_opener"), F.count_if("_competes").alias("_competing")
+        F.expr(f"min({position}) AS _opener"), F.count_if("_competes").alias("_competing")
     )
-    if resume_from is None:
-        seconds = seconds.withColumn("latest_time", F.lit(None).cast("long"))
-    else:
-        is_older = F.col("access_time") < F.col("latest_time")
-        seconds = seconds.join(resume_from, "user_id", "left").where(~is_older.eqNullSafe(True))
+    before = "before_time"
+    if resume_from is not None:
+        before = "coalesce(before_time, latest_time)"
+        seconds = seconds.join(resume_from, "user_id", "left")
+        seconds = seconds.where("(access_time < latest_time) IS NOT TRUE")
+
     # A batch has few enough seconds to bring a user's together. A history may have years of them.
     is_history = not scope and resume_from is None
     slicings = [[F.floor(F.col("access_time") / _HOUR_SECONDS)]] if is_history else []
-    before = {"before_time": F.col("access_time")}
-    gaps = _gaps_of_seconds(with_previous(seconds, user, ["access_time"], before, slicings), user)
+    previous = {"before_time": F.col("access_time")}
+    opener_and_rest = f"""
+        stack(2,
+            true, access_time - {before}, bigint(_opener._competes),
+            false, access_time - access_time, _competing - bigint(_opener._competes)
+        ) AS (_opens, browsing_time, _searches)
+    """
+    gaps = (
+        with_previous(seconds, user, ["access_time"], previous, slicings)
+        .selectExpr(*user, "access_time", "_opener", opener_and_rest)
+        .where("_searches > 0")
+    )
     if drop_first:
-        gaps = gaps.where(F.col("browsing_time").isNotNull())
+        gaps = gaps.where("browsing_time IS NOT NULL")
+
     if is_history:
         winners = top_with_ties(materialize(gaps), user, "browsing_time", k, "_searches")
     else:
         winners = keep_best_weighted(gaps, user, "browsing_time", k, "_searches")
     return (
-        lookup(searches.where("_competes"), winners, [*user, "access_time"])
-        .where((position == F.col("_opener")) == F.col("_opens"))
+        lookup(searches, winners, [*user, "access_time"])
+        .where(f"_competes AND ({position} = _opener) = _opens")
         .drop("_competes", "_opener", "_opens", "_searches")
     )
-
-
-def _gaps_of_seconds(seconds: DataFrame, user: Sequence[str]) -> DataFrame:
-    """Split each second into its opening search and its other ones, each with their gap."""
-
-    def part(opens: bool, gap: Column, searches: Column) -> Column:
-        return F.struct(
-            F.lit(opens).alias("_opens"), gap.alias("browsing_time"), searches.alias("_searches")
-        )
-
-    now, openers = F.col("access_time"), F.col("_opener._competes").cast("long")
-    opening = part(True, now - F.coalesce("before_time", "latest_time"), openers)
-    others = part(False, now - now, F.col("_competing") - openers)
-    parts = seconds.select(*user, "access_time", "_opener", F.inline(F.array(opening, others)))
-    return parts.where(F.col("_searches") > 0)

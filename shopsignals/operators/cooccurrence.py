@@ -131,7 +131,8 @@ def _tiled_pairs(
     """Pair the items of ``greater`` with the smaller ones of ``lesser`` in the same group.
 
     A group of ``size`` items is cut into chunks of about ``tile``, and each chunk meets the
-    others under a join key of its own.
+    others under a join key of its own. The number of tasks is fixed because Spark would size them
+    by their input, which is tiny beside their output.
     """
 
     def chunked(rows: DataFrame, name: str) -> DataFrame:
@@ -140,10 +141,12 @@ def _tiled_pairs(
         grouped = rows.groupBy(*group, chunks.alias("chunks"), chunk.alias("chunk"))
         return grouped.agg(F.collect_list("item").alias(name))
 
+    tasks = int(lesser.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     return (
         chunked(greater, "right")
         .withColumn("chunk", every_chunk)
+        .repartition(tasks, *group, "chunk")
         .join(chunked(lesser, "left"), [*group, "chunk"])
         .select(*group, "right", F.explode("left").alias("item_a"))
         .select(*group, "item_a", F.explode("right").alias("item_b"))

@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     and it broadcasts ``table`` instead only if that is within the broadcast threshold.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 

@@ -31,6 +31,9 @@ def with_previous(
     the order into unbroken stretches. A row inside a stretch finds its predecessor there; only
     the first and the last row go on to the next coarser window.
     """
+    if not slicings:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: F.lag(value).over(whole) for name, value in values.items()})
     own = F.struct(*(value.alias(name) for name, value in values.items()))
     rows = rows.withColumns({"_own": own, "_previous": F.lit(None), "_at_edge": F.lit(True)})
     for level, slicing in enumerate([*slicings, ()]):

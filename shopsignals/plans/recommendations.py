@@ -13,6 +13,7 @@ from shopsignals.operators.cooccurrence import (
     similar_baskets,
 )
 from shopsignals.operators.joins import keep_matching, lookup, union_all
+from shopsignals.operators.ranking import top_places
 from shopsignals.operators.recommending import (
     nearest_products,
     popular_unseen,
@@ -39,6 +40,23 @@ def neighbour_recommendations(
     return save_result(recommended, output, "recommendations")
 
 
+def suggested_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product that the hand-kept lists miss, the type that its neighbours vote for.
+
+    A neighbour votes for each of its types with the users that it shares with the product.
+    """
+    shop = Shop(spark, data_dir)
+    types = shop.product_types()
+    neighbours = nearest_products(materialize(shop.user_products()))
+    of_unlisted = neighbours.join(types, "product_id", "left_anti")
+    votes = (
+        lookup(of_unlisted, types.withColumnRenamed("product_id", "neighbour_id"), ["neighbour_id"])
+        .groupBy("product_id", "type_id")
+        .agg(F.sum("shared_users").alias("votes"), F.count("*").alias("neighbours"))
+    )
+    return top_places(votes, ["product_id"], [F.desc("votes"), "type_id"], 1).drop("place")
+
+
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well neighbours and a most-popular list foresee the latest delivery's new products."""
     shop = Shop(spark, data_dir)

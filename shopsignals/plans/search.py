@@ -102,7 +102,7 @@ def search_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike browsing time, this belongs to the earlier request. After 30 minutes the user is taken
     to have left.
     """
-    requests = Shop(spark, data_dir).requests().where(is_timed() & has_user())
+    requests = Shop(spark, data_dir).user_requests()
     requests = materialize(requests.select("feed", "line_id", "user_id", "access_ts"))
     searches = requests.where(F.col("feed") == "search")
     # Of simultaneous requests the one nearest to a purchase counts, which is the first by name.

@@ -1,10 +1,12 @@
 """The interest signals over the whole history of the live logs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.functions.lines import has_user
-from shopsignals.functions.times import SECOND_MS, time_slot, utc_day
+from shopsignals.functions.times import SECOND_MS, VISIT_GAP_MS, elapsed_ms, time_slot, utc_day
 from shopsignals.operators.activity import PAIR, action_counts, listed_once
 from shopsignals.operators.browsing import (
     SEARCH_COLUMNS,
@@ -14,6 +16,7 @@ from shopsignals.operators.browsing import (
 )
 from shopsignals.operators.joins import union_all
 from shopsignals.operators.ranking import with_rank
+from shopsignals.operators.sequences import with_previous_line
 from shopsignals.operators.signals import SIGNAL_FIELDS, cart_signals, search_signals
 from shopsignals.sources.shop import Shop
 from shopsignals.workspace import materialize
@@ -102,3 +105,26 @@ def replay_trigger_signals(
     )
     searches = materialize(searches.select(*scope, *SEARCH_COLUMNS))
     return union_all([search_signals(searches, scope), cart_signals(carts, scope)]).drop("topic")
+
+
+def trigger_interval_coverage(
+    spark: SparkSession, data_dir: str, *, intervals: Sequence[int] = (5, 60, 600, 3600, 86400)
+) -> DataFrame:
+    """For each trigger interval in seconds, the share of browsing times that the search job sees.
+
+    It measures a gap only if both searches arrive in one batch. This counts the gaps within
+    visits of known users, to weigh the delay of a longer trigger against what a short one misses.
+    """
+    before = {"before_ts": F.col("access_ts"), "before_receipt": F.col("received_at")}
+    this_batch, earlier_batch = (
+        F.floor(F.unix_seconds(receipt) / F.col("trigger_seconds"))
+        for receipt in ("received_at", "before_receipt")
+    )
+    return (
+        with_previous_line(Shop(spark, data_dir).timed_searches(), ["user_id"], before)
+        .where(elapsed_ms("before_ts", "access_ts") <= VISIT_GAP_MS)
+        .withColumn("trigger_seconds", F.explode(F.lit(list(intervals))))
+        .groupBy("trigger_seconds")
+        .agg(F.count("*").alias("gaps"), F.count_if(this_batch == earlier_batch).alias("measured"))
+        .withColumn("share", F.col("measured") / F.col("gaps"))
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.functions.lines import has_user, is_successful, is_timed
 from shopsignals.functions.text import plain_count, referrer_host
-from shopsignals.functions.times import MINUTE_MS, utc_day, utc_hour
+from shopsignals.functions.times import HOUR_MS, MINUTE_MS, time_slot, utc_day, utc_hour
 from shopsignals.operators.graphs import EDGE, with_component
 from shopsignals.operators.joins import lookup, with_share
 from shopsignals.operators.parsing import split_lines
@@ -73,6 +73,30 @@ def address_request_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_automation_signs(
+    spark: SparkSession, data_dir: str, *, waking_hours: int = 18
+) -> DataFrame:
+    """How tirelessly each account is active, to find the scripts that distort the signals.
+
+    A price watcher need not be fast enough for an address peak, but it never sleeps. An account
+    is ``sleepless`` if it sent requests in more than ``waking_hours`` clock hours of one day.
+    """
+    hour_bit = F.pow(2, F.pmod(time_slot("access_ts", HOUR_MS), 24)).cast("int")
+    return (
+        Shop(spark, data_dir)
+        .user_requests()
+        .groupBy("user_id", utc_day("access_ts"))
+        .agg(F.count("*").alias("requests"), F.bit_count(F.bit_or(hour_bit)).alias("hours"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.count("*").alias("active_days"),
+            F.max("hours").alias("longest_day_hours"),
+        )
+        .withColumn("sleepless", F.col("longest_day_hours") > waking_hours)
+    )
+
+
 def anonymous_line_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each line without a user, whoever last used its address in the 30 minutes before."""
     requests = materialize(_addressed_requests(spark, data_dir))

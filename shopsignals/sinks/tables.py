@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,11 +205,11 @@ class FileLoads:
     ) -> None:
         """Store ``tables``, whose rows come from the ``file_name`` values in ``files``."""
         load = f"load={self.next_load():010d}-{uuid.uuid4().hex}"
-
-        def write(name: str) -> None:
-            write_table(tables[name], f"{self.path}/{name}/{load}", partition_by)
-
-        side_by_side(self.spark, write, tables)
+        writes = [
+            partial(write_table, rows, f"{self.path}/{name}/{load}", partition_by)
+            for name, rows in tables.items()
+        ]
+        side_by_side(self.spark, writes)
         write_table(files.select("file_name").distinct(), f"{self.path}/files/{load}")
 
     def next_load(self) -> int:

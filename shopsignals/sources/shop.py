@@ -73,6 +73,10 @@ class Shop:
         """``all_lines`` parsed as far as the feeds agree: the line's fields and ``user_id``."""
         return decode_payload(split_lines(self.all_lines()), {"user_id": "string"})
 
+    def user_requests(self) -> DataFrame:
+        """The ``requests`` that have both a time and a user."""
+        return self.requests().where(is_timed() & has_user())
+
     def views(self) -> DataFrame:
         return activity.product_views(self.events("detail"))
 

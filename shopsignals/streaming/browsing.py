@@ -45,9 +45,12 @@ class LongestBrowsing(TableJob):
         with cached(batch):
             clocks = self.clocks.rows_for(batch.select("user_id"), before=batch_id)
             longest = longest_browsing(batch, resume_from=clocks, drop_first=True)
-            self.longest.merge(longest.drop("access_time", "access_ts"), batch_id)
             latest = batch.groupBy("user_id").agg(F.max("access_time").alias("latest_time"))
-            self.clocks.merge(latest, batch_id)
+            self.write_all(
+                batch_id,
+                (self.longest.merge, longest.drop("access_time", "access_ts")),
+                (self.clocks.merge, latest),
+            )
 
     def result(self) -> DataFrame:
         return self.longest.read()

@@ -37,10 +37,11 @@ class MessageConsumer(TableJob):
         return decode_messages(messages.dropDuplicates(list(MESSAGE_ID)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        decoded = batch.select(*MESSAGE_ID, *DECODED_COLUMNS)
+        bad = batch.where(F.col("kind") == "bad").drop(*DECODED_COLUMNS)
         with cached(batch):
-            self.decoded.append(batch.select(*MESSAGE_ID, *DECODED_COLUMNS), batch_id)
-            bad = batch.where(F.col("kind") == "bad")
-            self.quarantine.append(bad.drop(*DECODED_COLUMNS), batch_id)
+            self.decoded.append(decoded, batch_id)
+            self.quarantine.append(bad, batch_id)
 
     def result(self) -> DataFrame:
         return self.decoded.read()

@@ -125,8 +125,11 @@ class ViewToCart(TableJob):
                     F.col("match").alias("view_line_id"),
                     F.col("distance_ms").alias("delay_ms"),
                 )
-                self.matches.merge(changes, batch_id)
-            self.views.merge(new_views.distinct(), batch_id)
+                self.write_all(
+                    batch_id,
+                    (self.matches.merge, changes),
+                    (self.views.merge, new_views.distinct()),
+                )
 
     def result(self) -> DataFrame:
         return self.matches.read().select("line_id", *PAIR, "view_line_id", "delay_ms")

@@ -52,7 +52,6 @@ class ProductWindows(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_aside, viewer = F.col("aside").isNotNull(), list(self.viewers.keys)
         with cached(batch):
-            self.set_aside.append(batch.where(is_aside).select("aside.*"), batch_id)
             slot = time_slot("access_ts", _SLOT_MS)
             views = product_views(batch.where(~is_aside))
             in_windows = views.withColumn("slot", F.explode(F.array(slot - 1, slot)))
@@ -60,12 +59,16 @@ class ProductWindows(TableJob):
             counted = self.viewers.rows_for(in_windows.select("slot"), before=batch_id)
             marked = per_viewer.join(counted.withColumn("counted", F.lit(True)), viewer, "left")
             is_new = F.col("counted").isNull()
+            increments = marked.groupBy(*_WINDOW).agg(
+                F.sum("views").alias("views"), F.count_if(is_new).alias("viewers")
+            )
             with cached(marked):
-                self.viewers.merge(marked.where(is_new).select(*viewer), batch_id)
-                increments = marked.groupBy(*_WINDOW).agg(
-                    F.sum("views").alias("views"), F.count_if(is_new).alias("viewers")
+                self.write_all(
+                    batch_id,
+                    (self.set_aside.append, batch.where(is_aside).select("aside.*")),
+                    (self.viewers.merge, marked.where(is_new).select(*viewer)),
+                    (self.counts.merge, increments),
                 )
-                self.counts.merge(increments, batch_id)
 
     def result(self) -> DataFrame:
         window_start = F.timestamp_millis(F.col("slot") * _SLOT_MS).alias("window_start")

@@ -82,9 +82,12 @@ class ProductPairs(TableJob):
             .groupBy(*_MEMBER)
             .agg(F.max("held").isNull().alias("is_new"))
         )
-        self.baskets.merge(members.where("is_new").select(*_MEMBER), batch_id)
         increments = self._count_changes(members, batch_id)
-        self.counts.merge(self.counts.combine(increments, ITEM_PAIR), batch_id)
+        self.write_all(
+            batch_id,
+            (self.baskets.merge, members.where("is_new").select(*_MEMBER)),
+            (self.counts.merge, self.counts.combine(increments, ITEM_PAIR)),
+        )
         return members.select(*_MEMBER)
 
     def shared(self, products: DataFrame | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.sinks.tables import BatchLog, Combine, KeyedTable
 from shopsignals.sources.replay import Replay
-from shopsignals.workspace import is_single_machine, new_folder
+from shopsignals.workspace import is_single_machine, new_folder, side_by_side
 
 DEFAULT_TRIGGER = "5 seconds"
 # Start a batch as soon as there is input.
@@ -19,13 +20,15 @@ AT_ONCE = "0 seconds"
 # Work through the input that is there, then stop.
 UNTIL_CAUGHT_UP = "available-now"
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STARTING = threading.Lock()
 
 
 def start_stream(
     rows: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: BatchHandler,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     output_mode: str = "append",
@@ -194,6 +197,10 @@ class TableJob(ABC):
             running.play({replay: replay.waiting})
         return self.result()
 
+    def write_all(self, batch_id: int, *writes: tuple[BatchHandler, DataFrame]) -> None:
+        """Make a batch's independent writes at once; each is a table's method and its rows."""
+        side_by_side(self.spark, [partial(write, rows, batch_id) for write, rows in writes])
+
     def batch_log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 

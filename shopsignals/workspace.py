@@ -53,11 +53,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
-    """Run independent Spark actions at once, so that none leaves the cluster waiting."""
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
+    """Run independent Spark actions at once, so that none leaves the cluster waiting.
+
+    All have ended when this returns or raises.
+    """
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), each) for each in arguments]
-    return [run.result() for run in runs]
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for run in runs:
+        run.result()
 
 
 class Files:
