@@ -37,6 +37,8 @@ _FEATURES = ("walk", "recent_walk", "sources", "popularity")
 _HALF_LIFE_BATCHES = 3
 # Keeps the logarithm finite for a candidate that no walk reaches.
 _NO_WALK = 1e-4
+# Ranking on this many decimals keeps the order of a sum from deciding between equal values.
+_DECIMALS = 10
 
 
 def user_histories(actions: DataFrame) -> DataFrame:
@@ -69,7 +71,8 @@ class Recommender:
         """Each user's ``k`` unseen products most likely to be taken up in delivery ``batch_no``."""
         fallback = popular_unseen(histories.select(*PAIR), self.chart, k)
         candidates = _candidates(histories, self.walks, self.chart, batch_no, fallback)
-        return best_per_user(candidates.select(*PAIR, self.ranker.probability().alias("score")), k)
+        score = F.round(self.ranker.probability(), _DECIMALS)
+        return best_per_user(candidates.select(*PAIR, score.alias("score")), k)
 
     def save(self, path: str) -> None:
         write_table(self.walks, f"{path}/walks")
@@ -99,7 +102,7 @@ def _learn_walks(histories: DataFrame) -> DataFrame:
     walks = both_ways(pairs, "start", "end").select(
         "start.product_id",
         F.col("end.product_id").alias("neighbour_id"),
-        (F.col("flow") / F.col("start.users")).alias("chance"),
+        F.round(F.col("flow") / F.col("start.users"), _DECIMALS).alias("chance"),
     )
     likeliest = top_places(walks, ["product_id"], [F.desc("chance"), "neighbour_id"], NEIGHBOURS)
     return likeliest.drop("place")

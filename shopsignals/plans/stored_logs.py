@@ -4,6 +4,8 @@ Both take lines with ``file_name`` and ``line_no``, as ``read_log_files`` gives
 be run on a file again without repeating its rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ def backfill_signals(
     """Store the three jobs' messages in ``output``, one file being one batch, and return them all.
 
     A file that is run again replaces its stored messages. Messages sent to a broker cannot be
-    taken back, so ``forward_to`` gets only those of files that ``output`` has not seen.
+    taken back, so ``forward_to`` gets only those of files that ``output`` has not seen. They
+    are sent before they are stored: a run that fails in between repeats them and loses none.
     """
     store, scope = FileLoads(lines.sparkSession, output), ["file_name"]
     records = split_lines(lines)
@@ -55,7 +58,7 @@ def backfill_signals(
     if forward_to:
         messages = materialize(messages)
         unsent = messages.join(store.files(), "file_name", "left_anti")
-        forward_to.publish(unsent, "backfill", store.next_load())
+        forward_to.publish(unsent, f"backfill-{uuid.uuid4().hex}", batch_id=0)
     store.load(lines, {"messages": messages})
     return store.read("messages", messages.schema.toDDL())
 

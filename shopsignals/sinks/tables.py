@@ -204,7 +204,7 @@ class FileLoads:
         self, files: DataFrame, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
     ) -> None:
         """Store ``tables``, whose rows come from the ``file_name`` values in ``files``."""
-        load = f"load={self.next_load():010d}-{uuid.uuid4().hex}"
+        load = f"load={self._next_load():010d}-{uuid.uuid4().hex}"
         writes = [
             partial(write_table, rows, f"{self.path}/{name}/{load}", partition_by)
             for name, rows in tables.items()
@@ -212,10 +212,6 @@ class FileLoads:
         side_by_side(self.spark, writes)
         write_table(files.select("file_name").distinct(), f"{self.path}/files/{load}")
 
-    def next_load(self) -> int:
-        numbers = [int(re.findall(r"/load=(\d+)-", folder)[-1]) for folder in self._finished()]
-        return max(numbers, default=0) + 1
-
     def files(self) -> DataFrame:
         """Each loaded ``file_name`` with its latest ``load``."""
         schema = "file_name string, load string"
@@ -226,5 +222,9 @@ class FileLoads:
         stored = self.spark.read.schema(f"{schema}, load string").parquet(f"{self.path}/{name}")
         return lookup(stored, self.files(), ["file_name", "load"], "left_semi").drop("load")
 
+    def _next_load(self) -> int:
+        numbers = [int(re.findall(r"/load=(\d+)-", folder)[-1]) for folder in self._finished()]
+        return max(numbers, default=0) + 1
+
     def _finished(self) -> list[str]:
         return finished_folders(self.spark, self.path, "files/load=*")

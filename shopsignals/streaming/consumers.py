@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignals.functions.times import HOUR_MS, time_slot
 from shopsignals.operators.activity import PAIR
+from shopsignals.operators.joins import lookup
 from shopsignals.operators.messages import (
     DECODED_COLUMNS,
     MESSAGE_ID,
@@ -11,7 +13,7 @@ from shopsignals.operators.messages import (
     keyed_product_messages,
 )
 from shopsignals.operators.ranking import top_places
-from shopsignals.sinks.tables import BatchLog, KeyedTable
+from shopsignals.sinks.tables import BatchLog, KeyedTable, combine_by
 from shopsignals.sources.feeds import MESSAGE_SCHEMA
 from shopsignals.sources.shop import Shop
 from shopsignals.streaming.runner import TableJob
@@ -19,7 +21,19 @@ from shopsignals.workspace import cached
 
 
 class MessageConsumer(TableJob):
-    """Decodes each message once into a typed table, and keeps the bytes of the bad ones."""
+    """Decodes each message once into a typed table, and keeps the bytes of the bad ones.
+
+    A message may be fetched again at any later time, so no watermark can bound what has to be
+    remembered. Instead each offset costs one bit, filed under the hour in which its message was
+    sent, and a batch looks only at its own hours.
+    """
+
+    _WORD = ("hour", "topic", "msg_partition", "word")
+
+    @property
+    def fetched(self) -> KeyedTable:
+        schema = "hour bigint, topic string, msg_partition int, word bigint, bits bigint"
+        return self.keyed_table("fetched", schema, self._WORD, combine_by(F.bit_or), "hour")
 
     @property
     def decoded(self) -> BatchLog:
@@ -34,14 +48,24 @@ class MessageConsumer(TableJob):
         return self.batch_log("quarantine", MESSAGE_SCHEMA)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode_messages(messages.dropDuplicates(list(MESSAGE_ID)))
+        return messages
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.select(*MESSAGE_ID, *DECODED_COLUMNS)
-        bad = batch.where(F.col("kind") == "bad").drop(*DECODED_COLUMNS)
-        with cached(batch):
-            self.decoded.append(decoded, batch_id)
-            self.quarantine.append(bad, batch_id)
+        address = {
+            "hour": time_slot("msg_ts", HOUR_MS),
+            "word": F.shiftright("msg_offset", 6),
+            "bit": F.expr("shiftleft(1L, int(msg_offset & 63))"),
+        }
+        with cached(decode_messages(batch.distinct()).withColumns(address)) as messages:
+            earlier = self.fetched.rows_for(messages.select(*self._WORD), before=batch_id)
+            new = lookup(messages, earlier, self._WORD, "left").where("(nvl(bits, 0) & bit) = 0")
+            words = new.groupBy(*self._WORD).agg(F.bit_or("bit").alias("bits"))
+            self.write_all(
+                batch_id,
+                (self.decoded.append, new.select(*MESSAGE_ID, *DECODED_COLUMNS)),
+                (self.quarantine.append, new.where(F.col("kind") == "bad").select(*batch.columns)),
+                (self.fetched.merge, words),
+            )
 
     def result(self) -> DataFrame:
         return self.decoded.read()

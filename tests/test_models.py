@@ -102,8 +102,7 @@ def test_recommender_beats_the_popular_list_also_once_saved(spark, sample_shop,
     assert hit_users(lists, targets) >= 1.2 * hit_users(popular_lists(history), targets)
 
     again = predictions.learned_recommendations(spark, sample_shop, model_path=path, train=False)
-    # Products whose scores differ only by the order of a sum may change places.
-    assert_rows(*([(*row[:2], row[3]) for row in rows] for rows in (rows_of(again), recommended)))
+    assert_rows(again, recommended)
 
 
 def test_recommender_serves_users_who_have_nearly_everything(spark, tmp_path):
