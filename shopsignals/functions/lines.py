@@ -31,6 +31,7 @@ CHECK_PATH = "/product/car/checked_car_items.action"
 UPDATE_PATH = "/product/car/update_car.action"
 REMOVE_PATH = "/product/car/remove_from_car.action"
 
+_PLAIN_RESPONSE = r"\A`\d++ ~ \d++ ~ <([^`~<>]*+)>`\z"
 _TIME_SHAPE = r"\A\[\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}\]\z"
 
 
@@ -54,9 +55,15 @@ def split_parts(field: Column) -> Column:
     return split_at(F.replace(field, F.lit("`")), PART_SEPARATOR)
 
 
-def payload_text(response_data: Column | str) -> Column:
-    """The JSON of a response. Every angle bracket is dropped, also inside strings."""
-    return F.replace(F.replace(response_data, F.lit("<")), F.lit(">"))
+def payload_text(response: Column) -> Column:
+    """The JSON in a response's third part. Every angle bracket is dropped, also inside strings.
+
+    Nearly every response has its wrappers and separators only where they belong, and then one
+    match does the work of all the splitting and dropping.
+    """
+    data = F.get(split_parts(response), RESPONSE_FIELDS.index("response_info_data"))
+    plain = F.get(F.regexp_extract_all(response, F.lit(_PLAIN_RESPONSE)), 0)
+    return F.coalesce(plain, F.replace(F.replace(data, F.lit("<")), F.lit(">")))
 
 
 def access_timestamp(time_text: Column) -> Column:

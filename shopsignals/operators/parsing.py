@@ -11,6 +11,7 @@ from shopsignals.functions.payloads import EVENT_COLUMNS, FIELD_TYPES, payload_s
 _REJECTED = "_rejected"
 # How the JSON text of a value has to look for it to be of a Spark type other than string.
 _JSON_SHAPES = {"array": r"\A\[", "struct": r"\A\{", "bigint": r"\A-?\d+\z"}
+# A JSON string in either kind of quotes, as its opening quote and the rest.
 _JSON_STRING = r"""(?s)(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
 
 
@@ -107,7 +108,7 @@ def decode_payload(records: DataFrame, schema: Mapping[str, str] = FIELD_TYPES)
 
     The default schema has the keys of all feeds, for a log in which they are mixed.
     """
-    decoded = decode_json(records, line_format.payload_text("response_info_data"), schema)
+    decoded = decode_json(records, line_format.payload_text(F.col("response_info")), schema)
     return decoded.select("*", "client_args.*") if "client_args" in schema else decoded
 
 

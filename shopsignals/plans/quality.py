@@ -58,7 +58,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = split_lines(Shop(spark, data_dir).all_lines())
     seen = (
-        json_key_types(records, payload_text("response_info_data"))
+        json_key_types(records, payload_text(F.col("response_info")))
         .groupBy("feed", "field", "json_type")
         .agg(
             F.count("*").alias("lines"),
@@ -94,7 +94,7 @@ def recover_search_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     start = F.instr(value, _PAYLOAD_OPENING) + len(_PAYLOAD_OPENING)
     intact = value.substr(start, F.length(value) - len(_PAYLOAD_CLOSING) - start + 1)
     # Only the few lines whose two payload texts differ need any JSON parsing.
-    differs = ~intact.eqNullSafe(payload_text("response_info_data"))
+    differs = ~intact.eqNullSafe(payload_text(F.col("response_info")))
     suspects = split_lines(wrapped).where(differs).select("line_id", "value")
 
     reading = F.struct("user_id", "client_args.keyword", "items")

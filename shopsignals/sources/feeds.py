@@ -74,9 +74,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def watch_folder(
     spark: SparkSession, folder: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Stream the files that appear anywhere under ``folder``."""
+    """Stream the files that appear anywhere under ``folder``, however old their time stamps."""
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.option("recursiveFileLookup", "true").load(folder)
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder)
 
 
 def _subscribe(spark: SparkSession, topics: str, broker: Broker) -> DataFrame:

@@ -7,7 +7,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shopsignals.functions.lines import LINE_FIELDS, REQUEST_FIELDS, RESPONSE_FIELDS, SEARCH_PATH
+from shopsignals.functions.lines import (
+    LINE_FIELDS,
+    REQUEST_FIELDS,
+    RESPONSE_FIELDS,
+    SEARCH_PATH,
+    payload_text,
+)
 from shopsignals.functions.payloads import payload_schema
 from shopsignals.functions.text import normalize_keyword, plain_count, referrer_host
 from shopsignals.operators.messages import DECODED_COLUMNS, decode_messages, search_messages
@@ -86,6 +92,22 @@ def test_splitting_agrees_with_python(spark, fragments):
     assert rows_of(split) == expected
 
 
+def test_a_stray_wrapper_or_separator_anywhere_in_a_response(spark):
+    def unwrapped(response):
+        parts = response.replace("`", "").split(" ~ ")
+        return parts[2].replace("<", "").replace(">", "") if len(parts) > 2 else None
+
+    plain = "`200 ~ 5 ~ <{ é}>`"
+    responses = [
+        plain[:place] + stray + plain[place + lost :]
+        for place in range(len(plain) + 1)
+        for stray in ["", "`", "<", ">", "~", " ~ ", "\n"]
+        for lost in (0, 1)
+    ]
+    payloads = texts(spark, responses).select(payload_text(F.col("value")))
+    assert rows_of(payloads) == [(unwrapped(response),) for response in responses]
+
+
 safe_text = st.text(st.characters(codec="utf-8", exclude_characters="`<>-~"), max_size=8)
 item_lists = st.none() | st.lists(st.none() | safe_text, max_size=4)
 

@@ -1,5 +1,6 @@
 """Operating the signal jobs: feeds, stopping, resuming and broker settings."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -64,6 +65,19 @@ def test_stopping_delivers_lines_that_are_waiting_for_the_trigger(spark, inbox):
     assert not spark.streams.active
 
 
+def test_a_file_written_long_ago_is_still_picked_up(spark, inbox, tmp_path):
+    address, deliver = inbox
+    settings = SignalSettings.in_folder(spark, None, AT_ONCE)
+    old = tmp_path / "old.log"
+    old.write_text(detail(0, "7", ["2"]))
+    os.utime(old, (START.timestamp(),) * 2)
+    deliver(detail(0, "7", ["1"]))
+    with start_signal_jobs({"detail": open_feed(spark, address)}, settings) as running:
+        running.catch_up()
+        old.rename(tmp_path / "inbox" / old.name)
+    assert_rows(published(settings), [(0, "7", "1"), (1, "7", "2")])
+
+
 def test_stopping_ends_although_lines_keep_coming(spark, inbox, tmp_path):
     address, deliver = inbox
     batches = []
