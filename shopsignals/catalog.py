@@ -13,7 +13,7 @@ from shopsignals.streaming.consumers import MessageConsumer, RecentProducts
 from shopsignals.streaming.first_seen import CleanedLog, NewCartPairs
 from shopsignals.streaming.interest import InterestTable
 from shopsignals.streaming.journeys import ViewSessions, ViewToCart
-from shopsignals.streaming.popularity import ProductWindows, TypeDemand
+from shopsignals.streaming.popularity import ProductWindows, RollingViewers, TypeDemand
 from shopsignals.streaming.recommender import OnlineRecommender, ProductPairs
 
 JOB_PACKAGES = ("shopsignals.plans", "shopsignals.streaming")
@@ -25,6 +25,7 @@ LIVE_TABLES = {
     "longest-browsing": (LongestBrowsing, ["search"]),
     "new-cart-pairs": (NewCartPairs, ["cart"]),
     "product-windows": (ProductWindows, ["detail"]),
+    "rolling-viewers": (RollingViewers, ["detail"]),
     "type-demand": (TypeDemand, ["detail"]),
     "view-sessions": (ViewSessions, ["detail"]),
     "view-to-cart": (ViewToCart, ["detail", "cart"]),

@@ -2,19 +2,17 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.functions.lines import has_user
 from shopsignals.functions.text import search_tokens
-from shopsignals.functions.times import utc_day
 from shopsignals.operators.browsing import with_browsing_time
 from shopsignals.operators.messages import decode_messages, named_products
+from shopsignals.operators.sketches import daily_view_summaries, rolling_viewers, user_sketch
 from shopsignals.sinks.tables import save_result
 from shopsignals.sources.shop import Shop
 
-# 2**13 HyperLogLog registers: a standard error of about 1.2% in at most 8 KB.
-_HLL_BITS = 13
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
 _PERCENTILES = (50, 90, 99)
@@ -22,11 +20,6 @@ _PERCENTILES = (50, 90, 99)
 _MERGE_GROUPS = 256
 
 
-def user_sketch() -> Column:
-    """A sketch of a group's distinct users. Ids are hashed because it would skip an empty one."""
-    return F.hll_sketch_agg(F.xxhash64("user_id"), _HLL_BITS)
-
-
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct users each product reached through the published signals."""
     messages = decode_messages(Shop(spark, data_dir).table("signal_messages")).where(has_user())
@@ -40,20 +33,6 @@ def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_view_summaries(timed_views: DataFrame) -> DataFrame:
-    """Per product and day, the exact ``views`` and a sketch of the ``viewers``."""
-    days = timed_views.groupBy("product_id", utc_day("access_ts").alias("event_day"))
-    return days.agg(F.count("*").alias("views"), user_sketch().alias("viewers"))
-
-
-def rolling_viewers(summaries: DataFrame, days: int = 7) -> DataFrame:
-    """Merge ``daily_view_summaries`` into the distinct viewers of the last ``days`` days."""
-    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("event_day"))
-    merged = F.hll_union_agg("viewers").over(by_day.rangeBetween(1 - days, 0))
-    estimate = F.hll_sketch_estimate(merged).alias(f"viewers_{days}d")
-    return summaries.select("product_id", "event_day", "views", estimate)
-
-
 def approx_rolling_viewers(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopsignals.functions.lines import is_late
+from shopsignals.functions.lines import is_late, is_timed
 from shopsignals.functions.times import MINUTE_MS, time_slot
 from shopsignals.operators.activity import product_views
 from shopsignals.operators.joins import enrich_stream, union_all
 from shopsignals.operators.parsing import parse_lines
+from shopsignals.operators.sketches import (
+    daily_view_summaries,
+    merge_view_summaries,
+    rolling_viewers,
+)
 from shopsignals.sinks.tables import BatchLog, KeyedTable, combine_as_set, combine_by
 from shopsignals.sources.feeds import LOG_SCHEMA
 from shopsignals.sources.replay import Replay
@@ -75,6 +80,29 @@ class ProductWindows(TableJob):
         return self.counts.read().select(window_start, "product_id", "views", "viewers")
 
 
+class RollingViewers(TableJob):
+    """Keeps a small summary per product and day, from which seven-day viewers are estimated.
+
+    A batch only adds its own summaries, so old lines are never read again, not even for late ones.
+    """
+
+    @property
+    def summaries(self) -> KeyedTable:
+        schema = "product_id string, event_day date, views bigint, viewers binary"
+        keys = ["product_id", "event_day"]
+        return self.keyed_table("summaries", schema, keys, merge_view_summaries)
+
+    def prepare(self, detail_lines: DataFrame) -> DataFrame:
+        views = product_views(parse_lines(detail_lines, "detail")).where(is_timed())
+        return views.select("user_id", "product_id", "access_ts")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.summaries.merge(daily_view_summaries(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        return rolling_viewers(self.summaries.read())
+
+
 class TypeDemand(TableJob):
     """Appends each delivery's views, running total and first-time viewers per type of goods.
 

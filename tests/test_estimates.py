@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from shopsignals.operators.sketches import rolling_viewers
 from shopsignals.plans import estimates
 from tests.builders import deliveries, detail, messages, search, write_shop
 from tests.checking import rows_of, sql_rows
@@ -62,7 +63,7 @@ def test_rolling_viewers_come_from_small_stored_summaries(spark, shop, tmp_path)
     estimated = rows_of(estimates.approx_rolling_viewers(spark, shop, output=output))
     assert_close_counts(estimated, sql_rows(shop, exact))
     stored = spark.read.parquet(output)
-    assert sorted(rows_of(estimates.rolling_viewers(stored))) == sorted(estimated)
+    assert sorted(rows_of(rolling_viewers(stored))) == sorted(estimated)
     assert stored.where("length(viewers) > 10000").isEmpty()
 
 

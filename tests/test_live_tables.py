@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shopsignals.functions.payloads import FEEDS
+from shopsignals.plans.estimates import approx_rolling_viewers
 from shopsignals.sources.feeds import open_feed
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
@@ -18,7 +19,7 @@ from shopsignals.streaming.consumers import MessageConsumer, RecentProducts
 from shopsignals.streaming.first_seen import CleanedLog, NewCartPairs
 from shopsignals.streaming.interest import InterestTable
 from shopsignals.streaming.journeys import ViewSessions, ViewToCart
-from shopsignals.streaming.popularity import ProductWindows, TypeDemand
+from shopsignals.streaming.popularity import ProductWindows, RollingViewers, TypeDemand
 from shopsignals.streaming.recommender import OnlineRecommender, ProductPairs
 from shopsignals.streaming.runner import AT_ONCE
 from tests.builders import at, cart, deliveries, detail, messages, write_shop
@@ -69,6 +70,7 @@ def after_outage(spark, awkward_shop):
         "stream_type_demand": (TypeDemand(spark, shop.product_types()), split_details),
         "consume_signal_messages": (MessageConsumer(spark), refetched),
         "cleaned_log": (CleanedLog(spark), details),
+        "rolling_viewers": (RollingViewers(spark), details),
         "recommender": (OnlineRecommender(spark), signals),
     }
 
@@ -123,6 +125,11 @@ def test_cleaned_log_keeps_the_text(after_outage, awkward_shop):
     assert_rows(after_outage("cleaned_log").result(), sql_rows(awkward_shop, kept))
 
 
+def test_merged_summaries_equal_those_built_at_once(spark, after_outage, awkward_shop):
+    at_once = rows_of(approx_rolling_viewers(spark, awkward_shop))
+    assert_rows(after_outage("rolling_viewers").result(), at_once)
+
+
 def test_windows_set_late_and_untimed_lines_aside(after_outage, awkward_shop):
     aside = """
         SELECT line_id, batch_no, received_at, value, if(access_ts IS NULL, 'untimed', 'late')
