@@ -20,8 +20,8 @@ JOB_PACKAGES = ("shopsignals.plans", "shopsignals.streaming")
 
 # Each table that can be kept live, with the streams that its job reads.
 LIVE_TABLES = {
-    "archive": (LineArchive, ["lines"]),
-    "cleaned-log": (CleanedLog, ["lines"]),
+    "archive": (LineArchive, ["bare lines"]),
+    "cleaned-log": (CleanedLog, ["log"]),
     "longest-browsing": (LongestBrowsing, ["search"]),
     "new-cart-pairs": (NewCartPairs, ["cart"]),
     "product-windows": (ProductWindows, ["detail"]),

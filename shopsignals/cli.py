@@ -23,6 +23,9 @@ from shopsignals.sources.shop import Shop
 from shopsignals.streaming.runner import DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, RunningJobs
 from shopsignals.streaming.signals import SignalSettings, start_signal_jobs
 
+# A table needs a source that can send a batch again. Only Parquet logs have ids and deliveries.
+_SOURCES_OF_INPUT = {"bare lines": ("text:", "kafka:"), "messages": ("parquet:", "kafka:")}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -60,8 +63,10 @@ def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job_class, inputs = LIVE_TABLES[arguments.table]
     if len(arguments.sources) != len(inputs):
         raise SystemExit(f"{arguments.table} needs these sources, in order: {', '.join(inputs)}")
-    if any(address.startswith("socket:") for address in arguments.sources):
-        raise SystemExit("a table needs a source that can send a batch again; a socket cannot")
+    for kind, address in zip(inputs, arguments.sources):
+        allowed = _SOURCES_OF_INPUT.get(kind, ("parquet:",))
+        if not address.startswith(allowed):
+            raise SystemExit(f"the {kind} source must start with {' or '.join(allowed)}")
     streams = [
         open_messages(spark, address, arguments.broker)
         if kind == "messages"

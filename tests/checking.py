@@ -28,6 +28,10 @@ def rows_of(result) -> list[tuple]:
     return list(zip(*(map(_in_utc, column.to_pylist()) for column in table.columns)))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual, expected) -> None:
     """The two hold the same rows as often, in any order, with floats equal to nine digits."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual

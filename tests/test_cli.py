@@ -47,9 +47,13 @@ def test_maintain_keeps_a_table(spark, tmp_path):
     assert_rows(RecentProducts(spark, folder).result(), [("7", ["2", "1"], at(1))])
 
 
-def test_maintain_names_the_sources_it_lacks(tmp_path):
-    with pytest.raises(SystemExit, match="detail, cart"):
-        main(f"maintain interest parquet:{tmp_path} --folder {tmp_path}".split())
+@pytest.mark.parametrize(
+    "sources, complaint",
+    [("parquet:a", "detail, cart"), ("parquet:a socket:b:1", "cart source must start with")],
+)
+def test_maintain_names_the_sources_it_needs(tmp_path, sources, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main(f"maintain interest {sources} --folder {tmp_path}".split())
 
 
 @pytest.mark.parametrize("command, extra", [("backfill", []), ("load", ["short_line"])])

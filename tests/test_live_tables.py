@@ -149,6 +149,21 @@ def test_consumer_quarantines_bad_messages_byte_for_byte(after_outage, awkward_s
     assert_rows(job.quarantine.read(), sql_rows(awkward_shop, bad))
 
 
+def test_a_table_of_many_files_is_streamed_in_several_batches(
+    spark, awkward_shop, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("shopsignals.sources.shop._STREAM_BYTES_PER_CORE", 1)
+    parted = Shop(spark, str(tmp_path))
+    lines = Shop(spark, awkward_shop).table("detail_log")
+    lines.repartition(2).write.parquet(parted.path("detail_log"))
+    job = ProductWindows(spark)
+    for _ in range(2):
+        result = job.run(parted.stream("detail_log"))
+    assert job.set_aside.folders().keys() == {0, 1}
+    assert_as_defined(result, awkward_shop, "stream_product_windows")
+    assert_rows(parted.lines("detail"), rows_of(lines))
+
+
 def test_a_late_view_joins_two_sessions(spark, tmp_path):
     apart, between = [detail(0, "7", ["1"]), detail(3600, "7", ["2"])], [detail(1800, "7", ["1"])]
     shop = Shop(spark, write_shop(tmp_path, detail_log=deliveries(apart, between)))

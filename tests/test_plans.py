@@ -12,15 +12,11 @@ from shopsignals.operators.ranking import with_overall_place, with_rank
 from shopsignals.operators.sequences import match_nearest, with_follow_up
 from shopsignals.plans import products, signals
 from tests.builders import frame
-from tests.checking import assert_rows
+from tests.checking import assert_rows, plan_of
 
 ROWS = 60_000
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_detail_signals_need_no_shuffle_and_parse_each_line_once(spark, awkward_shop):
     plan = plan_of(signals.detail_viewed_products(spark, awkward_shop))
     assert "Exchange" not in plan and "Python" not in plan

@@ -15,7 +15,7 @@ from shopsignals.sinks.topics import TopicFolder
 from shopsignals.sources.log_files import read_log_files
 from shopsignals.workspace import materialize, shared_folder
 from tests.builders import cart, detail, frame, search
-from tests.checking import assert_rows
+from tests.checking import assert_rows, plan_of
 
 SCHEMA = "key string, amount bigint"
 LINES = "file_name string, line_no bigint, value string"
@@ -64,7 +64,7 @@ def test_a_lookup_by_time_filters_the_scan(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), schema, ["slot", "key"], time_key="slot")
     table.merge(frame(spark, schema, [(-1, "a"), (2, "a"), (2, "b"), (9, "a")]), 0)
     found = table.rows_for(frame(spark, schema, [(-1, "a"), (2, "a")]))
-    assert "PushedFilters: [In(slot" in found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(slot" in plan_of(found)
     assert_rows(found, [(-1, "a"), (2, "a")])
 
 
