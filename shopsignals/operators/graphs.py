@@ -77,7 +77,8 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     Each node merges into the neighbour with the least hash, under a new hash every time. The
     graph is expected to shrink by a constant factor per step, however long its chains are
-    (randomised contraction: Bögeholz, Brand and Todor, 2020).
+    (randomised contraction: Bögeholz, Brand and Todor, 2020). The first step goes by the least
+    node instead, which is all that stars around their least node need.
     """
     merges = []
     edges = _simple_graph(edges)
@@ -96,7 +97,8 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    draws = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in EDGE]
+    luck = {end: F.xxhash64(end, F.lit(seed)) if seed else F.lit(0) for end in EDGE}
+    draws = [F.struct(luck[end], F.col(end).alias("id")) for end in EDGE]
     ends = edges.select(F.explode(F.array(*EDGE)).alias("node"), F.least(*draws).alias("draw"))
     return ends.groupBy("node").agg(F.min("draw")["id"].alias("into"))
 
