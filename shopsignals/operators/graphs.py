@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.operators.cooccurrence import both_ways
 from shopsignals.operators.joins import lookup, union_all, with_share
+from shopsignals.sinks.tables import save_result
 from shopsignals.workspace import materialize
 
 EDGE = ("source", "target")
@@ -109,8 +110,13 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
+    """Each edge once and no loops, as a written table.
+
+    A checkpoint would keep Spark's estimate of its size, whose digits triple with every step until
+    planning takes longer than the work.
+    """
     ordered = edges.select(F.least(*EDGE), F.greatest(*EDGE)).toDF(*EDGE)
-    return materialize(ordered.where(F.col("source") != F.col("target")).distinct())
+    return save_result(ordered.where(F.col("source") != F.col("target")).distinct(), None, "edges")
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
