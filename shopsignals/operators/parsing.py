@@ -71,7 +71,8 @@ def decode_json(rows: DataFrame, text: Column, schema: Mapping[str, str]) -> Dat
 
 def _read(text: str, schema: Mapping[str, str]) -> Column:
     columns = ", ".join(f"{name} {kind}" for name, kind in {**schema, _REJECTED: "string"}.items())
-    return F.from_json(text, columns, {"columnNameOfCorruptRecord": _REJECTED})
+    options = {"columnNameOfCorruptRecord": _REJECTED, "allowNonNumericNumbers": "false"}
+    return F.from_json(text, columns, options)
 
 
 def json_key_types(rows: DataFrame, text: Column) -> DataFrame:

@@ -184,3 +184,13 @@ def test_an_unknown_feed_or_key_is_refused():
         payload_schema("orders")
     with pytest.raises(ValueError, match="no quantity"):
         payload_schema("detail", ["quantity"])
+
+
+def test_numbers_where_text_is_expected(spark):
+    """A fraction or an exponent reads as Spark prints that number. NaN is not JSON."""
+    numbers = {
+        "7": "7", "1.50": "1.5", "1e3": "1000.0", "NaN": None, "-Infinity": None, "+INF": None
+    }
+    lines = texts(spark, [log_line(0, "/", f'{{"user_id":{number}}}') for number in numbers])
+    parsed = parse_lines(lines, "detail").select("user_id", "readable")
+    assert rows_of(parsed) == [(text, text is not None) for text in numbers.values()]
