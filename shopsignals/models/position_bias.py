@@ -5,75 +5,50 @@ A click proves both; an impression without one makes each less likely, by as muc
 fails to explain it.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignals.operators.joins import lookup
+from shopsignals.sinks.tables import save_result
 from shopsignals.workspace import materialize
 
 _START = 0.5
+_KINDS = ("position", "product")
 
 
 def fit_position_bias(clicks: DataFrame, iterations: int = 10) -> DataFrame:
     """``(kind, subject, impressions, estimate)`` for each list position and each product.
 
-    Impressions are first reduced to one row per product with its counts per position. There are
-    no more positions than the longest result list has entries, so their chances travel with the
-    plan, a product is updated within its own row, and an iteration shuffles next to nothing.
+    Impressions are first reduced to one row per product and position. Each iteration's estimates
+    are written as a table, so Spark knows their size and broadcasts them only if they are small.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    products = (
-        clicks.groupBy("product_id", "list_position")
-        .agg(F.count("*").alias("shown"), F.count_if("clicked").alias("clicks"))
-        .groupBy("product_id")
-        .agg(
-            F.collect_list(F.struct("list_position", "shown", "clicks")).alias("cells"),
-            F.sum("shown").alias("impressions"),
-            F.lit(_START).alias("estimate"),
-        )
-    )
-    positions = None
+    subjects = F.col("list_position").cast("string"), F.col("product_id")
+    cells = clicks.groupBy(*(subject.alias(kind) for subject, kind in zip(subjects, _KINDS)))
+    cells = cells.agg(F.count("*").alias("shown"), F.count_if("clicked").alias("clicks"))
+    cells = materialize(cells)
+    rated = cells.withColumns({f"{kind}_chance": F.lit(_START) for kind in _KINDS})
     for _ in range(iterations):
-        positions, products = _reestimate(positions, materialize(products))
-    return _labelled(positions, "position", "list_position").union(
-        _labelled(products, "product", "product_id")
-    )
-
-
-def _reestimate(positions: DataFrame | None, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The next estimates of positions and products; before the first there are no positions."""
-    known = [] if positions is None else positions.collect()
-    chances = {row.list_position: row.estimate for row in known}
-    in_order = [chances.get(position) for position in range(max(chances, default=0) + 1)]
-    looked_at = F.from_json(F.lit(json.dumps(in_order)), "array<double>")
-    attracts = F.col("estimate")
-
-    def seen(cell: Column) -> Column:
-        return F.coalesce(F.get(looked_at, cell["list_position"]), F.lit(_START))
-
-    cell = F.col("cell")
-    by_position = products.withColumn("cell", F.explode("cells")).groupBy("cell.list_position")
-    times_seen = F.sum(_expected(cell, seen(cell), attracts))
-    times_attractive = F.aggregate(
-        "cells", F.lit(0.0), lambda total, each: total + _expected(each, attracts, seen(each))
-    )
-    return (
-        by_position.agg(
-            F.sum("cell.shown").alias("impressions"),
-            (times_seen / F.sum("cell.shown")).alias("estimate"),
-        ),
-        products.withColumn("estimate", times_attractive / F.col("impressions")),
+        estimates = save_result(_reestimate(rated), None, "click-model")
+        rated = cells
+        for kind in _KINDS:
+            chances = estimates.where(F.col("kind") == kind).select("subject", "estimate")
+            rated = lookup(rated, chances.toDF(kind, f"{kind}_chance"), [kind])
+    return estimates
+
+
+def _reestimate(cells: DataFrame) -> DataFrame:
+    both_kinds = F.array(_expected(*_KINDS), _expected(*reversed(_KINDS)))
+    evidence = cells.select("shown", F.inline(both_kinds))
+    return evidence.groupBy("kind", "subject").agg(
+        F.sum("shown").alias("impressions"), (F.sum("times") / F.sum("shown")).alias("estimate")
     )
 
 
-def _expected(cell: Column, own: Column, other: Column) -> Column:
-    """In how many of a cell's impressions the event with the chance ``own`` happened."""
+def _expected(kind: str, other_kind: str) -> Column:
+    """In how many of a cell's impressions its position was looked at, or its product attracted."""
+    own, other = F.col(f"{kind}_chance"), F.col(f"{other_kind}_chance")
     despite_no_click = F.coalesce(F.try_divide(own * (1 - other), 1 - own * other), F.lit(0.0))
-    return cell["clicks"] + (cell["shown"] - cell["clicks"]) * despite_no_click
-
-
-def _labelled(estimates: DataFrame, kind: str, subject: str) -> DataFrame:
-    labels = F.lit(kind).alias("kind"), F.col(subject).cast("string").alias("subject")
-    return estimates.select(*labels, "impressions", "estimate")
+    times = F.col("clicks") + (F.col("shown") - F.col("clicks")) * despite_no_click
+    return F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("subject"), times.alias("times"))
