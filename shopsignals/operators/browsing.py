@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.operators.joins import lookup
+from shopsignals.operators.joins import lookup, sieve
 from shopsignals.operators.ranking import keep_best_weighted, top_with_ties
 from shopsignals.operators.sequences import with_previous, with_previous_line
 from shopsignals.workspace import materialize
@@ -84,6 +84,9 @@ def longest_browsing(
 
     if is_history:
         winners = top_with_ties(materialize(gaps), user, "browsing_time", k, "_searches")
+        winners = materialize(winners)
+        # Nearly all searches of a history lose, and their result lists need not be shuffled.
+        searches = sieve(searches, winners.select(*user, "access_time"))
     else:
         winners = keep_best_weighted(gaps, user, "browsing_time", k, "_searches")
     return (

@@ -9,10 +9,10 @@ basket or through its item, whichever has fewer members (Chiba and Nishizeki, 19
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.operators.joins import lookup, union_all, with_group_size
+from shopsignals.operators.joins import grid_join, lookup, union_all, with_group_size
 from shopsignals.workspace import materialize
 
 SMALL_BASKET = 512
@@ -86,22 +86,39 @@ def large_basket_pairs(members: DataFrame, known: DataFrame, tile: int = SMALL_B
     )
     sparse = counted.where(~is_common).select("basket", "item")
     elsewhere = union_all([known.select(*ITEM_PAIR), common.select(*ITEM_PAIR)]).distinct()
-    found = union_all([_holding_both(sparse, elsewhere), _overlap_pairs(sparse, tile)])
+    found = union_all([holding_both(sparse, elsewhere, tile), _overlap_pairs(sparse, tile)])
     return common.unionByName(found.distinct())
 
 
+def pairs_of_new_members(members: DataFrame, tile: int = SMALL_BASKET) -> DataFrame:
+    """Pairs that include all those which two baskets share by a membership that ``is_new``.
+
+    A new item is paired with the rest of its own basket. If that is larger than all the other
+    baskets with the item together, as a crawler's is, it is paired within those instead.
+    """
+    sized = materialize(with_group_size(members, ["basket"], "size"))
+    items = sized.groupBy("item").agg(
+        F.sum("size").alias("total"), F.max(F.when(F.col("is_new"), F.col("size"))).alias("newest")
+    )
+    is_listed = "IF(2 * newest > total, size < newest, is_new)"
+    listed = materialize(lookup(sized, items.dropna(), ["item"]).where(is_listed))
+    ways = (sized, listed), (listed, sized)
+    return union_all([_tiled_pairs(*way, ["basket"], tile) for way in ways]).select(*ITEM_PAIR)
+
+
 def _holders(members: DataFrame) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("holders"))
 
 
-def _holding_both(members: DataFrame, pairs: DataFrame) -> DataFrame:
+def holding_both(members: DataFrame, pairs: DataFrame, tile: int = SMALL_BASKET) -> DataFrame:
     """The baskets that hold each of ``pairs``, searched from the item with fewer baskets."""
     holders = _holders(members)
     for side in ITEM_PAIR:
         pairs = lookup(pairs, holders.toDF(side, f"{side}_holders"), [side])
     a_is_rarer = F.col("item_a_holders") <= F.col("item_b_holders")
     a, b = F.col("item_a"), F.col("item_b")
-    by_rarer = pairs.withColumn("item", F.when(a_is_rarer, a).otherwise(b)).join(members, "item")
+    searched = materialize(pairs.withColumn("item", F.when(a_is_rarer, a).otherwise(b)))
+    by_rarer = grid_join(searched, members, "item", tile)
     by_other = by_rarer.withColumn("item", F.when(a_is_rarer, b).otherwise(a))
     return by_other.join(members, ["basket", "item"], "left_semi").select("basket", *ITEM_PAIR)
 
@@ -113,7 +130,7 @@ def _overlap_pairs(members: DataFrame, tile: int) -> DataFrame:
     is the smaller job and is taken instead.
     """
     group = ["basket", "other"]
-    overlaps = members.join(members.withColumnRenamed("basket", "other"), "item")
+    overlaps = grid_join(members, members.withColumnRenamed("basket", "other"), "item", tile)
     sizes = overlaps.groupBy(*group).agg(F.count("*").alias("size")).where(F.col("size") >= 2)
     sizes = materialize(sizes)
     is_self, work = F.col("basket") == F.col("other"), F.pow("size", 2)
@@ -169,42 +186,3 @@ def shared_triples(
     )
 
 
-def similar_baskets(
-    members: DataFrame, min_items: int, min_similarity: float, small: int = SMALL_BASKET
-) -> DataFrame:
-    """``(basket_a, basket_b, shared, similarity)`` for all baskets of at least this Jaccard index.
-
-    Two such baskets must share two items even after each has set aside its most common ones, as
-    many as its least possible overlap allows (the prefix filter of Wang, Li and Feng, 2012). That
-    removes the best sellers which would link everyone. The baskets that still share two items
-    are the only ones compared, and none is missed.
-    """
-    if min_items * min_similarity <= 1:
-        raise ValueError("min_items and min_similarity must imply at least two shared items")
-    sized = with_group_size(members, ["basket"], "size").where(F.col("size") >= min_items)
-    counted = materialize(lookup(sized, _holders(members), ["item"]))
-    least_overlap = F.ceil(F.col("size") * min_similarity - 1e-9)
-    by_rarity = Window.partitionBy("basket").orderBy(F.desc("holders"))
-    levels = counted.groupBy("basket", "size", "holders").agg(
-        F.sum(F.count("*")).over(by_rarity).alias("as_common")
-    )
-    rare_levels = levels.where(F.col("as_common") > least_overlap - 2)
-    rare = lookup(counted, rare_levels, ["basket", "holders"], "left_semi")
-    transposed = materialize(memberships(rare, "item", F.struct("size", "basket")))
-    candidates = shared_pairs(transposed, small).select(*ITEM_PAIR).toDF("smaller", "larger")
-
-    held = counted.select("basket", "item")
-    of_smaller = candidates.withColumn("basket", F.col("smaller.basket")).join(held, "basket")
-    of_both = of_smaller.withColumn("basket", F.col("larger.basket")).join(held, held.columns)
-    in_either = F.col("smaller.size") + F.col("larger.size") - F.col("shared")
-    return (
-        of_both.groupBy("smaller", "larger")
-        .agg(F.count("*").alias("shared"))
-        .select(
-            F.least("smaller.basket", "larger.basket").alias("basket_a"),
-            F.greatest("smaller.basket", "larger.basket").alias("basket_b"),
-            "shared",
-            (F.col("shared") / in_either).alias("similarity"),
-        )
-        .where(F.col("similarity") >= min_similarity)
-    )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROW_OVERHEAD_BYTES = 64
+_SIEVE_WORDS = 1 << 21
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -31,6 +32,41 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All the rows that ``keep_matching`` keeps and a few more, without shuffling ``rows``.
+
+    Each wanted key sets one bit of a 16 MB bitmap, whose size is fixed so that it can always be
+    broadcast. The more keys there are, the more other rows pass; it is half full at 90 million.
+    """
+    code = f"xxhash64({', '.join(f'`{name}`' for name in wanted.columns)})"
+    word, bit = f"pmod({code} >> 6, {_SIEVE_WORDS})", f"shiftleft(1L, int({code} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"_word = {word} AND (_bits & {bit}) != 0")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def grid_join(left: DataFrame, right: DataFrame, key: str, tile: int) -> DataFrame:
+    """A many-to-many join in which a key's output is shared among tasks. Each side is read twice.
+
+    Adaptive execution sizes tasks by their input, which here may be tiny beside their output. So
+    each side of a key is cut into chunks of about ``tile`` rows, and every two chunks meet apart.
+    """
+    sides = {"_left": left, "_right": right}
+    chunks = F.ceil(F.count("*") / tile)
+    counts = [rows.groupBy(key).agg(chunks.alias(f"{side}_chunks")) for side, rows in sides.items()]
+    grid = counts[0].join(counts[1], key)
+
+    def dealt(own: str, other: str) -> DataFrame:
+        columns = sides[own].columns
+        own_chunk = F.pmod(F.xxhash64(*columns), f"{own}_chunks").alias(own)
+        every_chunk = F.explode(F.sequence(F.lit(0), F.col(f"{other}_chunks") - 1)).alias(other)
+        return lookup(sides[own], grid, [key]).select(*columns, own_chunk, every_chunk)
+
+    cell, tasks = [key, *sides], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = dealt("_left", "_right").repartition(tasks, *cell).hint("shuffle_hash")
+    return spread.join(dealt("_right", "_left"), cell).drop(*sides)
+
+
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add to each row the sum of ``value`` over its group. ``rows`` is read twice.
 

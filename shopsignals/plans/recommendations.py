@@ -10,7 +10,6 @@ from shopsignals.operators.cooccurrence import (
     memberships,
     pair_occurrences,
     shared_triples,
-    similar_baskets,
 )
 from shopsignals.operators.joins import keep_matching, lookup, union_all
 from shopsignals.operators.ranking import top_places
@@ -20,6 +19,7 @@ from shopsignals.operators.recommending import (
     popularity_chart,
     recommend_neighbours,
 )
+from shopsignals.operators.similarity import similar_baskets
 from shopsignals.sinks.tables import save_result
 from shopsignals.sources.shop import Shop
 from shopsignals.workspace import materialize
@@ -122,7 +122,7 @@ def cart_association_rules(
     """
     members = materialize(memberships(Shop(spark, data_dir).cart_actions(), *PAIR).distinct())
     all_baskets = members.select("basket").distinct().count()
-    occurrences = materialize(pair_occurrences(members))
+    occurrences = pair_occurrences(members)
     pairs = materialize(count_shared(occurrences))
     singles = members.groupBy("item").agg(F.count("*").alias("baskets"))
 

@@ -1,6 +1,7 @@
 """Comparison of Spark results with plain SQL and with expected rows."""
 
 import math
+import uuid
 from datetime import UTC, datetime
 
 import duckdb
@@ -32,6 +33,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def task_metrics(spark, action) -> list:
+    """Spark's metrics of every task that ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store, metrics = context.statusTracker(), context._jsc.sc().statusStore(), []
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        metrics += [tasks.apply(index).taskMetrics().get() for index in range(tasks.size())]
+    return metrics
+
+
 def assert_rows(actual, expected) -> None:
     """The two hold the same rows as often, in any order, with floats equal to nine digits."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shopsignals.operators.cooccurrence import (
     count_shared,
     pair_occurrences,
+    pairs_of_new_members,
     shared_pairs,
     shared_triples,
-    similar_baskets,
 )
+from shopsignals.operators.similarity import candidate_pairs, similar_baskets
 from shopsignals.workspace import materialize
 from tests.builders import frame
 from tests.checking import assert_rows
@@ -69,6 +70,22 @@ def test_no_similar_baskets_are_missed(spark, small, threshold):
     assert_rows(similar_baskets(members(spark, baskets), 5, threshold, small), expected)
 
 
+@pytest.mark.parametrize("users", [500, 2000])
+def test_best_sellers_do_not_make_everyone_a_candidate(spark, users):
+    """Everyone has three best sellers, one product of their own and one shared with a partner."""
+    baskets = {f"u{n}": {"a", "b", "c", f"own {n}", f"both {n // 2}"} for n in range(users)}
+    held = members(spark, baskets).withColumn("size", F.lit(5))
+    assert candidate_pairs(held, 0.5).count() == users / 2
+
+
+def test_only_new_members_are_paired_and_not_within_a_crawlers_basket(spark):
+    crawler = spark.range(50_000).selectExpr("'crawler'", "string(id)")
+    shoppers = members(spark, {"a": {"1", "2", "3"}, "b": {"7", "8", "9"}})
+    is_new = F.expr("basket = 'crawler' AND item IN ('1', '20')")
+    pairs = pairs_of_new_members(shoppers.union(crawler).withColumn("is_new", is_new))
+    assert_rows(pairs, [("1", "2"), ("1", "3")])
+
+
 def test_a_basket_of_the_whole_catalogue_is_not_expanded(spark):
     """Listing the crawler's pairs would take twenty billion rows."""
     crawler = spark.range(200_000).select(F.lit("crawler"), F.col("id").cast("string"))

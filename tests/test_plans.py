@@ -1,18 +1,19 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopsignals.operators.browsing import longest_browsing, with_browsing_time
-from shopsignals.operators.joins import enrich_stream, with_group_size
+from shopsignals.operators.joins import enrich_stream, grid_join, with_group_size
 from shopsignals.operators.ranking import with_overall_place, with_rank
 from shopsignals.operators.sequences import match_nearest, with_follow_up
 from shopsignals.plans import products, signals
+from shopsignals.sinks.tables import consume
+from shopsignals.workspace import materialize
 from tests.builders import frame
-from tests.checking import assert_rows, plan_of
+from tests.checking import assert_rows, plan_of, task_metrics
 
 ROWS = 60_000
 
@@ -53,18 +54,8 @@ def small_partitions(configure):
 
 def largest_task(spark, run) -> int:
     """The most shuffled rows that any one task reads while the frame from ``run`` is computed."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    run().write.format("noop").mode("append").save()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store, reads = context.statusTracker(), context._jsc.sc().statusStore(), []
-    for job in tracker.getJobIdsForGroup(group):
-        for stage in tracker.getJobInfo(job).stageIds:
-            tasks = store.taskList(stage, 0, 10_000)
-            metrics = [tasks.apply(index).taskMetrics().get() for index in range(tasks.size())]
-            reads += [each.shuffleReadMetrics().recordsRead() for each in metrics]
-    return max(reads)
+    tasks = task_metrics(spark, lambda: consume(run()))
+    return max(task.shuffleReadMetrics().recordsRead() for task in tasks)
 
 
 # A third of the rows: one user over many hours, copies of one line, or junk without user and time.
@@ -97,6 +88,27 @@ def test_no_task_gets_the_hot_third(spark, small_partitions, operator, hot):
     assert largest_task(spark, lambda: OPERATORS[operator](rows)) < ROWS / 5
 
 
+def test_the_result_lists_of_losing_searches_stay_out_of_the_shuffle(spark, small_partitions):
+    searches = spark.range(ROWS, numPartitions=8).selectExpr(
+        "id AS line_id",
+        "string(id % 100) AS user_id",
+        "timestamp_seconds(id * id DIV 100) AS access_ts",
+        "unix_seconds(access_ts) AS access_time",
+        "transform(sequence(1, 20), n -> unhex(sha2(string(id * 20 + n), 512))) AS items",
+    )
+    searches = materialize(searches)
+    tasks = task_metrics(spark, lambda: consume(longest_browsing(searches)))
+    assert sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks) < ROWS * 20 * 64 / 3
+
+
+def test_one_key_of_a_many_to_many_join_is_shared_among_tasks(spark):
+    left, right = (spark.range(300).selectExpr("'hot' AS key", f"id AS {name}") for name in "ab")
+    joined = grid_join(left, right, "key", tile=50)
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 300**2 / 2
+    assert joined.count() == joined.distinct().count() == 300**2
+
+
 def test_overall_places_need_no_single_sort(spark, small_partitions):
     placed = with_overall_place(spark.range(ROWS, numPartitions=8), [F.desc("id")], "place")
     assert largest_task(spark, lambda: placed) < ROWS / 5
