@@ -20,12 +20,12 @@ from shopsignals.operators.cooccurrence import (
     pair_occurrences,
 )
 from shopsignals.operators.joins import keep_matching, lookup, union_all, with_group_size
-from shopsignals.operators.ranking import top_places
 from shopsignals.operators.recommending import (
     NEIGHBOURS,
     RECOMMENDATIONS,
     best_per_user,
     neighbour_offers,
+    neighbourhoods,
     popular_unseen,
     popularity_chart,
     unowned_totals,
@@ -48,24 +48,30 @@ def user_histories(actions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Recommender:
-    """``walks`` between products, the popularity ``chart`` and the ``ranker`` that weighs them."""
+    """``walks`` between products, the popularity ``chart`` and the ``ranker`` that weighs them.
+
+    ``neighbours`` is the size of the model: how many ends it keeps per product, or None for all.
+    """
 
     walks: DataFrame
     chart: DataFrame
     ranker: Logistic
+    neighbours: int | None
 
     @classmethod
-    def train(cls, histories: DataFrame) -> "Recommender":
+    def train(cls, histories: DataFrame, neighbours: int | None = NEIGHBOURS) -> "Recommender":
         """Learn from ``user_histories``, which are read several times."""
         latest = histories.agg(F.max("first_batch")).first()[0] or 0
         is_latest = F.col("first_batch") == latest
         earlier, taken_up = histories.where(~is_latest), histories.where(is_latest)
         returned = keep_matching(earlier, taken_up.select("user_id"))
-        offered = _candidates(returned, _learn_walks(earlier), _user_counts(earlier), latest)
+        earlier_walks = _learn_walks(earlier, neighbours)
+        offered = _candidates(returned, earlier_walks, _user_counts(earlier), latest)
         outcomes = taken_up.select(*PAIR, F.lit(True).alias("taken"))
         examples = offered.join(outcomes, list(PAIR), "left").fillna(False, "taken")
         ranker = Logistic.fit(examples, _FEATURES, "taken")
-        return cls(materialize(_learn_walks(histories)), popularity_chart(histories), ranker)
+        walks = materialize(_learn_walks(histories, neighbours))
+        return cls(walks, popularity_chart(histories), ranker, neighbours)
 
     def recommend(self, histories: DataFrame, batch_no: int, k: int = RECOMMENDATIONS) -> DataFrame:
         """Each user's ``k`` unseen products most likely to be taken up in delivery ``batch_no``."""
@@ -77,19 +83,23 @@ class Recommender:
     def save(self, path: str) -> None:
         write_table(self.walks, f"{path}/walks")
         write_table(self.chart, f"{path}/chart")
-        self.ranker.save(self.walks.sparkSession, f"{path}/ranker")
+        spark = self.walks.sparkSession
+        self.ranker.save(spark, f"{path}/ranker")
+        size = F.lit(self.neighbours).cast("int").alias("neighbours")
+        write_table(spark.range(1, numPartitions=1).select(size), f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Recommender":
-        walks, chart = (spark.read.parquet(f"{path}/{name}") for name in ("walks", "chart"))
-        return cls(walks, chart, Logistic.load(spark, f"{path}/ranker"))
+        parts = ("walks", "chart", "settings")
+        walks, chart, settings = (spark.read.parquet(f"{path}/{name}") for name in parts)
+        return cls(walks, chart, Logistic.load(spark, f"{path}/ranker"), *settings.first())
 
 
 def _user_counts(histories: DataFrame) -> DataFrame:
     return histories.groupBy("product_id").agg(F.count("*").alias("users"))
 
 
-def _learn_walks(histories: DataFrame) -> DataFrame:
+def _learn_walks(histories: DataFrame, neighbours: int | None) -> DataFrame:
     """``(product_id, neighbour_id, chance)``. A user with many products adds little to any."""
     sized = with_group_size(histories.select(*PAIR), ["user_id"], "products")
     members = memberships(
@@ -104,8 +114,7 @@ def _learn_walks(histories: DataFrame) -> DataFrame:
         F.col("end.product_id").alias("neighbour_id"),
         F.round(F.col("flow") / F.col("start.users"), _DECIMALS).alias("chance"),
     )
-    likeliest = top_places(walks, ["product_id"], [F.desc("chance"), "neighbour_id"], NEIGHBOURS)
-    return likeliest.drop("place")
+    return neighbourhoods(walks, "chance", neighbours)
 
 
 def _candidates(

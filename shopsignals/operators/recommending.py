@@ -14,6 +14,7 @@ from shopsignals.workspace import materialize
 
 NEIGHBOURS = 20
 RECOMMENDATIONS = 10
+_TOP_PLACE_COPIES = 128
 
 
 def nearest_products(owned: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -35,6 +36,13 @@ def nearest_products(owned: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     return nearest.select("product_id", "place", "neighbour_id", "shared_users", "similarity")
 
 
+def neighbourhoods(pairs: DataFrame, strength: str, size: int | None) -> DataFrame:
+    """Each ``product_id``'s ``size`` strongest rows, or all of them if ``size`` is None."""
+    if size is None:
+        return pairs
+    return top_places(pairs, ["product_id"], [F.desc(strength), "neighbour_id"], size).drop("place")
+
+
 def neighbour_offers(owned: DataFrame, neighbours: DataFrame, **values: Column) -> DataFrame:
     """One row for each neighbour of each user's products, with a column for each keyword."""
     return lookup(owned, neighbours, ["product_id"]).select(
@@ -76,7 +84,11 @@ def recommend_neighbours(
 
 def popularity_chart(owned: DataFrame) -> DataFrame:
     """Every product with its ``users`` and its ``chart_place``, most users first."""
-    users = materialize(owned.groupBy("product_id").agg(F.count("*").alias("users")))
+    return chart_of(materialize(owned.groupBy("product_id").agg(F.count("*").alias("users"))))
+
+
+def chart_of(users: DataFrame) -> DataFrame:
+    """Add ``chart_place`` to one row of ``users`` per product."""
     return materialize(with_overall_place(users, [F.desc("users"), "product_id"], "chart_place"))
 
 
@@ -84,7 +96,8 @@ def popular_unseen(owned: DataFrame, chart: DataFrame, k: int = RECOMMENDATIONS)
     """The ``k`` products highest in ``chart`` that each user lacks, however many they have.
 
     For a user with n products these lie within the first n + k places, and at most ``k`` after
-    the top or after a product of their own. Only those places are tried.
+    the top or after a product of their own. Only those places are tried. A row with a null
+    product names a user who may have none.
     """
     placed = lookup(with_group_size(owned, ["user_id"], "_owned"), chart, ["product_id"], "left")
     near_top = F.when(F.col("chart_place") <= F.col("_owned") + k, F.col("chart_place"))
@@ -98,4 +111,8 @@ def popular_unseen(owned: DataFrame, chart: DataFrame, k: int = RECOMMENDATIONS)
         .where(F.col("_step") > 0)
     )
     highest = top_places(free, ["user_id"], ["chart_place"], k)
-    return lookup(highest, chart, ["chart_place"]).select(*PAIR)
+    # Nearly everyone is offered the top places, so those are copied the most and salted by user.
+    copies = F.ceil(k * _TOP_PLACE_COPIES / F.greatest("chart_place", F.lit(k)))
+    salted = highest.withColumn("_copy", F.pmod(F.xxhash64("user_id"), copies))
+    copied = chart.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return lookup(salted, copied, ["chart_place", "_copy"]).select(*PAIR)

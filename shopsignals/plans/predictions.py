@@ -17,6 +17,7 @@ from shopsignals.models.vectors import learn_product_vectors
 from shopsignals.operators.activity import PAIR, action_counts, impressions, type_tokens
 from shopsignals.operators.joins import union_all, with_group_size
 from shopsignals.operators.journeys import with_clicks
+from shopsignals.operators.recommending import NEIGHBOURS
 from shopsignals.sinks.tables import save_result
 from shopsignals.sources.shop import Shop
 from shopsignals.workspace import materialize, new_folder
@@ -29,14 +30,18 @@ def learned_recommendations(
     output: str | None = None,
     model_path: str | None = None,
     train: bool = True,
+    neighbours: int | None = NEIGHBOURS,
 ) -> DataFrame:
-    """Learn what users take up next, and write ten unseen products for everyone with a history."""
+    """Learn what users take up next, and write ten unseen products for everyone with a history.
+
+    ``neighbours`` is how many related products the model keeps for each, or None for all of them.
+    """
     shop = Shop(spark, data_dir)
     latest = shop.last_batch("detail", "cart")
     histories = materialize(user_histories(shop.actions().where(F.col("batch_no") < latest)))
     model_path = model_path or new_folder(spark, "recommender")
     if train:
-        Recommender.train(histories).save(model_path)
+        Recommender.train(histories, neighbours).save(model_path)
     model = Recommender.load(spark, model_path)
     return save_result(model.recommend(histories, latest), output, "recommendations")
 

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from shopsignals.catalog import jobs
+from shopsignals.models.recommender import Recommender
 from shopsignals.plans import predictions
 from shopsignals.plans.recommendations import recommendation_backtest
 from tests.builders import AwkwardShop, deliveries, detail, write_shop
@@ -157,6 +158,25 @@ def test_predictions_do_not_depend_on_the_held_out_outcomes(spark, tmp_path, job
     assert_rows([(*row[:-2], row[-1]) for row in blind], [(*row[:-2], row[-1]) for row in seeing])
 
 
+@pytest.mark.parametrize("neighbours", [2, None])
+def test_recommendations_do_not_depend_on_the_held_out_delivery(spark, tmp_path, neighbours):
+    def recommend(name):
+        shop, model = write_shop(tmp_path / name, **tables), f"{tmp_path}/{name}-model"
+        lists = predictions.learned_recommendations(
+            spark, shop, model_path=model, neighbours=neighbours
+        )
+        return rows_of(lists), Recommender.load(spark, model)
+
+    tables = AwkwardShop(seed=3).tables(batches=5)
+    seeing, model = recommend("seeing")
+    longest = model.walks.groupBy("product_id").count().groupBy().max("count").first()[0]
+    assert seeing and model.neighbours == neighbours and (longest == 2) == (neighbours == 2)
+    latest = max(row[1] for row in tables["detail_log"] + tables["cart_log"])
+    for name in ("detail_log", "cart_log"):
+        tables[name] = [(*row[:3], "") if row[1] == latest else row for row in tables[name]]
+    assert_rows(recommend("blind")[0], seeing)
+
+
 def test_forecast_beats_repeating_the_last_delivery(spark, sample_shop):
     result = predictions.product_view_forecast(spark, sample_shop).toPandas()
     counts = """
