@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import json
+import pkgutil
 import signal
 import threading
 from collections.abc import Sequence
+from dataclasses import fields
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -18,8 +20,10 @@ from shopsignals.session import build_session
 from shopsignals.sinks.tables import write_table
 from shopsignals.sinks.topics import Broker, TopicFolder
 from shopsignals.sources.feeds import DEFAULT_FEEDS, open_feed, open_messages
+from shopsignals.sources.folders import EARLIEST, LATEST, Intake
 from shopsignals.sources.log_files import read_log_files
 from shopsignals.sources.shop import Shop
+from shopsignals.streaming.consumers import TopicFollower
 from shopsignals.streaming.runner import DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, RunningJobs
 from shopsignals.streaming.signals import SignalSettings, start_signal_jobs
 
@@ -50,13 +54,17 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _signals(spark: SparkSession, arguments: argparse.Namespace) -> None:
     chosen = {job: getattr(arguments, job) for job in FEEDS if getattr(arguments, job)}
+    chosen |= {pkgutil.resolve_name(job): address for job, address in arguments.job}
     addresses = chosen or DEFAULT_FEEDS
-    broker = arguments.broker
-    opened = {address: open_feed(spark, address, broker) for address in addresses.values()}
-    feeds = {job: opened[address] for job, address in addresses.items()}
+    broker, intake = arguments.broker, _intake(arguments)
+    feeds = {job: open_feed(spark, address, broker, intake) for job, address in addresses.items()}
     destination = TopicFolder(spark, arguments.folder) if arguments.folder else broker
     settings = SignalSettings(destination, arguments.checkpoint, arguments.topic, arguments.trigger)
-    _serve(start_signal_jobs(feeds, settings))
+    consumers = [TopicFollower(spark, arguments.decode_to)] if arguments.decode_to else []
+    _serve(start_signal_jobs(feeds, settings, consumers), arguments.restarts)
+    if arguments.trigger == UNTIL_CAUGHT_UP:
+        # A consumer that stops once caught up has not waited for what the jobs just published.
+        _serve(start_signal_jobs({}, settings, consumers), arguments.restarts)
 
 
 def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -67,10 +75,11 @@ def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
         allowed = _SOURCES_OF_INPUT.get(kind, ("parquet:",))
         if not address.startswith(allowed):
             raise SystemExit(f"the {kind} source must start with {' or '.join(allowed)}")
+    intake = _intake(arguments)
     streams = [
-        open_messages(spark, address, arguments.broker)
+        open_messages(spark, address, arguments.broker, intake, progress=arguments.folder)
         if kind == "messages"
-        else open_feed(spark, address, arguments.broker).lines
+        else open_feed(spark, address, arguments.broker, intake).lines
         for kind, address in zip(inputs, arguments.sources)
     ]
     extras = {}
@@ -81,21 +90,25 @@ def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.table == "recommendations" and arguments.topic:
         extras |= {"destination": arguments.broker, "topic": arguments.topic}
     job = job_class(spark, folder=arguments.folder, **extras)
-    _serve(job.start(*streams, trigger=arguments.trigger))
+    _serve(job.start(*streams, trigger=arguments.trigger), arguments.restarts)
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lines = read_log_files(spark, arguments.logs)
+    lines = read_log_files(spark, arguments.logs, arguments.root)
     messages = backfill_signals(lines, arguments.folder, arguments.topic, arguments.broker)
     messages.groupBy("job").count().show()
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    tables = load_events(read_log_files(spark, arguments.logs), arguments.folder)
+    tables = load_events(read_log_files(spark, arguments.logs, arguments.root), arguments.folder)
     load_report(tables).groupBy("outcome").sum("lines").show()
 
 
-def _serve(running: RunningJobs) -> None:
+def _intake(arguments: argparse.Namespace) -> Intake:
+    return Intake(**{option.name: getattr(arguments, option.name) for option in fields(Intake)})
+
+
+def _serve(running: RunningJobs, restarts: int) -> None:
     """Run until the streams end or the process is told to stop, then deliver what is pending."""
     interrupted = threading.Event()
     replaced = {
@@ -104,7 +117,7 @@ def _serve(running: RunningJobs) -> None:
     }
     try:
         with running:
-            running.wait(interrupted)
+            running.wait(interrupted, restarts)
     finally:
         for number, handler in replaced.items():
             signal.signal(number, handler)
@@ -126,6 +139,12 @@ def _parser() -> argparse.ArgumentParser:
             interval = f"time between batches, or '{UNTIL_CAUGHT_UP}' to stop once caught up"
             added.add_argument("--trigger", default=DEFAULT_TRIGGER, help=interval)
             added.add_argument("--broker", **broker_file, default=Broker(), help="Kafka settings")
+            added.add_argument("--start", choices=[EARLIEST, LATEST], help="for a first start")
+            added.add_argument("--max-records", type=int, help="the most in a batch from Kafka")
+            added.add_argument("--max-bytes", type=int, help="the most in a batch from a folder")
+            added.add_argument("--file-memory-days", type=int, help="forget and skip older files")
+            added.add_argument("--restarts", type=int, help="how many failures to restart after")
+            added.set_defaults(restarts=0, **vars(Intake()))
         return added
 
     run = command("run", _run, "run one job over a folder of the shop's tables")
@@ -138,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     for job in FEEDS:
         source = f"run the {job} job; its default source is {DEFAULT_FEEDS[job]}"
         signals.add_argument(f"--{job}", nargs="?", const=DEFAULT_FEEDS[job], help=source)
+    own_job = repeated_setting | {"metavar": "MODULE:NAME=SOURCE"}
+    signals.add_argument("--job", **own_job, help="also run the SignalJob of this name")
+    signals.add_argument("--decode-to", help="also decode the topic into a table in this folder")
     signals.add_argument("--checkpoint", required=True, help="a shared folder for the progress")
     signals.add_argument("--topic", default=DEFAULT_TOPIC)
     signals.add_argument("--folder", help="publish to this folder instead of the broker")
@@ -151,10 +173,11 @@ def _parser() -> argparse.ArgumentParser:
 
     backfill = command("backfill", _backfill, "compute signals from text log files")
     backfill.add_argument("--topic", default=DEFAULT_TOPIC)
-    backfill.add_argument("--broker", **broker_file, help="also send new files' messages to Kafka")
+    backfill.add_argument("--broker", **broker_file, help="also send the new messages to Kafka")
     load = command("load", _load, "load text log files into event tables")
     for over_files in (backfill, load):
         over_files.add_argument("logs", help="a folder or glob of log files")
+        over_files.add_argument("--root", help="name files by their path below this folder")
         over_files.add_argument("--folder", required=True, help="where the results are kept")
     return parser
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.functions.lines import feed_of_path, line_defect
-from shopsignals.functions.payloads import EVENT_COLUMNS, FEEDS, payload_schema
+from shopsignals.functions.payloads import EVENT_COLUMNS, FEEDS, FIELD_TYPES
 from shopsignals.functions.times import utc_day
 from shopsignals.operators.joins import union_all
 from shopsignals.operators.messages import DEFAULT_TOPIC
@@ -28,6 +28,7 @@ from shopsignals.workspace import cached, materialize, new_folder
 
 LINE_ID = ("file_name", "line_no")
 QUARANTINE = "quarantine"
+_SIGNAL_LINE_FIELDS = ("access_time", "access_ts", "log_level", "message", "request_path")
 
 
 def backfill_signals(
@@ -36,31 +37,36 @@ def backfill_signals(
     """Store the three jobs' messages in ``output``, one file being one batch, and return them all.
 
     A file that is run again replaces its stored messages. Messages sent to a broker cannot be
-    taken back, so ``forward_to`` gets only those of files that ``output`` has not seen. They
-    are sent before they are stored: a run that fails in between repeats them and loses none.
+    taken back, so ``forward_to`` gets those that a file has beyond its stored ones: all of a new
+    file's, and the additions of one that grew. They are sent before they are stored, so a run that
+    fails in between repeats them and loses none. ``lines`` is read once.
     """
     store, scope = FileLoads(lines.sparkSession, output), ["file_name"]
-    records = split_lines(lines)
-    searches, details, carts = (
-        decode_payload(
-            records.where(feed_of_path() == feed), payload_schema(feed, SIGNAL_FIELDS[feed])
-        )
-        for feed in FEEDS
+    feed = feed_of_path()
+    payload = {name: FIELD_TYPES[name] for fields in SIGNAL_FIELDS.values() for name in fields}
+    events = decode_payload(split_lines(lines), payload).select(
+        *LINE_ID,
+        *_SIGNAL_LINE_FIELDS,
+        *payload,
+        feed.alias("feed"),
+        F.when(feed == "search", F.col("value")).alias("value"),
     )
-    searches = searches.select(*LINE_ID, "value", "user_id", "access_time", "access_ts", "items")
+    events = materialize(events)
+    searches, details, carts = (events.where(F.col("feed") == name) for name in FEEDS)
     messages = union_all(
         [
-            search_signals(materialize(searches), scope, topic, tiebreak=["value", "line_no"]),
+            search_signals(searches, scope, topic, tiebreak=["value", "line_no"]),
             detail_signals(details, scope, topic),
             cart_signals(carts, scope, topic),
         ]
     )
+    schema = messages.schema.toDDL()
     if forward_to:
         messages = materialize(messages)
-        unsent = messages.join(store.files(), "file_name", "left_anti")
+        unsent = messages.exceptAll(store.read("messages", schema, only=events))
         forward_to.publish(unsent, f"backfill-{uuid.uuid4().hex}", batch_id=0)
-    store.load(lines, {"messages": messages})
-    return store.read("messages", messages.schema.toDDL())
+    store.load(events, {"messages": messages})
+    return store.read("messages", schema)
 
 
 def load_events(lines: DataFrame, output: str) -> dict[str, DataFrame]:

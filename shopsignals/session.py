@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop its checkpoint of a DataFrame that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A topic folder has a subfolder per batch, and by default each would be listed by its own task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Loops and micro-batches run the same generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression doubles the time to plan a micro-batch.

@@ -1,44 +1,18 @@
-"""Parquet tables that change by whole batches and never overwrite a file.
-
-Every attempt at a write goes to a folder of its own, which counts once Spark has put its success
-marker there. Readers therefore never see half a batch, a failed attempt does no harm, and no
-atomic rename is needed from the file system.
-"""
+"""Parquet tables that change by whole batches and never overwrite a file."""
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.operators.joins import keep_matching, lookup
 from shopsignals.workspace import Files, new_folder, side_by_side
 
 _MARKER = "_SUCCESS"
-_BOOKKEEPING = ("deleted boolean", "batch bigint", "attempt string")
-# A lookup over more slots than this reads the whole table instead of filtering its scan.
-_MOST_LISTED_SLOTS = 2000
-
-# Reduces the rows of several batches, given the key columns, to the rows that stand for them all.
-Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
-
-
-def combine_by(aggregate: Callable[[str], Column]) -> Combine:
-    """One row per key, with an aggregate such as ``sum`` or ``max`` of every other column."""
-
-    def combine(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        values = [aggregate(name).alias(name) for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*values)
-
-    return combine
-
-
-def combine_as_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For a table that only remembers which keys have occurred."""
-    return rows.dropDuplicates(list(keys))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -57,10 +31,26 @@ def save_result(rows: DataFrame, path: str | None, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def finished_folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
-    """The folders under ``root`` that match ``pattern`` and were written to the end."""
-    markers = Files(spark, root).glob(f"{root}/{pattern}/{_MARKER}")
-    return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+def publish_folder(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> None:
+    """Write ``rows`` under a name that Spark's readers skip, then rename that to ``folder``.
+
+    No reader, batch or stream, sees half of the rows or a failed attempt. Like Spark's own stream
+    checkpoints, this needs a file system that renames atomically.
+    """
+    attempt = f"{folder.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
+    rows.write.options(**options or {}).parquet(attempt)
+    Files(rows.sparkSession, folder).move(attempt, folder)
+
+
+def consume(rows: DataFrame) -> None:
+    """Stateful operators upstream save their state only if their output is consumed."""
+    rows.write.format("noop").mode("append").save()
+
+
+def read_tree(spark: SparkSession, schema: str, root: str) -> DataFrame:
+    """All that is published under ``root``, if anything. Spark lists a large tree in parallel."""
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(root) if Files(spark, root).exists(root) else reader.parquet().limit(0)
 
 
 def read_folders(
@@ -78,115 +68,24 @@ def read_folders(
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table to which each numbered batch adds its rows once."""
+    """An append-only table to which each numbered batch adds its rows once.
+
+    Its folder can be followed as a stream while it grows.
+    """
 
     spark: SparkSession
     path: str
     schema: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        if self.folders(batch_id):
-            # Stateful operators upstream save their state only if their output is consumed.
-            rows.write.format("noop").mode("append").save()
+        folder = f"{self.path}/batch-{batch_id}"
+        if Files(self.spark, folder).exists(folder):
+            consume(rows)
         else:
-            write_table(rows, f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
-
-    def folders(self, batch_id: int | str = "*") -> dict[int, str]:
-        """The folder of each finished batch."""
-        found = finished_folders(self.spark, self.path, f"batch={batch_id}/attempt=*")
-        return {int(re.findall(r"/batch=(-?\d+)/", folder)[-1]): folder for folder in found}
+            publish_folder(rows, folder)
 
     def read(self) -> DataFrame:
-        return read_folders(self.spark, self.schema, list(self.folders().values()))
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table to which a batch writes only the keys that it changes.
-
-    A key's latest row wins, and one marked ``deleted`` removes it. With ``combine``, a batch's rows
-    are instead a contribution, such as an increment, so it need not read the table to write.
-
-    Batches are grouped in generations. Each begins with a snapshot of the table, so a read opens
-    a bounded number of folders. Older generations are not read again and may be expired.
-
-    ``time_key`` names a key that numbers slots of time. Snapshots are then sorted by it, and a
-    lookup skips the stored history outside the slots that it asks for.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    combine: Combine | None = None
-    time_key: str | None = None
-    generation_batches: int = 30
-
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply a batch whose own rows are already combined. Applying it again changes nothing."""
-        generation = batch_id // self.generation_batches
-        log, snapshot_id = self._log(generation), self._snapshot_id(generation)
-        if generation and not log.folders(snapshot_id):
-            snapshot = self.read(before=batch_id)
-            if self.time_key:
-                snapshot = snapshot.orderBy(self.time_key, *self.keys)
-            log.append(snapshot, snapshot_id)
-        log.append(changes, batch_id)
-
-    def read(
-        self,
-        before: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda versions: versions,
-    ) -> DataFrame:
-        """The current rows, or those ``before`` a batch, which is what a redone batch must see.
-
-        ``narrow`` picks rows by their keys, ahead of the work of merging their versions.
-        """
-        log, folders = self._visible(before)
-        stored = read_folders(self.spark, log.schema, folders, log.path)
-        columns = stored.columns[: -len(_BOOKKEEPING)]
-        rows = narrow(stored) if folders else stored
-        if len(folders) > 1 and self.combine:
-            return self.combine(rows.select(*columns), self.keys).select(*columns)
-        if len(folders) > 1:
-            values = F.struct("deleted", *(name for name in columns if name not in self.keys))
-            latest = rows.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("row"))
-            rows = latest.select(*self.keys, "row.*")
-        return rows.where("deleted IS NOT TRUE").select(*columns)
-
-    def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match a row of ``wanted``, whose columns are some of the keys."""
-
-        def narrow(versions: DataFrame) -> DataFrame:
-            if self.time_key:
-                slots = wanted.select(self.time_key).distinct().take(_MOST_LISTED_SLOTS + 1)
-                if 0 < len(slots) <= _MOST_LISTED_SLOTS:
-                    listed = ", ".join(str(slot) for (slot,) in slots)
-                    versions = versions.where(f"{self.time_key} IN ({listed})")
-            return keep_matching(versions, wanted)
-
-        return self.read(before, narrow)
-
-    def _log(self, generation: int) -> BatchLog:
-        schema = ", ".join([self.schema, *_BOOKKEEPING])
-        return BatchLog(self.spark, f"{self.path}/generation={generation}", schema)
-
-    def _snapshot_id(self, generation: int) -> int:
-        return generation * self.generation_batches - 1
-
-    def _visible(self, before: int | None) -> tuple[BatchLog, list[str]]:
-        """The newest generation that has its snapshot, and its folders ``before`` a batch."""
-        if before is None:
-            started = Files(self.spark, self.path).glob(f"{self.path}/generation=*")
-            newest = max((int(folder.rpartition("=")[2]) for folder in started), default=0)
-        else:
-            newest = before // self.generation_batches
-        for generation in range(newest, -1, -1):
-            log = self._log(generation)
-            folders = log.folders()
-            if self._snapshot_id(generation) in folders:
-                break
-        return log, [path for batch, path in folders.items() if before is None or batch < before]
+        return read_tree(self.spark, self.schema, self.path)
 
 
 @dataclass(frozen=True)
@@ -218,13 +117,19 @@ class FileLoads:
         listed = read_folders(self.spark, schema, self._finished(), f"{self.path}/files")
         return listed.groupBy("file_name").agg(F.max("load").alias("load"))
 
-    def read(self, name: str, schema: str) -> DataFrame:
-        stored = self.spark.read.schema(f"{schema}, load string").parquet(f"{self.path}/{name}")
-        return lookup(stored, self.files(), ["file_name", "load"], "left_semi").drop("load")
+    def read(self, name: str, schema: str, only: DataFrame | None = None) -> DataFrame:
+        """A table's current rows, or ``only`` those of the ``file_name`` values in that frame."""
+        files = self.files()
+        if only is not None:
+            files = keep_matching(files, only.select("file_name"))
+        folders = [f"{self.path}/{name}"] if self._finished() else []
+        stored = read_folders(self.spark, f"{schema}, load string", folders)
+        return lookup(stored, files, ["file_name", "load"], "left_semi").drop("load")
 
     def _next_load(self) -> int:
         numbers = [int(re.findall(r"/load=(\d+)-", folder)[-1]) for folder in self._finished()]
         return max(numbers, default=0) + 1
 
     def _finished(self) -> list[str]:
-        return finished_folders(self.spark, self.path, "files/load=*")
+        markers = Files(self.spark, self.path).glob(f"{self.path}/files/load=*/{_MARKER}")
+        return [marker.removesuffix(f"/{_MARKER}") for marker in markers]

@@ -7,7 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignals.sinks.tables import BatchLog, read_folders
+from shopsignals.sinks.tables import BatchLog, read_tree
+from shopsignals.sources.folders import Intake, watch_folder
 from shopsignals.workspace import Files
 
 PUBLISHED_SCHEMA = "job string, batch_no int, topic string, msg_key string, msg_value string"
@@ -25,6 +26,9 @@ class Destination(Protocol):
     def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:
         """Deliver one batch of a stream's messages; they are delivered when this returns."""
 
+    def subscribe(self, spark: SparkSession, topics: str, intake: Intake = Intake()) -> DataFrame:
+        """Stream the comma-separated ``topics``, with ``msg_key`` and ``msg_value`` as bytes."""
+
 
 @dataclass(frozen=True)
 class TopicFolder:
@@ -34,16 +38,18 @@ class TopicFolder:
     path: str
 
     def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:
-        self._log(f"{self.path}/publisher={publisher}").append(messages, batch_id)
+        log = BatchLog(self.spark, f"{self.path}/{publisher}", PUBLISHED_SCHEMA)
+        log.append(messages, batch_id)
+
+    def subscribe(self, spark: SparkSession, topics: str, intake: Intake = Intake()) -> DataFrame:
+        Files(spark, self.path).make_folder(self.path)
+        messages = watch_folder(spark, self.path, PUBLISHED_SCHEMA, intake=intake)
+        as_bytes = {name: F.col(name).cast("binary") for name in ("msg_key", "msg_value")}
+        return messages.where(F.col("topic").isin(topics.split(","))).withColumns(as_bytes)
 
     def read(self) -> DataFrame:
         """Every message published so far, in ``PUBLISHED_SCHEMA``."""
-        publishers = Files(self.spark, self.path).glob(f"{self.path}/publisher=*")
-        folders = [folder for path in publishers for folder in self._log(path).folders().values()]
-        return read_folders(self.spark, PUBLISHED_SCHEMA, folders)
-
-    def _log(self, path: str) -> BatchLog:
-        return BatchLog(self.spark, path, PUBLISHED_SCHEMA)
+        return read_tree(self.spark, PUBLISHED_SCHEMA, self.path)
 
 
 @dataclass(frozen=True)
@@ -88,6 +94,9 @@ class Broker:
             )
         return {f"kafka.{name}": str(value) for name, value in {**settings, **self.client}.items()}
 
+    def consumer_options(self, topics: str, intake: Intake) -> dict[str, str]:
+        return {"subscribe": topics, **intake.kafka_options(), **self.connection_options()}
+
     def producer_options(self) -> dict[str, str]:
         return {
             "kafka.acks": str(self.acks),
@@ -102,6 +111,23 @@ class Broker:
         records = kafka_records(messages, publisher, batch_id)
         records.write.format("kafka").options(**self.producer_options()).mode("append").save()
 
+    def subscribe(self, spark: SparkSession, topics: str, intake: Intake = Intake()) -> DataFrame:
+        reader = spark.readStream.format("kafka").options(**self.consumer_options(topics, intake))
+        return from_kafka_records(reader.load())
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka reader under the names that fetched messages have here."""
+    names = {
+        "topic": "topic",
+        "partition": "msg_partition",
+        "offset": "msg_offset",
+        "timestamp": "msg_ts",
+        "key": "msg_key",
+        "value": "msg_value",
+    }
+    return records.select(*(F.col(theirs).alias(ours) for theirs, ours in names.items()))
+
 
 def kafka_records(messages: DataFrame, publisher: str, batch_id: int) -> DataFrame:
     """Messages in the columns that Spark's Kafka writer takes."""

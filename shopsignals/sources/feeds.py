@@ -1,11 +1,14 @@
 """Live sources: streams of log lines and streams of published messages."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignals.sinks.tables import publish_folder
 from shopsignals.sinks.topics import Broker
+from shopsignals.sources.folders import EARLIEST, Intake, watch_folder
+from shopsignals.workspace import Files
 
 LOG_SCHEMA = "line_id bigint, batch_no int, received_at timestamp, value string"
 MESSAGE_SCHEMA = (
@@ -29,7 +32,9 @@ class Feed:
     replayable: bool = True
 
 
-def open_feed(spark: SparkSession, address: str, broker: Broker = Broker()) -> Feed:
+def open_feed(
+    spark: SparkSession, address: str, broker: Broker = Broker(), intake: Intake = Intake()
+) -> Feed:
     """Open ``socket:HOST:PORT``, ``kafka:TOPICS``, ``text:FOLDER`` or ``parquet:FOLDER``.
 
     Parquet files carry the whole ``LOG_SCHEMA``; the other sources give the bare text.
@@ -40,45 +45,46 @@ def open_feed(spark: SparkSession, address: str, broker: Broker = Broker()) -> F
         lines = spark.readStream.format("socket").options(host=host, port=int(port)).load()
         return Feed(lines, replayable=False)
     if kind == "kafka":
-        return Feed(_subscribe(spark, location, broker).select(F.col("value").cast("string")))
+        records = broker.subscribe(spark, location, intake)
+        return Feed(records.select(F.col("msg_value").cast("string").alias("value")))
     if kind == "text":
-        return Feed(watch_folder(spark, location, "value string", "text"))
+        return Feed(watch_folder(spark, location, "value string", "text", intake))
     if kind == "parquet":
-        return Feed(watch_folder(spark, location, LOG_SCHEMA))
+        return Feed(watch_folder(spark, location, LOG_SCHEMA, intake=intake))
     raise ValueError(f"{address!r} must start with socket:, kafka:, text: or parquet:")
 
 
-def open_messages(spark: SparkSession, address: str, broker: Broker = Broker()) -> DataFrame:
-    """Stream ``MESSAGE_SCHEMA`` from ``kafka:TOPICS`` or ``parquet:FOLDER``, oldest first."""
-    kind, _, location = address.partition(":")
-    if kind == "kafka":
-        return from_kafka_records(_subscribe(spark, location, broker))
-    if kind == "parquet":
-        return watch_folder(spark, location, MESSAGE_SCHEMA)
-    raise ValueError(f"{address!r} must start with kafka: or parquet:")
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The rows of Spark's Kafka reader in ``MESSAGE_SCHEMA``."""
-    names = {
-        "topic": "topic",
-        "partition": "msg_partition",
-        "offset": "msg_offset",
-        "timestamp": "msg_ts",
-        "key": "msg_key",
-        "value": "msg_value",
-    }
-    return records.select(*(F.col(theirs).alias(ours) for theirs, ours in names.items()))
-
-
-def watch_folder(
-    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet"
+def open_messages(
+    spark: SparkSession,
+    address: str,
+    broker: Broker = Broker(),
+    intake: Intake = Intake(),
+    progress: str | None = None,
 ) -> DataFrame:
-    """Stream the files that appear anywhere under ``folder``, however old their time stamps."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder)
-
+    """Stream ``MESSAGE_SCHEMA`` from ``kafka:TOPICS`` or ``parquet:FOLDER``.
 
-def _subscribe(spark: SparkSession, topics: str, broker: Broker) -> DataFrame:
-    reader = spark.readStream.format("kafka").options(**broker.connection_options())
-    return reader.options(subscribe=topics, startingOffsets="earliest").load()
+    A consumer that joins a folder at its latest offsets notes them once in its own ``progress``
+    folder, as Spark does in the checkpoint for Kafka. A restart therefore skips nothing more.
+    """
+    kind, _, location = address.partition(":")
+    if kind == "kafka":
+        return broker.subscribe(spark, location, intake)
+    if kind != "parquet":
+        raise ValueError(f"{address!r} must start with kafka: or parquet:")
+    messages = watch_folder(spark, location, MESSAGE_SCHEMA, intake=replace(intake, start=EARLIEST))
+    if intake.start == EARLIEST:
+        return messages
+    if not progress:
+        raise ValueError("starting at a folder's latest offsets needs a progress folder")
+    ends = _backlog_ends(spark, location, f"{progress}/backlog")
+    placed = messages.join(ends, ["topic", "msg_partition"], "left")
+    return placed.where("(msg_offset <= backlog_end) IS NOT TRUE").select(*messages.columns)
+
+
+def _backlog_ends(spark: SparkSession, location: str, note: str) -> DataFrame:
+    """The last offset of each partition at the time when this was first asked."""
+    if not Files(spark, note).exists(note):
+        backlog = spark.read.schema(MESSAGE_SCHEMA).parquet(location, recursiveFileLookup=True)
+        partitions = backlog.groupBy("topic", "msg_partition")
+        publish_folder(partitions.agg(F.max("msg_offset").alias("backlog_end")), note)
+    return spark.read.parquet(note)

@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.operators.ranking import number_in_stored_order
+from shopsignals.workspace import Files
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` from 1, and ``value`` for each line of the files at ``path``.
+def read_log_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` from 1, and ``value`` for each line of the files under ``path``.
 
-    Files are told apart by their name alone. A large one is still read by many tasks.
+    A file is named by its whole path, since every server may call its log the same. Below ``root``
+    the name is relative to that, so it stays the same if all the logs move. A large file is still
+    read by many tasks.
     """
-    # Spark reports the name as part of a URI, in which a plus sign is not a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(path).select(
+    # Spark reports a URI, in which a plus sign is not a space and a missing host may be spelt out.
+    name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.regexp_replace(name, r"^(\w+:)///", "$1/")
+    if root:
+        prefix = Files(spark, root).qualified(root).rstrip("/") + "/"
+        name = F.substr(name, F.when(name.startswith(prefix), len(prefix) + 1).otherwise(1))
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
         name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), "value"
     )
     numbered = number_in_stored_order(lines, ["file_name"], "block", "line_no")

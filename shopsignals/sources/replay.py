@@ -5,7 +5,7 @@ from collections import deque
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.sources.feeds import watch_folder
+from shopsignals.sources.folders import watch_folder
 from shopsignals.workspace import Files, new_folder
 
 

@@ -12,7 +12,6 @@ from shopsignals.operators.joins import union_all
 from shopsignals.operators.journeys import with_clicks
 from shopsignals.operators.parsing import decode_payload, parse_lines, split_lines
 from shopsignals.sources.feeds import LOG_SCHEMA, MESSAGE_SCHEMA
-from shopsignals.workspace import Files
 
 TABLE_SCHEMAS = {
     "search_log": LOG_SCHEMA,
@@ -24,7 +23,6 @@ TABLE_SCHEMAS = {
     "type_lists_extra": "type_id bigint, value string",
 }
 
-_WORTH_A_TASK_BYTES = 256 << 10
 _STREAM_BYTES_PER_CORE = 512 << 20
 
 
@@ -47,11 +45,11 @@ class Shop:
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         # The braces make the path a glob, the only way to name a single file to a stream.
         path = self.path(f"{{{name}}}")
-        return self._spread(name, reader.option("maxBytesPerTrigger", batch_bytes).parquet(path))
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
     def lines(self, feed: str) -> DataFrame:
         """The raw lines of a live feed."""
-        return self._spread(f"{feed}_log", self.table(f"{feed}_log"))
+        return self.table(f"{feed}_log")
 
     def stored_lines(self) -> DataFrame:
         """The lines of the servers' own files, each once however often it was uploaded."""
@@ -116,18 +114,3 @@ class Shop:
     def _greatest(self, value: Column, feeds: tuple[str, ...]) -> int | None:
         logs = union_all([self.table(f"{feed}_log") for feed in feeds])
         return logs.agg(F.max(value)).first()[0]
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal a table out over the cores if it is one file whose scan would leave most idle.
-
-        Parsing is most of the work in nearly every job, and Spark cannot split a Parquet row
-        group. A table of many files or row groups is left as it lies.
-        """
-        files, path = Files(self.spark, self.data_dir), self.path(name)
-        if not files.is_file(path):
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, files.size(path) // _WORTH_A_TASK_BYTES)
-        if tasks <= 2 * files.row_groups(path):
-            return rows
-        return rows.repartition(tasks, "line_id" if "line_id" in rows.columns else "msg_offset")

@@ -7,19 +7,25 @@ from shopsignals.operators.ranking import number_in_stored_order
 from shopsignals.sinks.tables import BatchLog
 from shopsignals.sources.feeds import LOG_SCHEMA
 from shopsignals.streaming.runner import TableJob
+from shopsignals.workspace import Files
 
 # A line's id is its batch followed by this many bits for its place in the batch.
 _PLACE_BITS = 36
 
 
 class LineArchive(TableJob):
-    """Appends each line with a unique ``line_id``, its ``batch_no`` and its time of arrival."""
+    """Appends each line with a unique ``line_id``, its ``batch_no`` and its time of arrival.
+
+    Other jobs can follow the folder of ``lines`` as a Parquet feed, and get each line once.
+    """
 
     @property
     def lines(self) -> BatchLog:
         return self.batch_log("lines", LOG_SCHEMA)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
+        # A follower can then start before the first line has come.
+        Files(self.spark, self.folder).make_folder(self.lines.path)
         return lines.select(F.current_timestamp().alias("received_at"), "value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ from shopsignals.functions.lines import has_user, is_timed
 from shopsignals.operators.browsing import SEARCH_COLUMNS, TOP_SEARCHES, longest_browsing
 from shopsignals.operators.parsing import parse_lines
 from shopsignals.operators.ranking import top_with_ties
-from shopsignals.sinks.tables import KeyedTable, combine_by
+from shopsignals.sinks.keyed import KeyedTable, combine_by
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
 from shopsignals.streaming.runner import TableJob
@@ -26,7 +26,8 @@ class LongestBrowsing(TableJob):
     @property
     def clocks(self) -> KeyedTable:
         schema = "user_id string, latest_time bigint"
-        return self.keyed_table("clocks", schema, ["user_id"], combine_by(F.max))
+        latest = combine_by(F.max)
+        return self.keyed_table("clocks", schema, ["user_id"], latest, hash_key="user_id")
 
     @property
     def longest(self) -> KeyedTable:

@@ -13,12 +13,34 @@ from shopsignals.operators.messages import (
     keyed_product_messages,
 )
 from shopsignals.operators.ranking import top_places
-from shopsignals.sinks.tables import BatchLog, KeyedTable, combine_by
+from shopsignals.sinks.keyed import KeyedTable, combine_by
+from shopsignals.sinks.tables import BatchLog
 from shopsignals.sources.feeds import MESSAGE_SCHEMA
 from shopsignals.sources.shop import Shop
 from shopsignals.streaming.runner import TableJob
 from shopsignals.workspace import cached
 
+_DECODED_SCHEMA = (
+    "kind string, user_id string, product_id string, items array<string>, browsing_time bigint"
+)
+
+
+class TopicFollower(TableJob):
+    """Appends every message of a subscription, decoded from its key and value alone."""
+
+    @property
+    def decoded(self) -> BatchLog:
+        return self.batch_log("decoded", _DECODED_SCHEMA)
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return decode_messages(messages).select(*DECODED_COLUMNS)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.decoded.append(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.decoded.read()
+
 
 class MessageConsumer(TableJob):
     """Decodes each message once into a typed table, and keeps the bytes of the bad ones.
@@ -33,14 +55,12 @@ class MessageConsumer(TableJob):
     @property
     def fetched(self) -> KeyedTable:
         schema = "hour bigint, topic string, msg_partition int, word bigint, bits bigint"
-        return self.keyed_table("fetched", schema, self._WORD, combine_by(F.bit_or), "hour")
+        merged = combine_by(F.bit_or)
+        return self.keyed_table("fetched", schema, self._WORD, merged, time_key="hour")
 
     @property
     def decoded(self) -> BatchLog:
-        schema = (
-            "topic string, msg_partition int, msg_offset bigint, kind string, user_id string, "
-            "product_id string, items array<string>, browsing_time bigint"
-        )
+        schema = f"topic string, msg_partition int, msg_offset bigint, {_DECODED_SCHEMA}"
         return self.batch_log("decoded", schema)
 
     @property
@@ -84,7 +104,7 @@ class RecentProducts(TableJob):
     def serving(self) -> KeyedTable:
         sent = "struct<msg_ts:timestamp,topic:string,msg_partition:int,msg_offset:bigint>"
         schema = f"user_id string, recent array<struct<sent:{sent},product_id:string>>"
-        return self.keyed_table("serving", schema, ["user_id"])
+        return self.keyed_table("serving", schema, ["user_id"], hash_key="user_id")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         sent = F.struct("msg_ts", *MESSAGE_ID).alias("sent")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.operators.activity import PAIR, cart_actions
+from shopsignals.operators.joins import union_all
 from shopsignals.operators.parsing import parse_lines
 from shopsignals.operators.signals import SIGNAL_FIELDS
 from shopsignals.sinks.tables import BatchLog
@@ -13,6 +14,7 @@ from shopsignals.sources.feeds import LOG_SCHEMA
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
 from shopsignals.streaming.runner import TableJob
+from shopsignals.workspace import cached
 
 
 def aggregate_marking_new(stream: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
@@ -48,7 +50,11 @@ class NewCartPairs(TableJob):
 
 
 class CleanedLog(TableJob):
-    """Appends a feed's lines unchanged, except those whose exact text has come before."""
+    """Appends a feed's lines unchanged, except those whose exact text has come before.
+
+    State holds a fixed-size entry per distinct line, under its SHA-256. The text passes by the
+    state, and each batch joins it to the ids that were found to be new.
+    """
 
     output_mode = "update"
 
@@ -58,10 +64,15 @@ class CleanedLog(TableJob):
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         first = F.min(F.struct("batch_no", "received_at", "line_id")).alias("first")
-        return aggregate_marking_new(lines, ["value"], first)
+        digests = lines.withColumn("digest", F.unhex(F.sha2("value", 256)))
+        firsts = aggregate_marking_new(digests, ["digest"], first)
+        return union_all([lines, firsts.select("first.line_id", "is_new")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.lines.append(batch.where("is_new").select("first.*", "value"), batch_id)
+        with cached(batch):
+            arrived = batch.where("is_new IS NULL").drop("is_new")
+            new_ids = batch.where("is_new").select("line_id")
+            self.lines.append(arrived.join(new_ids, "line_id", "left_semi"), batch_id)
 
     def result(self) -> DataFrame:
         return self.lines.read()

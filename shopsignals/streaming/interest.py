@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.operators.activity import PAIR, action_counts, all_actions
 from shopsignals.operators.parsing import parse_lines
-from shopsignals.sinks.tables import KeyedTable
+from shopsignals.sinks.keyed import KeyedTable
 from shopsignals.sources.shop import Shop
 from shopsignals.streaming.runner import TableJob
 

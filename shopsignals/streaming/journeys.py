@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.functions.lines import is_timed
+from shopsignals.functions.times import DAY_MS, VISIT_GAP_MS
 from shopsignals.operators.activity import PAIR, cart_actions, product_views
 from shopsignals.operators.joins import union_all
 from shopsignals.operators.journeys import number_sessions, visit_slot
 from shopsignals.operators.parsing import parse_lines
 from shopsignals.operators.sequences import match_nearest
-from shopsignals.sinks.tables import KeyedTable, combine_as_set
+from shopsignals.sinks.keyed import KeyedTable, combine_as_set
 from shopsignals.sources.shop import Shop
 from shopsignals.streaming.runner import TableJob
 from shopsignals.workspace import cached
@@ -28,14 +29,15 @@ class ViewSessions(TableJob):
         schema = (
             "user_id string, start_ts timestamp, end_ts timestamp, views bigint, products bigint"
         )
-        return self.keyed_table("sessions", schema, ["user_id", "start_ts"])
+        return self.keyed_table("sessions", schema, ["user_id", "start_ts"], hash_key="user_id")
 
     @property
     def slot_products(self) -> KeyedTable:
         """What each user viewed in each ``visit_slot``; these rows stay put when sessions merge."""
         schema = "user_id string, slot bigint, product_id string"
-        keys = ["slot", *PAIR]
-        return self.keyed_table("slot_products", schema, keys, combine_as_set, time_key="slot")
+        # By day and then by user, so that one endless session rereads only its own past.
+        order = {"time_key": f"slot DIV {DAY_MS // VISIT_GAP_MS}", "hash_key": "user_id"}
+        return self.keyed_table("slot_products", schema, ["slot", *PAIR], combine_as_set, **order)
 
     def prepare(self, detail_lines: DataFrame) -> DataFrame:
         views = product_views(parse_lines(detail_lines, "detail")).where(is_timed())

@@ -13,7 +13,8 @@ from shopsignals.operators.sketches import (
     merge_view_summaries,
     rolling_viewers,
 )
-from shopsignals.sinks.tables import BatchLog, KeyedTable, combine_as_set, combine_by
+from shopsignals.sinks.keyed import KeyedTable, combine_as_set, combine_by
+from shopsignals.sinks.tables import BatchLog
 from shopsignals.sources.feeds import LOG_SCHEMA
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
@@ -41,7 +42,8 @@ class ProductWindows(TableJob):
     @property
     def viewers(self) -> KeyedTable:
         schema = "slot bigint, product_id string, user_id string"
-        return self.keyed_table("viewers", schema, [*_WINDOW, "user_id"], combine_as_set, "slot")
+        keys = [*_WINDOW, "user_id"]
+        return self.keyed_table("viewers", schema, keys, combine_as_set, time_key="slot")
 
     @property
     def set_aside(self) -> BatchLog:

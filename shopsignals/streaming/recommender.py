@@ -1,6 +1,6 @@
 """Item-to-item recommendation that keeps learning from the signal topics."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.functions.lines import has_user
@@ -10,20 +10,22 @@ from shopsignals.operators.cooccurrence import (
     ITEM_PAIR,
     SMALL_BASKET,
     both_ways,
-    large_basket_pairs,
+    holding_both,
     memberships,
+    pairs_of_new_members,
     small_basket_pairs,
 )
 from shopsignals.operators.joins import lookup, union_all
 from shopsignals.operators.messages import decode_messages, keyed_product_messages
-from shopsignals.operators.ranking import top_places
 from shopsignals.operators.recommending import (
-    NEIGHBOURS,
     best_per_user,
+    chart_of,
     neighbour_offers,
+    neighbourhoods,
+    popular_unseen,
     unowned_totals,
 )
-from shopsignals.sinks.tables import KeyedTable, combine_as_set, combine_by
+from shopsignals.sinks.keyed import KeyedTable, combine_as_set, combine_by
 from shopsignals.sinks.topics import Destination, TopicFolder
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
@@ -32,9 +34,6 @@ from shopsignals.workspace import cached, materialize
 
 RECOMMENDATION_TOPIC = "recommendations"
 _MEMBER = ("basket", "item")
-_MEMBER_SCHEMA = "basket string, item string"
-# How many of a batch's most signalled products are offered where neighbours run short.
-_TRENDING = 20
 
 
 class ProductPairs(TableJob):
@@ -42,7 +41,8 @@ class ProductPairs(TableJob):
 
     A user is a basket of products. While it is small, each new product adds 1 to its pair with
     every other. A basket that outgrows ``small_basket`` takes its pairs back, and from then on is
-    counted only for the pairs that somebody else holds too.
+    counted only for the pairs that somebody else holds too. A pair is stored under each of its two
+    products, so that a batch finds those of its own products without reading the rest.
     """
 
     def __init__(
@@ -53,16 +53,16 @@ class ProductPairs(TableJob):
 
     @property
     def baskets(self) -> KeyedTable:
-        return self.keyed_table("baskets", _MEMBER_SCHEMA, _MEMBER, combine_as_set)
+        return self._members("baskets", found_by="basket")
 
     @property
     def large_baskets(self) -> KeyedTable:
-        return self.keyed_table("large_baskets", _MEMBER_SCHEMA, _MEMBER, combine_as_set)
+        return self._members("large_baskets", found_by="item")
 
     @property
     def counts(self) -> KeyedTable:
         schema = "item_a string, item_b string, small bigint, large bigint"
-        return self.keyed_table("counts", schema, ITEM_PAIR, combine_by(F.sum))
+        return self.keyed_table("counts", schema, ITEM_PAIR, combine_by(F.sum), hash_key="item_a")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return memberships(keyed_product_messages(messages), *PAIR)
@@ -72,7 +72,7 @@ class ProductPairs(TableJob):
             self.learn(batch, batch_id)
 
     def learn(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Count a batch of memberships, and return all members of the baskets that it names.
+        """Count a batch of memberships. Returns all members of its baskets and which ``is_new``.
 
         A row with a null item names a basket without adding to it.
         """
@@ -82,24 +82,27 @@ class ProductPairs(TableJob):
             .groupBy(*_MEMBER)
             .agg(F.max("held").isNull().alias("is_new"))
         )
-        increments = self._count_changes(members, batch_id)
+        increments = self.counts.combine(self._count_changes(members, batch_id), ITEM_PAIR)
+        increments = increments.where("small != 0 OR large != 0")
         self.write_all(
             batch_id,
             (self.baskets.merge, members.where("is_new").select(*_MEMBER)),
-            (self.counts.merge, self.counts.combine(increments, ITEM_PAIR)),
+            (self.counts.merge, both_ways(increments, *ITEM_PAIR)),
         )
-        return members.select(*_MEMBER)
+        return members
 
-    def shared(self, products: DataFrame | None = None) -> DataFrame:
-        """The pairs with at least two ``users``; only those of ``products``, if given."""
-        counts = self.counts.read(
-            narrow=lambda rows: rows if products is None else _involving(rows, products)
-        )
-        users = (F.col("small") + F.col("large")).alias("users")
-        return counts.select(*ITEM_PAIR, users).where(F.col("users") >= 2)
+    def neighbours(self, products: DataFrame) -> DataFrame:
+        """``(product_id, neighbour_id, users)`` for the products in the one column given."""
+        counts = self.counts.rows_for(products.toDF("item_a"))
+        return _shared(counts).toDF("product_id", "neighbour_id", "users")
 
     def result(self) -> DataFrame:
-        return self.shared().toDF("product_a", "product_b", "users")
+        counts = self.counts.read().where("item_a < item_b")
+        return _shared(counts).toDF("product_a", "product_b", "users")
+
+    def _members(self, name: str, found_by: str) -> KeyedTable:
+        schema = "basket string, item string"
+        return self.keyed_table(name, schema, _MEMBER, combine_as_set, hash_key=found_by)
 
     def _count_changes(self, members: DataFrame, batch_id: int) -> DataFrame:
         is_new, was_small = F.col("is_new"), F.col("size_before") <= self.small_basket
@@ -107,30 +110,41 @@ class ProductPairs(TableJob):
         sizes = members.groupBy("basket").agg(
             F.count("*").alias("size"), F.count_if(~is_new).alias("size_before")
         )
-        large_before = self.large_baskets.read(before=batch_id)
-        if large_before.isEmpty() and sizes.where(~is_small).isEmpty():
+        if self.large_baskets.read(before=batch_id).isEmpty() and sizes.where(~is_small).isEmpty():
             return _increments(_pairs_gained(members), small=1)
 
         sized = materialize(lookup(members, sizes, ["basket"]))
-        newly_large = sized.where(~is_small & (is_new | was_small)).select(*_MEMBER)
-        self.large_baskets.merge(newly_large, batch_id)
         gained = _increments(_pairs_gained(sized.where(is_small)), small=1)
+        gained = materialize(self.counts.combine(gained, ITEM_PAIR))
         taken_back = small_basket_pairs(sized.where(~is_small & was_small & ~is_new))
-        touched = sized.where(is_new).select("item").union(newly_large.select("item"))
-        recount = self._recount_large(large_before.union(newly_large), gained, touched, batch_id)
+        large = sized.where(~is_small).select(*_MEMBER, (is_new | was_small).alias("is_new"))
+        self.large_baskets.merge(large.where("is_new").select(*_MEMBER), batch_id)
+        recount = self._recount_large(large, gained, batch_id)
         return union_all([gained, _increments(taken_back, small=-1), recount])
 
-    def _recount_large(
-        self, large: DataFrame, gained: DataFrame, touched: DataFrame, batch_id: int
-    ) -> DataFrame:
-        """Increments that replace the large baskets' count of every pair with a touched product."""
-        touched = materialize(touched.distinct())
-        stored = materialize(self.counts.read(batch_id, lambda rows: _involving(rows, touched)))
-        held = large_basket_pairs(large, stored.unionByName(gained), self.small_basket)
-        cancelled = stored.where(F.col("large") > 0).select(
-            *ITEM_PAIR, F.lit(0).alias("small"), (-F.col("large")).alias("large")
-        )
-        return _increments(_involving(materialize(held), touched), large=1).unionByName(cancelled)
+    def _recount_large(self, large: DataFrame, gained: DataFrame, batch_id: int) -> DataFrame:
+        """Increments to the large baskets' count of the pairs that this batch can have changed.
+
+        Those are the pairs that small baskets ``gained``, and the pairs of new ``large`` members.
+        """
+        new_items = large.where("is_new").select("item")
+        holders = self.large_baskets.rows_for(new_items, before=batch_id).select("basket")
+        others = materialize(holders.subtract(large.select("basket")))
+        involved = union_all([large, self.baskets.rows_for(others, before=batch_id)])
+        listed = pairs_of_new_members(involved, self.small_basket)
+        stored = self.counts.rows_for(new_items.toDF("item_a"), before=batch_id)
+        known = union_all([stored, gained]).withColumn("is_known", F.lit(True))
+        in_order = F.least(*ITEM_PAIR).alias("item_a"), F.greatest(*ITEM_PAIR).alias("item_b")
+        pairs = union_all([listed, known]).groupBy(*in_order)
+        pairs = materialize(pairs.agg(F.max("is_known").alias("is_known")))
+
+        items = pairs.select(F.explode(F.array(*ITEM_PAIR)).alias("item"))
+        members = materialize(self.large_baskets.rows_for(items))
+        held = holding_both(members, pairs.select(*ITEM_PAIR), self.small_basket)
+        counted = held.groupBy(*ITEM_PAIR).count().join(pairs, list(ITEM_PAIR))
+        before = self.counts.rows_for(pairs.select(*ITEM_PAIR), before=batch_id)
+        now = _increments(counted.where("is_known OR count >= 2"), large=F.col("count"))
+        return now.unionByName(_increments(before, large=-F.col("large")))
 
 
 def _pairs_gained(members: DataFrame) -> DataFrame:
@@ -146,25 +160,22 @@ def _pairs_gained(members: DataFrame) -> DataFrame:
     )
 
 
-def _increments(pairs: DataFrame, small: int = 0, large: int = 0) -> DataFrame:
+def _increments(pairs: DataFrame, small: int = 0, large: Column | int = 0) -> DataFrame:
     return pairs.select(*ITEM_PAIR, F.lit(small).alias("small"), F.lit(large).alias("large"))
 
 
-def _involving(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """The pairs with either item in the single column of ``products``."""
-    wanted = products.distinct().withColumn("wanted", F.lit(True))
-    marked = pairs
-    for side in ITEM_PAIR:
-        marked = lookup(marked, wanted.toDF(side, f"{side}_wanted"), [side], "left")
-    return marked.where(F.col("item_a_wanted") | F.col("item_b_wanted")).select(*pairs.columns)
+def _shared(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr(*ITEM_PAIR, "small + large AS users").where("users >= 2")
 
 
 class OnlineRecommender(TableJob):
-    """Learns from each micro-batch, then publishes ten products for every user active in it.
+    """Learns from each micro-batch, then publishes ten new products for every user active in it.
 
-    Products score by the users that they share with the user's own. The batch's most signalled
-    products fill up short lists with a score of 0. Each user's latest list is kept in a serving
-    table, and every list also goes to ``destination`` as a JSON message keyed by user.
+    Products score by the users that they share with the user's own. All such products count, unless
+    ``neighbours`` says how many of each one's strongest do. The most popular products so far fill
+    up short lists with a score of 0, so a list is short, or empty, only if the user has all the
+    rest. Each user's latest list is kept in a serving table with the setting that made it, and
+    every list also goes to ``destination`` as a JSON message keyed by user.
     """
 
     def __init__(
@@ -173,29 +184,40 @@ class OnlineRecommender(TableJob):
         folder: str | None = None,
         destination: Destination | None = None,
         topic: str = RECOMMENDATION_TOPIC,
+        neighbours: int | None = None,
     ):
         super().__init__(spark, folder)
         self.model = ProductPairs(spark, f"{self.folder}/model")
         self.destination = destination or TopicFolder(spark, f"{self.folder}/topic")
-        self.topic = topic
+        self.topic, self.neighbours = topic, neighbours
+
+    @property
+    def popularity(self) -> KeyedTable:
+        schema = "product_id string, users bigint"
+        return self.keyed_table("popularity", schema, ["product_id"], combine_by(F.sum))
 
     @property
     def serving(self) -> KeyedTable:
         entry = "struct<product_id:string,score:bigint>"
-        schema = f"user_id string, batch_no int, products array<{entry}>"
-        return self.keyed_table("serving", schema, ["user_id"])
+        schema = f"user_id string, batch_no int, products array<{entry}>, neighbours int"
+        return self.keyed_table("serving", schema, ["user_id"], hash_key="user_id")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode_messages(messages).where(has_user()).select(*PAIR)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as signals:
-            owned = self.model.learn(memberships(signals, *PAIR), batch_id).toDF(*PAIR)
+            members = self.model.learn(memberships(signals, *PAIR), batch_id).toDF(*PAIR, "is_new")
+            gains = members.where("is_new").groupBy("product_id").agg(F.count("*").alias("users"))
+            self.popularity.merge(gains, batch_id)
+            active = signals.select("user_id").distinct()
             entry = F.struct("place", F.struct("product_id", "score").alias("entry"))
+            entries = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), entry)))
             lists = (
-                self._recommend(signals, owned)
+                union_all([self._recommend(active, members.select(*PAIR)), active])
                 .groupBy("user_id", F.lit(batch_id).alias("batch_no"))
-                .agg(F.sort_array(F.collect_list(entry))["entry"].alias("products"))
+                .agg(entries["entry"].alias("products"))
+                .withColumn("neighbours", F.lit(self.neighbours).cast("int"))
             )
             with cached(lists):
                 self.serving.merge(lists, batch_id)
@@ -206,18 +228,12 @@ class OnlineRecommender(TableJob):
         entries = self.serving.read().select("user_id", "batch_no", F.posexplode("products"))
         return entries.select("user_id", (F.col("pos") + 1).alias("place"), "col.*", "batch_no")
 
-    def _recommend(self, signals: DataFrame, owned: DataFrame) -> DataFrame:
-        users = signals.select("user_id").distinct()
-        shared = self.model.shared(owned.select("product_id"))
-        pairs = both_ways(shared, "product_id", "neighbour_id")
-        nearest = top_places(pairs, ["product_id"], [F.desc("users"), "neighbour_id"], NEIGHBOURS)
+    def _recommend(self, active: DataFrame, owned: DataFrame) -> DataFrame:
+        related = self.model.neighbours(owned.select("product_id"))
+        nearest = neighbourhoods(related, "users", self.neighbours)
         offers = neighbour_offers(owned, nearest, score=F.col("users"))
-
-        popularity = signals.dropna().groupBy("product_id").count()
-        trending = popularity.orderBy(F.desc("count"), "product_id").take(_TRENDING)
-        products = F.lit([row.product_id for row in trending]).cast("array<string>")
-        fillers = users.select("user_id", F.explode(products), F.lit(0))
-        return best_per_user(unowned_totals(offers.union(fillers), owned))
+        fillers = popular_unseen(union_all([owned, active]), chart_of(self.popularity.read()))
+        return best_per_user(unowned_totals(offers.union(fillers.select("*", F.lit(0))), owned))
 
     def _messages(self, lists: DataFrame) -> DataFrame:
         return lists.select(
@@ -236,10 +252,12 @@ def stream_product_pairs(
     return ProductPairs(spark, output).run(Shop(spark, data_dir).stream("signal_messages"))
 
 
-def stream_online_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_recommender(
+    spark: SparkSession, data_dir: str, *, neighbours: int | None = None
+) -> DataFrame:
     """Replay the published messages day by day and return each user's latest recommendations.
 
     ``batch_no`` is the micro-batch, from 0, in which the user was last active.
     """
-    messages = Shop(spark, data_dir).table("signal_messages")
-    return OnlineRecommender(spark).run_replay(Replay(messages, time_slot("msg_ts", DAY_MS)))
+    by_day = Replay(Shop(spark, data_dir).table("signal_messages"), time_slot("msg_ts", DAY_MS))
+    return OnlineRecommender(spark, neighbours=neighbours).run_replay(by_day)

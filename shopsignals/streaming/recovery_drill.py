@@ -1,34 +1,57 @@
-"""A rehearsal of an outage, to show that the signal jobs neither lose nor repeat a message."""
+"""Rehearsals of outages, to show that the signal jobs neither lose nor repeat a message."""
 
-from contextlib import suppress
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.functions.payloads import FEEDS
-from shopsignals.sinks.topics import Destination
+from shopsignals.sinks.topics import TopicFolder
 from shopsignals.sources.feeds import Feed
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
-from shopsignals.streaming.runner import AT_ONCE, RunningJobs
+from shopsignals.streaming.consumers import TopicFollower
+from shopsignals.streaming.runner import AT_ONCE
 from shopsignals.streaming.signals import SignalSettings, start_signal_jobs
+from shopsignals.workspace import new_folder
 
 
 class RehearsedFailure(RuntimeError):
-    """The failure that the drill causes on purpose."""
+    """The failure that a drill causes on purpose."""
+
+
+@contextmanager
+def rehearsed_failures() -> Iterator[None]:
+    """Lets a stream end the block by failing on purpose. Any other failure is raised."""
+    try:
+        yield
+    except StreamingQueryException as failure:
+        if RehearsedFailure.__name__ not in str(failure):
+            raise
 
 
 @dataclass(frozen=True)
-class FailAfterPublishing:
-    """Fails at the worst moment: the messages are out, but the batch does not count as done."""
+class FaultyTopic(TopicFolder):
+    """Fails each ``doomed`` job once, when its messages are out but its batch is not yet done."""
 
-    destination: Destination
+    doomed: set[str] = field(default_factory=set)
 
     def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:
-        self.destination.publish(messages, publisher, batch_id)
-        raise RehearsedFailure(f"{publisher} stopped after publishing batch {batch_id}")
+        super().publish(messages, publisher, batch_id)
+        if (job := publisher.partition("-")[0]) in self.doomed:
+            self.doomed.remove(job)
+            raise RehearsedFailure(f"{publisher} stopped after publishing batch {batch_id}")
+
+
+def _stage(shop: Shop) -> tuple[dict[str, Replay], dict[str, Feed], SignalSettings]:
+    replays = {job: Replay(shop.table(f"{job}_log")) for job in FEEDS}
+    feeds = {job: Feed(replay.stream) for job, replay in replays.items()}
+    folder = new_folder(shop.spark, "drill")
+    topic = FaultyTopic(shop.spark, f"{folder}/topic")
+    return replays, feeds, SignalSettings(topic, f"{folder}/checkpoint", trigger=AT_ONCE)
 
 
 def signal_jobs_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,18 +60,12 @@ def signal_jobs_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     They stop halfway through the deliveries, fail in the next one, finish, and are started once
     more with nothing to do. The counts equal those of an undisturbed run.
     """
-    shop = Shop(spark, data_dir)
-    replays = {job: Replay(shop.table(f"{job}_log")) for job in FEEDS}
-    feeds = {job: Feed(replay.stream) for job, replay in replays.items()}
-    settings = SignalSettings.in_folder(spark, None, AT_ONCE)
-    failing = replace(settings, destination=FailAfterPublishing(settings.destination))
-
+    replays, feeds, settings = _stage(Shop(spark, data_dir))
     with start_signal_jobs(feeds, settings) as running:
         running.play({replay: replay.waiting // 2 for replay in replays.values()})
-    for replay in replays.values():
-        if replay.waiting:
-            replay.release()
-    _await_rehearsed_failures(start_signal_jobs(feeds, failing))
+    settings.destination.doomed.update(FEEDS)
+    with rehearsed_failures(), start_signal_jobs(feeds, settings) as running:
+        running.play({replay: min(replay.waiting, 1) for replay in replays.values()})
     with start_signal_jobs(feeds, settings) as running:
         running.play({replay: replay.waiting for replay in replays.values()})
     with start_signal_jobs(feeds, settings) as running:
@@ -56,6 +73,25 @@ def signal_jobs_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_messages(settings.destination.read())
 
 
+def stream_signals_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three jobs into one topic while a consumer decodes it, and return what that got.
+
+    The cart job fails in its last batch and restarts once the others have caught up. The consumer
+    still gets each message once.
+    """
+    replays, feeds, settings = _stage(Shop(spark, data_dir))
+    consumer = TopicFollower(spark)
+    with start_signal_jobs(feeds, settings, [consumer]) as running:
+        while waiting := [replay for replay in replays.values() if replay.waiting]:
+            if replays["cart"].waiting == 1:
+                settings.destination.doomed.add("cart")
+            with rehearsed_failures():
+                running.play(dict.fromkeys(waiting, 1))
+        running.restart_failed()
+        running.catch_up()
+    return consumer.result()
+
+
 def count_messages(published: DataFrame) -> DataFrame:
     """Per job and delivery: messages, distinct users, keyless messages and distinct messages."""
     has_key = F.col("msg_key").isNotNull()
@@ -72,15 +108,3 @@ def count_messages(published: DataFrame) -> DataFrame:
             F.sum("values").alias("distinct_messages"),
         )
     )
-
-
-def _await_rehearsed_failures(running: RunningJobs) -> None:
-    try:
-        for query in running.queries:
-            with suppress(StreamingQueryException):
-                query.processAllAvailable()
-            failure = query.exception()
-            if failure and RehearsedFailure.__name__ not in str(failure):
-                raise failure
-    finally:
-        running.stop(drain=False)

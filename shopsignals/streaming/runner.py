@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignals.sinks.tables import BatchLog, Combine, KeyedTable
+from shopsignals.sinks.keyed import Combine, KeyedTable
+from shopsignals.sinks.tables import BatchLog
 from shopsignals.sources.replay import Replay
-from shopsignals.workspace import is_single_machine, new_folder, side_by_side
+from shopsignals.workspace import Files, new_folder, side_by_side
 
 DEFAULT_TRIGGER = "5 seconds"
 # Start a batch as soon as there is input.
@@ -21,6 +22,7 @@ AT_ONCE = "0 seconds"
 UNTIL_CAUGHT_UP = "available-now"
 
 BatchHandler = Callable[[DataFrame, int], None]
+Starter = Callable[[], StreamingQuery]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STARTING = threading.Lock()
@@ -39,7 +41,7 @@ def start_stream(
     """
     timing = {"availableNow": True} if trigger == UNTIL_CAUGHT_UP else {"processingTime": trigger}
     writer = rows.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(**timing)
-    with _starting_with(rows.sparkSession, stream_defaults(rows.sparkSession)):
+    with _starting_with(rows.sparkSession, stream_defaults(rows.sparkSession, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -51,23 +53,22 @@ def stream_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def stream_defaults(spark: SparkSession) -> dict[str, str]:
+def stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """The settings that a stream starts with unless the session makes them itself."""
-    if is_single_machine(spark):
-        return {
-            # On a local disk, the default writer starts several processes for every rename.
-            "spark.sql.streaming.checkpointFileManagerClass": (
-                f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-            ),
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        }
-    # Several jobs never forget a key, so their state must not have to fit in memory.
-    return {
+    defaults = {
+        # Several jobs never forget a key, so their state must not have to fit in memory.
         "spark.sql.streaming.stateStore.providerClass": (
             f"{_STREAMING}.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if Files(spark, checkpoint).qualified(checkpoint).startswith("file:"):
+        # On a mounted disk, the default writer starts several processes for every rename.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
+            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
+    return defaults
 
 
 @contextmanager
@@ -85,15 +86,35 @@ def _starting_with(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator
 
 
 class RunningJobs:
-    """Streams that are operated together. Leaving its ``with`` block stops them."""
+    """Streams that start together, and stop together on leaving a ``with`` block.
 
-    def __init__(self, queries: Sequence[StreamingQuery]):
-        self.queries = list(queries)
+    One that fails does not stop the others.
+    """
+
+    def __init__(self, starters: Sequence[Starter]):
+        self._starters = starters
+        self.queries: list[StreamingQuery] = []
+        try:
+            for start in starters:
+                self.queries.append(start())
+        except Exception:
+            self.stop(drain=False)
+            raise
 
     def catch_up(self) -> None:
-        """Block until no stream has unprocessed input; raise if one has failed."""
+        """Let each stream in turn finish its input, then raise if one has failed."""
         for query in self.queries:
-            query.processAllAvailable()
+            with suppress(StreamingQueryException):
+                query.processAllAvailable()
+        self._raise_failure()
+
+    def restart_failed(self) -> int:
+        """Start the failed streams again from their checkpoints, and return how many they were."""
+        failed = [index for index, query in enumerate(self.queries) if query.exception()]
+        for index in failed:
+            self.queries[index].stop()
+            self.queries[index] = self._starters[index]()
+        return len(failed)
 
     def play(self, deliveries: Mapping[Replay, int]) -> None:
         """Release this many deliveries of each replay, each as a micro-batch of its own."""
@@ -103,29 +124,38 @@ class RunningJobs:
                     replay.release()
             self.catch_up()
 
-    def wait(self, interrupted: threading.Event | None = None) -> None:
-        """Block until all streams end or ``interrupted`` is set; raise as soon as one fails."""
+    def wait(self, interrupted: threading.Event | None = None, restarts: int = 0) -> None:
+        """Block until all streams end or ``interrupted`` is set, then raise if one has failed.
+
+        The first ``restarts`` failures are answered by starting the stream again.
+        """
         interrupted = interrupted or threading.Event()
-        while not interrupted.is_set():
-            if all([query.awaitTermination(0.2) for query in self.queries]):
-                return
+        while not interrupted.wait(0.05):
+            is_active = any(query.isActive for query in self.queries)
+            restarted = self.restart_failed() if restarts > 0 else 0
+            restarts -= restarted
+            if not is_active and not restarted:
+                break
+        self._raise_failure()
 
     def stop(self, drain: bool = True) -> None:
         """Stop the streams, by default after they have delivered what had arrived by now.
 
         If a stream could not deliver, its failure is raised once the others are done.
         """
-        failure = None
         try:
             if drain:
                 for query in self.queries:
                     _drain(query)
-                    failure = failure or query.exception()
+                self._raise_failure()
         finally:
             for query in self.queries:
                 query.stop()
-        if failure:
-            raise failure
+
+    def _raise_failure(self) -> None:
+        for query in self.queries:
+            if failure := query.exception():
+                raise failure
 
     def __enter__(self) -> "RunningJobs":
         return self
@@ -162,12 +192,13 @@ class TableJob(ABC):
     """
 
     output_mode = "append"
-    # How many batches pass between two snapshots of a keyed table. Fixed for a folder's life.
-    generation_batches = KeyedTable.generation_batches
+    # How many runs of a keyed table are merged at a time.
+    fan_in = KeyedTable.fan_in
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, type(self).__name__)
+        self._keyed_tables: dict[str, KeyedTable] = {}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -181,9 +212,12 @@ class TableJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as of its last finished batch."""
 
-    def start(self, *streams: DataFrame, trigger: str = DEFAULT_TRIGGER) -> RunningJobs:
+    def starter(self, *streams: DataFrame, trigger: str = DEFAULT_TRIGGER) -> Starter:
         rows, checkpoint = self.prepare(*streams), f"{self.folder}/checkpoint"
-        return RunningJobs([start_stream(rows, self.apply, checkpoint, trigger, self.output_mode)])
+        return partial(start_stream, rows, self.apply, checkpoint, trigger, self.output_mode)
+
+    def start(self, *streams: DataFrame, trigger: str = DEFAULT_TRIGGER) -> RunningJobs:
+        return RunningJobs([self.starter(*streams, trigger=trigger)])
 
     def run(self, *streams: DataFrame) -> DataFrame:
         """Process all input that is there, stop, and return the result."""
@@ -210,7 +244,9 @@ class TableJob(ABC):
         schema: str,
         keys: Sequence[str],
         combine: Combine | None = None,
-        time_key: str | None = None,
+        **order: str,
     ) -> KeyedTable:
-        path, batches = f"{self.folder}/{name}", self.generation_batches
-        return KeyedTable(self.spark, path, schema, keys, combine, time_key, batches)
+        """The same object every time, since it removes only the old runs that it wrote itself."""
+        path = f"{self.folder}/{name}"
+        table = KeyedTable(self.spark, path, schema, keys, combine, fan_in=self.fan_in, **order)
+        return self._keyed_tables.setdefault(name, table)

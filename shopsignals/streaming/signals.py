@@ -4,17 +4,18 @@ Nothing carries over from one micro-batch to the next, and a late line counts in
 arrives in.
 """
 
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignals.functions.payloads import payload_schema
-from shopsignals.operators.joins import union_all
+from shopsignals.functions.payloads import EVENT_COLUMNS, payload_schema
 from shopsignals.operators.messages import DEFAULT_TOPIC
 from shopsignals.operators.parsing import decode_payload, split_lines
 from shopsignals.operators.signals import SIGNAL_FIELDS, SIGNALS
@@ -27,6 +28,7 @@ from shopsignals.streaming.runner import (
     DEFAULT_TRIGGER,
     UNTIL_CAUGHT_UP,
     RunningJobs,
+    TableJob,
     start_stream,
     stream_id,
 )
@@ -40,6 +42,53 @@ _LINE_FIELDS = {
 }
 
 
+@dataclass(frozen=True, eq=False)
+class SignalJob:
+    """The ``payload`` that a job decodes, the event ``columns`` it reads, and its ``messages``.
+
+    ``messages`` takes a batch of events and the default topic. The ``name`` finds the job's
+    progress.
+    """
+
+    name: str
+    payload: Mapping[str, str]
+    columns: Sequence[str]
+    messages: Callable[[DataFrame, str], DataFrame]
+    rereads_batch: bool = True
+
+    @classmethod
+    def built_in(cls, name: str) -> "SignalJob":
+        def messages(events: DataFrame, topic: str) -> DataFrame:
+            return SIGNALS[name](events, ["batch_no"], topic)
+
+        payload = payload_schema(name, SIGNAL_FIELDS.get(name, ()))
+        return cls(name, payload, [*_LINE_FIELDS[name], *payload], messages, name == "search")
+
+    @classmethod
+    def from_rule(
+        cls, name: str, schema: str, topic: str, rule: Callable[[DataFrame], DataFrame]
+    ) -> "SignalJob":
+        """A job that publishes to ``topic`` the two columns, key and value, that ``rule`` returns.
+
+        The rule is given each micro-batch whole, as the event table of ``schema`` ('search',
+        'detail' or 'cart') with ``line_id`` and ``batch_no``. Its messages bear the last delivery.
+        """
+        if not re.fullmatch(r"[A-Za-z][\w-]*", name) or name in SIGNALS:
+            raise ValueError(f"{name!r} must be a plain word that no built-in job has as its name")
+
+        def messages(events: DataFrame, _default_topic: str) -> DataFrame:
+            delivery = events.agg(F.max("batch_no")).first()[0]
+            keyed = rule(events).toDF("msg_key", "msg_value")
+            return keyed.select(
+                F.lit(name).alias("job"),
+                F.lit(delivery).cast("int").alias("batch_no"),
+                F.lit(topic).alias("topic"),
+                *(F.col(column).cast("string") for column in keyed.columns),
+            )
+
+        return cls(name, payload_schema(schema), EVENT_COLUMNS[schema], messages)
+
+
 @dataclass(frozen=True)
 class SignalSettings:
     """Where the jobs publish, where they keep their progress, and how often they run."""
@@ -56,47 +105,40 @@ class SignalSettings:
         return cls(TopicFolder(spark, f"{folder}/topic"), f"{folder}/checkpoint", trigger=trigger)
 
 
-def start_signal_jobs(feeds: Mapping[str, Feed], settings: SignalSettings) -> RunningJobs:
-    """Start the named jobs, any of 'search', 'detail' and 'cart', each on its feed.
+def start_signal_jobs(
+    feeds: Mapping[str | SignalJob, Feed],
+    settings: SignalSettings,
+    consumers: Sequence[TableJob] = (),
+) -> RunningJobs:
+    """Start each job on its feed: any of 'search', 'detail', 'cart' and ``SignalJob.from_rule``.
 
-    Jobs that are given the same ``Feed`` all see every line of it, from one stream that parses
-    it once. Every stream has its own checkpoint.
+    Every job is a stream with its own progress, whichever jobs start with it and whichever share
+    its feed. The ``consumers`` follow the settings' topic while the jobs publish, and stop last.
     """
-    jobs_by_feed: dict[Feed, list[str]] = {}
-    for job in sorted(feeds):
-        jobs_by_feed.setdefault(feeds[job], []).append(job)
-    running = RunningJobs([])
-    try:
-        for feed, jobs in jobs_by_feed.items():
-            running.queries.append(_start(jobs, feed, settings))
-    except Exception:
-        running.stop(drain=False)
-        raise
-    return running
-
-
-def _start(jobs: Sequence[str], feed: Feed, settings: SignalSettings) -> StreamingQuery:
-    name = "-".join(jobs)
-    checkpoint = f"{settings.checkpoint}/{name}"
+    jobs = [job if isinstance(job, SignalJob) else SignalJob.built_in(job) for job in feeds]
+    if len({job.name for job in jobs}) < len(jobs):
+        raise ValueError("two jobs cannot have the same name")
+    starters = [partial(_start, job, feed, settings) for job, feed in zip(jobs, feeds.values())]
+    for consumer in consumers:
+        published = settings.destination.subscribe(consumer.spark, settings.topic)
+        starters.append(consumer.starter(published, trigger=settings.trigger))
+    return RunningJobs(starters)
+
+
+def _start(job: SignalJob, feed: Feed, settings: SignalSettings) -> StreamingQuery:
+    checkpoint = f"{settings.checkpoint}/{job.name}"
     if not feed.replayable:
         # A socket cannot go back to a checkpointed offset, so each start is a stream of its own.
         checkpoint += f"-{uuid.uuid4().hex}"
-    schema = {}
-    for job in jobs:
-        schema |= payload_schema(job, SIGNAL_FIELDS.get(job, ()))
-    numbering = [column for column in ("line_id", "batch_no") if column in feed.lines.columns]
-    line_fields = [field for job in jobs for field in _LINE_FIELDS[job]]
-    parsed = decode_payload(split_lines(feed.lines), schema)
-    is_read_twice = len(jobs) > 1 or "search" in jobs
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = _numbered(batch, batch_id)
-        with cached(batch) if is_read_twice else nullcontext():
-            messages = [SIGNALS[job](batch, ["batch_no"], settings.topic) for job in jobs]
-            publisher = f"{name}-{stream_id(batch)}"
-            settings.destination.publish(union_all(messages), publisher, batch_id)
+        with cached(batch) if job.rereads_batch else nullcontext():
+            publisher = f"{job.name}-{stream_id(batch)}"
+            settings.destination.publish(job.messages(batch, settings.topic), publisher, batch_id)
 
-    events = parsed.select(*numbering, *line_fields, *schema)
+    numbering = [column for column in ("line_id", "batch_no") if column in feed.lines.columns]
+    events = decode_payload(split_lines(feed.lines), job.payload).select(*numbering, *job.columns)
     return start_stream(events, publish, checkpoint, settings.trigger)
 
 
@@ -108,7 +150,7 @@ def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
 
 def stream_search_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the search log: per delivery, each user's result lists with the two longest gaps."""
-    return _replay(["search"], Shop(spark, data_dir).table("search_log")).drop("job")
+    return replay_jobs(["search"], Shop(spark, data_dir).table("search_log")).drop("job")
 
 
 def stream_detail_signals(
@@ -124,7 +166,7 @@ def stream_detail_signals(
 
 def stream_cart_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the cart log: per delivery, the distinct products each user added or checked."""
-    return _replay(["cart"], Shop(spark, data_dir).table("cart_log")).drop("job")
+    return replay_jobs(["cart"], Shop(spark, data_dir).table("cart_log")).drop("job")
 
 
 def stream_shared_feed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +176,11 @@ def stream_shared_feed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     lines = shop.table("detail_log").unionByName(shop.table("cart_log"))
-    return _replay(["detail", "cart"], lines)
+    return replay_jobs(["detail", "cart"], lines)
 
 
-def _replay(jobs: Sequence[str], lines: DataFrame) -> DataFrame:
+def replay_jobs(jobs: Sequence[str | SignalJob], lines: DataFrame) -> DataFrame:
+    """What the jobs publish when each delivery of a stored log is one micro-batch."""
     settings = SignalSettings.in_folder(lines.sparkSession, None, AT_ONCE)
     replay = Replay(lines)
     with start_signal_jobs(dict.fromkeys(jobs, Feed(replay.stream)), settings) as running:

@@ -4,11 +4,13 @@ The cluster names it in ``spark.checkpoint.dir``. Whatever is kept there outlive
 any executor.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +23,17 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the shared folder. Only a single-machine session may fall back on a temporary one."""
+    """Return the shared folder.
+
+    Only a single-machine session may fall back on a temporary one, which ends with the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_single_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shopsignals-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -76,18 +82,16 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
-    def is_file(self, path: str) -> bool:
-        return self._system.getFileStatus(self._path(path)).isFile()
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        return self._system.getFileStatus(self._path(path)).getLen()
+    def qualified(self, path: str) -> str:
+        """``path`` made absolute, with its scheme and host."""
+        return self._system.makeQualified(self._path(path)).toString()
 
-    def row_groups(self, path: str) -> int:
-        """How many row groups a Parquet file has; no more tasks than that can share its scan."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        source = parquet.util.HadoopInputFile.fromPath(self._path(path), self._system.getConf())
-        with closing(parquet.ParquetFileReader.open(source)) as reader:
-            return reader.getRowGroups().size()
+    def size(self, path: str) -> int:
+        """The bytes of all the files at or under ``path``."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -95,3 +99,6 @@ class Files:
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)

@@ -1,8 +1,11 @@
 import os
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import pytest
 
 from shopsignals.session import build_session
+from shopsignals.workspace import Files
 from tests.builders import AwkwardShop, write_shop
 
 # Hundreds of tiny queries end before the optimising compiler could pay for itself.
@@ -49,6 +52,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def crash_before_publishing():
+    """A block that ends in a crash when a batch's files are written but do not yet count."""
+
+    @contextmanager
+    def block():
+        with patch.object(Files, "move", side_effect=OSError("power cut")):
+            with pytest.raises(Exception, match="power cut"):
+                yield
+
+    return block
+
+
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

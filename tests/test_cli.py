@@ -4,10 +4,11 @@ import pytest
 
 from shopsignals.catalog import jobs
 from shopsignals.cli import main
-from shopsignals.sinks.topics import TopicFolder
-from shopsignals.streaming.consumers import RecentProducts
+from shopsignals.sinks.tables import FileLoads
+from shopsignals.sinks.topics import Broker, TopicFolder
+from shopsignals.streaming.consumers import MessageConsumer, RecentProducts, TopicFollower
 from tests.builders import at, cart, detail, messages, search, write_shop
-from tests.checking import assert_rows, sql_rows
+from tests.checking import assert_rows, rows_of, sql_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,6 +41,28 @@ def test_signals_resume_from_their_checkpoint(spark, logs, tmp_path):
     assert_rows(TopicFolder(spark, f"{tmp_path}/topic").read(), [("cart", 0, "carts", "7", "2")])
 
 
+def test_signals_run_an_added_job_and_a_consumer(spark, logs, tmp_path):
+    jobs = f"--cart text:{logs} --job shopsignals.streaming.keywords:KEYWORD_JOB=text:{logs}"
+    places = f"--checkpoint {tmp_path}/progress --folder {tmp_path}/topic"
+    main(f"signals {jobs} {places} --decode-to {tmp_path}/out --trigger available-now".split())
+    published = TopicFolder(spark, f"{tmp_path}/topic").read()
+    assert_rows(published.select("job", "msg_value"), [("cart", "2"), ("keywords", "bolt")])
+    assert_rows(
+        TopicFollower(spark, f"{tmp_path}/out").result(), [("product", "7", "2", None, None)]
+    )
+
+
+def test_a_consumer_joins_at_the_latest_offsets_only_once(spark, tmp_path):
+    backlog, later = messages(("7", "backlog"), ("7", "later"))
+    elsewhere = ("signals", 1, 0, at(0), "7", "new partition")
+    command = f"maintain messages parquet:{tmp_path}/*/signal_* --folder {tmp_path}/consumer"
+    for number, arrived in enumerate([[backlog], [later, backlog, elsewhere]]):
+        write_shop(tmp_path / str(number), signal_messages=arrived)
+        main(f"{command} --start latest --trigger available-now".split())
+    consumed = MessageConsumer(spark, f"{tmp_path}/consumer").result()
+    assert_rows(consumed.select("product_id"), [("later",), ("new partition",)])
+
+
 def test_maintain_keeps_a_table(spark, tmp_path):
     shop = write_shop(tmp_path / "shop", signal_messages=messages(("7", "1"), ("7", "2")))
     source, folder = f"parquet:{shop}/signal_*", f"{tmp_path}/recent"
@@ -61,3 +84,39 @@ def test_commands_over_log_files_report_what_they_stored(logs, tmp_path, capsys,
     main([command, str(logs), "--folder", str(tmp_path / "out")])
     report = capsys.readouterr().out.replace(" ", "")
     assert all(f"|{name}|1|" in report for name in ["search", "detail", "cart", *extra])
+
+
+@pytest.fixture
+def servers(tmp_path):
+    """A folder of servers, and a function that appends views to one's ``access.log``."""
+
+    def log_views(server, *products):
+        (tmp_path / "servers" / server).mkdir(parents=True, exist_ok=True)
+        with open(tmp_path / "servers" / server / "access.log", "a") as log:
+            log.writelines(f"{detail(0, '7', [product])}\n" for product in products)
+
+    return tmp_path / "servers", log_views
+
+
+@pytest.mark.parametrize("runs", [["."], ["web1", "web2"]])
+def test_logs_of_one_name_load_side_by_side(spark, servers, tmp_path, runs):
+    root, log_views = servers
+    for server in ("web1", "web2"):
+        log_views(server, "1", "2", "3")
+    for folder in runs:
+        main(f"load {root / folder} --root {root} --folder {tmp_path}/out".split())
+    loaded = FileLoads(spark, f"{tmp_path}/out").read("detail", "file_name string, line_no bigint")
+    expected = [(f"web{server}/access.log", line_no) for server in (1, 2) for line_no in (1, 2, 3)]
+    assert_rows(loaded.select("file_name", "line_no"), expected)
+
+
+def test_the_backfill_sends_exactly_what_is_new(servers, tmp_path, monkeypatch):
+    root, log_views = servers
+    sent = []
+    monkeypatch.setattr(Broker, "publish", lambda _, rows, *a, **k: sent.append(rows_of(rows)))
+    (tmp_path / "broker.json").write_text("{}")
+    places = f"--folder {tmp_path}/out --broker {tmp_path}/broker.json"
+    for server, products in [("web1", "1"), ("web2", "1"), ("web1", "12"), ("web2", "")]:
+        log_views(server, *products)
+        main(f"backfill {root / server} {places}".split())
+        assert sorted(message[-1] for message in sent[-1]) == list(products)

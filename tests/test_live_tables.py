@@ -3,6 +3,7 @@
 import json
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,14 +22,14 @@ from shopsignals.streaming.interest import InterestTable
 from shopsignals.streaming.journeys import ViewSessions, ViewToCart
 from shopsignals.streaming.popularity import ProductWindows, RollingViewers, TypeDemand
 from shopsignals.streaming.recommender import OnlineRecommender, ProductPairs
-from shopsignals.streaming.runner import AT_ONCE
+from shopsignals.streaming.runner import AT_ONCE, stream_defaults
 from tests.builders import at, cart, deliveries, detail, messages, write_shop
 from tests.checking import assert_as_defined, assert_rows, rows_of, sql_rows
 
 
 def run_with_outage(job, *replays):
     """Stop after one batch, fail after the writes of the second, then restart and finish."""
-    job.generation_batches = 2
+    job.fan_in = 2
     streams = [replay.stream for replay in replays]
     apply = job.apply
 
@@ -109,12 +110,9 @@ def test_pair_counts_are_the_same_with_and_without_large_baskets(after_outage):
     assert_rows(without.result(), rows_of(with_large.result()))
 
 
-def test_state_is_kept_in_rocksdb_on_a_cluster(spark, awkward_shop, monkeypatch, tmp_path):
-    monkeypatch.setattr("shopsignals.streaming.runner.is_single_machine", lambda spark: False)
-    replay = Replay(Shop(spark, awkward_shop).table("cart_log"))
-    job = run_with_outage(NewCartPairs(spark, str(tmp_path)), replay)
-    assert_as_defined(job.result(), awkward_shop, "stream_new_cart_pairs")
-    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, after_outage):
+    folder = Path(after_outage("stream_new_cart_pairs").folder)
+    assert list(folder.glob("checkpoint/state/**/*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -125,6 +123,14 @@ def test_cleaned_log_keeps_the_text(after_outage, awkward_shop):
     assert_rows(after_outage("cleaned_log").result(), sql_rows(awkward_shop, kept))
 
 
+def test_cleaned_log_keeps_no_text_in_its_state(spark, after_outage, configure):
+    checkpoint = f"{after_outage('cleaned_log').folder}/checkpoint"
+    configure(stream_defaults(spark, checkpoint))
+    state = spark.read.format("statestore").load(checkpoint)
+    assert "string" not in state.schema.simpleString()
+    assert_rows(state.select(F.length("key.digest")).distinct(), [(32,)])
+
+
 def test_merged_summaries_equal_those_built_at_once(spark, after_outage, awkward_shop):
     at_once = rows_of(approx_rolling_viewers(spark, awkward_shop))
     assert_rows(after_outage("rolling_viewers").result(), at_once)
@@ -159,7 +165,7 @@ def test_a_table_of_many_files_is_streamed_in_several_batches(
     job = ProductWindows(spark)
     for _ in range(2):
         result = job.run(parted.stream("detail_log"))
-    assert job.set_aside.folders().keys() == {0, 1}
+    assert {folder.name for folder in Path(job.set_aside.path).iterdir()} == {"batch-0", "batch-1"}
     assert_as_defined(result, awkward_shop, "stream_product_windows")
     assert_rows(parted.lines("detail"), rows_of(lines))
 
@@ -197,15 +203,15 @@ def test_online_recommender_agrees_with_recounting_from_scratch(after_outage, aw
         arrived = [(user, product) for part, user, product in signals if part == batch_no]
         for user, product in arrived:
             owned[user] |= {product} - {None}
-        trending = best(Counter(product for _, product in arrived if product is not None), 20)
+        popularity = Counter(product for held in owned.values() for product in held)
         for user in {user for user, _ in arrived}:
-            scores = Counter({product: 0 for product, _ in trending})
+            lacking = {product: popularity[product] for product in popularity.keys() - owned[user]}
+            scores = Counter({product: 0 for product, _ in best(lacking, 10)})
             for own in owned[user]:
                 shared = Counter(p for held in owned.values() if own in held for p in held - {own})
-                scores.update({product: users for product, users in best(shared, 20) if users > 1})
+                scores.update({product: users for product, users in shared.items() if users > 1})
             unseen = {product: scores[product] for product in scores.keys() - owned[user]}
             published[batch_no, user] = best(unseen, 10)
-    published = {key: entries for key, entries in published.items() if entries}
 
     job = after_outage("recommender")
     sent = [
@@ -222,6 +228,20 @@ def test_online_recommender_agrees_with_recounting_from_scratch(after_outage, aw
     assert_rows(job.result(), expected)
 
 
+def test_lists_stay_full_and_fresh_until_a_user_has_everything(spark, tmp_path):
+    top, rest = [f"top {n}" for n in range(20)], [f"rest {n:02d}" for n in range(13)]
+    first = [(user, product) for user in "ab" for product in top] + [("c", name) for name in rest]
+    sent = messages(*first, ("d", '{"items":["1"]}'), *(("a", product) for product in rest))
+    shop = Shop(spark, write_shop(tmp_path, signal_messages=sent))
+    replay = Replay(shop.table("signal_messages"), F.expr("greatest(msg_offset - 44, 0) div 10"))
+    job = OnlineRecommender(spark)
+    with job.start(replay.stream, trigger=AT_ONCE) as running:
+        for expected in (rest[:10], rest[10:], []):
+            running.play({replay: 1})
+            served = dict(rows_of(job.serving.read().select("user_id", "products.product_id")))
+            assert served["a"] == expected and served["d"] == sorted(top)[:10]
+
+
 def test_recent_products_keep_only_the_newest_twenty(spark, tmp_path):
     sent = messages(*(("7", str(product)) for product in [*range(25), 0]), ("7", None))
     shop = Shop(spark, write_shop(tmp_path, signal_messages=sent))

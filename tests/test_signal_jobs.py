@@ -1,22 +1,22 @@
 """Operating the signal jobs: feeds, stopping, resuming and broker settings."""
 
 import os
+from contextlib import nullcontext
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from shopsignals.sinks.topics import PUBLISHED_SCHEMA, Broker, kafka_records
-from shopsignals.sources.feeds import (
-    DEFAULT_FEEDS,
-    MESSAGE_SCHEMA,
-    Feed,
-    from_kafka_records,
-    open_feed,
-)
-from shopsignals.streaming.runner import AT_ONCE
-from shopsignals.streaming.signals import SignalSettings, start_signal_jobs
+from shopsignals.functions.payloads import EVENT_COLUMNS, FEEDS
+from shopsignals.sinks.topics import PUBLISHED_SCHEMA, Broker, from_kafka_records, kafka_records
+from shopsignals.sources.feeds import DEFAULT_FEEDS, MESSAGE_SCHEMA, Feed, open_feed
+from shopsignals.sources.folders import LATEST, Intake
+from shopsignals.streaming.archive import LineArchive
+from shopsignals.streaming.consumers import TopicFollower
+from shopsignals.streaming.recovery_drill import FaultyTopic
+from shopsignals.streaming.runner import AT_ONCE, UNTIL_CAUGHT_UP
+from shopsignals.streaming.signals import SignalJob, SignalSettings, start_signal_jobs
 from tests.builders import START, cart, detail, frame, search
 from tests.checking import assert_rows, rows_of
 
@@ -55,6 +55,90 @@ def test_gaps_and_cart_pairs_do_not_carry_over_between_batches(spark, inbox):
     assert_rows(published(settings), [(batch_no, *row) for batch_no in (0, 1) for row in per_batch])
 
 
+def test_a_job_keeps_its_progress_whichever_jobs_share_its_feed(spark, inbox):
+    address, deliver = inbox
+    settings, feed = SignalSettings.in_folder(spark, None, AT_ONCE), open_feed(spark, address)
+    for product, jobs in enumerate([["detail", "cart"], ["cart"], ["detail", "cart"]]):
+        deliver(detail(0, "viewer", [str(product)]), cart(0, "buyer", str(product)))
+        start_signal_jobs(dict.fromkeys(jobs, feed), settings).stop()
+    expected = [(user, product) for user in ("viewer", "buyer") for product in "012"]
+    assert_rows(published(settings).drop("batch_no"), expected)
+
+
+def test_a_failed_attempt_of_an_archive_reaches_no_job(spark, inbox, crash_before_publishing):
+    address, deliver = inbox
+    deliver(detail(0, "7", ["1"]))
+    archive, settings = LineArchive(spark), SignalSettings.in_folder(spark, None, AT_ONCE)
+    for attempt in (crash_before_publishing, nullcontext):
+        with attempt():
+            archive.run(open_feed(spark, address).lines)
+        feed = open_feed(spark, f"parquet:{archive.lines.path}")
+        start_signal_jobs({"detail": feed}, settings).stop()
+    assert_rows(published(settings), [(0, "7", "1")])
+
+
+@pytest.mark.parametrize("schema", FEEDS)
+def test_a_callers_rule_gets_whole_batches_of_typed_events(spark, inbox, schema):
+    def count_lines(events):
+        assert set(events.columns) == {"line_id", "batch_no", *EVENT_COLUMNS[schema]}
+        return events.groupBy("user_id").count()
+
+    address, deliver = inbox
+    deliver(search(0, "7"), cart(0, "7", "1"), "junk")
+    own = SignalJob.from_rule("counter", schema, "counts", count_lines)
+    settings = SignalSettings.in_folder(spark, None, AT_ONCE)
+    for jobs in ([own], ["cart", own]):
+        start_signal_jobs(dict.fromkeys(jobs, open_feed(spark, address)), settings).stop()
+    counts = settings.destination.read().where("job = 'counter'").drop("job")
+    assert_rows(counts, [(0, "counts", "7", "2"), (0, "counts", None, "1")])
+
+
+def test_a_failed_job_stops_no_other_and_can_be_restarted(spark, inbox, tmp_path):
+    address, deliver = inbox
+    deliver(cart(0, "7", "1"))
+    topic = FaultyTopic(spark, f"{tmp_path}/topic", doomed={"cart"})
+    settings = SignalSettings(topic, f"{tmp_path}/checkpoint", trigger=AT_ONCE)
+    feeds, consumer = dict.fromkeys(["cart", "detail"], open_feed(spark, address)), TopicFollower(
+        spark
+    )
+    with start_signal_jobs(feeds, settings, [consumer]) as running:
+        for product in "23":
+            deliver(detail(0, "7", [product]))
+            with pytest.raises(StreamingQueryException, match="RehearsedFailure"):
+                running.catch_up()
+        assert consumer.result().count() == 3
+        assert running.restart_failed() == 1
+    assert_rows(consumer.result().select("product_id"), [("1",), ("2",), ("3",)])
+
+    topic.doomed.add("cart")
+    deliver(cart(0, "7", "4"))
+    with start_signal_jobs(feeds, replace(settings, trigger=UNTIL_CAUGHT_UP)) as running:
+        running.wait(restarts=1)
+    assert topic.read().count() == 4
+
+
+@pytest.mark.parametrize("max_bytes, batches", [(None, 1), (1, 3)])
+def test_a_backlog_is_cut_into_batches_only_on_request(spark, inbox, max_bytes, batches):
+    address, deliver = inbox
+    for _ in range(3):
+        deliver(cart(0, "7", "1"))
+    settings = SignalSettings.in_folder(spark, None, AT_ONCE)
+    feed = open_feed(spark, address, intake=Intake(max_bytes=max_bytes))
+    with start_signal_jobs({"cart": feed}, settings) as running:
+        running.catch_up()
+    assert_rows(published(settings), [(batch_no, "7", "1") for batch_no in range(batches)])
+
+
+def test_intake_settings_become_reader_options(spark, inbox):
+    plain = Broker().consumer_options("a,b", Intake())
+    assert plain["startingOffsets"] == "earliest" and "maxOffsetsPerTrigger" not in plain
+    chosen = Broker().consumer_options("a,b", Intake(start=LATEST, max_records=500))
+    assert chosen == plain | {"startingOffsets": "latest", "maxOffsetsPerTrigger": "500"}
+    assert Intake(file_memory_days=7).folder_options()["maxFileAge"] == "7d"
+    with pytest.raises(ValueError, match="has no offsets"):
+        open_feed(spark, inbox[0], intake=Intake(start=LATEST))
+
+
 def test_stopping_delivers_lines_that_are_waiting_for_the_trigger(spark, inbox):
     address, deliver = inbox
     settings = SignalSettings.in_folder(spark, None, "2 seconds")
@@ -130,6 +214,9 @@ def test_a_failed_start_leaves_no_stream_running(spark, inbox):
     feeds = {job: open_feed(spark, inbox[0]) for job in ("cart", "orders")}
     with pytest.raises(ValueError, match="unknown feed"):
         start_signal_jobs(feeds, SignalSettings.in_folder(spark, None, AT_ONCE))
+    feeds = {"cart": feeds["cart"], "detail": Feed(feeds["cart"].lines.toDF("not_a_line"))}
+    with pytest.raises(AnalysisException):
+        start_signal_jobs(feeds, SignalSettings.in_folder(spark, None, AT_ONCE))
     assert not spark.streams.active
 
 

@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,62 +11,106 @@ from pyspark.sql import functions as F
 
 from shopsignals.functions.payloads import EVENT_COLUMNS
 from shopsignals.plans.stored_logs import backfill_signals, load_events
-from shopsignals.sinks.tables import BatchLog, FileLoads, KeyedTable, combine_by
-from shopsignals.sinks.topics import TopicFolder
+from shopsignals.sinks.keyed import KeyedTable, combine_by
+from shopsignals.sinks.tables import BatchLog, FileLoads
+from shopsignals.sinks.topics import PUBLISHED_SCHEMA, TopicFolder
 from shopsignals.sources.log_files import read_log_files
 from shopsignals.workspace import materialize, shared_folder
 from tests.builders import cart, detail, frame, search
-from tests.checking import assert_rows, plan_of
+from tests.checking import assert_rows, task_metrics
 
 SCHEMA = "key string, amount bigint"
 LINES = "file_name string, line_no bigint, value string"
 
 
-def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
+def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path, crash_before_publishing):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
-    unfinished = frame(spark, SCHEMA, [("half", 0)]).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(f"{tmp_path}/batch=0/attempt=crashed")
+    with crash_before_publishing():
+        log.append(frame(spark, SCHEMA, [("half", 0)]), 0)
+    assert list(tmp_path.glob("*/*.parquet"))
     assert_rows(log.read(), [])
     for _ in range(2):
         log.append(frame(spark, SCHEMA, [("a", 1), ("a", 1)]), 0)
     assert_rows(log.read(), [("a", 1), ("a", 1)])
 
 
-def test_keyed_table_upserts_and_deletes_across_snapshots_and_gaps(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], generation_batches=3)
-    changes = {
-        0: [("a", 1, None), ("b", 1, False), (None, 1, None)],
-        2: [("a", None, True), (None, 2, None)],
-        3: [("b", 3, None)],
-        10: [("a", 4, None), ("b", None, True)],
+def test_a_topic_of_many_batches_is_listed_by_tasks(spark, tmp_path):
+    topic, message = TopicFolder(spark, str(tmp_path)), ("cart", 0, "t", "7", "1")
+    topic.publish(frame(spark, PUBLISHED_SCHEMA, [message]), "cart", 0)
+    for batch_id in range(1, 20_000):
+        (tmp_path / "cart" / f"batch-{batch_id}").mkdir()
+    client = spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as calls:
+        opened = topic.read()
+    assert calls.call_count < 2000
+    assert_rows(opened, [message])
+
+
+def test_keyed_table_upserts_and_deletes_across_merges_and_gaps(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], hash_key="key", fan_in=2)
+    bulk = [(f"old {n}", n) for n in range(5000)]
+    batches = {
+        0: ([*bulk, ("a", 1), ("b", 1, False), (None, 1)], [("a", 1), ("b", 1), (None, 1)]),
+        2: ([("a", None, True), (None, 2)], [("b", 1), (None, 2)]),
+        3: ([("b", 3), *bulk[:50]], [("b", 3), (None, 2)]),
+        7: ([], [("b", 3), (None, 2)]),
+        10: ([("a", 4), ("b", None, True), *bulk], [("a", 4), (None, 2)]),
+        11: ([], [("a", 4), (None, 2)]),
     }
-    for batch_id, rows in changes.items():
-        table.merge(frame(spark, f"{SCHEMA}, deleted boolean", rows), batch_id)
-    assert_rows(table.read(before=0), [])
-    assert_rows(table.read(before=3), [("b", 1), (None, 2)])
-    assert_rows(table.read(before=7), [("b", 3), (None, 2)])
-    assert_rows(table.read(before=10), [("b", 3), (None, 2)])
-    assert_rows(table.read(), [("a", 4), (None, 2)])
+    before = []
+    for batch_id, (changes, after) in batches.items():
+        table.merge(frame(spark, f"{SCHEMA}, deleted boolean", changes).coalesce(1), batch_id)
+        assert_rows(table.read(before=batch_id), before)
+        before = bulk + after
+        assert_rows(table.read(), before)
     assert_rows(table.rows_for(frame(spark, "key string", [(None,), (None,), ("b",)])), [(None, 2)])
-    assert all("generation=3" in path for path in table.read().inputFiles())
+    assert table.superseded() and (tmp_path / "batches-0-10").exists()
 
 
 def test_an_increment_applied_twice_counts_once(spark, tmp_path):
-    summed = combine_by(F.sum)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], summed, generation_batches=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], combine_by(F.sum), fan_in=2)
     for batch_id in (0, 1, 2, 2, 3):
         table.merge(frame(spark, SCHEMA, [("a", 1)]), batch_id)
     assert_rows(table.read(), [("a", 4)])
 
 
-def test_a_lookup_by_time_filters_the_scan(spark, tmp_path):
-    schema = "slot bigint, key string"
-    table = KeyedTable(spark, str(tmp_path), schema, ["slot", "key"], time_key="slot")
-    table.merge(frame(spark, schema, [(-1, "a"), (2, "a"), (2, "b"), (9, "a")]), 0)
-    found = table.rows_for(frame(spark, schema, [(-1, "a"), (2, "a")]))
-    assert "PushedFilters: [In(slot" in plan_of(found)
-    assert_rows(found, [(-1, "a"), (2, "a")])
+def test_only_its_own_superseded_runs_are_removed(spark, tmp_path):
+    for batch_ids in (range(2), range(2, 12)):
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], combine_by(F.sum), fan_in=2)
+        for batch_id in batch_ids:
+            table.merge(frame(spark, SCHEMA, [("a", 1)]), batch_id)
+    left = {folder.name for folder in tmp_path.iterdir()}
+    assert {"batches-0-0", "batches-1-1"} <= left and len(left) <= 8
+    assert_rows(table.read(), [("a", 12)])
+
+
+def test_small_batches_cost_the_same_on_ten_times_the_state(spark, tmp_path):
+    def rows_read_and_written(size):
+        table = KeyedTable(spark, f"{tmp_path}/{size}", SCHEMA, ["key"], hash_key="key", fan_in=2)
+        table.merge(spark.range(size, numPartitions=1).selectExpr("string(id) key", "id amount"), 0)
+
+        def update_one_key():
+            for batch_id in range(1, 6):
+                found = table.rows_for(frame(spark, "key string", [("2",)]), batch_id)
+                table.merge(found.withColumn("amount", F.col("amount") + 10), batch_id)
+
+        tasks = task_metrics(spark, update_one_key)
+        assert table.superseded()
+        assert_rows(table.read().where("key IN ('2', '3')"), [("2", 52), ("3", 3)])
+        read = sum(task.inputMetrics().recordsRead() for task in tasks)
+        return read, sum(task.outputMetrics().recordsWritten() for task in tasks)
+
+    assert rows_read_and_written(300_000) == pytest.approx(rows_read_and_written(30_000), rel=0.2)
+
+
+def test_a_lookup_by_time_filters_the_scan_however_many_slots_it_names(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "slot bigint", ["slot"], time_key="slot")
+    slots = spark.range(-50_000, 50_000, numPartitions=1).toDF("slot")
+    table.merge(slots, 0)
+    wanted = [(-49_000,), *((slot,) for slot in range(0, 6000, 2))]
+    found = table.rows_for(frame(spark, "slot bigint", wanted))
+    tasks = task_metrics(spark, lambda: assert_rows(found, wanted))
+    assert sum(task.inputMetrics().recordsRead() for task in tasks) < 10_000
 
 
 def test_a_failed_load_replaces_nothing(spark, tmp_path):
@@ -86,7 +131,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     files["old.log.gz"] = ["a", "b"]
     configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
     expected = [(name, *numbered) for name in files for numbered in enumerate(files[name], 1)]
-    assert_rows(read_log_files(spark, str(tmp_path)), expected)
+    assert_rows(read_log_files(spark, str(tmp_path), root=str(tmp_path)), expected)
 
 
 def test_reloading_a_file_replaces_its_rows_in_every_table(spark, tmp_path):
@@ -117,6 +162,21 @@ def test_backfilling_a_file_again_leaves_its_messages_once(spark, tmp_path):
         assert_rows(messages.select("job", "msg_value"), [("detail", "1")] * 2 + [("cart", "2")])
 
 
+def test_the_backfill_reads_its_input_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lines = [search(0, "7"), detail(0, "7", ["1"]), cart(0, "7", "2")]
+    stored = frame(spark, LINES, [("a", *numbered) for numbered in enumerate(lines, 1)])
+    topic = TopicFolder(spark, f"{tmp_path}/topic")
+    backfill_signals(stored.mapInArrow(count_reads, LINES), f"{tmp_path}/store", "t", topic)
+    assert topic.read().count() == reads.value == 3
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     folder = Path(shared_folder(spark))
     before = set(folder.glob("*/rdd-*"))
