@@ -1,6 +1,7 @@
 """Word shingles as 64-bit hashes, and the corpus-wide count that shows which of them are shared."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,13 @@ _TALLY = np.dtype([("doc_id", np.int64), ("size", np.int32), ("unshared", np.int
 _PARCEL = {"keys": np.uint32, "owners": np.int64, "repeated": np.uint32, "tallies": _TALLY}
 
 
+class _Route(NamedTuple):
+    """The sorted buckets of some values, and the order of the values that goes with them."""
+
+    buckets: np.ndarray
+    order: np.ndarray
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, its sorted ``shingles``, their number ``size`` and their 128-bit ``digest``."""
 
@@ -48,6 +56,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 def count_shared(docs: DataFrame, width: int) -> DataFrame:
     """Per ``doc_id``: its set's ``size``, and at most how many are ``shared`` with another row.
 
+    ``versions`` counts the id's rows that have words; the size is that of the largest.
     Shingles are dealt to buckets by one half of their hash and compared there by the other, in
     packed arrays. A chance collision can only raise the bound. A shingle that repeats within a
     slice of documents is sent once, so a passage that is everywhere does not swell its buckets.
@@ -59,12 +68,14 @@ def count_shared(docs: DataFrame, width: int) -> DataFrame:
         for batch in bounded(batches, "text", _SLICE_BYTES):
             yield _parcels(batch["doc_id"].to_numpy(), *hash_shingles(batch["text"], width), buckets)
 
+    def compare(parcels: pa.Table) -> pa.Table:
+        tallies = _corrected_tallies(parcels)
+        return pa.table(_packed({"tallies": (tallies, _route(tallies["doc_id"], buckets))}))
+
     parcels = docs.mapInArrow(deal, ", ".join(["bucket long", *(f"{x} binary" for x in _PARCEL)]))
-    tallies = parcels.groupBy("bucket").applyInArrow(_tally, "doc_id long, size int, unshared int")
-    size = F.max("size").cast("long")
-    # The tallies of several rows with one id cannot be told apart, so they bound nothing.
-    unshared = F.when(F.count_if(F.col("size") > 0) == 1, F.sum("unshared")).otherwise(0)
-    return tallies.groupBy("doc_id").agg(size.alias("size"), (size - unshared).alias("shared"))
+    tallies = parcels.groupBy("bucket").applyInArrow(compare, "bucket long, tallies binary")
+    schema = "doc_id long, size long, shared long, versions long"
+    return tallies.groupBy("bucket").applyInArrow(_add_up, schema)
 
 
 def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,36 +105,56 @@ def _parcels(ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, buckets: in
     alone = _occurs_once(hashes)
     single, repeated = hashes[alone], np.unique(hashes[~alone])
     tallies = np.rec.fromarrays([ids, sizes, np.diff(offsets_of(alone)[offsets_of(sizes)])], _TALLY)
-
-    def route(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        targets = (numbers % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(targets, kind="stable")
-        return targets[order], order
-
-    by_key = route(single >> 32)
+    by_key = _route(single >> 32, buckets)
     parts = {
         "keys": (single, by_key),
         "owners": (np.repeat(ids, sizes)[alone], by_key),
-        "repeated": (repeated, route(repeated >> 32)),
-        "tallies": (tallies, route(chain_hash(np.uint64(0), ids.view(np.uint64)))),
+        "repeated": (repeated, _route(repeated >> 32, buckets)),
+        "tallies": (tallies, _route(ids, buckets)),
     }
-    used = np.unique(np.concatenate([to[run_starts(to)] for _, (to, _) in parts.values()]))
+    return _packed(parts)
+
+
+def _route(numbers: np.ndarray, buckets: int) -> _Route:
+    targets = chain_hash(np.uint64(0), numbers.astype(np.uint64)) % buckets
+    targets = targets.astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    return _Route(targets[order], order)
+
+
+def _packed(parts: dict[str, tuple[np.ndarray, _Route]]) -> pa.RecordBatch:
+    """A row for each bucket that gets anything, with its share of every part as one binary value."""
+    routes = (route for _, route in parts.values())
+    used = np.unique(np.concatenate([route.buckets[run_starts(route.buckets)] for route in routes]))
     columns = {"bucket": used.astype(np.int64)}
-    for name, (values, (targets, order)) in parts.items():
-        offsets = np.append(np.searchsorted(targets, used), len(targets))
-        columns[name] = pack(values[order].astype(_PARCEL[name]), offsets)
+    for name, (values, route) in parts.items():
+        offsets = np.append(np.searchsorted(route.buckets, used), len(values))
+        columns[name] = pack(values[route.order].astype(_PARCEL[name]), offsets)
     return pa.record_batch(columns)
 
 
-def _tally(parcels: pa.Table) -> pa.Table:
+def _unpacked(parcels: pa.Table, name: str) -> np.ndarray:
+    return unpack(parcels[name].combine_chunks())[0].view(_PARCEL[name])
+
+
+def _corrected_tallies(parcels: pa.Table) -> np.ndarray:
     """A bucket's tallies, and corrections for the shingles that prove to be shared after all."""
-    keys, owners, repeated, tallies = (
-        unpack(parcels[name].combine_chunks())[0].view(kind) for name, kind in _PARCEL.items()
-    )
+    keys, owners, repeated, tallies = (_unpacked(parcels, name) for name in _PARCEL)
     is_shared = ~_occurs_once(np.concatenate([keys, repeated]))[: len(keys)]
     ids, counts = np.unique(owners[is_shared], return_counts=True)
-    rows = np.concatenate([tallies, np.rec.fromarrays([ids, np.zeros_like(ids), -counts], _TALLY)])
-    return pa.table({name: np.ascontiguousarray(rows[name]) for name in _TALLY.names})
+    return np.concatenate([tallies, np.rec.fromarrays([ids, np.zeros_like(ids), -counts], _TALLY)])
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    tallies = _unpacked(parcels, "tallies")
+    tallies = tallies[np.argsort(tallies["doc_id"])]
+    firsts = np.flatnonzero(run_starts(tallies["doc_id"]))
+    sizes = np.maximum.reduceat(tallies["size"], firsts, dtype=np.int64)
+    versions = np.add.reduceat(tallies["size"] > 0, firsts)
+    # The tallies of several rows with one id cannot be told apart, so they bound nothing.
+    shared = sizes - np.add.reduceat(tallies["unshared"], firsts) * (versions == 1)
+    ids = tallies["doc_id"][firsts]
+    return pa.table({"doc_id": ids, "size": sizes, "shared": shared, "versions": versions})
 
 
 def _occurs_once(values: np.ndarray) -> np.ndarray:
