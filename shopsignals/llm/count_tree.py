@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignals.llm.batches import bounded, lists, offsets_of, ranges, run_starts
+from shopsignals.llm.joins import SideTable
 from shopsignals.workspace import materialize
 
 PAGE_SETS = 512
@@ -70,7 +71,7 @@ def _page_pairs(boxes: DataFrame, threshold: Fraction) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("tree").orderBy("smallest", "page")) - 1
     is_divided = F.count("*").over(Window.partitionBy("tree")) > 1
     numbered = boxes.withColumns({"node": place, "is_divided": is_divided}).where("is_divided")
-    levels = [materialize(numbered.drop("is_divided"))]
+    levels = [SideTable.measure(numbered.drop("is_divided"), ["page"]).rows]
     last_node = levels[0].agg(F.max("node")).first()[0] or 0
     while FAN_OUT ** len(levels) <= last_node:
         levels.append(_parents(levels[-1]))

@@ -2,14 +2,15 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsignals.llm.components import with_least_hub
 from shopsignals.llm.count_tree import link_sets
 from shopsignals.llm.joins import SideTable, unwrap, wrap
 from shopsignals.llm.shingles import count_shared, shingle_sets
-from shopsignals.operators.graphs import EDGE, with_component
 from shopsignals.operators.joins import lookup
+from shopsignals.operators.ranking import top_places
 from shopsignals.workspace import materialize
 
 
@@ -35,20 +36,24 @@ def jaccard_join(
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     counted = materialize(count_shared(texts, width))
     hopeful = counted.where((F.col("size") > 0) & (F.col("shared") >= _least_overlap(least)))
-    chosen = SideTable.measure(hopeful.select("doc_id"), ["doc_id"]).join(texts, "left_semi")
-    members, sets = _distinct_sets(materialize(shingle_sets(chosen, width)))
-
-    links = materialize(link_sets(sets.join(_trees(sets, least), "set_id"), least, groups))
-    classes = members.select("set_id", "copies").where(F.col("doc_id") == F.col("set_id"))
-    classes = with_component(classes, "set_id", links.select("set_id", "root").toDF(*EDGE))
-    totals = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    classes = materialize(classes.join(totals, "set_id", "left"))
-    names = classes.groupBy("component").agg(F.min("set_id").alias("component_id"))
-    named = lookup(members.drop("copies"), lookup(classes, names, ["component"]), ["set_id"])
+    hopeful = SideTable.of_stored(hopeful.select("doc_id", "versions"), ["doc_id"])
+    members = shingle_sets(hopeful.join(texts, "left_semi"), width)
+    if not hopeful.rows.where("versions > 1").isEmpty():
+        members = top_places(members, ["doc_id"], [F.desc("size"), "digest"], 1).drop("place")
+    members = materialize(members)
+    sets = materialize(_distinct_sets(members))
+
+    trees = SideTable.of_stored(_trees(sets, least), ["set_id"])
+    links = link_sets(trees.join(sets.drop("digest"), "inner"), least, groups)
+    linked = links.groupBy("set_id").agg(
+        F.collect_set("root").alias("hubs"), F.sum("n_links").alias("n_links")
+    )
+    classes = sets.join(with_least_hub(linked, "component_id"), "set_id", "left")
+    named = lookup(members.select("doc_id", "digest"), classes.drop("size"), ["digest"])
     return counted.join(named, "doc_id", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
-        "coalesce(component_id, doc_id) AS component_id",
+        "coalesce(component_id, set_id, doc_id) AS component_id",
         "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
     )
 
@@ -76,16 +81,13 @@ def _least_overlap(threshold: Fraction) -> Column:
     return F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom}")
 
 
-def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each document's ``set_id``, which is the least id with its set, and each such set once."""
-    digests = sets.groupBy("doc_id").agg(F.max(F.struct("size", "digest"))["digest"].alias("digest"))
-    classes = digests.groupBy("digest").agg(
-        F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
+def _distinct_sets(members: DataFrame) -> DataFrame:
+    """Each set once, with its number of ``copies`` and the least of their ids as ``set_id``."""
+    return members.groupBy("digest", "size").agg(
+        F.min("doc_id").alias("set_id"),
+        F.count("*").alias("copies"),
+        F.first("shingles").alias("shingles"),
     )
-    members = materialize(lookup(digests, classes, ["digest"]))
-    firsts = SideTable.measure(members.where("doc_id = set_id"), ["doc_id", "digest"])
-    distinct = firsts.join(sets, "inner").dropDuplicates(["set_id"])
-    return members.drop("digest"), materialize(distinct.drop("doc_id", "digest"))
 
 
 def _trees(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -97,13 +99,11 @@ def _trees(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").count().where("count > 1")
-    shared = lookup(postings, frequencies, ["shingle"]).groupBy("set_id", "size")
-    ordered = shared.agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
-    spare = F.greatest(F.size("shared") - _least_overlap(threshold) + 1, F.lit(0)).cast("int")
-    leading = ordered.select("set_id", F.explode(F.slice("shared.shingle", 1, spare)).alias("shingle"))
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
+    shared = lookup(postings, frequencies, ["shingle"])
+    shared = shared.withColumn("left", F.row_number().over(commonest_first))
+    leading = shared.where(F.col("left") >= _least_overlap(threshold)).select("set_id", "shingle")
     leading = materialize(leading)
-    hubs = leading.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count("*").alias("holders"))
-    ties = lookup(leading, hubs.where("holders > 1"), ["shingle"]).select("set_id", "hub")
-    ties = materialize(ties.distinct())
-    tied = with_component(ties.select("set_id").distinct(), "set_id", ties.toDF(*EDGE))
-    return tied.select("set_id", F.col("component").alias("tree"))
+    hubs = leading.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count("*").alias("sets"))
+    ties = lookup(leading, hubs.where("sets > 1"), ["shingle"])
+    return with_least_hub(ties.groupBy("set_id").agg(F.collect_set("hub").alias("hubs")), "tree")

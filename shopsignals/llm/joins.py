@@ -12,6 +12,7 @@ from shopsignals.workspace import materialize
 BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 64
 _SALTS = 32
+_TASK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -25,9 +26,14 @@ class SideTable:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "SideTable":
         """Compute ``rows`` once into the shared folder and add up their size."""
-        rows = materialize(rows)
+        return cls.of_stored(materialize(rows), keys)
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str]) -> "SideTable":
+        """Add up the size of rows that are cheap to read again."""
         row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-        return cls(rows, keys, rows.agg(F.sum(row_bytes)).first()[0] or 0)
+        size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+        return cls(rows.coalesce(size // _TASK_BYTES + 1), keys, size)
 
     def attach(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Left-join to ``rows``. In a shuffle, ``spread_by`` salts the rows of a hot key."""
