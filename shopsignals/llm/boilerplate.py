@@ -21,7 +21,8 @@ def drop_boilerplate(
 
     Returns every row with all its columns, and ``n_lines`` and ``n_dropped``, which replace columns
     of those names. A line must also be on ``min_pages`` pages, or a small host would lose all it
-    has. Lines end at ``\\n`` and are compared by a 64-bit hash, without the white space around them.
+    has. Lines end at ``\\n`` and are compared by a 64-bit hash, without the white space around
+    them.
 
     A line counts once per page and a repeated row is a page of its own. Pages without a host form
     one site. Blank lines stay, a null text stays null and has no lines, and a page that loses every

@@ -50,7 +50,8 @@ def encode(docs: DataFrame, ranks: Ranks, text: str = "text", packed: bool = Fal
         encoder = Encoder(*shared.value, pretokenizer)
         for batch in bounded(batches, text, _SLICE_SIZE):
             ids, starts, offsets = encoder.encode(batch[text])
-            columns = pa.array(np.diff(offsets)), as_column(ids, offsets), as_column(starts, offsets)
+            counts = pa.array(np.diff(offsets))
+            columns = counts, as_column(ids, offsets), as_column(starts, offsets)
             for name, column in zip(added.names, columns):
                 batch = batch.append_column(name, column)
             yield batch.drop_columns([text])

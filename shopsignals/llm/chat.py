@@ -37,10 +37,11 @@ def format_chats(
     system turn, if it has one, and repeats up to ``history_tokens`` of the turns before its new
     ones. ``count_tokens`` is given a written turn and may also use other columns of ``turns``.
 
-    Returns ``conv_id``; ``position``, which orders its windows; ``text``; ``n_tokens``; ``new_from``,
-    the code point at which the new turns begin; and ``loss_spans``, the ``start`` and ``end`` of each
-    new assistant text. Nothing is ever cut: a window exceeds ``max_tokens``, and is ``over_budget``,
-    only if one turn does so beside the system turn, or if that turn takes over half of the budget.
+    Returns ``conv_id``; ``position``, which orders its windows; ``text``; ``n_tokens``;
+    ``new_from``, the code point at which the new turns begin; and ``loss_spans``, the ``start`` and
+    ``end`` of each new assistant text. Nothing is ever cut: a window exceeds ``max_tokens``, and is
+    ``over_budget``, only if one turn does so beside the system turn, or if that turn takes over
+    half of the budget.
 
     A null role or text is empty. Rows without a ``conv_id`` form one conversation. Turns are in
     the order of ``turn``, null last, then of role and text; a repeated row is a further turn.
@@ -135,13 +136,14 @@ def _written(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Data
 def _with_positions(turns: DataFrame) -> DataFrame:
     """Add the ``system`` turn and each turn's ``start``, in tokens from the end of that turn."""
     in_order = Window.partitionBy("slice.conv_id").orderBy(F.asc_nulls_last("slice.number"))
+    system = F.when(F.col("role") == SYSTEM_ROLE, F.col("written"))
     slices = turns.where("before = 0").select(
         "slice",
         (F.sum("total").over(in_order) - F.col("total")).alias("offset"),
-        F.first(F.when(F.col("role") == SYSTEM_ROLE, F.col("written"))).over(in_order).alias("system"),
+        F.first(system).over(in_order).alias("system"),
     )
-    start = F.col("offset") + F.col("before") - _system_tokens()
-    return turns.join(slices, "slice").select("slice.conv_id", "system", start.alias("start"), "written")
+    start = (F.col("offset") + F.col("before") - _system_tokens()).alias("start")
+    return turns.join(slices, "slice").select("slice.conv_id", "system", start, "written")
 
 
 def _spans(turns: DataFrame, history: int) -> DataFrame:
@@ -151,9 +153,8 @@ def _spans(turns: DataFrame, history: int) -> DataFrame:
     start and is history in the next, so a cell gathers a bounded list. If its last turn overhangs
     the budget, that turn becomes a span of its own.
     """
-    stride = f"(room - {history})"
-    cells = f"sequence(greatest(start - {history}, 0) DIV {stride}, greatest(start, 0) DIV {stride})"
-    dealt = turns.select("*", F.posexplode(F.expr(cells)).alias("repeat", "cell"))
+    cells = (F.expr(f"greatest(start - {back}, 0) DIV (room - {history})") for back in (history, 0))
+    dealt = turns.select("*", F.posexplode(F.sequence(*cells)).alias("repeat", "cell"))
     gathered = dealt.groupBy("conv_id", "room", "cell").agg(
         F.first("system").alias("system"),
         F.sort_array(F.collect_list(F.struct("start", "written"))).alias("turns"),
@@ -167,7 +168,8 @@ def _spans(turns: DataFrame, history: int) -> DataFrame:
             array((opening AS first, last AS end), (last AS first, closing AS end)),
             array((opening AS first, closing AS end))))
     """
-    return gathered.where("opening IS NOT NULL").selectExpr("conv_id", "room", "system", "turns", spans)
+    with_new_turns = gathered.where("opening IS NOT NULL")
+    return with_new_turns.selectExpr("conv_id", "room", "system", "turns", spans)
 
 
 def _assemble(turns: Column, first_new: Column) -> Column:

@@ -1,11 +1,11 @@
 """Training of a hashed maximum-entropy language model on a corpus, and the scoring of texts.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. They
-are told apart by a 64-bit hash. Only fixed-size tables go to the driver or are broadcast: the
+are told apart by a 64-bit hash. Only fixed-size tables are collected or broadcast: the
 weights and the most frequent words. The counts of all other words stay in a DataFrame.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,15 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopsignals.llm.batches import (
-    Words,
-    bounded,
-    hash_words,
-    lists,
-    offsets_of,
-    pack,
-    unpack,
-)
+from shopsignals.llm.batches import Words, bounded, hash_words, lists, offsets_of, pack, unpack
 from shopsignals.llm.maxent import LEAVES, WIDTH, Softmax, Tokens, context_hashes
 from shopsignals.sinks.tables import write_table
 from shopsignals.workspace import materialize
@@ -63,7 +55,9 @@ class LanguageModel:
         return cls.from_counts(spark.read.parquet(f"{path}/counts"), frequent_words, weights)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, frequent_words: int, weights: np.ndarray) -> "LanguageModel":
+    def from_counts(
+        cls, counts: DataFrame, frequent_words: int, weights: np.ndarray
+    ) -> "LanguageModel":
         n_tokens, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
         frequent = _most_frequent(counts, frequent_words)
         return cls(counts, n_tokens or 0, n_distinct, frequent, weights)
@@ -120,7 +114,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     n_unknown = F.col("n_rare") - F.coalesce("n_found", F.lit(0))
     log_counts = F.col("log_counts") + F.coalesce("log_found", F.lit(0.0))
-    base = log_counts + n_unknown * np.log10(SMOOTHING) - F.col("n_tokens") * np.log10(model.total_mass)
+    log_counts += n_unknown * np.log10(SMOOTHING)
+    base = log_counts - F.col("n_tokens") * np.log10(model.total_mass)
     narrow = scored.withColumn("n_rare", F.size("rare")).drop("rare")
     return narrow.join(found, "row", "left").select(
         "doc_id",
@@ -150,37 +145,43 @@ def _broadcast(model: LanguageModel) -> Broadcast:
 
 def _mean_change(texts: DataFrame, model: LanguageModel, rate: float) -> np.ndarray:
     """Train in every task and average the changes block by block, so no task receives them all."""
-    shared = _broadcast(model)
-    block_size = _BLOCK_ROWS * WIDTH
+    shared, n_blocks = _broadcast(model), len(model.weights) // _BLOCK_ROWS
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *vocabulary, weights = shared.value
         local = _LocalModel(*vocabulary, weights.copy())
         tokens = sum(local.learn(b["text"], rate) for b in bounded(batches, "text", _SLICE_BYTES))
-        changes = (local.softmax.weights - weights).astype(np.float16).reshape(-1, block_size)
-        blocks = np.flatnonzero(changes.any(axis=1))
-        packed = pack(changes[blocks].ravel(), np.arange(len(blocks) + 1) * block_size)
-        yield pa.record_batch({"block": blocks, "tokens": np.full(len(blocks), tokens), "change": packed})
+        changes = (local.softmax.weights - weights).reshape(n_blocks, -1)
+        yield _change_rows(changes, tokens * changes.any(axis=1))
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, totals = np.zeros(shape), np.zeros(shape[0])
-        for batch in batches:
-            changes = unpack(batch["change"])[0].view(np.float16).reshape(-1, block_size)
-            for block, tokens, change in zip(batch["block"].to_numpy(), batch["tokens"].to_numpy(), changes):
-                sums[block] += tokens * change.astype(np.float64)
-                totals[block] += tokens
-        blocks = np.flatnonzero(totals)
-        means = (sums[blocks] / totals[blocks, None]).astype(np.float32)
-        yield pa.record_batch({"block": blocks, "change": pack(means.ravel(), np.arange(len(blocks) + 1) * block_size)})
-
-    shape = (model.weights.size // block_size, block_size)
-    changes = texts.mapInArrow(train, "block long, tokens long, change binary")
-    means = changes.repartition("block").mapInArrow(average, "block long, change binary").toArrow()
+        yield _change_rows(*_mean_of_rows(batches, n_blocks))
+
+    schema = "block long, tokens long, change binary"
+    means = texts.mapInArrow(train, schema).repartition("block").mapInArrow(average, schema)
+    change, _ = _mean_of_rows(means.toArrow().to_batches(), n_blocks)
     shared.unpersist()
-    change = np.zeros(shape, np.float32)
-    values = unpack(means["change"].combine_chunks())[0].view(np.float32)
-    change[means["block"].to_numpy()] = values.reshape(-1, block_size)
-    return change.reshape(model.weights.shape)
+    return change.astype(np.float32).reshape(model.weights.shape)
+
+
+def _change_rows(changes: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+    """A row for each block of weights that any ``tokens`` have changed, in half precision."""
+    blocks = np.flatnonzero(tokens)
+    offsets = np.arange(len(blocks) + 1) * changes.shape[1]
+    packed = pack(changes[blocks].astype(np.float16).ravel(), offsets)
+    return pa.record_batch({"block": blocks, "tokens": tokens[blocks], "change": packed})
+
+
+def _mean_of_rows(rows: Iterable[pa.RecordBatch], n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each block's change, averaged by tokens, and the sum of those."""
+    sums, totals = np.zeros((n_blocks, _BLOCK_ROWS * WIDTH)), np.zeros(n_blocks, np.int64)
+    for batch in rows:
+        blocks, weights = batch["block"].to_numpy(), batch["tokens"].to_numpy()
+        changes = unpack(batch["change"])[0].view(np.float16).reshape(-1, sums.shape[1])
+        for block, tokens, change in zip(blocks, weights, changes):
+            sums[block] += tokens * change.astype(np.float64)
+            totals[block] += tokens
+    return sums / np.maximum(totals, 1)[:, None], totals
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -68,7 +68,9 @@ _PARAGRAPHS = {
         "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
         "persons to whom the Software is furnished to do so, subject to the following conditions:"
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    ),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 

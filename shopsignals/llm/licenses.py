@@ -32,9 +32,9 @@ def scan_licenses(
     reaches ``threshold``; ties go to the first licence by name. Templates whose size rules that out
     are never compared, and neither are passages without a word that a match would need.
 
-    Adds or replaces ``matches`` (``license``, ``dice``, ``passage``; best first), the sorted distinct
-    ``licenses``, and the best match's ``license`` and ``dice``. A null or empty text, like any other
-    without a match, has empty lists and nulls there. Each row is scanned on its own.
+    Adds or replaces ``matches`` (``license``, ``dice``, ``passage``; best first), the sorted
+    distinct ``licenses``, and the best match's ``license`` and ``dice``. A null or empty text, like
+    any other without a match, has empty lists and nulls there. Each row is scanned on its own.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -88,7 +88,8 @@ def _template_words(text: str) -> list[str]:
 
 def _bigrams(words: Column) -> Column:
     seconds = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(seconds, lambda word, at: F.concat_ws(" ", words[at], word)))
+    pairs = F.transform(seconds, lambda word, at: F.concat_ws(" ", words[at], word))
+    return F.array_distinct(pairs)
 
 
 def _least_share(threshold: float) -> float:

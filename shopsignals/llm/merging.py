@@ -1,4 +1,4 @@
-"""Pair merging: join the adjacent tokens of least rank, leftmost first, until no pair has a rank."""
+"""Pair merging: join the adjacent tokens of least rank, leftmost first, while any have one."""
 
 import heapq
 from collections.abc import Iterator, Mapping
@@ -17,8 +17,8 @@ _NO_RANK = np.iinfo(np.int32).max
 
 def pair_table(ranks: Ranks) -> np.ndarray:
     """Rows of two ids and the id of their bytes joined, for every way to cut a token in two."""
-    cuts = ((token[:at], token[at:], rank) for token, rank in ranks.items() for at in range(1, len(token)))
-    pairs = [(ranks[a], ranks[b], rank) for a, b, rank in cuts if a in ranks and b in ranks]
+    cuts = ((token[:at], token[at:]) for token in ranks for at in range(1, len(token)))
+    pairs = [(ranks[a], ranks[b], ranks[a + b]) for a, b in cuts if a in ranks and b in ranks]
     return np.array(pairs, np.int32).reshape(-1, 3)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopsignals.llm.columns import word_count
 from shopsignals.llm.joins import SideTable, unwrap, wrap
 from shopsignals.operators.joins import lookup
+from shopsignals.operators.ranking import with_overall_place
 from shopsignals.workspace import materialize
 
 # A source's cut-off among its 63-bit draws is found in the leading 14 bits first, then in the rest.
@@ -30,9 +31,10 @@ def mix_sources(
     source's size and the excess goes to the others by weight. Every document is taken once per
     whole epoch. A seeded order fills the fractional epoch to within half a document of the target.
 
-    Adds or replaces ``size``, ``source_size``, ``target``, ``copies`` and ``taken``. Null is a source
-    like any other. A source without a positive weight or without any size gets nothing. Rows that
-    share a ``doc_id``, null included, all count and are drawn together. Partitioning has no effect.
+    Adds or replaces ``size``, ``source_size``, ``target``, ``copies`` and ``taken``. Null is a
+    source like any other. A source without a positive weight or without any size gets nothing. Rows
+    that share a ``doc_id``, null included, all count and are drawn together. Partitioning has no
+    effect.
     """
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("budget_share must not be negative and max_epochs must be positive")
@@ -66,9 +68,10 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """Deal out ``cycle`` as ``weight`` to the sources in code-point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.get(F.lit(list(cycle)), place % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = materialize(docs.select("source").distinct())
+    placed = with_overall_place(sources, [F.asc_nulls_last("source")], "place")
+    weight = F.get(F.lit(list(cycle)), ((F.col("place") - 1) % len(cycle)).cast("int"))
+    return placed.select("source", weight.alias("weight"))
 
 
 def _water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:

@@ -30,7 +30,7 @@ def nearest_neighbours(
     tuning_queries: int = 200,
     seed: int = 0,
 ) -> DataFrame:
-    """Each query's ``k`` best matches found: ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
+    """Each query's ``k`` best matches: ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``. Every vector is indexed by its direction in
     ``tables`` cross-polytope tables with about ``bucket_rows`` per bucket. The number of buckets to
@@ -48,7 +48,8 @@ def nearest_neighbours(
     query_dimensions = waiting.agg(F.max(F.size("vector"))).first()[0]
     if not count or not query_dimensions:
         return _ranked(vectors.sparkSession.createDataFrame([], _MATCH_SCHEMA), k)
-    hashing = CrossPolytopeHash(max(dimensions, query_dimensions), tables, count // bucket_rows, seed)
+    dimensions = max(dimensions, query_dimensions)
+    hashing = CrossPolytopeHash(dimensions, tables, count // bucket_rows, seed)
     sample = waiting.orderBy(F.xxhash64("id", F.lit(seed))).limit(tuning_queries).toArrow()
     probes = _probes_for_recall(vectors, sample, hashing, k, recall)
     index = materialize(_with_cells(vectors, hashing, 1))
@@ -68,7 +69,7 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     is_nonzero = F.exists("vector", lambda value: value != 0)
-    named = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    named = rows.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
     return named.where(F.col("id").isNotNull() & is_finite & is_nonzero)
 
 
@@ -123,7 +124,8 @@ def _rerank_cells(index: DataFrame, probing: DataFrame, k: int, width: int) -> D
     entries = entries.select("id", "vector", "side", F.explode("cells").alias("cell"))
     counts = (F.count_if(F.col("side") == side) for side in sides)
     grids = entries.groupBy("cell").agg(*(F.ceil(count / BLOCK_ROWS) for count in counts))
-    crowded = grids.toDF("cell", "row_blocks", "query_blocks").where("greatest(row_blocks, query_blocks) > 1")
+    grids = grids.toDF("cell", "row_blocks", "query_blocks")
+    crowded = grids.where("greatest(row_blocks, query_blocks) > 1")
     entries = SideTable.measure(crowded, ["cell"]).attach(entries, spread_by="id")
 
     def blocks_of(side: str) -> Column:
@@ -145,11 +147,13 @@ def _rerank_cells(index: DataFrame, probing: DataFrame, k: int, width: int) -> D
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     """A match found in several tables has the very same score, and so takes a single rank."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = matches.select("query_id", F.dense_rank().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k).distinct()
+    rank = F.dense_rank().over(best_first).alias("rank")
+    return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
-def _best_matches(queries: pa.RecordBatch, stored: pa.RecordBatch, k: int, width: int) -> pa.RecordBatch:
+def _best_matches(
+    queries: pa.RecordBatch, stored: pa.RecordBatch, k: int, width: int
+) -> pa.RecordBatch:
     """Each query's ``k`` best among ``stored``.
 
     The rounding of a matrix product depends on the block, so it only picks the contenders. Their

@@ -78,7 +78,7 @@ class Pretokenizer:
         number = {function: index for index, function in enumerate(functions)}
         self._inner = np.array([number[function] for function in inner], np.int32)
         self._opening = np.array([number[function] for function in opening], np.int32)
-        self._then = np.array([[number[then(a, b)] for b in functions] for a in functions], np.int32)
+        self._then = np.int32([[number[then(a, b)] for b in functions] for a in functions])
         self._outcome = np.array([function[CLOSED] for function in functions], np.uint8)
 
     def piece_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

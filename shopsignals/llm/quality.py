@@ -11,7 +11,7 @@ from shopsignals.llm.robust import chi_square_quantile, fit_mcd
 from shopsignals.workspace import materialize
 
 _WINDOW_WORDS = 5
-_COUNTED_CHARACTERS = {
+_CHARACTERS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_digits": r"[0-9]",
     "n_capitals": r"\p{Lu}",
@@ -88,7 +88,7 @@ def text_statistics(text: Column | str) -> Column:
             "n_repeat_words": bind(_window_hashes(words), _words_in_repeats),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            **{name: F.regexp_count(text, F.lit(kind)) for name, kind in _COUNTED_CHARACTERS.items()},
+            **{name: F.regexp_count(text, F.lit(kind)) for name, kind in _CHARACTERS.items()},
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 

@@ -24,8 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page without the lines that its host repeats."""
     pages = read_table(spark, data_dir, "pages")
-    texts = pages.select("page_id", host_of("url").alias("host"), visible_text("html").alias("text"))
-    return drop_boilerplate(texts)
+    host, text = host_of("url").alias("host"), visible_text("html").alias("text")
+    return drop_boilerplate(pages.select("page_id", host, text))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """Encode and decode every document, and give the SHA-256 of its ids and of the decoded bytes."""
+def token_round_trip(
+    spark: SparkSession, data_dir: str, ranks_path: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, and give the SHA-256 of its ids and decoded bytes."""
     ranks = bpe.load_ranks(ranks_path)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = bpe.encode(docs, ranks, packed=True).drop("token_offsets")
@@ -90,6 +92,11 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as windows of text, each with the spans that bear the loss."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, read the windows back, and digest each one's turns and loss text.
 

@@ -63,7 +63,7 @@ def fit_mcd(
     edge = chi_square_quantile(support, len(features))
     consistency = support / chi_square_cdf(edge, len(features) + 2)
 
-    means = points.groupBy(*keys).agg(*(F.expr(f"avg({m}) AS {name}") for name, m in moments.items()))
+    means = points.groupBy(*keys).agg(*_averages(moments))
     start = means.select(*keys, _estimate(list(least_spreads.values()), scale=0.0))
     fit = RobustFit(SideTable.measure(start, keys), features)
     estimate = _estimate(list(least_spreads.values()), consistency)
@@ -76,6 +76,10 @@ def fit_mcd(
     return fit
 
 
+def _averages(moments: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"avg({moment}) AS {name}") for name, moment in moments.items()]
+
+
 def _nearest_moments(
     points: DataFrame, keys: Sequence[str], moments: Mapping[str, str], support: float
 ) -> DataFrame:
@@ -84,7 +88,7 @@ def _nearest_moments(
     bands = points.groupBy(*keys, band.alias("band")).agg(
         F.count("*").alias("n"),
         F.max("log_det").alias("log_det"),
-        *(F.expr(f"avg({moment}) AS {name}") for name, moment in moments.items()),
+        *_averages(moments),
     )
     group = Window.partitionBy(*keys)
     nearer = F.sum("n").over(group.orderBy("band")) - F.col("n")
@@ -131,5 +135,6 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 100.0 + 4 * degrees
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        is_below = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if is_below else (low, middle)
     return high

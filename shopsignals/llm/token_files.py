@@ -22,14 +22,15 @@ def document_lengths(
 ) -> DataFrame:
     """Find every document in the files under ``path``, which are bare arrays of ``dtype`` ids.
 
-    Returns ``file``, ``doc_no`` from 0 in that file, the token offset ``start``, ``n_tokens`` without
-    the separator, and whether the document is ``terminated`` by one. Blocks are searched apart from
-    each other, so a file of any size is shared among tasks and no token is shuffled. A prefix scan
-    over one row per block then says where the document that is open at a block's start began.
+    Returns ``file``, ``doc_no`` from 0 in that file, the token offset ``start``, ``n_tokens``
+    without the separator, and whether the document is ``terminated`` by one. Blocks are searched
+    apart from each other, so a file of any size is shared among tasks and no token is shuffled. A
+    prefix scan over one row per block then says where the document that is open at a block's start
+    began.
 
     Adjacent separators enclose an empty document. Tokens after a file's last separator are a
-    document that is not terminated. An empty file has none, and a trailing part of an id is ignored.
-    Outside ``RANGED_SCHEMES`` Spark reads each file whole, which limits a file to 2 GB.
+    document that is not terminated. An empty file has none, and a trailing part of an id is
+    ignored. Outside ``RANGED_SCHEMES`` Spark reads each file whole, which limits a file to 2 GB.
     """
     kind = np.dtype(dtype)
     if block_tokens < 1 or not np.iinfo(kind).min <= separator <= np.iinfo(kind).max:
@@ -40,8 +41,8 @@ def document_lengths(
             for row, block in enumerate(batch.to_pylist()):
                 first, total = block["first"], block["file_tokens"]
                 count = min(block_tokens, total - first)
-                data = block["content"] or _read(block["file"], first * kind.itemsize, count * kind.itemsize)
-                tokens = np.frombuffer(data, kind, count)
+                span = first * kind.itemsize, count * kind.itemsize
+                tokens = np.frombuffer(block["content"] or _read(block["file"], *span), kind, count)
                 ends = first + np.flatnonzero(tokens == separator)
                 if first + count == total and tokens[-1] != separator:
                     ends = np.append(ends, total)
@@ -90,7 +91,9 @@ def _stitch(blocks: DataFrame) -> DataFrame:
     )
     documents = """
         inline(transform(ends, (end, i) -> (
-            docs_before + i AS doc_no, coalesce(get(ends, i - 1), last_end) + 1 AS start, end AS end)))
+            docs_before + i AS doc_no,
+            coalesce(get(ends, i - 1), last_end) + 1 AS start,
+            end AS end)))
     """
     found = blocks.join(carried, ["file", "first"]).selectExpr("file", "file_tokens", documents)
     return found.selectExpr(
