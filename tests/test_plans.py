@@ -13,7 +13,7 @@ from shopsignals.plans import products, signals
 from shopsignals.sinks.tables import consume
 from shopsignals.workspace import materialize
 from tests.builders import frame
-from tests.checking import assert_rows, plan_of, task_metrics
+from tests.checking import assert_rows, largest_task, plan_of, task_metrics
 
 ROWS = 60_000
 
@@ -36,28 +36,6 @@ def test_top_lists_are_cut_before_their_shuffle(spark, awkward_shop, job):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(job(spark, awkward_shop)))
 
 
-@pytest.fixture
-def small_partitions(configure):
-    """Scales Spark's size limits down, so that a test's rows behave like a large table."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "24",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        }
-    )
-
-
-def largest_task(spark, run) -> int:
-    """The most shuffled rows that any one task reads while the frame from ``run`` is computed."""
-    tasks = task_metrics(spark, lambda: consume(run()))
-    return max(task.shuffleReadMetrics().recordsRead() for task in tasks)
-
-
 # A third of the rows: one user over many hours, copies of one line, or junk without user and time.
 HOT_THIRDS = {
     "user": ("'hot'", "id * 7000"),
