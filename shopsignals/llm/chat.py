@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignals.llm.columns import or_empty
+from shopsignals.llm.joins import SideTable
+from shopsignals.workspace import materialize
 
 SYSTEM_ROLE, TARGET_ROLE = "system", "assistant"
 TURN_START, ROLE_END, TURN_END = "### ", ":\n", "</turn>\n"
@@ -18,6 +20,7 @@ _TEXT_CODES = {"\\": "\\b", "###": "\\h", "</turn>": "\\e"}
 _ROLE_CODES = {**_TEXT_CODES, "\n": "\\n"}
 # Prefix sums run within slices of this many turn numbers, and then over the slices' totals.
 SLICE_TURNS = 1024
+CROWDED_SLICE_ROWS = 4096
 
 
 def estimate_tokens(text: Column) -> Column:
@@ -108,7 +111,7 @@ def _system_tokens() -> Column:
 def _written(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     """Each turn as ``written``, with the tokens ``before`` it in its ``slice`` and in all of it."""
     # A struct is never null and equals another with the same nulls, so it joins on any input.
-    key = F.struct("conv_id", F.expr(f"bigint(turn) DIV {SLICE_TURNS}").alias("number"))
+    key = F.expr(f"struct(conv_id, bigint(turn) DIV {SLICE_TURNS} AS number, 0 AS part)")
     rows = turns.select(
         key.alias("slice"),
         "turn",
@@ -116,7 +119,7 @@ def _written(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Data
         or_empty("text").alias("text"),
         F.greatest(count_tokens(_turn_text()), F.lit(1)).cast("long").alias("tokens"),
     )
-    in_order = Window.partitionBy("slice").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy("slice").orderBy(*_turn_order())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     written = F.struct(
@@ -124,7 +127,7 @@ def _written(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Data
         "tokens",
         F.when(F.col("role") == TARGET_ROLE, F.length(_header())).alias("target_from"),
     )
-    return rows.select(
+    return _divide_crowded(rows).select(
         "slice",
         "role",
         written.alias("written"),
@@ -133,9 +136,26 @@ def _written(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Data
     )
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+
+
+def _divide_crowded(rows: DataFrame) -> DataFrame:
+    """Cut the slices in which very many rows share their turn numbers into consecutive parts."""
+    crowded = rows.groupBy("slice").count().where(F.col("count") > CROWDED_SLICE_ROWS)
+    crowded = SideTable.measure(crowded, ["slice"])
+    if not crowded.size_bytes:
+        return rows
+    rows = crowded.attach(rows.withColumn("row", F.monotonically_increasing_id()), spread_by="row")
+    ranges = rows.where("count IS NOT NULL").repartitionByRange("slice", *_turn_order(), "row")
+    parts = ranges.withColumn("slice", F.col("slice").withField("part", F.spark_partition_id()))
+    return rows.where("count IS NULL").unionByName(materialize(parts)).drop("row", "count")
+
+
 def _with_positions(turns: DataFrame) -> DataFrame:
     """Add the ``system`` turn and each turn's ``start``, in tokens from the end of that turn."""
-    in_order = Window.partitionBy("slice.conv_id").orderBy(F.asc_nulls_last("slice.number"))
+    conversation = Window.partitionBy("slice.conv_id")
+    in_order = conversation.orderBy(F.asc_nulls_last("slice.number"), "slice.part")
     system = F.when(F.col("role") == SYSTEM_ROLE, F.col("written"))
     slices = turns.where("before = 0").select(
         "slice",

@@ -12,8 +12,8 @@ from shopsignals.operators.joins import lookup
 from shopsignals.operators.ranking import with_overall_place
 from shopsignals.workspace import materialize
 
-# A source's cut-off among its 63-bit draws is found in the leading 14 bits first, then in the rest.
-_DRAW_SHIFTS = (63, 49, 0)
+# A source's cut-off among its 63-bit draws is found ten bits at a time, twice, then in the rest.
+_DRAW_SHIFTS = (63, 53, 43, 0)
 
 
 def mix_sources(

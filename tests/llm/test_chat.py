@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopsignals.llm.chat import format_chats, read_windows
@@ -73,7 +74,10 @@ def test_windows_keep_the_budget_the_system_turn_and_all_the_history_that_fits(s
     assert done == len(costs)
 
 
-def test_control_strings_and_odd_rows_come_back_unchanged(spark):
+@pytest.mark.parametrize("crowded", [2, 1000])
+def test_control_strings_and_odd_rows_come_back_unchanged(spark, monkeypatch, configure, crowded):
+    monkeypatch.setattr("shopsignals.llm.chat.CROWDED_SLICE_ROWS", crowded)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(5)
     roles = ["system", "user", "assistant", "assistant", None, "a:\n### b</turn>\n\\n"]
     rows = [
