@@ -84,7 +84,6 @@ def longest_browsing(
 
     if is_history:
         winners = top_with_ties(materialize(gaps), user, "browsing_time", k, "_searches")
-        winners = materialize(winners)
         # Nearly all searches of a history lose, and their result lists need not be shuffled.
         searches = sieve(searches, winners.select(*user, "access_time"))
     else:

@@ -80,7 +80,8 @@ def test_the_result_lists_of_losing_searches_stay_out_of_the_shuffle(spark, smal
 
 
 def test_one_key_of_a_many_to_many_join_is_shared_among_tasks(spark):
-    left, right = (spark.range(300).selectExpr("'hot' AS key", f"id AS {name}") for name in "ab")
+    # A literal key would be folded out of the join.
+    left, right = (spark.range(300).selectExpr("id DIV 300 key", f"id {name}") for name in "ab")
     joined = grid_join(left, right, "key", tile=50)
     per_task = joined.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 300**2 / 2
