@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.llm.boilerplate import drop_boilerplate
-from shopsignals.llm.bpe import decode, encode, load_ranks
-from shopsignals.llm.columns import or_empty
+from shopsignals.llm.bpe import encode, load_ranks
 from shopsignals.llm.jaccard import drop_near_duplicates
 from shopsignals.llm.joins import unwrap, wrap
 from shopsignals.llm.mixing import cyclic_weights, mix_sources, repeat_copies
@@ -43,11 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text (null: empty) by its tokens; ``lossless`` says that they decode to it."""
-    ranks = load_ranks()
-    encoded = encode(docs.withColumn("text_sha256", F.sha2(or_empty("text"), 256)), ranks)
-    decoded = decode(encoded.drop("token_offsets"), ranks)
-    is_lossless = F.sha2("decoded", 256) == F.col("text_sha256")
-    return decoded.withColumn("lossless", is_lossless).drop("decoded")
+    return encode(docs, load_ranks(), verify=True).drop("token_offsets")
 
 
 STAGES = [

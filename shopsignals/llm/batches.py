@@ -13,13 +13,18 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds at most ``limit`` bytes or elements, plus one row."""
+    """Cut batches so that ``column`` holds at most ``limit`` bytes or elements, plus one row.
+
+    At the end, freed memory is returned to the system, which a reused worker would otherwise keep.
+    """
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         starts = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise([*np.flatnonzero(run_starts(starts // limit)), len(batch)]):
             yield batch.slice(first, end - first)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -32,16 +32,23 @@ def load_ranks(path: str | None = None) -> Ranks:
     return ranks
 
 
-def encode(docs: DataFrame, ranks: Ranks, text: str = "text", packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: Ranks, text: str = "text", packed: bool = False, verify: bool = False
+) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``token_ids`` and ``token_offsets``; other columns stay.
 
     An offset is where its token starts in the text's UTF-8 bytes, so any run of ids decodes to a
     known range of them. Ids and offsets are arrays, or if ``packed``, little-endian 32-bit integers
-    in a binary value. There are no special tokens. A null or empty text has no tokens, and bytes
-    that are not UTF-8 read as U+FFFD. Existing columns with the new names are replaced.
+    in a binary value. ``verify`` also decodes the ids, without the second Python worker per task
+    that ``decode`` would take, and adds whether they are ``lossless``.
+
+    There are no special tokens. A null or empty text has no tokens, and bytes that are not UTF-8
+    read as U+FFFD. Existing columns with the new names are replaced.
     """
     kind, as_column = ("binary", pack) if packed else ("array<int>", lists)
     added = StructType.fromDDL(f"n_tokens long, token_ids {kind}, token_offsets {kind}")
+    if verify:
+        added.add("lossless", "boolean")
     valid = docs.drop(*added.names).withColumn(text, F.make_valid_utf8(or_empty(text)))
     shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), pair_table(ranks)))
     pretokenizer = Pretokenizer()
@@ -49,9 +56,11 @@ def encode(docs: DataFrame, ranks: Ranks, text: str = "text", packed: bool = Fal
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*shared.value, pretokenizer)
         for batch in bounded(batches, text, _SLICE_SIZE):
-            ids, starts, offsets = encoder.encode(batch[text])
-            counts = pa.array(np.diff(offsets))
-            columns = counts, as_column(ids, offsets), as_column(starts, offsets)
+            ids, starts, bounds = encoder.encode(batch[text])
+            token_ids = as_column(ids, bounds)
+            columns = [pa.array(np.diff(bounds)), token_ids, as_column(starts, bounds)]
+            if verify:
+                columns.append(pc.equal(_decode_column(token_ids, encoder.tokens), batch[text]))
             for name, column in zip(added.names, columns):
                 batch = batch.append_column(name, column)
             yield batch.drop_columns([text])
@@ -83,7 +92,8 @@ class Encoder:
 
     def __init__(self, ranks: Ranks, pairs: np.ndarray, pretokenizer: Pretokenizer):
         self._pretokenizer, self._merger = pretokenizer, Merger(ranks, pairs)
-        self._token_bytes = pc.binary_length(token_table(ranks)).fill_null(0).to_numpy()
+        self.tokens = token_table(ranks)
+        self._token_bytes = pc.binary_length(self.tokens).fill_null(0).to_numpy()
         self._cached_pieces = pa.array(list(ranks), pa.binary())
         self._cached_ids = pack(np.fromiter(ranks.values(), np.int32), np.arange(len(ranks) + 1))
         self._cache_limit = self._cached_pieces.nbytes + _CACHE_BYTES

@@ -98,6 +98,13 @@ def test_broken_input_has_a_defined_result(spark):
     assert_rows(decoded.select("decoded"), [(None,), (None,), (b"",)])
 
 
+def test_verifying_notices_ranks_that_cannot_be_decoded(spark):
+    # Broken on purpose: two bytes share an id.
+    ambiguous = {bytes([byte]): byte for byte in range(256)} | {b"b": ord("a")}
+    encoded = encode(documents(spark, ["a", "b", None]), ambiguous, verify=True)
+    assert_rows(encoded.select("doc_id", "lossless"), enumerate([False, True, True]))
+
+
 def test_no_documents(spark):
     assert_rows(decode(encode(documents(spark, []), RANKS), RANKS), [])
 
