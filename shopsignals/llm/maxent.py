@@ -23,6 +23,7 @@ _BEFORE_TEXT = np.uint64(1)
 _CLASS_STRIDE = 40503
 _LARGEST_LOGIT = 30
 _ONES = np.ones(WIDTH, np.float32)
+_WHOLE_ROW = np.dtype((np.void, _ONES.nbytes))
 
 
 class Tokens(NamedTuple):
@@ -62,7 +63,7 @@ class Softmax:
 
     def __init__(self, weights: np.ndarray, leaf_mass: np.ndarray):
         self.weights, self._leaf_mass = weights, leaf_mass
-        self._uses = np.zeros(len(weights), np.float32)
+        self._uses = np.zeros(len(weights), np.int32)
         masses = (leaf_mass.reshape(WIDTH**level, WIDTH, -1).sum(axis=2) for level in range(LEVELS))
         self._odds = [mass.astype(np.float32) for mass in masses]
 
@@ -80,17 +81,27 @@ class Softmax:
         A row's step shrinks with the root of its uses so far, and with its uses in the batch, so
         that a text of one repeated word cannot make it overshoot.
         """
-        # Adding pairs of weights as complex numbers halves the slowest part, the scatter.
-        paired, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         for batch in tokens.batches():
             for rows, taken, error in self._choices(batch):
                 error.ravel()[taken] -= 1
                 before = self._uses.take(rows)
-                np.add.at(self._uses, rows.ravel(), np.ones(rows.size, np.float32))
-                steps = -1 / (1 / rate + np.sqrt(before) + (self._uses.take(rows) - before) / 2)
-                changes = (steps[:, :, None] * error).view(np.complex64)
-                places = rows[:, :, None] * len(columns) + columns
-                np.add.at(paired, places.ravel(), changes.ravel())
+                np.add.at(self._uses, rows.ravel(), np.ones(rows.size, np.int32))
+                in_batch = (self._uses.take(rows) - before).astype(np.float32)
+                steps = -1 / (1 / rate + np.sqrt(before, dtype=np.float32) + in_batch / 2)
+                changes = (steps[:, :, None] * error).reshape(-1, WIDTH)
+                self._add(rows.ravel(), changes, np.flatnonzero(in_batch > 1))
+
+    def _add(self, rows: np.ndarray, changes: np.ndarray, repeated: np.ndarray) -> None:
+        """Copy whole rows into place. Only ``repeated`` rows need the slow accumulating scatter.
+
+        That takes the weights in pairs, as complex numbers, which halves its steps.
+        """
+        pairs = changes.take(repeated, axis=0).view(np.complex64)
+        changes[repeated] = 0
+        changes += self.weights.take(rows, axis=0)
+        self.weights.view(_WHOLE_ROW).put(rows, changes.view(_WHOLE_ROW))
+        places = rows[repeated, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+        np.add.at(self.weights.view(np.complex64).ravel(), places.ravel(), pairs.ravel())
 
     def _choices(self, batch: Tokens) -> Iterator[_Choice]:
         """Per level: the weight rows in use, the flat place of the true option, and the softmax."""
