@@ -15,6 +15,7 @@ from shopsignals.operators.cooccurrence import (
     shared_triples,
 )
 from shopsignals.operators.similarity import candidate_pairs, similar_baskets
+from shopsignals.streaming.recommender import ProductPairs
 from shopsignals.workspace import materialize
 from tests.builders import frame
 from tests.checking import assert_rows
@@ -50,6 +51,18 @@ def test_pairs_are_exact_wherever_the_limit_lies(spark, small):
     assert_rows(shared_pairs(members(spark, baskets), small), shared_sets(baskets, 2))
 
 
+def test_pairs_stay_exact_while_baskets_grow_large_batch_by_batch(spark):
+    draw, baskets = random.Random(5), mixed_baskets(seed=5)
+    arrival = {
+        (name, item): draw.randrange(3) for name in baskets for item in sorted(baskets[name])
+    }
+    job = ProductPairs(spark, small_basket=4)
+    for batch_id in range(3):
+        arrived = [member for member in arrival if arrival[member] == batch_id]
+        job.learn(frame(spark, "basket string, item string", arrived), batch_id)
+    assert_rows(job.result(), shared_sets(baskets, 2))
+
+
 def test_triples_are_exact_with_large_baskets(spark):
     baskets = mixed_baskets(seed=2)
     occurrences = materialize(pair_occurrences(members(spark, baskets), small=4))
