@@ -54,25 +54,42 @@ def link_sets(sets: DataFrame, threshold: Fraction, groups: int) -> DataFrame:
     order = ["tree", "size", "set_id"]
     ordered = sets.repartitionByRange(*order).sortWithinPartitions(*order)
     pages = materialize(ordered.mapInArrow(paginate, _PAGE_SCHEMA))
-    contents = pages.select("page", "sets").hint("merge")
-    pairs = _page_pairs(pages.drop("sets"), threshold).join(contents, "page")
-    pairs = pairs.join(contents.toDF("other_page", "other_sets"), "other_page")
+    boxes = SideTable.measure(_numbered_boxes(pages), ["page"])
+    pairs = _with_contents(_page_pairs(boxes.rows, threshold), boxes.join(pages, "left_semi"))
     work = pairs.unionByName(pages.select("sets"), allowMissingColumns=True)
-    return work.select("sets", "other_sets").mapInArrow(link, "set_id long, root long, n_links long")
+    return work.mapInArrow(link, "set_id long, root long, n_links long")
 
 
 def _is_enough(overlap, total_size, threshold: Fraction):
     """Whether sets of this overlap and summed size are similar; on columns or on arrays."""
-    return overlap * (threshold.numerator + threshold.denominator) >= total_size * threshold.numerator
+    top, bottom = threshold.as_integer_ratio()
+    return overlap * (top + bottom) >= total_size * top
 
 
-def _page_pairs(boxes: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(page, other_page)`` for the different pages of a tree that no level above rules out."""
+def _with_contents(pairs: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``sets`` and ``other_sets`` of each pair of pages.
+
+    The number of tasks is fixed because Spark would size them by their bytes, and pages of near
+    copies compress to almost nothing although they are the most work.
+    """
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    contents = pages.select("page", "sets").repartition(tasks, "page").hint("merge")
+    for key, name in [("page", "sets"), ("other_page", "other_sets")]:
+        pairs = pairs.repartition(tasks, key).join(contents.toDF(key, name), key)
+    return pairs.select("sets", "other_sets")
+
+
+def _numbered_boxes(pages: DataFrame) -> DataFrame:
+    """The bounding boxes in trees of several pages, numbered by size from 0 in ``node``."""
     place = F.row_number().over(Window.partitionBy("tree").orderBy("smallest", "page")) - 1
     is_divided = F.count("*").over(Window.partitionBy("tree")) > 1
-    numbered = boxes.withColumns({"node": place, "is_divided": is_divided}).where("is_divided")
-    levels = [SideTable.measure(numbered.drop("is_divided"), ["page"]).rows]
-    last_node = levels[0].agg(F.max("node")).first()[0] or 0
+    numbered = pages.drop("sets").withColumns({"node": place, "is_divided": is_divided})
+    return numbered.where("is_divided").drop("is_divided")
+
+
+def _page_pairs(boxes: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(page, other_page)`` for the different pages of a tree that no level above rules out."""
+    levels, last_node = [boxes], boxes.agg(F.max("node")).first()[0] or 0
     while FAN_OUT ** len(levels) <= last_node:
         levels.append(_parents(levels[-1]))
 
@@ -99,11 +116,12 @@ def _parents(level: DataFrame) -> DataFrame:
     def enclose(box: Column, corner: Column) -> Column:
         return F.zip_with(box, corner, lambda a, b: F.greatest(a, b))
 
+    corner = F.aggregate(F.collect_list("corner"), F.array().cast("array<int>"), enclose)
     return level.groupBy("tree", _parent()).agg(
         F.min("page").alias("page"),
         F.min("smallest").alias("smallest"),
         F.max("largest").alias("largest"),
-        F.aggregate(F.collect_list("corner"), F.array().cast("array<int>"), enclose).alias("corner"),
+        corner.alias("corner"),
     )
 
 
@@ -152,10 +170,10 @@ class _Page:
         low, high = np.array_split(rows[np.argsort(self.points[rows, widest])], 2)
         return self._halve(low) + self._halve(high)
 
-    def elements_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the elements of these sets lie, and for each the place of its set in ``rows``."""
+    def members(self, rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``codes`` of these sets' elements, and for each the place of its set in ``rows``."""
         sizes = self.sizes[rows]
-        return ranges(self.starts[rows], sizes), np.repeat(np.arange(len(rows)), sizes)
+        return codes[ranges(self.starts[rows], sizes)], np.repeat(np.arange(len(rows)), sizes)
 
 
 def _links(left: _Page, right: _Page, threshold: Fraction) -> np.ndarray:
@@ -164,8 +182,7 @@ def _links(left: _Page, right: _Page, threshold: Fraction) -> np.ndarray:
     left_codes, right_codes = np.split(codes, [len(left.elements)])
     linked = np.zeros((len(left.ids), len(right.ids)), bool)
     for rows, others, survives in _candidates(left, right, threshold):
-        (places, owners), (other_places, other_owners) = left.elements_of(rows), right.elements_of(others)
-        sides = (left_codes[places], owners), (right_codes[other_places], other_owners)
+        sides = left.members(rows, left_codes), right.members(others, right_codes)
         total_size = left.sizes[rows, None] + right.sizes[others]
         verified = _is_enough(_overlaps(sides, len(distinct)), total_size, threshold)
         linked[np.ix_(rows, others)] = survives & verified

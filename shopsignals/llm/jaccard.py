@@ -10,7 +10,6 @@ from shopsignals.llm.count_tree import link_sets
 from shopsignals.llm.joins import SideTable, unwrap, wrap
 from shopsignals.llm.shingles import count_shared, shingle_sets
 from shopsignals.operators.joins import lookup
-from shopsignals.operators.ranking import top_places
 from shopsignals.workspace import materialize
 
 
@@ -36,21 +35,15 @@ def jaccard_join(
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     counted = materialize(count_shared(texts, width))
     hopeful = counted.where((F.col("size") > 0) & (F.col("shared") >= _least_overlap(least)))
-    hopeful = SideTable.of_stored(hopeful.select("doc_id", "versions"), ["doc_id"])
-    members = shingle_sets(hopeful.join(texts, "left_semi"), width)
-    if not hopeful.rows.where("versions > 1").isEmpty():
-        members = top_places(members, ["doc_id"], [F.desc("size"), "digest"], 1).drop("place")
-    members = materialize(members)
-    sets = materialize(_distinct_sets(members))
+    sets = materialize(_distinct_sets(texts, hopeful, width))
 
     trees = SideTable.of_stored(_trees(sets, least), ["set_id"])
     links = link_sets(trees.join(sets.drop("digest"), "inner"), least, groups)
     linked = links.groupBy("set_id").agg(
         F.collect_set("root").alias("hubs"), F.sum("n_links").alias("n_links")
     )
-    classes = sets.join(with_least_hub(linked, "component_id"), "set_id", "left")
-    named = lookup(members.select("doc_id", "digest"), classes.drop("size"), ["digest"])
-    return counted.join(named, "doc_id", "left").selectExpr(
+    classes = sets.drop("size").join(with_least_hub(linked, "component_id"), "set_id", "left")
+    return lookup(counted, classes, ["digest"], "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, set_id, doc_id) AS component_id",
@@ -81,13 +74,17 @@ def _least_overlap(threshold: Fraction) -> Column:
     return F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom}")
 
 
-def _distinct_sets(members: DataFrame) -> DataFrame:
-    """Each set once, with its number of ``copies`` and the least of their ids as ``set_id``."""
-    return members.groupBy("digest", "size").agg(
+def _distinct_sets(texts: DataFrame, counted: DataFrame, width: int) -> DataFrame:
+    """Each counted set once, with its number of ``copies`` and their least id as ``set_id``."""
+    classes = counted.groupBy("digest", "size").agg(
         F.min("doc_id").alias("set_id"),
         F.count("*").alias("copies"),
-        F.first("shingles").alias("shingles"),
+        F.max("versions").alias("versions"),
     )
+    classes = SideTable.measure(classes, ["set_id"])
+    sets = shingle_sets(classes.join(texts.toDF("set_id", "text"), "inner").drop("versions"), width)
+    has_unique_ids = classes.rows.where("versions > 1").isEmpty()
+    return sets if has_unique_ids else sets.dropDuplicates(["set_id"])
 
 
 def _trees(sets: DataFrame, threshold: Fraction) -> DataFrame:

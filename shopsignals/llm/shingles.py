@@ -23,7 +23,8 @@ from shopsignals.llm.batches import (
 
 _SLICE_BYTES = 2 << 20
 _TEXT_BYTES_PER_BUCKET = 12 << 20
-_TALLY = np.dtype([("doc_id", np.int64), ("size", np.int32), ("unshared", np.int32)])
+_DIGEST = np.dtype("V16")
+_TALLY = np.dtype([("doc_id", "i8"), ("size", "i4"), ("unshared", "i4"), ("digest", _DIGEST)])
 # What a slice of documents sends to a bucket, as packed arrays of these types.
 _PARCEL = {"keys": np.uint32, "owners": np.int64, "repeated": np.uint32, "tallies": _TALLY}
 
@@ -36,37 +37,36 @@ class _Route(NamedTuple):
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, its sorted ``shingles``, their number ``size`` and their 128-bit ``digest``."""
+    """Replace ``text`` by its ``shingles``, in the rows whose set has the given ``digest``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _SLICE_BYTES):
             hashes, sizes = hash_shingles(batch["text"], width)
-            offsets = offsets_of(sizes)
-            columns = {
-                "doc_id": batch["doc_id"],
-                "size": sizes,
-                "digest": list(map(xxhash.xxh3_128_digest, np.split(hashes, offsets[1:-1]))),
-                "shingles": lists(hashes.view(np.int64), offsets),
-            }
-            yield pa.record_batch(columns)
+            shingles = lists(hashes.view(np.int64), offsets_of(sizes))
+            is_meant = _digests(hashes, sizes) == unpack(batch["digest"])[0].view(_DIGEST)
+            yield batch.drop_columns(["text"]).append_column("shingles", shingles).filter(is_meant)
 
-    return docs.mapInArrow(build, "doc_id long, size long, digest binary, shingles array<long>")
+    return docs.mapInArrow(build, f"{docs.drop('text').schema.toDDL()}, shingles array<long>")
 
 
 def count_shared(docs: DataFrame, width: int) -> DataFrame:
     """Per ``doc_id``: its set's ``size``, and at most how many are ``shared`` with another row.
 
-    ``versions`` counts the id's rows that have words; the size is that of the largest.
+    Equal sets have the same ``digest``. ``versions`` counts the id's rows that have words; the set
+    is the largest of theirs.
+
     Shingles are dealt to buckets by one half of their hash and compared there by the other, in
     packed arrays. A chance collision can only raise the bound. A shingle that repeats within a
     slice of documents is sent once, so a passage that is everywhere does not swell its buckets.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, cores)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _SLICE_BYTES):
-            yield _parcels(batch["doc_id"].to_numpy(), *hash_shingles(batch["text"], width), buckets)
+            hashes, sizes = hash_shingles(batch["text"], width)
+            yield _parcels(batch["doc_id"].to_numpy(), hashes, sizes, buckets)
 
     def compare(parcels: pa.Table) -> pa.Table:
         tallies = _corrected_tallies(parcels)
@@ -74,7 +74,7 @@ def count_shared(docs: DataFrame, width: int) -> DataFrame:
 
     parcels = docs.mapInArrow(deal, ", ".join(["bucket long", *(f"{x} binary" for x in _PARCEL)]))
     tallies = parcels.groupBy("bucket").applyInArrow(compare, "bucket long, tallies binary")
-    schema = "doc_id long, size long, shared long, versions long"
+    schema = "doc_id long, size long, shared long, versions long, digest binary"
     return tallies.groupBy("bucket").applyInArrow(_add_up, schema)
 
 
@@ -100,11 +100,19 @@ def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new], np.diff(offsets_of(is_new)[offsets])
 
 
-def _parcels(ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    sets = np.split(hashes, offsets_of(sizes)[1:-1])
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), _DIGEST)
+
+
+def _parcels(
+    ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, buckets: int
+) -> pa.RecordBatch:
     """One row per bucket. The tallies take every shingle that is alone here to be unshared."""
     alone = _occurs_once(hashes)
     single, repeated = hashes[alone], np.unique(hashes[~alone])
-    tallies = np.rec.fromarrays([ids, sizes, np.diff(offsets_of(alone)[offsets_of(sizes)])], _TALLY)
+    unshared = np.diff(offsets_of(alone)[offsets_of(sizes)])
+    tallies = np.rec.fromarrays([ids, sizes, unshared, _digests(hashes, sizes)], _TALLY)
     by_key = _route(single >> 32, buckets)
     parts = {
         "keys": (single, by_key),
@@ -123,7 +131,7 @@ def _route(numbers: np.ndarray, buckets: int) -> _Route:
 
 
 def _packed(parts: dict[str, tuple[np.ndarray, _Route]]) -> pa.RecordBatch:
-    """A row for each bucket that gets anything, with its share of every part as one binary value."""
+    """A row for each bucket that gets anything, with its share of every part as bytes."""
     routes = (route for _, route in parts.values())
     used = np.unique(np.concatenate([route.buckets[run_starts(route.buckets)] for route in routes]))
     columns = {"bucket": used.astype(np.int64)}
@@ -142,19 +150,30 @@ def _corrected_tallies(parcels: pa.Table) -> np.ndarray:
     keys, owners, repeated, tallies = (_unpacked(parcels, name) for name in _PARCEL)
     is_shared = ~_occurs_once(np.concatenate([keys, repeated]))[: len(keys)]
     ids, counts = np.unique(owners[is_shared], return_counts=True)
-    return np.concatenate([tallies, np.rec.fromarrays([ids, np.zeros_like(ids), -counts], _TALLY)])
+    corrections = np.zeros(len(ids), _TALLY)
+    corrections["doc_id"], corrections["unshared"] = ids, -counts
+    return np.concatenate([tallies, corrections])
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:
     tallies = _unpacked(parcels, "tallies")
     tallies = tallies[np.argsort(tallies["doc_id"])]
     firsts = np.flatnonzero(run_starts(tallies["doc_id"]))
-    sizes = np.maximum.reduceat(tallies["size"], firsts, dtype=np.int64)
     versions = np.add.reduceat(tallies["size"] > 0, firsts)
     # The tallies of several rows with one id cannot be told apart, so they bound nothing.
-    shared = sizes - np.add.reduceat(tallies["unshared"], firsts) * (versions == 1)
-    ids = tallies["doc_id"][firsts]
-    return pa.table({"doc_id": ids, "size": sizes, "shared": shared, "versions": versions})
+    unshared = np.add.reduceat(tallies["unshared"], firsts) * (versions == 1)
+
+    rows = tallies[tallies["digest"] != np.zeros(1, _DIGEST)]
+    rows = rows[np.lexsort((rows["digest"], -rows["size"], rows["doc_id"]))]
+    largest = rows[run_starts(rows["doc_id"])]
+    columns = {
+        "doc_id": largest["doc_id"].copy(),
+        "size": largest["size"].astype(np.int64),
+        "shared": largest["size"] - unshared,
+        "versions": versions,
+        "digest": pack(largest["digest"].copy(), np.arange(len(largest) + 1)),
+    }
+    return pa.table(columns)
 
 
 def _occurs_once(values: np.ndarray) -> np.ndarray:
