@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.llm.columns import or_empty
 from shopsignals.llm.joins import SideTable
+from shopsignals.operators.joins import lookup, union_all
 from shopsignals.workspace import materialize
 
 SYSTEM_ROLE, TARGET_ROLE = "system", "assistant"
@@ -18,9 +19,8 @@ TURN_START, ROLE_END, TURN_END = "### ", ":\n", "</turn>\n"
 # The backslash is replaced first and restored last, so every one that is written starts a code.
 _TEXT_CODES = {"\\": "\\b", "###": "\\h", "</turn>": "\\e"}
 _ROLE_CODES = {**_TEXT_CODES, "\n": "\\n"}
-# Prefix sums run within slices of this many turn numbers, and then over the slices' totals.
-SLICE_TURNS = 1024
-CROWDED_SLICE_ROWS = 4096
+# A conversation with more turns than this is shared among tasks.
+TASK_TURNS = 4096
 
 
 def estimate_tokens(text: Column) -> Column:
@@ -51,9 +51,10 @@ def format_chats(
     """
     if not 0 <= 4 * history_tokens <= max_tokens or max_tokens < 2:
         raise ValueError("max_tokens must be at least 2 and four times history_tokens")
-    placed = _with_positions(_written(turns, count_tokens))
-    room = F.greatest(max_tokens - _system_tokens(), F.lit(max_tokens // 2))
-    spans = _spans(placed.withColumn("room", room), history_tokens)
+    tokens = F.greatest(count_tokens(_turn_text()), F.lit(1)).cast("long").alias("tokens")
+    said = (or_empty(name).alias(name) for name in ("role", "text"))
+    summed = _with_prefix_sums(turns.select("conv_id", "turn", *said, tokens))
+    spans = union_all([_spans(rows, max_tokens, history_tokens) for rows in summed])
 
     def is_shown(turn: Column) -> Column:
         history = F.greatest(F.col("first") - history_tokens, F.col("end") - F.col("room"))
@@ -108,71 +109,61 @@ def _system_tokens() -> Column:
     return F.coalesce("system.tokens", F.lit(0))
 
 
-def _written(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each turn as ``written``, with the tokens ``before`` it in its ``slice`` and in all of it."""
-    # A struct is never null and equals another with the same nulls, so it joins on any input.
-    key = F.expr(f"struct(conv_id, bigint(turn) DIV {SLICE_TURNS} AS number, 0 AS part)")
-    rows = turns.select(
-        key.alias("slice"),
-        "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-        F.greatest(count_tokens(_turn_text()), F.lit(1)).cast("long").alias("tokens"),
-    )
-    in_order = Window.partitionBy("slice").orderBy(*_turn_order())
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+
+
+def _with_prefix_sums(turns: DataFrame) -> list[DataFrame]:
+    """Each turn as ``written``, with the tokens ``before`` it and its conversation's ``system``.
+
+    Ordinary and long conversations come as separate frames, because the former then stay
+    partitioned by conversation and need no second shuffle.
+    """
+    long = turns.groupBy("conv_id").count().where(F.col("count") > TASK_TURNS)
+    long = SideTable.measure(long, ["conv_id"])
+    if not long.size_bytes:
+        return [_summed_within(turns, ["conv_id"])]
+    turns = long.attach(turns.withColumn("row", F.monotonically_increasing_id()), spread_by="row")
+    ranges = turns.where("count IS NOT NULL").repartitionByRange("conv_id", *_turn_order(), "row")
+    parts = materialize(ranges.withColumn("part", F.spark_partition_id()))
+    return [_summed_within(turns.where("count IS NULL"), ["conv_id"]), _summed_across(parts)]
+
+
+def _summed_within(turns: DataFrame, keys: list[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*_turn_order())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    written = F.struct(
-        _turn_text().alias("text"),
-        "tokens",
-        F.when(F.col("role") == TARGET_ROLE, F.length(_header())).alias("target_from"),
-    )
-    return _divide_crowded(rows).select(
-        "slice",
-        "role",
+    target_from = F.when(F.col("role") == TARGET_ROLE, F.length(_header())).alias("target_from")
+    written = F.struct(_turn_text().alias("text"), "tokens", target_from)
+    return turns.select(
+        *keys,
         written.alias("written"),
         (F.sum("tokens").over(so_far) - F.col("tokens")).alias("before"),
-        F.sum("tokens").over(whole).alias("total"),
+        F.first(F.when(F.col("role") == SYSTEM_ROLE, written)).over(so_far).alias("system"),
     )
 
 
-def _turn_order() -> list[Column]:
-    return [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-
-
-def _divide_crowded(rows: DataFrame) -> DataFrame:
-    """Cut the slices in which very many rows share their turn numbers into consecutive parts."""
-    crowded = rows.groupBy("slice").count().where(F.col("count") > CROWDED_SLICE_ROWS)
-    crowded = SideTable.measure(crowded, ["slice"])
-    if not crowded.size_bytes:
-        return rows
-    rows = crowded.attach(rows.withColumn("row", F.monotonically_increasing_id()), spread_by="row")
-    ranges = rows.where("count IS NOT NULL").repartitionByRange("slice", *_turn_order(), "row")
-    parts = ranges.withColumn("slice", F.col("slice").withField("part", F.spark_partition_id()))
-    return rows.where("count IS NULL").unionByName(materialize(parts)).drop("row", "count")
-
-
-def _with_positions(turns: DataFrame) -> DataFrame:
-    """Add the ``system`` turn and each turn's ``start``, in tokens from the end of that turn."""
-    conversation = Window.partitionBy("slice.conv_id")
-    in_order = conversation.orderBy(F.asc_nulls_last("slice.number"), "slice.part")
-    system = F.when(F.col("role") == SYSTEM_ROLE, F.col("written"))
-    slices = turns.where("before = 0").select(
-        "slice",
-        (F.sum("total").over(in_order) - F.col("total")).alias("offset"),
-        F.first(system).over(in_order).alias("system"),
+def _summed_across(parts: DataFrame) -> DataFrame:
+    """Sum within each ``part`` of a conversation, then add the totals of the parts before it."""
+    keys, in_order = ["conv_id", "part"], Window.partitionBy("conv_id").orderBy("part")
+    summed, total = _summed_within(parts, keys), F.sum("written.tokens")
+    carried = summed.groupBy(*keys).agg(
+        (F.sum(total).over(in_order) - total).alias("offset"),
+        F.first(F.first("system")).over(in_order).alias("system"),
     )
-    start = (F.col("offset") + F.col("before") - _system_tokens()).alias("start")
-    return turns.join(slices, "slice").select("slice.conv_id", "system", start, "written")
+    placed = lookup(summed.drop("system"), carried, keys)
+    return placed.withColumn("before", F.col("before") + F.col("offset"))
 
 
-def _spans(turns: DataFrame, history: int) -> DataFrame:
+def _spans(turns: DataFrame, max_tokens: int, history: int) -> DataFrame:
     """Ranges of new turns from ``first`` to ``end``, each with the ``turns`` in and before it.
 
-    Cells of ``room`` tokens overlap by ``history``. A turn is new in the first cell that holds its
+    Positions count from the end of the system turn, beside which a window has ``room`` tokens.
+    Cells of that size overlap by ``history``. A turn is new in the first cell that holds its
     start and is history in the next, so a cell gathers a bounded list. If its last turn overhangs
     the budget, that turn becomes a span of its own.
     """
+    room = F.greatest(max_tokens - _system_tokens(), F.lit(max_tokens // 2))
+    turns = turns.withColumns({"room": room, "start": F.col("before") - _system_tokens()})
     cells = (F.expr(f"greatest(start - {back}, 0) DIV (room - {history})") for back in (history, 0))
     dealt = turns.select("*", F.posexplode(F.sequence(*cells)).alias("repeat", "cell"))
     gathered = dealt.groupBy("conv_id", "room", "cell").agg(

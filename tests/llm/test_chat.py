@@ -18,6 +18,13 @@ FRAGMENTS = [
 ]
 
 
+@pytest.fixture(params=[2, 1000])
+def any_length(request, monkeypatch, configure):
+    """Runs a test with its conversations shared among tasks, and again with each in one."""
+    monkeypatch.setattr("shopsignals.llm.chat.TASK_TURNS", request.param)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def expected_digests(rows):
     chats = defaultdict(list)
     for conv_id, turn, role, text in rows:
@@ -50,8 +57,7 @@ def test_windows_of_a_worked_example(spark):
     assert "Python" not in plan_of(windows) and "Arrow" not in plan_of(windows)
 
 
-def test_windows_keep_the_budget_the_system_turn_and_all_the_history_that_fits(spark, monkeypatch):
-    monkeypatch.setattr("shopsignals.llm.chat.SLICE_TURNS", 7)
+def test_windows_keep_the_budget_the_system_turn_and_all_the_history_that_fits(spark, any_length):
     draw = random.Random(4)
     costs = [draw.choice([1, 3, 8, 20, 45, 95]) if turn else 10 for turn in range(400)]
     roles = ["system", *(draw.choice(["user", "assistant", "system"]) for _ in costs[1:])]
@@ -74,10 +80,7 @@ def test_windows_keep_the_budget_the_system_turn_and_all_the_history_that_fits(s
     assert done == len(costs)
 
 
-@pytest.mark.parametrize("crowded", [2, 1000])
-def test_control_strings_and_odd_rows_come_back_unchanged(spark, monkeypatch, configure, crowded):
-    monkeypatch.setattr("shopsignals.llm.chat.CROWDED_SLICE_ROWS", crowded)
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_control_strings_and_odd_rows_come_back_unchanged(spark, any_length):
     draw = random.Random(5)
     roles = ["system", "user", "assistant", "assistant", None, "a:\n### b</turn>\n\\n"]
     rows = [
@@ -100,4 +103,5 @@ def test_no_conversations(spark):
 def test_sample_conversations(spark, sample_corpus):
     turns = read_table(spark, sample_corpus, "conversations")
     result = chat_round_trip(turns)
+    assert plan_of(result).count("Exchange") == 1
     assert_rows(result.select(result.columns[:5]), expected_digests(rows_of(turns)))
