@@ -11,7 +11,7 @@ from shopsignals.workspace import materialize
 
 BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 64
-_SALTS = 32
+_SHARES_PER_TASK = 8
 _TASK_BYTES = 4 << 20
 
 
@@ -36,12 +36,18 @@ class SideTable:
         return cls(rows.coalesce(size // _TASK_BYTES + 1), keys, size)
 
     def attach(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
-        """Left-join to ``rows``. In a shuffle, ``spread_by`` salts the rows of a hot key."""
+        """Left-join to ``rows``. In a shuffle, ``spread_by`` salts the rows of a hot key.
+
+        A key gets salts in proportion to its rows, which are counted first. Only the side rows of
+        hot keys are copied, so the copies do not grow with the table.
+        """
         if self.size_bytes <= BROADCAST_BYTES:
-            return lookup(rows, F.broadcast(self.rows), self.keys, "left")
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-        return lookup(salted, copies, [*self.keys, "_salt"], "left").drop("_salt")
+            return self.join(rows, "left")
+        hot, salts = _hot_keys(rows, self.keys), F.coalesce("_salts", F.lit(1))
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        copies = hot.join(self.rows, "left").withColumn("_salt", every_salt).drop("_salts")
+        salted = hot.join(rows, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+        return lookup(salted, copies, [*self.keys, "_salt"], "left").drop("_salt", "_salts")
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join to ``rows`` without a salt, for keys such as ids that no two rows should share."""
@@ -49,6 +55,13 @@ class SideTable:
         return lookup(rows, listed, self.keys, how)
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> SideTable:
+    """The keys with over one share of ``rows``, and as ``_salts`` how many shares each fills."""
+    shares = _SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(F.count("*") / (rows.count() // shares + 1)).alias("_salts")
+    return SideTable.measure(rows.groupBy(*keys).agg(salts).where("_salts > 1"), keys)
+
+
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Each row as one struct ``row`` beside ``working`` columns, so that no name can clash."""
     named = (column.alias(name) for name, column in working.items())
