@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.llm.batches import bounded, lists, offsets_of, ranges, run_starts
 from shopsignals.llm.joins import SideTable
+from shopsignals.operators.joins import lookup
 from shopsignals.workspace import materialize
 
 PAGE_SETS = 512
@@ -53,7 +54,8 @@ def link_sets(sets: DataFrame, threshold: Fraction, groups: int) -> DataFrame:
 
     order = ["tree", "size", "set_id"]
     ordered = sets.repartitionByRange(*order).sortWithinPartitions(*order)
-    pages = materialize(ordered.mapInArrow(paginate, _PAGE_SCHEMA))
+    places = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    pages = materialize(ordered.mapInArrow(paginate, _PAGE_SCHEMA).withColumns(places))
     boxes = SideTable.measure(_numbered_boxes(pages), ["page"])
     pairs = _with_contents(_page_pairs(boxes.rows, threshold), boxes.join(pages, "left_semi"))
     work = pairs.unionByName(pages.select("sets"), allowMissingColumns=True)
@@ -80,11 +82,17 @@ def _with_contents(pairs: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _numbered_boxes(pages: DataFrame) -> DataFrame:
-    """The bounding boxes in trees of several pages, numbered by size from 0 in ``node``."""
-    place = F.row_number().over(Window.partitionBy("tree").orderBy("smallest", "page")) - 1
-    is_divided = F.count("*").over(Window.partitionBy("tree")) > 1
-    numbered = pages.drop("sets").withColumns({"node": place, "is_divided": is_divided})
-    return numbered.where("is_divided").drop("is_divided")
+    """The bounding boxes in trees of several pages, numbered by size from 0 in ``node``.
+
+    The pages already lie in that order, so only a tree's counts per ``part`` are brought together.
+    """
+    tree, count = Window.partitionBy("tree"), F.count("*")
+    parts = pages.groupBy("tree", "part").agg(
+        (F.sum(count).over(tree.orderBy("part")) - 1 - F.max("row")).alias("shift"),
+        (F.sum(count).over(tree) > 1).alias("is_divided"),
+    )
+    boxes = lookup(pages, parts.where("is_divided"), ["tree", "part"])
+    return boxes.selectExpr("tree", "page", "smallest", "largest", "corner", "row + shift AS node")
 
 
 def _page_pairs(boxes: DataFrame, threshold: Fraction) -> DataFrame:
