@@ -1,6 +1,7 @@
 """Word shingles as 64-bit hashes, and the corpus-wide count that shows which of them are shared."""
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +22,22 @@ from shopsignals.llm.batches import (
     unpack,
 )
 
+# The most buckets that one sender writes to, which keeps its packed rows long.
+RECEIVERS = 4096
 _SLICE_BYTES = 2 << 20
 _TEXT_BYTES_PER_BUCKET = 12 << 20
 _DIGEST = np.dtype("V16")
 _TALLY = np.dtype([("doc_id", "i8"), ("size", "i4"), ("unshared", "i4"), ("digest", _DIGEST)])
-# What a slice of documents sends to a bucket, as packed arrays of these types.
+# What a bucket receives, as packed arrays of these types. A relay needs the whole hashes.
 _PARCEL = {"keys": np.uint32, "owners": np.int64, "repeated": np.uint32, "tallies": _TALLY}
+_RELAYED = _PARCEL | {"keys": np.uint64, "repeated": np.uint64}
+
+
+class _Hop(NamedTuple):
+    """A shuffle after which a value lies in the run of ``span`` buckets that holds its own."""
+
+    buckets: int
+    span: int
 
 
 class _Route(NamedTuple):
@@ -58,24 +69,26 @@ def count_shared(docs: DataFrame, width: int) -> DataFrame:
     Shingles are dealt to buckets by one half of their hash and compared there by the other, in
     packed arrays. A chance collision can only raise the bound. A shingle that repeats within a
     slice of documents is sent once, so a passage that is everywhere does not swell its buckets.
+    Beyond ``RECEIVERS`` buckets the arrays travel by relays, one for up to 200 TB of text.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, cores)
+    first, *later = _hops(max(text_bytes // _TEXT_BYTES_PER_BUCKET, cores))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _SLICE_BYTES):
             hashes, sizes = hash_shingles(batch["text"], width)
-            yield _parcels(batch["doc_id"].to_numpy(), hashes, sizes, buckets)
+            parts = _slice_parts(batch["doc_id"].to_numpy(), hashes, sizes)
+            yield _packed(parts, first, sender=xxhash.xxh3_64_intdigest(parts["tallies"].tobytes()))
 
     def compare(parcels: pa.Table) -> pa.Table:
-        tallies = _corrected_tallies(parcels)
-        return pa.table(_packed({"tallies": (tallies, _route(tallies["doc_id"], buckets))}))
+        return pa.table(_packed({"tallies": _corrected_tallies(parcels)}, first, _bucket(parcels)))
 
     parcels = docs.mapInArrow(deal, ", ".join(["bucket long", *(f"{x} binary" for x in _PARCEL)]))
+    parcels = reduce(_relay, later, parcels)
     tallies = parcels.groupBy("bucket").applyInArrow(compare, "bucket long, tallies binary")
     schema = "doc_id long, size long, shared long, versions long, digest binary"
-    return tallies.groupBy("bucket").applyInArrow(_add_up, schema)
+    return reduce(_relay, later, tallies).groupBy("bucket").applyInArrow(_add_up, schema)
 
 
 def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,44 +118,65 @@ def _digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), _DIGEST)
 
 
-def _parcels(
-    ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, buckets: int
-) -> pa.RecordBatch:
-    """One row per bucket. The tallies take every shingle that is alone here to be unshared."""
+def _slice_parts(ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+    """What a slice sends. The tallies take every shingle that is alone here to be unshared."""
     alone = _occurs_once(hashes)
-    single, repeated = hashes[alone], np.unique(hashes[~alone])
     unshared = np.diff(offsets_of(alone)[offsets_of(sizes)])
-    tallies = np.rec.fromarrays([ids, sizes, unshared, _digests(hashes, sizes)], _TALLY)
-    by_key = _route(single >> 32, buckets)
-    parts = {
-        "keys": (single, by_key),
-        "owners": (np.repeat(ids, sizes)[alone], by_key),
-        "repeated": (repeated, _route(repeated >> 32, buckets)),
-        "tallies": (tallies, _route(ids, buckets)),
+    return {
+        "keys": hashes[alone],
+        "owners": np.repeat(ids, sizes)[alone],
+        "repeated": hashes[~alone],
+        "tallies": np.rec.fromarrays([ids, sizes, unshared, _digests(hashes, sizes)], _TALLY),
     }
-    return _packed(parts)
 
 
-def _route(numbers: np.ndarray, buckets: int) -> _Route:
-    targets = chain_hash(np.uint64(0), numbers.astype(np.uint64)) % buckets
-    targets = targets.astype(np.min_scalar_type(buckets))
+def _hops(buckets: int) -> list[_Hop]:
+    """A radix partitioning: each hop settles one digit of the bucket, in base ``RECEIVERS``."""
+    hops = [_Hop(buckets, 1)]
+    while hops[0].span * RECEIVERS < buckets:
+        hops.insert(0, _Hop(buckets, hops[0].span * RECEIVERS))
+    return hops
+
+
+def _relay(parcels: DataFrame, hop: _Hop) -> DataFrame:
+    def forward(received: pa.Table) -> pa.Table:
+        parts = {name: _unpacked(received, name, _RELAYED) for name in received.column_names[1:]}
+        return pa.table(_packed(parts, hop, _bucket(received)))
+
+    return parcels.groupBy("bucket").applyInArrow(forward, parcels.schema)
+
+
+def _route(numbers: np.ndarray, hop: _Hop, sender: int) -> _Route:
+    """The ``sender`` picks the place within a run of buckets, which loads the relays evenly."""
+    targets = chain_hash(np.uint64(0), numbers.astype(np.uint64)) % hop.buckets
+    targets = targets.astype(np.min_scalar_type(hop.buckets + hop.span))
+    targets = targets // hop.span * hop.span + sender % hop.span
     order = np.argsort(targets, kind="stable")
     return _Route(targets[order], order)
 
 
-def _packed(parts: dict[str, tuple[np.ndarray, _Route]]) -> pa.RecordBatch:
+def _packed(parts: dict[str, np.ndarray], hop: _Hop, sender: int) -> pa.RecordBatch:
     """A row for each bucket that gets anything, with its share of every part as bytes."""
-    routes = (route for _, route in parts.values())
-    used = np.unique(np.concatenate([route.buckets[run_starts(route.buckets)] for route in routes]))
+    routes = {"tallies": _route(parts["tallies"]["doc_id"], hop, sender)}
+    if "keys" in parts:
+        parts = parts | {"repeated": np.unique(parts["repeated"])}
+        routes["keys"] = routes["owners"] = _route(parts["keys"] >> 32, hop, sender)
+        routes["repeated"] = _route(parts["repeated"] >> 32, hop, sender)
+    reached = [route.buckets[run_starts(route.buckets)] for route in routes.values()]
+    used, types = np.unique(np.concatenate(reached)), _PARCEL if hop.span == 1 else _RELAYED
     columns = {"bucket": used.astype(np.int64)}
-    for name, (values, route) in parts.items():
-        offsets = np.append(np.searchsorted(route.buckets, used), len(values))
-        columns[name] = pack(values[route.order].astype(_PARCEL[name]), offsets)
+    for name, values in parts.items():
+        offsets = np.append(np.searchsorted(routes[name].buckets, used), len(values))
+        columns[name] = pack(values[routes[name].order].astype(types[name]), offsets)
     return pa.record_batch(columns)
 
 
-def _unpacked(parcels: pa.Table, name: str) -> np.ndarray:
-    return unpack(parcels[name].combine_chunks())[0].view(_PARCEL[name])
+def _unpacked(parcels: pa.Table, name: str, types: dict = _PARCEL) -> np.ndarray:
+    return unpack(parcels[name].combine_chunks())[0].view(types[name])
+
+
+def _bucket(parcels: pa.Table) -> int:
+    return parcels["bucket"][0].as_py()
 
 
 def _corrected_tallies(parcels: pa.Table) -> np.ndarray:

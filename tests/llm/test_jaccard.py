@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from shopsignals.llm.jaccard import drop_near_duplicates, jaccard_join
 from shopsignals.llm.queries import near_duplicate_groups
 from shopsignals.llm.shingles import count_shared
+from shopsignals.workspace import materialize
 from tests.builders import frame
-from tests.checking import assert_rows
+from tests.checking import assert_rows, rows_of, task_metrics
 from tests.llm.corpora import defined_rows, documents, edited, lower_words_in, prose
 
 
@@ -73,6 +74,13 @@ def test_trees_of_many_levels_lose_no_link(spark, monkeypatch, settings, task_ed
     assert_rows(result, joined_by_brute_force(texts, *settings[:2]))
 
 
+def test_a_tree_that_spans_many_tasks_loses_no_link(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("shopsignals.llm.count_tree.PAGE_SETS", 6)
+    texts = [edited(prose("crowd", 110), i, 1 + i % 3) for i in range(120)]
+    assert_rows(jaccard_join(documents(spark, texts)), joined_by_brute_force(texts))
+
+
 def test_the_threshold_itself_links_and_long_texts_count_to_their_end(spark):
     words, long = [f"w{n}" for n in range(104)], prose("long", 300_000)
     texts = [" ".join(part) for part in (words, words[:79], words[26:])]
@@ -89,6 +97,18 @@ def test_shared_shingles_are_counted_within_and_across_tasks(spark):
         assert_rows(counted.select("doc_id", "size", "shared"), expected)
 
 
+@pytest.mark.parametrize("receivers", [2, 3])
+def test_relays_change_no_count_and_bound_the_rows_of_a_sender(spark, monkeypatch, receivers):
+    docs = materialize(documents(spark, awkward_texts()).repartition(6))
+    direct = rows_of(count_shared(docs, 5))
+    monkeypatch.setattr("shopsignals.llm.shingles.RECEIVERS", receivers)
+    counted, relayed = count_shared(docs, 5), []
+    tasks = task_metrics(spark, lambda: relayed.extend(rows_of(counted)))
+    assert_rows(relayed, direct)
+    senders = [task for task in tasks if not task.shuffleReadMetrics().recordsRead()]
+    assert max(task.shuffleWriteMetrics().recordsWritten() for task in senders) == receivers
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     kept = [(-5, text), (8, other), (9, None), (10, None), (None, text), (None, text)]
