@@ -2,11 +2,12 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from shopsignals.llm import queries
+from shopsignals.llm.token_files import document_lengths
 from shopsignals.session import build_session
 from shopsignals.sinks.tables import write_table
 
@@ -27,13 +28,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shopsignals.llm")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        command = commands.add_parser(job.__name__, help=inspect.getdoc(job))
-        command.add_argument("--data", required=True, help="the folder with the tables")
-        command.add_argument("--save", required=True, help="a new folder for the result")
-        command.set_defaults(job=job)
-    arguments = parser.parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(arguments.job.__name__)
-    write_table(arguments.job(spark, arguments.data), arguments.save)
+        _add_command(commands, job, "the folder with the tables")
+    scan = _add_command(commands, document_lengths, "the folder with the flat token files")
+    scan.add_argument("--separator", type=int, required=True, help="the end-of-document id")
+    scan.add_argument("--dtype", default="<u2", help="the numpy type of an id (default: <u2)")
+    options = vars(parser.parse_args(argv))
+    job, data, save = (options.pop(name) for name in ("job", "data", "save"))
+    spark = SparkSession.getActiveSession() or build_session(job.__name__)
+    write_table(job(spark, data, **options), save)
+
+
+def _add_command(commands, job: Callable, data_help: str) -> argparse.ArgumentParser:
+    command = commands.add_parser(job.__name__, help=inspect.getdoc(job).partition("\n")[0])
+    command.add_argument("--data", required=True, help=data_help)
+    command.add_argument("--save", required=True, help="a new folder for the result")
+    command.set_defaults(job=job)
+    return command
 
 
 if __name__ == "__main__":

@@ -1,5 +1,7 @@
 """The corpus command line, end to end."""
 
+import numpy as np
+
 from shopsignals.llm.__main__ import main
 from tests.builders import frame
 from tests.checking import assert_rows
@@ -14,3 +16,12 @@ def test_a_job_reads_its_table_and_saves_its_result(spark, tmp_path):
     text = "### user:\nHi</turn>\n### assistant:\nHello</turn>\n"
     saved = spark.read.parquet(f"{tmp_path}/out").select("text", "loss_spans")
     assert_rows(saved, [(text, [{"start": 35, "end": 40}])])
+
+
+def test_token_files_are_counted_with_the_given_separator_and_width(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    np.array([5, 6, 70_000, 70_000, 7], "<u4").tofile(tmp_path / "in" / "tokens.bin")
+    options = f"--data {tmp_path}/in --save {tmp_path}/out --separator 70000 --dtype <u4"
+    main(["document_lengths", *options.split()])
+    saved = spark.read.parquet(f"{tmp_path}/out").select("doc_no", "n_tokens", "terminated")
+    assert_rows(saved, [(0, 2, True), (1, 0, True), (2, 1, False)])
