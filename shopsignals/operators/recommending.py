@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.operators.activity import PAIR
-from shopsignals.operators.cooccurrence import both_ways, memberships, shared_pairs
+from shopsignals.operators.cooccurrence import ITEM_PAIR, both_ways, memberships, shared_pairs
 from shopsignals.operators.joins import lookup, union_all, with_group_size
 from shopsignals.operators.ranking import top_places, with_overall_place
 from shopsignals.workspace import materialize
@@ -19,10 +19,15 @@ _TOP_PLACE_COPIES = 128
 
 def nearest_products(owned: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Each product's ``k`` nearest by the cosine of their user sets, given two shared users."""
-    counted = with_group_size(owned, ["product_id"], "users")
-    # Carrying each product's user count along saves two joins on the far larger pair table.
-    members = memberships(counted, "user_id", F.struct("product_id", "users"))
-    pairs = both_ways(shared_pairs(materialize(members)), "own", "other")
+    counted = owned.groupBy("product_id").agg(F.count("*").alias("users"))
+    # Pairs are counted by number. Only the few that two users share get their names back.
+    products = materialize(counted.withColumn("number", F.monotonically_increasing_id()))
+    members = memberships(lookup(owned, products, ["product_id"]), "user_id", "number")
+    pairs = shared_pairs(materialize(members))
+    for side in ITEM_PAIR:
+        named = products.select("number", F.struct("product_id", "users")).toDF(side, "named")
+        pairs = lookup(pairs, named, [side]).drop(side).withColumnRenamed("named", side)
+    pairs = both_ways(pairs, "own", "other")
     shared, other_users = F.col("baskets"), F.col("other.users")
     scored = pairs.select(
         "own.product_id",
