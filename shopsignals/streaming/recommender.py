@@ -1,5 +1,7 @@
 """Item-to-item recommendation that keeps learning from the signal topics."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from shopsignals.sinks.topics import Destination, TopicFolder
 from shopsignals.sources.replay import Replay
 from shopsignals.sources.shop import Shop
 from shopsignals.streaming.runner import TableJob, stream_id
-from shopsignals.workspace import cached, materialize
+from shopsignals.workspace import cached, materialize, side_by_side
 
 RECOMMENDATION_TOPIC = "recommendations"
 _MEMBER = ("basket", "item")
@@ -69,19 +71,22 @@ class ProductPairs(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.learn(batch, batch_id)
+            self.learn(self.completed(batch, batch_id), batch_id)
 
-    def learn(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Count a batch of memberships. Returns all members of its baskets and which ``is_new``.
+    def completed(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """All members of the baskets in a batch of memberships, and which of them ``is_new``.
 
         A row with a null item names a basket without adding to it.
         """
         held = self.baskets.rows_for(arrived.select("basket"), before=batch_id)
-        members = materialize(
+        return materialize(
             union_all([arrived.dropna(), held.withColumn("held", F.lit(True))])
             .groupBy(*_MEMBER)
             .agg(F.max("held").isNull().alias("is_new"))
         )
+
+    def learn(self, members: DataFrame, batch_id: int) -> None:
+        """Store and count the new members of a batch's ``completed`` baskets."""
         increments = self.counts.combine(self._count_changes(members, batch_id), ITEM_PAIR)
         increments = increments.where("small != 0 OR large != 0")
         self.write_all(
@@ -89,7 +94,6 @@ class ProductPairs(TableJob):
             (self.baskets.merge, members.where("is_new").select(*_MEMBER)),
             (self.counts.merge, both_ways(increments, *ITEM_PAIR)),
         )
-        return members
 
     def neighbours(self, products: DataFrame) -> DataFrame:
         """``(product_id, neighbour_id, users)`` for the products in the one column given."""
@@ -207,14 +211,12 @@ class OnlineRecommender(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as signals:
-            members = self.model.learn(memberships(signals, *PAIR), batch_id).toDF(*PAIR, "is_new")
-            gains = members.where("is_new").groupBy("product_id").agg(F.count("*").alias("users"))
-            self.popularity.merge(gains, batch_id)
+            members = self.model.completed(memberships(signals, *PAIR), batch_id)
             active = signals.select("user_id").distinct()
             entry = F.struct("place", F.struct("product_id", "score").alias("entry"))
             entries = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), entry)))
             lists = (
-                union_all([self._recommend(active, members.select(*PAIR)), active])
+                union_all([self._recommend(active, members, batch_id), active])
                 .groupBy("user_id", F.lit(batch_id).alias("batch_no"))
                 .agg(entries["entry"].alias("products"))
                 .withColumn("neighbours", F.lit(self.neighbours).cast("int"))
@@ -228,12 +230,32 @@ class OnlineRecommender(TableJob):
         entries = self.serving.read().select("user_id", "batch_no", F.posexplode("products"))
         return entries.select("user_id", (F.col("pos") + 1).alias("place"), "col.*", "batch_no")
 
-    def _recommend(self, active: DataFrame, owned: DataFrame) -> DataFrame:
+    def _recommend(self, active: DataFrame, members: DataFrame, batch_id: int) -> DataFrame:
+        """The pair counts and the chart do not depend on each other, so both learn at once."""
+        by_pairs = partial(self._related_products, members, batch_id)
+        by_chart = partial(self._popular_products, active, members, batch_id)
+        candidates = union_all(side_by_side(self.spark, [by_pairs, by_chart]))
+        # A user has at most two short lists here, so one shuffle serves all the steps that follow.
+        scores = candidates.repartition("user_id").groupBy(*PAIR).agg(F.max("score").alias("score"))
+        return best_per_user(scores)
+
+    def _related_products(self, members: DataFrame, batch_id: int) -> DataFrame:
+        """Update the pair counts, and find each user's best new products by them."""
+        self.model.learn(members, batch_id)
+        owned = members.select(*_MEMBER).toDF(*PAIR)
         related = self.model.neighbours(owned.select("product_id"))
         nearest = neighbourhoods(related, "users", self.neighbours)
         offers = neighbour_offers(owned, nearest, score=F.col("users"))
-        fillers = popular_unseen(union_all([owned, active]), chart_of(self.popularity.read()))
-        return best_per_user(unowned_totals(offers.union(fillers.select("*", F.lit(0))), owned))
+        return materialize(best_per_user(unowned_totals(offers, owned)).drop("place"))
+
+    def _popular_products(self, active: DataFrame, members: DataFrame, batch_id: int) -> DataFrame:
+        """Update the chart, and find the highest products in it that each user lacks."""
+        owned = members.toDF(*PAIR, "is_new")
+        gains = owned.where("is_new").groupBy("product_id").agg(F.count("*").alias("users"))
+        self.popularity.merge(gains, batch_id)
+        chart = chart_of(self.popularity.read())
+        unseen = popular_unseen(union_all([owned.select(*PAIR), active]), chart)
+        return materialize(unseen.withColumn("score", F.lit(0)))
 
     def _messages(self, lists: DataFrame) -> DataFrame:
         return lists.select(

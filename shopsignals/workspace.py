@@ -59,15 +59,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at once, so that none leaves the cluster waiting.
 
-    All have ended when this returns or raises.
+    All have ended when this returns their results, in order, or raises.
     """
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for run in runs:
-        run.result()
+    return [run.result() for run in runs]
 
 
 class Files:

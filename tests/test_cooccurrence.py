@@ -59,7 +59,7 @@ def test_pairs_stay_exact_while_baskets_grow_large_batch_by_batch(spark):
     job = ProductPairs(spark, small_basket=4)
     for batch_id in range(3):
         arrived = [member for member in arrival if arrival[member] == batch_id]
-        job.learn(frame(spark, "basket string, item string", arrived), batch_id)
+        job.apply(frame(spark, "basket string, item string", arrived), batch_id)
     assert_rows(job.result(), shared_sets(baskets, 2))
 
 
