@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Loops and micro-batches run the same generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution writes the plan out after every stage, by default in its longest form.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python line of every expression doubles the time to plan a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
