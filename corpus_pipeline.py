@@ -23,10 +23,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats. Every row stays, and ``n_chars`` follows its text."""
+    """Drop the lines that a source repeats. Every row stays, and ``n_chars`` follows its text.
+
+    Copies count once, so they reach the next stage with their text however many they are.
+    """
     rows = wrap(docs, host=F.col("source"), text=F.col("text"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return unwrap(drop_boilerplate(rows), changed)
+    return unwrap(drop_boilerplate(rows, spare_copies=True), changed)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

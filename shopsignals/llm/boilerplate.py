@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.llm.columns import bind
+from shopsignals.llm.columns import bind, word_count
+from shopsignals.llm.jaccard import jaccard_join
 from shopsignals.llm.joins import SideTable, unwrap, wrap
 from shopsignals.operators.joins import lookup
+from shopsignals.workspace import materialize
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
+# A page that would be left with less of its words than this has the repeated lines for its body.
+_LEAST_REMAINDER = 0.1
 
 
 def drop_boilerplate(
@@ -16,6 +20,7 @@ def drop_boilerplate(
     text: str = "text",
     ratio: float = 0.02,
     min_pages: int = 5,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove from ``text`` every line that more than ``ratio`` of its host's pages contain.
 
@@ -27,12 +32,20 @@ def drop_boilerplate(
     A line counts once per page and a repeated row is a page of its own. Pages without a host form
     one site. Blank lines stay, a null text stays null and has no lines, and a page that loses every
     line keeps an empty text. ``pages`` is read three times; only hashes are shuffled to count.
+
+    By that rule a text that is copied often enough vanishes from all its copies. ``spare_copies``
+    prevents this: a host's equal texts are one page, a line counts once per group of near copies,
+    and a page that would lose over nine tenths of its words stays whole. The groups cost a
+    ``jaccard_join`` of the distinct texts that have a frequent line.
     """
     if not 0 < ratio <= 1:
         raise ValueError("ratio must be above 0 and at most 1")
     split = wrap(pages, host=F.col(host), lines=F.split(text, "\n"))
-    known = SideTable.measure(_boilerplate_by_host(split, ratio, min_pages), ["host"])
+    find = _frequent_among_groups if spare_copies else _frequent_among_pages
+    known = SideTable.measure(_listed_by_host(find(split, ratio, min_pages)), ["host"])
     kept = F.filter("lines", lambda line: ~bind(_line_hash(line), _is_boilerplate))
+    if spare_copies:
+        kept = bind(kept, _whole_if_little_remains)
     cleaned = known.attach(split, spread_by="lines").withColumn("kept", kept)
     n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("lines", "kept"))
     results = {
@@ -43,21 +56,58 @@ def drop_boilerplate(
     return unwrap(cleaned, results)
 
 
-def _boilerplate_by_host(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """The sorted ``hashes`` of each host's boilerplate, and the ``strides`` that bisect them.
+def _frequent_among_pages(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    lines = pages.select("host", F.explode(_line_hashes()).alias("line")).where("line IS NOT NULL")
+    return _frequent(lines, pages, ratio, min_pages)
+
+
+def _frequent_among_groups(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """The lines that are frequent in a host's distinct texts even if near copies count once.
 
-    However many pages a host has, its list is shorter than its mean lines per page over ``ratio``.
+    Grouping can only lower a count, so texts without a frequent line need no group.
     """
-    hashes = F.array_distinct(F.transform("lines", _line_hash))
-    lines = pages.select("host", F.explode(hashes).alias("line")).where("line IS NOT NULL")
+    pages = pages.select("host", "lines", F.xxhash64("lines").alias("doc_id"))
+    distinct = materialize(pages.select("host", "doc_id", _line_hashes().alias("own")).distinct())
+    lines = distinct.selectExpr("host", "doc_id", "explode(own) AS line").where("line IS NOT NULL")
+    candidates = SideTable.measure(_frequent(lines, distinct, ratio, min_pages), ["host", "line"])
+    if not candidates.size_bytes:
+        return candidates.rows
+    uses = candidates.join(lines, "left_semi")
+    affected = SideTable.measure(uses.select("doc_id").distinct(), ["doc_id"])
+    texts = affected.join(pages, "left_semi").withColumn("text", F.array_join("lines", "\n"))
+    groups = jaccard_join(materialize(texts.select("doc_id", "text").distinct()))
+    grouped = lookup(uses, groups, ["doc_id"]).select("host", "line", "component_id").distinct()
+    return _frequent(grouped, distinct, ratio, min_pages)
+
+
+def _frequent(lines: DataFrame, pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """Each ``host`` and ``line`` that has enough rows in ``lines`` for that host's ``pages``."""
     repeated = lines.groupBy("host", "line").count().where(F.col("count") >= min_pages)
     totals = pages.groupBy("host").agg(F.count("*").alias("total"))
     frequent = lookup(repeated, totals, ["host"]).where(F.col("count") / F.col("total") > ratio)
+    return frequent.select("host", "line")
+
+
+def _listed_by_host(frequent: DataFrame) -> DataFrame:
+    """The sorted ``hashes`` of each host's boilerplate, and the ``strides`` that bisect them.
+
+    However many pages a host has, its list is shorter than its mean lines per page over the ratio.
+    """
     listed = frequent.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("hashes"))
     strides = "transform(sequence(int(log2(size(hashes))), 0), power -> shiftleft(1, power))"
     return listed.withColumn("strides", F.expr(strides))
 
 
+def _whole_if_little_remains(kept: Column) -> Column:
+    left, whole = (word_count(F.array_join(lines, "\n")) for lines in (kept, "lines"))
+    is_body = (F.size(kept) < F.size("lines")) & (left < whole * _LEAST_REMAINDER)
+    return F.when(is_body, F.col("lines")).otherwise(kept)
+
+
+def _line_hashes() -> Column:
+    return F.array_distinct(F.transform("lines", _line_hash))
+
+
 def _line_hash(line: Column) -> Column:
     trimmed = F.btrim(line, F.lit(_WHITE_SPACE))
     return F.when(trimmed != "", F.xxhash64(trimmed))

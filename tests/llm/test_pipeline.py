@@ -44,6 +44,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     )
 
 
+def test_large_groups_of_copies_leave_one_document_with_its_text(spark):
+    """The near copies have uneven lines, so an edit leaves either most of the words or few."""
+    exact, near = prose("exact", 100), prose("near", 100, words_per_line=70)
+    others = [prose(i, 100) for i in range(30)]
+    texts = [exact] * 30 + [near] + [edited(near, i) for i in range(29)] + others
+    docs = documents(spark, [f"{text}\n{FOOTER}" for text in texts])
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = save_result(stage(spark, docs, "unused"), None, name)
+    assert_rows(docs.select("doc_id", "text"), [(0, exact), (30, near), *enumerate(others, 60)])
+
+
+def test_a_text_that_many_others_quote_is_not_emptied(spark):
+    quoted, others = prose("quoted", 50), [prose(i, 100) for i in range(10)]
+    docs = documents(spark, [quoted, *(f"{text}\n{quoted}" for text in others)])
+    cleaned = corpus_pipeline.remove_boilerplate(spark, docs, "unused")
+    assert_rows(cleaned.select("doc_id", "text"), enumerate([quoted, *others]))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
