@@ -1,4 +1,6 @@
-"""The customary notices of common licences and the paragraphs that grant them, by SPDX id."""
+"""The customary notices, granting paragraphs and bodies of common licences, by SPDX id."""
+
+from importlib.resources import files
 
 # The ways in which a one-sentence notice introduces the name of a licence.
 _NOTICE_FORMS = (
@@ -74,6 +76,11 @@ _PARAGRAPHS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+_BODIES = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in (files(__package__) / "license_bodies").iterdir()
+}
+
 # Pairs of a licence and a text that declares it.
 TEMPLATES = (
     *(
@@ -83,5 +90,6 @@ TEMPLATES = (
         for form in _NOTICE_FORMS
     ),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
+    *sorted(_BODIES.items()),
     *_PARAGRAPHS.items(),
 )

@@ -17,6 +17,8 @@ _SPELLINGS = {"licenc": "licens"}
 _MATCHES = "array<struct<license: string, dice: double, passage: string>>"
 # Keeps a bound that is met exactly from failing by a rounding error.
 _SLACK = 1e-9
+# How many words at either end of a licence's body mark it inside a longer text.
+_EDGE_WORDS = 5
 
 
 def scan_licenses(
@@ -32,6 +34,9 @@ def scan_licenses(
     reaches ``threshold``; ties go to the first licence by name. Templates whose size rules that out
     are never compared, and neither are passages without a word that a match would need.
 
+    Sentences are taken both within a line and across the line breaks of a paragraph. A stretch from
+    the opening to the closing words of a template of several paragraphs is a passage too.
+
     Adds or replaces ``matches`` (``license``, ``dice``, ``passage``; best first), the sorted
     distinct ``licenses``, and the best match's ``license`` and ``dice``. A null or empty text, like
     any other without a match, has empty lists and nulls there. Each row is scanned on its own.
@@ -58,7 +63,10 @@ def scan_licenses(
         return F.struct(match["license"], -match["minus_dice"], match["passage"])
 
     whole = or_empty(text)
-    parts = (F.split(whole, end) for end in (_PARAGRAPH_END, "\n", rf"\n|{_SENTENCE_END}"))
+    ends = (_PARAGRAPH_END, "\n", rf"\n|{_SENTENCE_END}", f"{_PARAGRAPH_END}|{_SENTENCE_END}")
+    spans = sorted({_span_pattern(wording) for _, wording in templates if "\n\n" in wording})
+    parts = [F.split(whole, end) for end in ends]
+    parts += [F.regexp_extract_all(whole, F.lit(span), 0) for span in spans]
     passages = F.filter(F.array_distinct(F.concat(F.array(whole), *parts)), has_anchor)
     found = F.transform(F.sort_array(F.array_compact(F.transform(passages, best_match))), reported)
     matches = F.when(has_anchor(whole), found.cast(_MATCHES)).otherwise(F.array().cast(_MATCHES))
@@ -86,6 +94,15 @@ def _template_words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text)
 
 
+def _span_pattern(wording: str) -> str:
+    """Matches from the opening to the closing words of ``wording``, however they are wrapped."""
+    words = _template_words(wording)
+    for variant, spelling in _SPELLINGS.items():
+        words = [word.replace(spelling, f"(?:{spelling}|{variant})") for word in words]
+    opening, closing = map(r"[^\p{L}\p{N}]++".join, (words[:_EDGE_WORDS], words[-_EDGE_WORDS:]))
+    return f"(?isu){opening}.{{{len(words)},{3 * len(wording)}}}?{closing}"
+
+
 def _bigrams(words: Column) -> Column:
     seconds = F.slice(words, 2, F.size(words))
     pairs = F.transform(seconds, lambda word, at: F.concat_ws(" ", words[at], word))

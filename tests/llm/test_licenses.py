@@ -21,9 +21,20 @@ def bigrams(text):
 KNOWN = [(name, bigrams(wording)) for name, wording in TEMPLATES]
 
 
+def bodies_in(text):
+    def words(passage):
+        return re.findall(r"[^\W_]+", passage.lower().replace("licenc", "licens"))
+
+    plain = " ".join(words(text))
+    for body in (words(wording) for _, wording in TEMPLATES if "\n\n" in wording):
+        yield from re.findall(f"{' '.join(body[:5])}.{{{len(body)},}}?{' '.join(body[-5:])}", plain)
+
+
 def scanned_by_brute_force(text, threshold):
     ends = (r"\n[^\w\n]*\n", "\n", r"\n|[.!?]\s+(?=[A-Z])")
-    passages = map(bigrams, {text, *(part for end in ends for part in re.split(end, text))})
+    ends += (r"\n[^\w\n]*\n|[.!?]\s+(?=[A-Z])",)
+    parts = (part for end in ends for part in re.split(end, text))
+    passages = map(bigrams, {text, *parts, *bodies_in(text)})
     nearest = (
         min((-2 * len(own & known) / (len(own) + len(known)), name) for name, known in KNOWN)
         for own in passages
@@ -68,6 +79,22 @@ def test_notices_in_odd_places_and_rows(spark):
     assert_rows(result.select("id", "licenses"), [(row[0], cases[row[0]][1]) for row in rows])
 
 
+def test_a_notice_wrapped_inside_a_paragraph(spark):
+    notice = "This work is licensed under the GNU\nGeneral Public License, version 3."
+    result = scan_licenses(documents(spark, [f"{prose(1, 20)} {notice} {prose(2, 20)}"]))
+    assert_rows(result.select("licenses", "dice"), [(["GPL-3.0"], 1.0)])
+
+
+def test_bodies_alone_and_as_comments_in_a_longer_text(spark):
+    bodies = {name: wording for name, wording in TEMPLATES if "\n\n" in wording}
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"} <= set(bodies)
+    rows = list(bodies.items())
+    for name, body in bodies.items():
+        rows.append((name, "\n# ".join([prose(1, 50), *body.split("\n"), prose(2, 9000)])))
+    result = scan_licenses(frame(spark, "name string, text string", rows))
+    assert_rows(result.select("name", "license", "dice"), [(name, name, 1.0) for name, _ in rows])
+
+
 def test_no_documents_and_useless_templates(spark):
     assert_rows(scan_licenses(documents(spark, [])), [])
     with pytest.raises(ValueError, match="two words"):
