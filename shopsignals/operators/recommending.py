@@ -3,6 +3,8 @@
 ``owned`` is always a table of distinct ``(user_id, product_id)`` that is cheap to read again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,15 +59,18 @@ def neighbour_offers(owned: DataFrame, neighbours: DataFrame, **values: Column)
     )
 
 
-def unowned_totals(offers: DataFrame, owned: DataFrame) -> DataFrame:
+def unowned_totals(offers: DataFrame, owned: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Add up the other columns of ``offers`` for each product that the user does not have.
 
-    Own products ride through the same aggregate, which saves an anti-join.
+    Own products ride through the same aggregate, which saves an anti-join. ``dealt_by`` names
+    columns of both tables that follow from the user and product, and that partition the result.
     """
-    totals = [F.sum(name).alias(name) for name in offers.columns if name not in PAIR]
+    keys = list(dict.fromkeys([*PAIR, *dealt_by]))
+    totals = [F.sum(name).alias(name) for name in offers.columns if name not in keys]
+    rows = union_all([offers, owned.select(*keys, F.lit(True).alias("_owned"))])
     return (
-        union_all([offers, owned.select(*PAIR, F.lit(True).alias("_owned"))])
-        .groupBy(*PAIR)
+        (rows.repartition(*dealt_by) if dealt_by else rows)
+        .groupBy(*keys)
         .agg(F.max("_owned").alias("_owned"), *totals)
         .where(F.col("_owned").isNull())
         .drop("_owned")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopsignals.operators.joins import keep_matching
+from shopsignals.operators.joins import keep_matching, sieve
 from shopsignals.sinks.tables import consume, publish_folder, read_folders
 from shopsignals.workspace import Files
 
@@ -17,8 +17,10 @@ Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 _BOOKKEEPING = ("deleted boolean", "_batch bigint", "_place bigint")
 _HASH_BITS = 31
-# A lookup covers its keys with this many ranges of places, however many keys it has.
+# A lookup covers its keys with at most this many ranges of places, however many keys it has.
 _RANGE_BITS = 6
+# Gaps this narrow spare a sixteenth of the pages at most, yet each costs every row a comparison.
+_NARROW_GAP = 1 << (_HASH_BITS - _RANGE_BITS - 4)
 # Parquet skips whole pages, so this is the least that a lookup reads of a run for each range.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
@@ -95,6 +97,12 @@ class KeyedTable:
             versions = keep_matching(versions.where(_any_of(self._ranges(wanted))), wanted)
         return self._current(versions, runs)
 
+    def rows_including(self, wanted: DataFrame) -> DataFrame:
+        """The ``rows_for`` ``wanted`` and a few other current rows, for one shuffle less."""
+        runs = self._runs()
+        versions = self._versions(runs).where(_any_of(self._ranges(wanted)))
+        return self._current(sieve(versions, wanted), runs)
+
     def superseded(self) -> list[str]:
         """Folders that are no longer read, such as those from before a restart."""
         return sorted({run.folder for run in set(self._listed()) - set(self._runs())})
@@ -167,8 +175,9 @@ class KeyedTable:
             F.lag("high").over(in_order).alias("previous"),
             F.max("high").over(Window.partitionBy()).alias("top"),
         )
-        widest_first = (F.col("low") - F.col("previous")).desc_nulls_first()
-        cuts = sorted(gaps.orderBy(widest_first).take(1 << _RANGE_BITS))
+        width = F.col("low") - F.col("previous")
+        wide = gaps.where(width.isNull() | (width > _NARROW_GAP))
+        cuts = sorted(wide.orderBy(width.desc_nulls_first()).take(1 << _RANGE_BITS))
         highs = [cut.previous for cut in cuts[1:]] + [cut.top for cut in cuts[:1]]
         return [(cut.low, high) for cut, high in zip(cuts, highs)]
 

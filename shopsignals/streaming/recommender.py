@@ -17,16 +17,15 @@ from shopsignals.operators.cooccurrence import (
     pairs_of_new_members,
     small_basket_pairs,
 )
-from shopsignals.operators.joins import lookup, union_all
+from shopsignals.operators.joins import keep_matching, lookup, union_all
 from shopsignals.operators.messages import decode_messages, keyed_product_messages
 from shopsignals.operators.recommending import (
     best_per_user,
     chart_of,
-    neighbour_offers,
     neighbourhoods,
     popular_unseen,
-    unowned_totals,
 )
+from shopsignals.operators.top_scores import best_by_neighbours
 from shopsignals.sinks.keyed import KeyedTable, combine_as_set, combine_by
 from shopsignals.sinks.topics import Destination, TopicFolder
 from shopsignals.sources.replay import Replay
@@ -97,8 +96,10 @@ class ProductPairs(TableJob):
 
     def neighbours(self, products: DataFrame) -> DataFrame:
         """``(product_id, neighbour_id, users)`` for the products in the one column given."""
-        counts = self.counts.rows_for(products.toDF("item_a"))
-        return _shared(counts).toDF("product_id", "neighbour_id", "users")
+        wanted = products.toDF("item_a")
+        # Most pairs have one user, so they are dropped before the join.
+        shared = _shared(self.counts.rows_including(wanted))
+        return keep_matching(shared, wanted).toDF("product_id", "neighbour_id", "users")
 
     def result(self) -> DataFrame:
         counts = self.counts.read().where("item_a < item_b")
@@ -245,8 +246,7 @@ class OnlineRecommender(TableJob):
         owned = members.select(*_MEMBER).toDF(*PAIR)
         related = self.model.neighbours(owned.select("product_id"))
         nearest = neighbourhoods(related, "users", self.neighbours)
-        offers = neighbour_offers(owned, nearest, score=F.col("users"))
-        return materialize(best_per_user(unowned_totals(offers, owned)).drop("place"))
+        return materialize(best_by_neighbours(owned, nearest.withColumnRenamed("users", "score")))
 
     def _popular_products(self, active: DataFrame, members: DataFrame, batch_id: int) -> DataFrame:
         """Update the chart, and find the highest products in it that each user lacks."""
