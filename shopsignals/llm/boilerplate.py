@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.llm.columns import bind, word_count
-from shopsignals.llm.jaccard import jaccard_join
 from shopsignals.llm.joins import SideTable, unwrap, wrap
+from shopsignals.llm.near_copies import near_copy_groups
 from shopsignals.operators.joins import lookup
+from shopsignals.sinks.tables import save_result
 from shopsignals.workspace import materialize
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
@@ -35,8 +36,8 @@ def drop_boilerplate(
 
     By that rule a text that is copied often enough vanishes from all its copies. ``spare_copies``
     prevents this: a host's equal texts are one page, a line counts once per group of near copies,
-    and a page that would lose over nine tenths of its words stays whole. The groups cost a
-    ``jaccard_join`` of the distinct texts that have a frequent line.
+    and a page that would lose over nine tenths of its words stays whole. The groups are the
+    ``near_copy_groups`` of the distinct texts that have a frequent line.
     """
     if not 0 < ratio <= 1:
         raise ValueError("ratio must be above 0 and at most 1")
@@ -75,8 +76,8 @@ def _frequent_among_groups(pages: DataFrame, ratio: float, min_pages: int) -> Da
     uses = candidates.join(lines, "left_semi")
     affected = SideTable.measure(uses.select("doc_id").distinct(), ["doc_id"])
     texts = affected.join(pages, "left_semi").withColumn("text", F.array_join("lines", "\n"))
-    groups = jaccard_join(materialize(texts.select("doc_id", "text").distinct()))
-    grouped = lookup(uses, groups, ["doc_id"]).select("host", "line", "component_id").distinct()
+    groups = near_copy_groups(save_result(texts.select("doc_id", "text").distinct(), None, "texts"))
+    grouped = lookup(uses, groups, ["doc_id"]).select("host", "line", "component").distinct()
     return _frequent(grouped, distinct, ratio, min_pages)
 
 

@@ -34,7 +34,7 @@ def jaccard_join(
     least = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     counted = materialize(count_shared(texts, width))
-    hopeful = counted.where((F.col("size") > 0) & (F.col("shared") >= _least_overlap(least)))
+    hopeful = counted.where((F.col("size") > 0) & (F.col("shared") >= least_overlap(least)))
     sets = materialize(_distinct_sets(texts, hopeful, width))
 
     trees = SideTable.of_stored(_trees(sets, least), ["set_id"])
@@ -68,12 +68,22 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return unwrap(kept, {})
 
 
-def _least_overlap(threshold: Fraction) -> Column:
+def least_overlap(threshold: Fraction) -> Column:
     """How many of its ``size`` shingles a set has in common with any set that it is linked with."""
     top, bottom = threshold.as_integer_ratio()
     return F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom}")
 
 
+def leading_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's shared shingles, rarest first, while it has its least overlap ``left``."""
+    postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+    frequencies = postings.groupBy("shingle").count().where("count > 1")
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
+    shared = lookup(postings, frequencies, ["shingle"])
+    shared = shared.withColumn("left", F.row_number().over(commonest_first))
+    return shared.where(F.col("left") >= least_overlap(threshold)).drop("count")
+
+
 def _distinct_sets(texts: DataFrame, counted: DataFrame, width: int) -> DataFrame:
     """Each counted set once, with its number of ``copies`` and their least id as ``set_id``."""
     classes = counted.groupBy("digest", "size").agg(
@@ -94,13 +104,7 @@ def _trees(sets: DataFrame, threshold: Fraction) -> DataFrame:
     fewer left than its least overlap. Each set is tied to the first set that leads with the same
     shingle, which takes one edge per shingle and never one per pair.
     """
-    postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = postings.groupBy("shingle").count().where("count > 1")
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
-    shared = lookup(postings, frequencies, ["shingle"])
-    shared = shared.withColumn("left", F.row_number().over(commonest_first))
-    leading = shared.where(F.col("left") >= _least_overlap(threshold)).select("set_id", "shingle")
-    leading = materialize(leading)
+    leading = materialize(leading_shingles(sets, threshold).select("set_id", "shingle"))
     hubs = leading.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count("*").alias("sets"))
     ties = lookup(leading, hubs.where("sets > 1"), ["shingle"])
     return with_least_hub(ties.groupBy("set_id").agg(F.collect_set("hub").alias("hubs")), "tree")

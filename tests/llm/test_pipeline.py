@@ -1,12 +1,14 @@
 """The stages in sequence, on a corpus in which each has something to decide."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shopsignals.sinks.tables import save_result
 from tests.builders import frame
-from tests.checking import assert_rows, rows_of
+from tests.checking import assert_rows, plan_of, rows_of
 from tests.llm.corpora import DOCUMENTS, documents, edited, prose
 
 FOOTER = "Sign up for our letter."
@@ -62,6 +64,22 @@ def test_a_text_that_many_others_quote_is_not_emptied(spark):
     assert_rows(cleaned.select("doc_id", "text"), enumerate([quoted, *others]))
 
 
+def test_line_deduplication_runs_no_python_on_the_executors(spark, monkeypatch):
+    texts = [edited(prose("near", 100), i) for i in range(8)] + [prose(i, 100) for i in range(8)]
+    docs, plans = documents(spark, [f"{text}\n{FOOTER}" for text in texts]), []
+    checkpoint, write = type(docs).checkpoint, type(docs).write.fget
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(type(docs), "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(type(docs), "write", property(lambda rows: write(noted(rows))))
+    cleaned = noted(corpus_pipeline.remove_boilerplate(spark, docs, "unused"))
+    assert_rows(cleaned.select("doc_id", "text"), enumerate(texts))
+    assert not [plan for plan in plans if re.search("Python|Arrow|Pandas", plan)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
