@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.operators.joins import grid_join, lookup, union_all, with_group_size
+from shopsignals.operators.sizing import tasks_for
 from shopsignals.workspace import materialize
 
 SMALL_BASKET = 512
@@ -46,14 +47,19 @@ def both_ways(
 def pair_occurrences(members: DataFrame, small: int = SMALL_BASKET) -> DataFrame:
     """``(basket, item_a, item_b)``, complete for every pair that two or more baskets hold.
 
-    A pair in a single basket may be absent. ``members`` is read several times.
+    A pair in a single basket may be absent. ``members`` is read several times. A count holds the
+    pairs in the task that lists them, so the number of tasks follows the pairs, not the members.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > small)
-    if large.isEmpty():
-        return small_basket_pairs(members)
-    large = materialize(large.select("basket"))
-    listed = small_basket_pairs(lookup(members, large, ["basket"], "left_anti"))
+    size = F.col("size")
+    pairs_to_list = F.zeroifnull(F.sum(F.when(size <= small, size * (size - 1) / 2)))
+    pairs, large_baskets = sizes.agg(pairs_to_list, F.count_if(size > small)).first()
+    tasks = tasks_for(members.sparkSession, pairs)
+    if not large_baskets:
+        return small_basket_pairs(members.repartition(tasks, "basket"))
+    large = materialize(sizes.where(size > small).select("basket"))
+    in_small = lookup(members, large, ["basket"], "left_anti")
+    listed = small_basket_pairs(in_small.repartition(tasks, "basket"))
     in_large = lookup(members, large, ["basket"], "left_semi")
     return listed.unionByName(large_basket_pairs(in_large, listed, small))
 

@@ -12,6 +12,7 @@ from shopsignals.operators.activity import PAIR
 from shopsignals.operators.cooccurrence import ITEM_PAIR, both_ways, memberships, shared_pairs
 from shopsignals.operators.joins import lookup, union_all, with_group_size
 from shopsignals.operators.ranking import top_places, with_overall_place
+from shopsignals.operators.sizing import TASK_ROWS, tasks_for
 from shopsignals.workspace import materialize
 
 NEIGHBOURS = 20
@@ -59,18 +60,22 @@ def neighbour_offers(owned: DataFrame, neighbours: DataFrame, **values: Column)
     )
 
 
-def unowned_totals(offers: DataFrame, owned: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
+def unowned_totals(
+    offers: DataFrame, owned: DataFrame, dealt_by: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """Add up the other columns of ``offers`` for each product that the user does not have.
 
     Own products ride through the same aggregate, which saves an anti-join. ``dealt_by`` names
-    columns of both tables that follow from the user and product, and that partition the result.
+    columns of both tables that follow from the user and product, and that partition the result:
+    into ``tasks`` partitions, or by default as many as Spark chooses.
     """
     keys = list(dict.fromkeys([*PAIR, *dealt_by]))
     totals = [F.sum(name).alias(name) for name in offers.columns if name not in keys]
     rows = union_all([offers, owned.select(*keys, F.lit(True).alias("_owned"))])
+    if dealt_by:
+        rows = rows.repartition(tasks, *dealt_by) if tasks else rows.repartition(*dealt_by)
     return (
-        (rows.repartition(*dealt_by) if dealt_by else rows)
-        .groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(F.max("_owned").alias("_owned"), *totals)
         .where(F.col("_owned").isNull())
         .drop("_owned")
@@ -87,9 +92,26 @@ def best_per_user(candidates: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
 def recommend_neighbours(
     owned: DataFrame, neighbours: DataFrame, k: int = RECOMMENDATIONS
 ) -> DataFrame:
-    """Each user's ``k`` best new products, by the users that these share with their own."""
-    offers = neighbour_offers(owned, neighbours, score=F.col("shared_users"), sources=F.lit(1))
-    return best_per_user(unowned_totals(offers, owned), k)
+    """Each user's ``k`` best new products, by the users that these share with their own.
+
+    Offers arise product by product, where a task would hold them all and find few to add up. So
+    they are dealt out by user first, and added up and ranked after that one shuffle. A user who
+    has more offers than suit a task, such as a crawler, is split by the product on offer.
+    """
+    loads = owned.groupBy("user_id").agg((F.count("*") * NEIGHBOURS).alias("offers"))
+    is_heavy = F.col("offers") > TASK_ROWS
+    all_offers, heavy_users = loads.agg(F.zeroifnull(F.sum("offers")), F.count_if(is_heavy)).first()
+    values = {"score": F.col("shared_users"), "sources": F.lit(1)}
+    if heavy_users:
+        owned = lookup(owned, loads.where(is_heavy), ["user_id"], "left")
+        offers = neighbour_offers(owned, neighbours, **values, offers=F.col("offers"))
+        part = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("offers") / TASK_ROWS))
+        offers, owned = (rows.withColumn("part", part).drop("offers") for rows in (offers, owned))
+        dealt_by = ["user_id", "part"]
+    else:
+        offers, dealt_by = neighbour_offers(owned, neighbours, **values), ["user_id"]
+    totals = unowned_totals(offers, owned, dealt_by, tasks_for(owned.sparkSession, all_offers))
+    return best_per_user(totals.drop("part"), k)
 
 
 def popularity_chart(owned: DataFrame) -> DataFrame:
