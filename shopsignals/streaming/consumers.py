consume_from_latest: read what the consumer stored only once

Symptom: The job read its own tables again and again: the fetched offsets in every micro-batch, and the decoded messages at the end.
Evidence: Each of a batch's three writes repeated the same five stages to look up the fetched offsets. The first run's 197,000 messages were then read a second time and joined to the whole table, only to number the runs.
Fix: Reduce a batch to its offset words once, look them up once and share the answer among the writes. Tell the runs apart by the files that each one added, which needs no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 537 -> 621 s, shuffle 0.85 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 1.81 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1637 -> 1495 s, shuffle 5.66 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 23.43 -> 11.48 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 507 -> 542 s, shuffle 0.85 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 1.81 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -14,11 +14,11 @@ from shopsignals.operators.messages import (
 )
 from shopsignals.operators.ranking import top_places
 from shopsignals.sinks.keyed import KeyedTable, combine_by
-from shopsignals.sinks.tables import BatchLog
+from shopsignals.sinks.tables import BatchLog, consume
 from shopsignals.sources.feeds import MESSAGE_SCHEMA
 from shopsignals.sources.shop import Shop
 from shopsignals.streaming.runner import TableJob
-from shopsignals.workspace import cached
+from shopsignals.workspace import cached, materialize
 
 _DECODED_SCHEMA = (
     "kind string, user_id string, product_id string, items array<string>, browsing_time bigint"
@@ -76,16 +76,21 @@ class MessageConsumer(TableJob):
             "word": F.shiftright("msg_offset", 6),
             "bit": F.expr("shiftleft(1L, int(msg_offset & 63))"),
         }
+        is_new = "(nvl(bits, 0) & bit) = 0"
         with cached(decode_messages(batch.distinct()).withColumns(address)) as messages:
-            earlier = self.fetched.rows_for(messages.select(*self._WORD), before=batch_id)
-            new = lookup(messages, earlier, self._WORD, "left").where("(nvl(bits, 0) & bit) = 0")
-            words = new.groupBy(*self._WORD).agg(F.bit_or("bit").alias("bits"))
-            self.write_all(
-                batch_id,
-                (self.decoded.append, new.select(*MESSAGE_ID, *DECODED_COLUMNS)),
-                (self.quarantine.append, new.where(F.col("kind") == "bad").select(*batch.columns)),
-                (self.fetched.merge, words),
-            )
+            # Setting a bit again changes nothing, so the words to look up are also those to store.
+            words = materialize(messages.groupBy(*self._WORD).agg(F.bit_or("bit").alias("bits")))
+            with cached(self.fetched.rows_for(words.drop("bits"), before=batch_id)) as earlier:
+                # Look up once for both tables. Spark then also knows if the result is small.
+                consume(earlier)
+                new = lookup(messages, earlier, self._WORD, "left").where(is_new)
+                bad = new.where(F.col("kind") == "bad")
+                self.write_all(
+                    batch_id,
+                    (self.decoded.append, new.select(*MESSAGE_ID, *DECODED_COLUMNS)),
+                    (self.quarantine.append, bad.select(*batch.columns)),
+                    (self.fetched.merge, words),
+                )
 
     def result(self) -> DataFrame:
         return self.decoded.read()
