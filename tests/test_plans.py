@@ -66,6 +66,15 @@ def test_no_task_gets_the_hot_third(spark, small_partitions, operator, hot):
     assert largest_task(spark, lambda: OPERATORS[operator](rows)) < ROWS / 5
 
 
+def test_few_follow_up_events_are_copied_for_their_two_shuffles(spark, small_partitions):
+    rows = spark.range(ROWS, numPartitions=8).selectExpr(
+        "string(id) AS user_id", "timestamp_seconds(id * 7) AS access_ts"
+    )
+    tasks = task_metrics(spark, lambda: consume(with_follow_up(rows, rows, ["user_id"], "hit")))
+    shuffled_events = sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) - ROWS
+    assert shuffled_events < 2 * ROWS * 1.25
+
+
 def test_the_result_lists_of_losing_searches_stay_out_of_the_shuffle(spark, small_partitions):
     searches = spark.range(ROWS, numPartitions=8).selectExpr(
         "id AS line_id",

@@ -71,6 +71,26 @@ def test_a_follow_up_counts_at_both_ends_of_the_limit(spark):
     assert_rows(marked.select("id", "hit"), expected)
 
 
+def test_a_lone_event_follows_up_the_same_span_wherever_it_lies(spark):
+    times = range(-13 * WIDTH_MS, 13 * WIDTH_MS)
+    delays = [-1, 0, 1, WIDTH_MS, WIDTH_MS + 1]
+    probes = [(str(ms), ms - delay, delay) for ms in times for delay in delays]
+    others = [(str(ms), ms, 0) for ms in times]
+    marked = with_follow_up(events(spark, probes), events(spark, others), ["key"], "hit", WIDTH_MS)
+    assert_rows(marked.drop("access_ts"), [(*row, 0 <= row[2] <= WIDTH_MS) for row in probes])
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_follow_ups_keep_repeated_and_untimed_probes_and_match_null_keys(spark, copies):
+    hits = [("a", 0, 0), ("a", 0, 0), (None, 0, 1)]
+    misses = [("a", None, 2), (None, None, 3), ("", 0, 4), ("b", 0, 5)]
+    others = [("a", 5, 0), (None, 5, 1), ("a", None, 2), ("b", None, 3), (None, None, 4)] * copies
+    probes = events(spark, hits + misses)
+    marked = with_follow_up(probes, events(spark, others), ["key"], "hit", WIDTH_MS)
+    expected = [(*row, copies > 0) for row in hits] + [(*row, False) for row in misses]
+    assert_rows(marked.drop("access_ts"), expected)
+
+
 def test_counts_ahead_exclude_the_end_of_the_span(spark):
     rows = draw_events(5, 300)
     expected = {
